@@ -4,7 +4,7 @@ Rows may come in any order and at any distance from each other, so a late row ca
 one and must undo its effects. Spark's streaming deduplication and joins cannot take a row back, and
 without a watermark they would hold the whole history on the executors. These tables keep it in
 Parquet instead. Each update reads its inputs' changes, looks up the stored rows that they concern,
-and writes its own changes.
+and writes its own changes. An update whose batch is already stored does nothing.
 """
 
 from collections.abc import Callable, Sequence
@@ -13,106 +13,145 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paystrata.operators.dedup import first_per_key
-from paystrata.operators.joins import join_parent, with_parent, without_parent
-from paystrata.sources.changelog import BATCH, ChangeLog
+from paystrata.operators.joins import join_parent, with_parent
+from paystrata.operators.reshape import union_all
+from paystrata.sources import files
+from paystrata.sources.changelog import BATCH, SIGN, ChangeLog, additions, removals, replacements
 from paystrata.sources.parquet import write_table
 
 Transform = Callable[[DataFrame], DataFrame]
 
+# A smaller table is scanned sooner than the jobs would end that narrow the scan down.
+LARGE_TABLE_BYTES = 128 * 2**20
 
-class FixedTable:
-    """A static table with one row per key, in the role of a change log that never changes."""
 
-    def __init__(self, rows: DataFrame, key: str):
-        self.rows = rows
-        self.key = [key]
-        self.empty = rows.limit(0)
+def unchanged(rows: DataFrame) -> DataFrame:
+    """The transform that does nothing."""
+    return rows
 
-    def added(self, batch: int) -> DataFrame:
-        return self.empty
 
-    def removed(self, batch: int) -> DataFrame:
-        return self.empty
+class FirstRecords(ChangeLog):
+    """The row with the lowest ``row_no`` so far for each key.
 
-    def kept(self, batch: int) -> DataFrame:
-        return self.rows
+    Rows are stored as ``prepare`` leaves them, which must keep every row and its key.
+    """
 
-
-class FirstRecords(ChangeLog):
-    """The row with the lowest ``row_no`` so far for each key."""
+    def __init__(self, folder: str, template: DataFrame, key: str, prepare: Transform = unchanged):
+        self._prepare = prepare
+        super().__init__(folder, prepare(template), [key])
 
     def update(self, batch: int, rows: DataFrame) -> None:
         if self.has(batch):
             return
         (key,) = self.key
-        challengers = first_per_key(rows, key)
-        stored = self.kept(batch)
-        if stored is self.empty:
-            self.commit(batch, challengers)
+        stored = kept_near(self, batch, rows, key)
+        if stored is None:
+            self.commit(batch, additions(self._prepare(first_per_key(rows, key)), batch))
             return
-        holders = with_parent(stored.where(within_range(rows, key)), rows, self.key)
-        winners = join_parent(
-            challengers, holders.select(key, F.struct("*").alias("_holder")), self.key, "left"
-        ).where(F.isnull("_holder") | (F.col("row_no") < F.col("_holder.row_no")))
-        self.commit(batch, winners, winners.where(F.isnotnull("_holder")).select("_holder.*"))
+
+        def first(among: Column) -> Column:
+            return F.min_by(F.struct(*self.empty.columns), F.when(among, F.col("row_no")))
+
+        contests = (
+            union_all([additions(self._prepare(rows), batch), with_parent(stored, rows, self.key)])
+            .groupBy(key)
+            .agg(first(F.isnotnull(SIGN)).alias("new"), first(F.isnull(SIGN)).alias("old"))
+        )
+        won = contests.where("old IS NULL OR new.row_no < old.row_no")
+        self.commit(batch, replacements(won, F.col("new"), F.col("old")))
 
 
 class LiveJoin(ChangeLog):
-    """``join(child, parent)``, an inner join on the parent's key, whichever side arrives first.
+    """An inner join on the parent's key, whichever side arrives first.
 
-    ``join`` must treat each pair of rows on its own and keep both tables' key columns.
+    The transforms run before the join. They must treat each row on its own, and leave the keys,
+    ``_batch`` and ``_sign`` as they are.
     """
 
     def __init__(
         self,
         folder: str,
-        child: ChangeLog | FixedTable,
-        parent: ChangeLog | FixedTable,
-        join: Callable[[DataFrame, DataFrame], DataFrame],
+        child: ChangeLog,
+        parent: ChangeLog,
+        prepare_child: Transform = unchanged,
+        prepare_parent: Transform = unchanged,
     ):
-        self._child, self._parent, self._join = child, parent, join
-        super().__init__(folder, self._joined(child.empty, parent.empty), child.key)
+        self._child, self._prepare_child = child, prepare_child
+        self._parent, self._prepare_parent = parent, prepare_parent
+        template = self._pairs(child.no_changes, parent.no_changes).drop(BATCH, SIGN)
+        super().__init__(folder, template, child.key)
 
     def update(self, batch: int) -> None:
-        if not self.has(batch):
-            self.commit(batch, self._new_pairs(batch), self._broken_pairs(batch))
-
-    def _new_pairs(self, batch: int) -> DataFrame:
-        child, parent = self._child, self._parent
-        (link,) = parent.key
-        new_children, new_parents = child.added(batch), parent.added(batch)
-
-        def earlier(table: ChangeLog | FixedTable, arrivals: DataFrame) -> DataFrame:
-            rows = table.kept(batch)
-            return rows if rows is table.empty else rows.where(within_range(arrivals, link))
-
-        pairs = self.empty.drop(BATCH)
-        if new_children is not child.empty:
-            parents = earlier(parent, new_children).unionByName(new_parents)
-            pairs = pairs.unionByName(self._joined(new_children, parents))
-        if new_parents is not parent.empty:
-            pairs = pairs.unionByName(self._joined(earlier(child, new_parents), new_parents))
-        return pairs
-
-    def _broken_pairs(self, batch: int) -> DataFrame:
-        broken, intact = self.empty, self.kept(batch)
-        for side in (self._child, self._parent):
-            gone = side.removed(batch)
-            if gone is not side.empty:
-                broken = broken.unionByName(with_parent(intact, gone, side.key))
-                intact = without_parent(intact, gone, side.key)
-        return broken
-
-    def _joined(self, children: DataFrame, parents: DataFrame) -> DataFrame:
-        return self._join(children.drop(BATCH), parents.drop(BATCH))
+        if self.has(batch):
+            return
+        (link,) = self._parent.key
+        children, parents = self._child.changes(batch), self._parent.changes(batch)
+        kept_children = kept_near(self._child, batch, parents, link)
+        kept_parents = kept_near(self._parent, batch, children, link)
+        all_parents = parents if kept_parents is None else union_all([parents, kept_parents])
+        changes = self._pairs(children, all_parents)
+        if kept_children is not None:
+            unsigned = kept_children.withColumn(SIGN, F.lit(None).cast("int"))
+            changes = changes.unionByName(self._pairs(unsigned, parents))
+        self.commit(batch, changes)
+
+    def _pairs(self, children: DataFrame, parents: DataFrame) -> DataFrame:
+        """A pair comes and goes with either row. An added and a removed row were never a pair."""
+        marked = self._prepare_parent(parents).withColumnsRenamed(
+            {BATCH: "_parent_batch", SIGN: "_parent_sign"}
+        )
+        coexist = F.expr(f"coalesce({SIGN} = _parent_sign, true)")
+        return (
+            join_parent(self._prepare_child(children), marked, self._parent.key, also=coexist)
+            .withColumns(
+                {BATCH: F.greatest(BATCH, "_parent_batch"), SIGN: F.coalesce(SIGN, "_parent_sign")}
+            )
+            .drop("_parent_batch", "_parent_sign")
+        )
+
+
+class LiveSums(ChangeLog):
+    """Running sums per key of every other column. A key whose first sum is 0 has no row.
+
+    Money is best summed in cents, so that taking an amount back leaves no rounding error behind.
+    """
+
+    def update(self, batch: int, increments: DataFrame) -> None:
+        """Add one row of positive or negative increments for each key."""
+        if self.has(batch):
+            return
+        stored = self.kept(batch)
+        if is_large(self):
+            increments = write_table(increments, f"{self.folder}/increments")
+            nearby = stored.where(within_range(increments, self.key[0]))
+            stored = join_parent(nearby, increments, self.key, "left_semi")
+
+        names = [name for name in increments.columns if name not in self.key]
+        is_stored = F.isnotnull(BATCH)
+        new_sums = (F.sum(name).alias(name) for name in names)
+        old_sums = (F.sum(F.when(is_stored, F.col(name))).alias(name) for name in names)
+        touched = (
+            union_all([stored, increments])
+            .groupBy(self.key)
+            .agg(
+                F.struct(*self.key, *new_sums, F.lit(batch).cast("long").alias(BATCH)).alias("new"),
+                F.struct(*self.key, *old_sums, F.max(BATCH).alias(BATCH)).alias("old"),
+                F.bool_and(is_stored).alias("untouched"),
+            )
+            .where("NOT untouched")
+        )
+        new = F.when(F.col("new")[names[0]] != 0, F.col("new"))
+        old = F.when(F.isnotnull(f"old.{BATCH}"), F.col("old"))
+        self.commit(batch, replacements(touched, new, old))
 
 
 class LiveGroups(ChangeLog):
     """``summarize(prepare(source))``, computed again only for the groups that a batch touches.
 
-    ``prepare`` must treat each row on its own, and ``summarize`` each group of ``groups``. A group
-    may give no row, or several that differ in the columns ``within``. Putting a time column first
-    in ``groups`` lets the lookup skip older files.
+    This is for aggregates that cannot be taken back, such as a maximum. ``prepare`` must treat each
+    row on its own, and ``summarize`` each of the ``groups``. A group may give no row, or several
+    that differ in the columns ``within``. A day as the first group column lets older files be
+    skipped.
     """
 
     def __init__(
@@ -121,7 +160,7 @@ class LiveGroups(ChangeLog):
         source: ChangeLog,
         groups: Sequence[str],
         summarize: Transform,
-        prepare: Transform = lambda rows: rows,
+        prepare: Transform = unchanged,
         within: Sequence[str] = (),
     ):
         self._source, self._groups = source, list(groups)
@@ -131,27 +170,40 @@ class LiveGroups(ChangeLog):
     def update(self, batch: int) -> None:
         if self.has(batch):
             return
-        source = self._source
-        added, removed, kept = source.added(batch), source.removed(batch), source.kept(batch)
-        if kept is source.empty:
-            self.commit(batch, self._summarize(self._prepare(added)))
+        changes, kept = self._prepare(self._source.changes(batch)), self._source.kept(batch)
+        if kept is self._source.empty:
+            self.commit(batch, additions(self._summarize(changes), batch))
             return
 
-        changed = self._prepare(added.unionByName(removed))
-        touched = write_table(changed.select(self._groups).distinct(), f"{self.folder}/touched")
-        nearby = within_range(touched, self._groups[0])
+        touched, nearby = changes.select(self._groups).distinct(), F.lit(True)
+        if is_large(self._source):
+            touched = write_table(touched, f"{self.folder}/touched")
+            nearby = within_range(touched, self._groups[0])
 
         def in_touched_groups(rows: DataFrame) -> DataFrame:
             return join_parent(rows.where(nearby), touched, self._groups, "left_semi")
 
-        members = in_touched_groups(self._prepare(kept)).unionByName(self._prepare(added))
-        self.commit(batch, self._summarize(members), in_touched_groups(self.kept(batch)))
+        members = union_all([in_touched_groups(self._prepare(kept)), changes.where(F.col(SIGN) > 0)])
+        outdated = in_touched_groups(self.kept(batch))
+        self.commit(batch, union_all([additions(self._summarize(members), batch), removals(outdated)]))
+
+
+def is_large(table: ChangeLog) -> bool:
+    """Whether it pays to narrow a scan of the table down."""
+    return files.size_in_bytes(table.spark, table.folder) >= LARGE_TABLE_BYTES
+
+
+def kept_near(table: ChangeLog, batch: int, rows: DataFrame, name: str) -> DataFrame | None:
+    """At least the kept rows that share a column's value with ``rows``; ``None`` if none is stored."""
+    kept = table.kept(batch)
+    if kept is table.empty:
+        return None
+    return kept.where(within_range(rows, name)) if is_large(table) else kept
 
 
 def within_range(rows: DataFrame, name: str) -> Column:
     """A filter for the span of a column's values in ``rows``, which Parquet statistics can use."""
-    lowest, highest, has_null = rows.agg(F.min(name), F.max(name), F.bool_or(F.isnull(name))).first()
+    *ends, has_null = rows.agg(F.min(name), F.max(name), F.bool_or(F.isnull(name))).first()
     kind = rows.schema[name].dataType
-    bounds = (F.lit(None if value is None else str(value)).cast(kind) for value in (lowest, highest))
-    inside = F.col(name).between(*bounds)
+    inside = F.col(name).between(*(F.lit(None if end is None else str(end)).cast(kind) for end in ends))
     return inside | F.isnull(name) if has_null else inside

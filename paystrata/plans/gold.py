@@ -30,6 +30,21 @@ BY_CHANNEL = "gold_kpi_by_channel"
 BY_METHOD_CHANNEL = "gold_kpi_by_method_channel"
 BY_DAY = "gold_kpi_by_day"
 
+FACT_COLUMNS = (
+    "detail_id",
+    "transaction_id",
+    "user_id",
+    "user_name",
+    "user_email",
+    "amount",
+    "status",
+    "transaction_at",
+    "transaction_date",
+    "payment_method",
+    "channel",
+    "processing_time_ms",
+    "_ingested_at",
+)
 CELL = ("payment_method", "channel")
 DAY_MEASURES = (
     "total_transactions",
@@ -42,66 +57,64 @@ DAY_MEASURES = (
 
 def payer_profiles(users: DataFrame) -> DataFrame:
     """The user columns that facts carry."""
-    return users.select(
-        "user_id", F.col("name").alias("user_name"), F.col("email").alias("user_email")
-    )
+    renamed = users.withColumnsRenamed({"name": "user_name", "email": "user_email"})
+    return renamed.select("user_id", "user_name", "user_email")
 
 
-def with_details(paid: DataFrame, details: DataFrame) -> DataFrame:
-    """Facts from transactions that carry their payer's profile. A null id links to nothing."""
-    joined = join_parent(details.select(*DETAILS.columns), paid, ["transaction_id"])
-    return joined.where(F.isnotnull("transaction_id") & F.isnotnull("user_id")).select(
-        "detail_id",
-        "transaction_id",
-        "user_id",
-        "user_name",
-        "user_email",
-        "amount",
-        "status",
-        F.col("created_at").alias("transaction_at"),
-        F.col("created_at").cast("date").alias("transaction_date"),
-        "payment_method",
-        "channel",
-        "processing_time_ms",
-        "_ingested_at",
+def linked(transactions: DataFrame) -> DataFrame:
+    """Silver transactions as facts carry them. In Gold, a null id links to nothing."""
+    return (
+        transactions.where("transaction_id IS NOT NULL AND user_id IS NOT NULL")
+        .withColumnRenamed("created_at", "transaction_at")
+        .withColumn("transaction_date", F.to_date("transaction_at"))
     )
 
 
+def _with_details(paid: DataFrame, details: DataFrame) -> DataFrame:
+    carried = paid.select(*TRANSACTIONS.columns, "user_name", "user_email", "_ingested_at")
+    joined = join_parent(details.select(*DETAILS.columns), linked(carried), ["transaction_id"])
+    return joined.select(*FACT_COLUMNS)
+
+
 def enrich(clean: Layer) -> DataFrame:
     """The fact table from Silver: each detail with its transaction and user."""
     paid = join_parent(clean.transactions, payer_profiles(clean.users), ["user_id"])
-    return with_details(paid, clean.details)
+    return _with_details(paid, clean.details)
 
 
 def facts_of(raw: Layer) -> DataFrame:
     """The same facts straight from raw feeds. The joins do the work of Silver's parent checks."""
     paid = silver.attach_payers(
-        silver.keep_valid(silver.first_records(raw.transactions, TRANSACTIONS)),
+        silver.valid_transactions(raw.transactions),
         payer_profiles(silver.first_records(raw.users, USERS)),
     )
-    return with_details(paid, silver.normalize_details(silver.first_records(raw.details, DETAILS)))
+    return _with_details(paid, silver.normalize_details(silver.first_records(raw.details, DETAILS)))
+
+
+def _rate(outcome: Column) -> Column:
+    return F.try_divide(F.count_if(outcome), F.count_distinct("transaction_id"))
+
+
+_MEASURES: dict[str, Callable[[], Column]] = {
+    "total_transactions": lambda: F.count_distinct("transaction_id"),
+    "total_users": lambda: F.count_distinct("user_id"),
+    "total_amount": lambda: money_sum(F.col("amount")),
+    "avg_ticket": lambda: money_mean(F.col("amount")),
+    "revenue": lambda: money_sum(F.col("amount"), where=succeeded()),
+    "facts": lambda: F.count("*"),
+    "success_facts": lambda: F.count_if(succeeded()),
+    "failed_facts": lambda: F.count_if(failed()),
+    "success_rate": lambda: _rate(succeeded()),
+    "failure_rate": lambda: _rate(failed()),
+    "avg_processing_time_ms": lambda: F.avg("processing_time_ms"),
+    "first_transaction_at": lambda: F.min("transaction_at"),
+    "last_transaction_at": lambda: F.max("transaction_at"),
+}
 
 
 def measures(*names: str) -> list[Column]:
     """The named aggregates over facts. Every table takes its measures from here."""
-    amount = F.col("amount")
-    transactions = F.count_distinct("transaction_id")
-    defined = {
-        "total_transactions": transactions,
-        "total_users": F.count_distinct("user_id"),
-        "total_amount": money_sum(amount),
-        "avg_ticket": money_mean(amount),
-        "revenue": money_sum(amount, where=succeeded()),
-        "facts": F.count("*"),
-        "success_facts": F.count_if(succeeded()),
-        "failed_facts": F.count_if(failed()),
-        "success_rate": F.try_divide(F.count_if(succeeded()), transactions),
-        "failure_rate": F.try_divide(F.count_if(failed()), transactions),
-        "avg_processing_time_ms": F.avg("processing_time_ms"),
-        "first_transaction_at": F.min("transaction_at"),
-        "last_transaction_at": F.max("transaction_at"),
-    }
-    return [defined[name].alias(name) for name in names]
+    return [_MEASURES[name]().alias(name) for name in names]
 
 
 def summarize(facts: DataFrame, keys: Sequence[str], *names: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Silver transactions, facts and KPI tables that follow the feeds load by load.
+"""Facts and KPI tables that follow the feeds load by load.
 
 After every load each table equals a full refresh on all rows so far. A row that precedes its parent
 waits for it, and a record with a lower ``row_no`` displaces the stored one whenever it arrives.
@@ -11,55 +11,60 @@ from pyspark.sql import functions as F
 
 from paystrata.functions.dates import read_timestamp
 from paystrata.functions.money import money_sum
-from paystrata.operators.joins import join_parent
-from paystrata.operators.live import FirstRecords, FixedTable, LiveGroups, LiveJoin
+from paystrata.operators.live import FirstRecords, LiveGroups, LiveJoin
 from paystrata.plans import gold, silver
-from paystrata.session import map_together
+from paystrata.session import run_together
 from paystrata.sources.changelog import BATCH, ChangeLog
-from paystrata.sources.feeds import FEEDS, Feed, Layer
-from paystrata.sources.parquet import empty_table
+from paystrata.sources.feeds import DETAILS, TRANSACTIONS, USERS, Layer, no_rows
 
 
-def live_records(spark: SparkSession, folder: str, feed: Feed) -> FirstRecords:
-    """The first record of each of a feed's ids, valid or not."""
-    template = empty_table(spark, feed.raw_schema)
-    return FirstRecords(f"{folder}/first_{feed.name}", template, [feed.key])
+def judge_transactions(raw: DataFrame) -> DataFrame:
+    """Clean every row, and mark those with a valid amount and status as ``accepted``.
 
-
-def live_transactions(folder: str, records: ChangeLog, users: ChangeLog | FixedTable) -> LiveJoin:
-    """Silver transactions, with their user's name and email if ``users`` has them.
-
-    Text that is no date cannot fail a load, because the row may yet be displaced. It is set aside
-    as ``unreadable_time`` for ``require_readable_times``.
+    Rejected rows stay, because a rejected first record still blocks its id. Text that is no date
+    cannot fail a load, as its row may yet be displaced; it is set aside as ``unreadable_time``.
     """
-
-    def admit(first: DataFrame, known: DataFrame) -> DataFrame:
-        payers = gold.payer_profiles(known) if "name" in known.columns else known
-        moment = read_timestamp(F.col("created_at"))
-        return (
-            join_parent(silver.keep_valid(first).drop("row_no"), payers, ["user_id"])
-            .withColumnRenamed("ingested_at", "_ingested_at")
-            .withColumn("unreadable_time", F.when(moment.isNull(), F.col("created_at")))
-            .withColumn("created_at", moment)
+    return (
+        silver.normalize_status(raw)
+        .withColumnRenamed("ingested_at", "_ingested_at")
+        .withColumns(
+            {
+                "accepted": silver.has_valid_amount() & silver.has_valid_status(),
+                "unreadable_time": F.col("created_at"),
+                "created_at": read_timestamp(F.col("created_at")),
+            }
         )
+        .withColumn("unreadable_time", F.when(F.isnull("created_at"), F.col("unreadable_time")))
+    )
+
 
-    return LiveJoin(f"{folder}/transactions", records, users, admit)
+def accepted(judged: DataFrame) -> DataFrame:
+    """The judged transactions that belong in Silver."""
+    return judged.where("accepted").drop("row_no", "accepted", "unreadable_time")
 
 
 def require_readable_times(transactions: ChangeLog) -> None:
     """Raise if a transaction that is still kept has text that is no date."""
-    unreadable = transactions.current().where(F.isnotnull("unreadable_time"))
-    for row in unreadable.orderBy("transaction_id").take(1):
+    unreadable = transactions.current().where("accepted AND unreadable_time IS NOT NULL")
+    row = unreadable.orderBy("transaction_id").first()
+    if row:
         raise ValueError(f"'{row.unreadable_time}' in a record of {row.user_id} is not a date")
 
 
-def live_facts(folder: str, details: ChangeLog | FixedTable, transactions: ChangeLog) -> LiveJoin:
-    """The fact table. A fact's ``_batch`` is the one that brought the last of its three rows."""
+def live_details(spark: SparkSession, folder: str) -> FirstRecords:
+    """The first raw record of each detail."""
+    return FirstRecords(f"{folder}/details", no_rows(spark, DETAILS), DETAILS.key)
 
-    def enrich(first: DataFrame, paid: DataFrame) -> DataFrame:
-        return gold.with_details(paid, silver.normalize_details(first))
 
-    return LiveJoin(f"{folder}/facts", details, transactions, enrich)
+def live_facts(folder: str, details: ChangeLog, transactions: ChangeLog) -> LiveJoin:
+    """The facts. A fact's ``_batch`` is the one that brought the last of its three rows."""
+    return LiveJoin(
+        f"{folder}/facts",
+        details,
+        transactions,
+        prepare_child=lambda rows: silver.normalize_details(rows).drop("row_no", "ingested_at"),
+        prepare_parent=lambda rows: gold.linked(accepted(rows)),
+    )
 
 
 class LiveKpis(ABC):
@@ -67,19 +72,36 @@ class LiveKpis(ABC):
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
-        self._records = [live_records(spark, folder, feed) for feed in FEEDS]
-        users, transactions, details = self._records
-        self._transactions = live_transactions(folder, transactions, users)
-        self._facts = live_facts(folder, details, self._transactions)
+        self._users = FirstRecords(f"{folder}/users", no_rows(spark, USERS), USERS.key, _ids)
+        self._records = FirstRecords(
+            f"{folder}/first_transactions",
+            no_rows(spark, TRANSACTIONS),
+            TRANSACTIONS.key,
+            judge_transactions,
+        )
+        self._transactions = LiveJoin(
+            f"{folder}/transactions",
+            self._records,
+            self._users,
+            prepare_child=lambda rows: rows.where("accepted"),
+            prepare_parent=lambda rows: rows.drop("row_no"),
+        )
+        self._details = live_details(spark, folder)
+        self._facts = live_facts(folder, self._details, self._transactions)
         self._summaries = self.summaries(folder, self._facts)
 
     @abstractmethod
     def summaries(self, folder: str, facts: ChangeLog) -> list[LiveGroups]:
         """The tables on top of the facts, in dependency order. The last is the result."""
 
-    def apply(self, load: int, rows: Layer) -> None:
+    def apply(self, load: int, raw: Layer) -> None:
         """Take in a load of raw rows. Repeating or resuming a load number counts nothing twice."""
-        map_together(self.spark, lambda pair: pair[0].update(load, pair[1]), zip(self._records, rows))
+        run_together(
+            self.spark,
+            lambda: self._users.update(load, raw.users),
+            lambda: self._records.update(load, raw.transactions),
+            lambda: self._details.update(load, raw.details),
+        )
         for table in (self._transactions, self._facts, *self._summaries):
             table.update(load)
 
@@ -115,7 +137,11 @@ class UserKpis(LiveKpis):
             "first_transaction_at",
             "last_transaction_at",
         )
-        return [user_days, LiveGroups(f"{folder}/users", user_days, ["user_id"], _add_up_days)]
+        return [user_days, LiveGroups(f"{folder}/totals", user_days, ["user_id"], _add_up_days)]
+
+
+def _ids(users: DataFrame) -> DataFrame:
+    return users.select("row_no", USERS.key)
 
 
 def _live_measures(folder: str, facts: ChangeLog, groups: list[str], *names: str) -> LiveGroups:

@@ -55,9 +55,10 @@ def parse_signups(users: DataFrame) -> DataFrame:
     return users.withColumn("created_at", parse_timestamp(F.col("created_at"), F.col("user_id")))
 
 
-def keep_valid(transactions: DataFrame) -> DataFrame:
-    """The transactions with a positive amount and, once normalized, an allowed status."""
-    return normalize_status(transactions).where(has_valid_amount() & has_valid_status())
+def valid_transactions(raw: DataFrame) -> DataFrame:
+    """The first records that have a positive amount and, once normalized, an allowed status."""
+    first = first_records(normalize_status(raw), TRANSACTIONS)
+    return first.where(has_valid_amount() & has_valid_status())
 
 
 def attach_payers(transactions: DataFrame, payers: DataFrame) -> DataFrame:
@@ -92,8 +93,7 @@ def clean_users(raw: DataFrame) -> DataFrame:
 
 def clean_transactions(raw: DataFrame, users: DataFrame) -> DataFrame:
     """Silver transactions. Cleaning drops no user id, so ``users`` may be raw or Silver."""
-    valid = keep_valid(first_records(raw, TRANSACTIONS))
-    return attach_payers(valid, users.select("user_id").distinct())
+    return attach_payers(valid_transactions(raw), users.select("user_id").distinct())
 
 
 def clean_details(raw: DataFrame, transactions: DataFrame) -> DataFrame:
@@ -122,7 +122,7 @@ def only_payments(transactions: DataFrame) -> DataFrame:
 
 def payments_of(raw: Layer) -> DataFrame:
     """The payments in raw feeds, without storing Silver."""
-    valid = keep_valid(first_records(raw.transactions, TRANSACTIONS))
+    valid = valid_transactions(raw.transactions)
     return attach_payers(only_payments(valid), raw.users.select("user_id").distinct())
 
 

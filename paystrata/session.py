@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -11,9 +12,16 @@ Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 SETTINGS = {
+    # Split oversized join partitions, and join by hash where the measured partitions are small.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # The jobs share many stages, so keep their compiled code across queries and stream restarts.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
+    # Recording a Python call site for every column makes building a plan several times slower.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
@@ -27,13 +35,18 @@ def build_session(
     return (builder.master(master) if master else builder).getOrCreate()
 
 
-def map_together(
-    spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]
-) -> list[Result]:
-    """Submit one Spark job per item at the same time, so that short jobs share the cluster.
+def run_together(spark: SparkSession, *jobs: Callable[[], Result]) -> list[Result]:
+    """Submit independent Spark jobs at the same time, so that short ones share the cluster.
 
     The jobs inherit the caller's job group and tags. All of them end before an error is raised.
     """
     with ThreadPoolExecutor() as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
+        running = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
     return [future.result() for future in running]
+
+
+def map_together(
+    spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]
+) -> list[Result]:
+    """``run_together`` with one job per item."""
+    return run_together(spark, *(partial(job, item) for item in items))

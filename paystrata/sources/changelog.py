@@ -1,24 +1,42 @@
 """A Parquet table that is kept current by writing only what each batch changes.
 
-``batch=N/change=added`` and ``batch=N/change=removed`` hold the rows that batch N added and
-removed. The table is all added rows less the removed ones; ``_batch`` tells a key's versions apart.
-A batch counts once its write has finished and is never written again, so replays are harmless.
-Every so often the live rows are also written to ``snapshot=N``, from which later reads start.
+The folder ``batch=N`` holds the rows that batch N added (``_sign=1``) and removed (``_sign=-1``).
+The table is all added rows less the removed ones. ``_batch``, the batch that added a row, tells a
+key's versions apart. A batch counts once its write has finished and is never written again, so
+replays are harmless. Every so often the live rows are also written to ``snapshot=N``, from which
+later reads start.
 """
 
 import re
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from math import inf
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paystrata.operators.joins import join_parent
-from paystrata.operators.reshape import union_labelled
-from paystrata.sources.files import escape_glob, exists, matching
+from paystrata.sources import files
 from paystrata.sources.parquet import COMPLETE, MARK_COMPLETE, empty_table
 
 BATCH = "_batch"
+SIGN = "_sign"
+ADDED, REMOVED = 1, -1
+
+
+def additions(rows: DataFrame, batch: int) -> DataFrame:
+    """The changes that add these rows."""
+    return rows.withColumns({BATCH: F.lit(batch).cast("long"), SIGN: F.lit(ADDED)})
+
+
+def removals(stored: DataFrame) -> DataFrame:
+    """The changes that remove these rows, which were read from the table."""
+    return stored.withColumn(SIGN, F.lit(REMOVED))
+
+
+def replacements(pairs: DataFrame, new: Column, old: Column) -> DataFrame:
+    """The changes that put one struct in place of another. Either may be null."""
+    versions = F.explode(F.create_map(F.lit(ADDED), new, F.lit(REMOVED), old)).alias(SIGN, "row")
+    return pairs.select(versions).where(F.isnotnull("row")).select("row.*", SIGN)
 
 
 class ChangeLog:
@@ -30,34 +48,28 @@ class ChangeLog:
         self.spark = template.sparkSession
         self.folder = folder
         self.key = list(key)
-        self.empty = empty_table(self.spark, _stamped(template, 0).schema)
+        self.no_changes = empty_table(self.spark, additions(template, 0).schema)
+        self.empty = self.no_changes.drop(SIGN)
 
     def has(self, batch: int) -> bool:
         """Whether the batch has been stored."""
-        return exists(self.spark, f"{self.folder}/batch={batch}/{COMPLETE}")
+        return files.exists(self.spark, f"{self.folder}/batch={batch}/{COMPLETE}")
 
-    def commit(self, batch: int, added: DataFrame, removed: DataFrame | None = None) -> None:
-        """Store a batch, unless it is there already. ``removed`` are rows read from this table."""
+    def commit(self, batch: int, changes: DataFrame) -> None:
+        """Store a batch's changes, unless the batch is there already."""
         stored = self._finished("batch")
         if batch in stored:
             return
         if stored and batch < stored[-1]:
             raise ValueError(f"Batch {batch} is older than batch {stored[-1]} in {self.folder}")
-        changes = {
-            "added": _stamped(added, batch).select(self.empty.columns),
-            "removed": self.empty if removed is None else removed.select(self.empty.columns),
-        }
-        self._write(union_labelled(changes, "change"), f"batch={batch}", "change")
+        self._write(changes.selectExpr(*self.no_changes.columns), f"batch={batch}", SIGN)
         if (len(stored) + 1) % self.batches_per_snapshot == 0:
             self._write(self.current().repartitionByRange(*self.key), f"snapshot={batch}")
 
-    def added(self, batch: int) -> DataFrame:
-        """The rows that the batch added."""
-        return self._read(self._parts("added", [batch]))
-
-    def removed(self, batch: int) -> DataFrame:
-        """The rows that the batch removed."""
-        return self._read(self._parts("removed", [batch]))
+    def changes(self, batch: int) -> DataFrame:
+        """The rows that a stored batch added and removed, with their ``_sign``."""
+        reader = self.spark.read.schema(self.no_changes.schema)
+        return reader.parquet(files.escape_glob(f"{self.folder}/batch={batch}"))
 
     def kept(self, batch: int) -> DataFrame:
         """The rows that were live before the batch, less those that it has removed."""
@@ -73,33 +85,28 @@ class ChangeLog:
         batches = [number for number in self._finished("batch") if start < number <= added_before]
         rows = self._read(
             [f"{self.folder}/snapshot={number}" for number in snapshots[-1:]]
-            + self._parts("added", [number for number in batches if number < added_before])
+            + self._parts(ADDED, (number for number in batches if number < added_before))
         )
-        removals = self._parts("removed", batches)
-        if not removals:
+        removed = self._parts(REMOVED, batches)
+        if not removed:
             return rows
-        version = [*self.key, BATCH]
-        return join_parent(rows, self._read(removals).select(version), version, "left_anti")
+        return join_parent(rows, self._read(removed), [*self.key, BATCH], "left_anti")
 
     def _finished(self, kind: str) -> list[int]:
-        markers = matching(self.spark, f"{escape_glob(self.folder)}/{kind}=*/{COMPLETE}")
+        markers = files.matching(self.spark, f"{files.escape_glob(self.folder)}/{kind}=*/{COMPLETE}")
         return sorted(int(re.search(r"=(\d+)/[^/]+$", marker)[1]) for marker in markers)
 
-    def _parts(self, change: str, batches: Sequence[int]) -> list[str]:
-        paths = (f"{self.folder}/batch={batch}/change={change}" for batch in batches)
-        return [path for path in paths if exists(self.spark, path)]
+    def _parts(self, sign: int, batches: Iterable[int]) -> list[str]:
+        paths = (f"{self.folder}/batch={batch}/{SIGN}={sign}" for batch in batches)
+        return [path for path in paths if files.exists(self.spark, path)]
 
     def _read(self, paths: Sequence[str]) -> DataFrame:
         if not paths:
             return self.empty
         reader = self.spark.read.schema(self.empty.schema).option("recursiveFileLookup", True)
-        return reader.parquet(*map(escape_glob, paths))
+        return reader.parquet(*map(files.escape_glob, paths))
 
     def _write(self, rows: DataFrame, name: str, *partitions: str) -> None:
         writer = rows.sortWithinPartitions(*partitions, *self.key).write
         writer = writer.options(**MARK_COMPLETE, partitionOverwriteMode="static")
         writer.parquet(f"{self.folder}/{name}", mode="overwrite", partitionBy=list(partitions))
-
-
-def _stamped(rows: DataFrame, batch: int) -> DataFrame:
-    return rows.withColumn(BATCH, F.lit(batch).cast("long"))

@@ -12,7 +12,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 
 from paystrata.sources.files import exists
-from paystrata.sources.parquet import read_table
+from paystrata.sources.parquet import empty_table, read_table
 
 # The usual labels. Cleaning does not enforce them, so others occur too.
 PAYMENT_METHODS = ("card", "pse", "cash", "wallet", "bank_transfer")
@@ -84,6 +84,11 @@ class Layer(NamedTuple):
         return {feed.name: rows for feed, rows in self.by_feed()}
 
 
+def no_rows(spark: SparkSession, feed: Feed) -> DataFrame:
+    """An empty table with the feed's raw columns."""
+    return empty_table(spark, feed.raw_schema)
+
+
 def read_layer(spark: SparkSession, folder: str) -> Layer:
     """Read a stored Bronze or Silver layer."""
     return Layer(*(read_table(spark, f"{folder}/{feed.name}") for feed in FEEDS))

@@ -4,15 +4,17 @@ from collections.abc import Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from paystrata.operators.live import FixedTable
-from paystrata.plans import bronze, incremental, silver
-from paystrata.session import map_together
+from paystrata.operators.joins import join_parent
+from paystrata.operators.live import FirstRecords
+from paystrata.plans import bronze, gold, incremental, silver
+from paystrata.session import run_together
 from paystrata.sources.changelog import BATCH
-from paystrata.sources.csv_files import SOURCE_FILE, describe_files, opening_lines
+from paystrata.sources.csv_files import SOURCE_FILE, CsvFile, describe_files, opening_lines
 from paystrata.sources.delivery import Delivery
-from paystrata.sources.feeds import DETAILS, FEEDS, TRANSACTIONS, USERS, Feed, Layer
+from paystrata.sources.feeds import DETAILS, FEEDS, TRANSACTIONS, USERS, Feed, Layer, no_rows
 from paystrata.sources.files import make_folder
 from paystrata.sources.parquet import materialize, read_table, write_table
 from paystrata.streaming.job import CATCH_UP, StreamJob
@@ -60,56 +62,64 @@ class BronzeStream:
         records = self._records(delivery, feed, describe_files(lines))
         write_table(records, f"{self.folder}/{feed.name}/batch={batch}")
 
-    def _records(self, delivery: Delivery, feed: Feed, files: list) -> DataFrame:
+    def _records(self, delivery: Delivery, feed: Feed, files: list[CsvFile]) -> DataFrame:
         records = bronze.read_records(self.spark, delivery, feed, files)
         return bronze.stamp_ingestion(records.select("row_no", *feed.columns, SOURCE_FILE))
 
 
-def fixed_records(raw: DataFrame, feed: Feed, *columns: str) -> FixedTable:
-    """A static feed's ids with some columns, deduplicated once instead of in every batch."""
-    first = silver.first_records(raw, feed).select(feed.key, *columns)
-    return FixedTable(materialize(first, f"static-{feed.name}"), feed.key)
-
-
 class SilverStream(StreamJob):
-    """Cleans streamed transactions against static raw users."""
+    """Cleans streamed transactions against static raw users.
+
+    The stored table has each id's first record. Those marked ``accepted`` are Silver; the others
+    keep later copies of their id out.
+    """
 
     user_columns: tuple[str, ...] = ()
 
     def __init__(self, spark: SparkSession, folder: str, users: DataFrame):
         super().__init__(spark, folder)
-        self.records = incremental.live_records(spark, folder, TRANSACTIONS)
-        known = fixed_records(users, USERS, *self.user_columns)
-        self.transactions = incremental.live_transactions(folder, self.records, known)
+        profiles = gold.payer_profiles(silver.first_records(users, USERS))
+        known = profiles.select(USERS.key, *self.user_columns, F.lit(True).alias("known_user"))
+        self._payers = materialize(known, "payers")
+        self.transactions = FirstRecords(
+            f"{folder}/transactions", no_rows(spark, TRANSACTIONS), TRANSACTIONS.key, self._judged
+        )
 
     def update(self, batch: int, transactions: DataFrame) -> None:
-        self.records.update(batch, transactions)
-        self.transactions.update(batch)
+        self.transactions.update(batch, transactions)
 
     def result(self) -> DataFrame:
         incremental.require_readable_times(self.transactions)
-        return self.transactions.current().select(*TRANSACTIONS.columns, "_ingested_at")
+        return self.stored().drop(BATCH)
+
+    def stored(self) -> DataFrame:
+        """The result, before the check for unreadable times."""
+        return incremental.accepted(self.transactions.current())
+
+    def _judged(self, raw: DataFrame) -> DataFrame:
+        looked_up = join_parent(incremental.judge_transactions(raw), self._payers, [USERS.key], "left")
+        accepted = F.col("accepted") & F.isnotnull("known_user")
+        return looked_up.withColumn("accepted", accepted).drop("known_user")
 
 
 class FactStream(SilverStream):
     """Joins streamed transactions and streamed details into facts, whichever arrives first."""
 
     feeds = (TRANSACTIONS, DETAILS)
-    user_columns = ("name", "email")
+    user_columns = ("user_name", "user_email")
 
     def __init__(self, spark: SparkSession, folder: str, users: DataFrame):
         super().__init__(spark, folder, users)
-        self.details = incremental.live_records(spark, folder, DETAILS)
+        self.details = incremental.live_details(spark, folder)
         self.facts = incremental.live_facts(folder, self.details, self.transactions)
 
     def update(self, batch: int, transactions: DataFrame, details: DataFrame) -> None:
-        sides = [
+        run_together(
+            self.spark,
             partial(super().update, batch, transactions),
             partial(self.details.update, batch, details),
-        ]
-        map_together(self.spark, lambda update_side: update_side(), sides)
+        )
         self.facts.update(batch)
 
-    def result(self) -> DataFrame:
-        incremental.require_readable_times(self.transactions)
-        return self.facts.current().drop(BATCH)
+    def stored(self) -> DataFrame:
+        return self.facts.current().select(*gold.FACT_COLUMNS)

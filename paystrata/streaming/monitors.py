@@ -2,15 +2,14 @@
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paystrata.operators.joins import flag_parent, join_parent, with_parent
-from paystrata.operators.live import within_range
+from paystrata.operators.joins import flag_parent, join_parent
+from paystrata.operators.live import LiveSums, kept_near
 from paystrata.plans.silver import has_valid_amount, has_valid_status, normalize_status
-from paystrata.sources.changelog import BATCH, ChangeLog
-from paystrata.sources.feeds import DETAILS, TRANSACTIONS
-from paystrata.sources.parquet import empty_table
+from paystrata.sources.changelog import BATCH, ChangeLog, additions, removals
+from paystrata.sources.feeds import DETAILS, TRANSACTIONS, no_rows
 from paystrata.streaming.job import StreamJob
 
 MATCH_WITHIN = timedelta(hours=24)
@@ -28,18 +27,11 @@ class QualityMonitor(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, users: DataFrame):
         super().__init__(spark, folder)
         self._users = users
-        no_counts = self._violations(empty_table(spark, TRANSACTIONS.raw_schema))
-        self.days = ChangeLog(f"{folder}/days", no_counts, ["load_date"])
+        no_counts = self._violations(no_rows(spark, TRANSACTIONS))
+        self.days = LiveSums(f"{folder}/days", no_counts, ["load_date"])
 
     def update(self, batch: int, transactions: DataFrame) -> None:
-        fresh = self._violations(transactions)
-        outdated = with_parent(self.days.kept(batch), _with_load_date(transactions), ["load_date"])
-        totals = (
-            fresh.unionByName(outdated.drop(BATCH))
-            .groupBy("load_date")
-            .agg(*(F.sum(name).alias(name) for name in fresh.columns[1:]))
-        )
-        self.days.commit(batch, totals, outdated)
+        self.days.update(batch, self._violations(transactions))
 
     def result(self) -> DataFrame:
         share = F.col("bad_records") / F.col("records")
@@ -89,19 +81,20 @@ class UnmatchedMonitor(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        no_spans = _detail_spans(empty_table(spark, DETAILS.raw_schema))
-        no_records = _records(empty_table(spark, TRANSACTIONS.raw_schema))
+        no_spans = _detail_spans(no_rows(spark, DETAILS))
+        no_records = _records(no_rows(spark, TRANSACTIONS))
         self.spans = ChangeLog(f"{folder}/detail_spans", no_spans, _ARRIVAL)
         self.unmatched = ChangeLog(f"{folder}/unmatched", no_records, ["load_date", "row_no"])
 
     def update(self, batch: int, transactions: DataFrame, details: DataFrame) -> None:
-        self.spans.commit(batch, _detail_spans(details))
-        new_spans, arrivals = self.spans.added(batch), _records(transactions)
-        spans = self.spans.current().where(_near(arrivals))
-        waiting = self.unmatched.kept(batch).where(_near(new_spans))
-        self.unmatched.commit(
-            batch, _against(arrivals, spans, "left_anti"), _against(waiting, new_spans, "left_semi")
-        )
+        self.spans.commit(batch, additions(_detail_spans(details), batch))
+        new_spans, arrivals = self.spans.changes(batch), _records(transactions)
+        spans = kept_near(self.spans, batch + 1, _on_neighbouring_days(arrivals), "load_date")
+        waiting = kept_near(self.unmatched, batch, _on_neighbouring_days(new_spans), "load_date")
+        changes = additions(arrivals if spans is None else _against(arrivals, spans, "anti"), batch)
+        if waiting is not None:
+            changes = changes.unionByName(removals(_against(waiting, new_spans, "semi")))
+        self.unmatched.commit(batch, changes)
 
     def result(self) -> DataFrame:
         return self.unmatched.current().drop("load_date", BATCH)
@@ -125,10 +118,6 @@ def _on_neighbouring_days(rows: DataFrame) -> DataFrame:
     return rows.withColumn("load_date", F.explode(F.array(day - 1, day, day + 1)))
 
 
-def _near(rows: DataFrame) -> Column:
-    return within_range(_on_neighbouring_days(rows), "load_date")
-
-
 def _against(records: DataFrame, spans: DataFrame, how: str) -> DataFrame:
     """Semi or anti join on a match.
 

@@ -1,19 +1,19 @@
 """Live totals, alerts and sessions. A late or displacing row corrects what was stored before."""
 
-from abc import abstractmethod
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from paystrata.functions.dates import HOUR, MINUTE, epoch_seconds, from_epoch_seconds
-from paystrata.functions.money import money_sum
-from paystrata.operators.live import LiveGroups, LiveJoin
-from paystrata.plans import gold, incremental
-from paystrata.plans.silver import failed, only_payments, succeeded
-from paystrata.sources.changelog import BATCH
+from paystrata.functions.money import cents, money_sum
+from paystrata.operators.live import LiveGroups, LiveSums
+from paystrata.plans import gold, incremental, silver
+from paystrata.plans.silver import failed, succeeded
+from paystrata.sources.changelog import BATCH, SIGN
 from paystrata.sources.feeds import DETAILS
-from paystrata.streaming.layers import SilverStream, fixed_records
+from paystrata.sources.parquet import materialize
+from paystrata.streaming.layers import SilverStream
 
 ALERT_WINDOW_HOURS = 6
 ALERT_MIN_FACTS = 5
@@ -21,106 +21,145 @@ ALERT_FAILED_SHARE = 0.3
 SESSION_GAP = 30 * MINUTE
 
 _DAY = "transaction_date"
-_HOUR = (_DAY, "hour", "payment_method")
 _WINDOW = ("window_start", "payment_method")
 _SLOT = (_DAY, "user_id", "slot")
 
 
-class SummaryStream(SilverStream):
-    """A chain of tables on top of the live Silver transactions. The last one is the result."""
+class DailyTotalsStream(SilverStream):
+    """Payments, exact active users and revenue per day.
+
+    Sums are kept per user and day, and a day's active users are the number of those rows. So a late
+    payment costs one row's update, not a recount of its day.
+    """
 
     def __init__(self, spark: SparkSession, folder: str, users: DataFrame):
         super().__init__(spark, folder, users)
-        self.tables = self.build()
-
-    @abstractmethod
-    def build(self) -> list[LiveJoin | LiveGroups]:
-        """The tables in dependency order."""
+        no_user_days = _user_day_increments(self.transactions.no_changes)
+        self.user_days = LiveSums(f"{folder}/user_days", no_user_days, [_DAY, "user_id"])
+        self.days = LiveSums(f"{folder}/days", _day_increments(self.user_days.no_changes), [_DAY])
 
     def update(self, batch: int, transactions: DataFrame) -> None:
         super().update(batch, transactions)
-        for table in self.tables:
-            table.update(batch)
-
-    def result(self) -> DataFrame:
-        incremental.require_readable_times(self.transactions)
-        return self.tables[-1].current().drop(BATCH)
-
-
-class DailyTotalsStream(SummaryStream):
-    """Payments, exact active users and revenue per day."""
-
-    def build(self) -> list[LiveGroups]:
-        folder = f"{self.folder}/days"
-        return [LiveGroups(folder, self.transactions, [_DAY], _daily_totals, _dated_payments)]
-
+        self.user_days.update(batch, _user_day_increments(self.transactions.changes(batch)))
+        self.days.update(batch, _day_increments(self.user_days.changes(batch)))
+
+    def stored(self) -> DataFrame:
+        return self.days.current().selectExpr(
+            _DAY,
+            "payments",
+            "active_users",
+            "cents / 100 AS total_amount",
+            "success_cents / 100 AS revenue",
+            "successes / payments AS success_rate",
+        )
 
-class FailureAlertStream(SummaryStream):
-    """The sliding six-hour windows in which a method's failures spike. Details are static."""
 
-    user_columns = ("name", "email")
+class FailureAlertStream(SilverStream):
+    """The sliding six-hour windows in which a method's failures spike. Raw details are static."""
 
     def __init__(self, spark: SparkSession, folder: str, users: DataFrame, details: DataFrame):
-        self.details = fixed_records(details, DETAILS, *list(DETAILS.columns)[1:])
         super().__init__(spark, folder, users)
+        self._methods = materialize(
+            silver.normalize_details(silver.first_records(details, DETAILS))
+            .where(F.isnotnull("payment_method"))
+            .groupBy("transaction_id", "payment_method")
+            .agg(F.count("*").alias("details")),
+            "methods",
+        )
+        no_windows = self._window_increments(self.transactions.no_changes)
+        self.windows = LiveSums(f"{folder}/windows", no_windows, _WINDOW)
 
-    def build(self) -> list[LiveJoin | LiveGroups]:
-        facts = incremental.live_facts(self.folder, self.details, self.transactions)
-        hours = LiveGroups(f"{self.folder}/hours", facts, _HOUR, _hourly_outcomes, _timed_facts)
-        alerts = LiveGroups(f"{self.folder}/alerts", hours, _WINDOW, _alerts, _in_each_window)
-        return [facts, hours, alerts]
+    def update(self, batch: int, transactions: DataFrame) -> None:
+        super().update(batch, transactions)
+        self.windows.update(batch, self._window_increments(self.transactions.changes(batch)))
+
+    def stored(self) -> DataFrame:
+        return _alerts(self.windows.current())
+
+    def notices(self, batch: int) -> DataFrame:
+        """The alerts that a batch raised or withdrew, told apart by ``raised``."""
+        balance = _alerts(self.windows.changes(batch)).groupBy(*_WINDOW).agg(F.sum(SIGN).alias(SIGN))
+        return balance.where(F.col(SIGN) != 0).select(*_WINDOW, (F.col(SIGN) > 0).alias("raised"))
+
+    def _window_increments(self, changes: DataFrame) -> DataFrame:
+        """Facts are counted per hour first, so only counts are repeated for the six windows."""
+        hour, details = F.floor(epoch_seconds(F.col("created_at")) / HOUR), F.col("details")
+        first_hours = F.sequence(F.col("hour") - ALERT_WINDOW_HOURS + 1, F.col("hour"))
+        return (
+            _dated_payments(changes)
+            .join(self._methods, "transaction_id")
+            .groupBy(hour.alias("hour"), "payment_method")
+            .agg(_net(details).alias("facts"), _net(details, failed()).alias("failed_facts"))
+            .withColumn("first_hour", F.explode(first_hours))
+            .withColumn("window_start", from_epoch_seconds(F.col("first_hour") * HOUR))
+            .groupBy(*_WINDOW)
+            .agg(F.sum("facts").alias("facts"), F.sum("failed_facts").alias("failed_facts"))
+        )
 
 
-class SessionStream(SummaryStream):
+class SessionStream(SilverStream):
     """Checkout sessions: a user's payments that follow each other within thirty minutes.
 
     Payments in one half-hour slot always share a session, so sessions are assembled from one
     summary per slot. However busy, a user has at most 48 of those a day.
     """
 
-    def build(self) -> list[LiveGroups]:
-        slots = LiveGroups(f"{self.folder}/slots", self.transactions, _SLOT, _slots, _slotted)
-        sessions = LiveGroups(
-            f"{self.folder}/sessions", slots, ["user_id"], _sessions, within=["session_start"]
+    def __init__(self, spark: SparkSession, folder: str, users: DataFrame):
+        super().__init__(spark, folder, users)
+        self.slots = LiveGroups(f"{folder}/slots", self.transactions, _SLOT, _slots, _slotted)
+        self.sessions = LiveGroups(
+            f"{folder}/sessions", self.slots, ["user_id"], _sessions, within=["session_start"]
         )
-        return [slots, sessions]
 
+    def update(self, batch: int, transactions: DataFrame) -> None:
+        super().update(batch, transactions)
+        self.slots.update(batch)
+        self.sessions.update(batch)
 
-def _dated_payments(transactions: DataFrame) -> DataFrame:
-    return only_payments(transactions).withColumn(_DAY, F.col("created_at").cast("date"))
+    def stored(self) -> DataFrame:
+        return self.sessions.current()
 
 
-def _daily_totals(payments: DataFrame) -> DataFrame:
-    return payments.groupBy(_DAY).agg(
-        F.count("*").alias("payments"),
-        F.count_distinct("user_id").alias("active_users"),
-        *gold.measures("total_amount", "revenue"),
-        (F.count_if(succeeded()) / F.count("*")).alias("success_rate"),
-    )
+def _dated_payments(judged: DataFrame) -> DataFrame:
+    payments = silver.only_payments(incremental.accepted(judged))
+    return payments.withColumn(_DAY, F.to_date("created_at"))
 
 
-def _timed_facts(facts: DataFrame) -> DataFrame:
-    known = facts.where(F.isnotnull("transaction_at") & F.isnotnull("payment_method"))
-    return known.withColumn("hour", F.floor(epoch_seconds(F.col("transaction_at")) / HOUR))
+def _net(value: Column, where: Column | None = None) -> Column:
+    """Aggregate: the value of added rows less that of removed rows."""
+    signed = value * F.col(SIGN)
+    return F.sum(signed if where is None else F.when(where, signed).otherwise(0))
 
 
-def _hourly_outcomes(facts: DataFrame) -> DataFrame:
-    return gold.summarize(facts, _HOUR, "facts", "failed_facts")
+def _user_day_increments(changes: DataFrame) -> DataFrame:
+    one, amount = F.lit(1), cents(F.col("amount"))
+    return (
+        _dated_payments(changes)
+        .groupBy(_DAY, "user_id")
+        .agg(
+            _net(one).alias("payments"),
+            _net(one, succeeded()).alias("successes"),
+            _net(amount).alias("cents"),
+            _net(amount, succeeded()).alias("success_cents"),
+        )
+    )
 
 
-def _in_each_window(hours: DataFrame) -> DataFrame:
-    first_hours = F.sequence(F.col("hour") - ALERT_WINDOW_HOURS + 1, F.col("hour"))
-    windows = hours.withColumn("first_hour", F.explode(first_hours))
-    return windows.withColumn("window_start", from_epoch_seconds(F.col("first_hour") * HOUR))
+def _day_increments(changes: DataFrame) -> DataFrame:
+    names = ("payments", "successes", "cents", "success_cents")
+    return changes.groupBy(_DAY).agg(
+        *(_net(F.col(name)).alias(name) for name in names), F.sum(SIGN).alias("active_users")
+    )
 
 
-def _alerts(hours: DataFrame) -> DataFrame:
-    window_end = (F.col("window_start") + timedelta(hours=ALERT_WINDOW_HOURS)).alias("window_end")
-    return (
-        hours.groupBy("window_start", window_end, "payment_method")
-        .agg(F.sum("facts").alias("facts"), F.sum("failed_facts").alias("failed_facts"))
-        .withColumn("failure_share", F.col("failed_facts") / F.col("facts"))
-        .where((F.col("facts") >= ALERT_MIN_FACTS) & (F.col("failure_share") >= ALERT_FAILED_SHARE))
+def _alerts(windows: DataFrame) -> DataFrame:
+    share = F.col("failed_facts") / F.col("facts")
+    spikes = windows.where((F.col("facts") >= ALERT_MIN_FACTS) & (share >= ALERT_FAILED_SHARE))
+    return spikes.select(
+        "window_start",
+        (F.col("window_start") + timedelta(hours=ALERT_WINDOW_HOURS)).alias("window_end"),
+        *windows.drop("window_start", BATCH).columns,
+        share.alias("failure_share"),
     )
 
 
