@@ -6,7 +6,7 @@ with no regard for scale. The library never runs that SQL; the tests hold the jo
 """
 
 import inspect
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from importlib import import_module, resources
 
 from pyspark.sql import DataFrame, SparkSession
@@ -32,21 +32,22 @@ def all_queries() -> dict[str, Query]:
 def sql_definition(query: Query) -> str | None:
     """One statement over the raw tables that gives the query's rows, if there is one.
 
-    A file's ``-- uses:`` line names the shared table expressions, from ``plans/sql/shared``, that
-    are put in front of it.
+    A file may start with a ``-- uses:`` line that names the shared expressions it builds on.
     """
     package = query.__module__.rpartition(".")[0]
     file = resources.files(package) / "sql" / f"{query.__name__}.sql"
     if not file.is_file():
         return None
     statement = file.read_text(encoding="utf-8")
-    shared = resources.files("paystrata.plans") / "sql" / "shared"
-    expressions = [
-        (shared / f"{name}.sql").read_text(encoding="utf-8").rstrip()
-        for line in statement.splitlines()
-        if line.startswith(_USES)
-        for name in line.removeprefix(_USES).split()
-    ]
-    if not expressions:
+    first_line = statement.partition("\n")[0]
+    uses = first_line.removeprefix(_USES).split() if first_line.startswith(_USES) else []
+    return with_shared(statement, uses)
+
+
+def with_shared(statement: str, names: Sequence[str]) -> str:
+    """The statement, preceded by the named table expressions from ``plans/sql/shared``."""
+    if not names:
         return statement
-    return "WITH\n" + ",\n".join(expressions) + f"\nSELECT * FROM (\n{statement})"
+    shared = resources.files("paystrata.plans") / "sql" / "shared"
+    expressions = ((shared / f"{name}.sql").read_text(encoding="utf-8").rstrip() for name in names)
+    return "WITH\n" + ",\n".join(expressions) + f"\nSELECT * FROM (\n{statement}\n)"

@@ -28,18 +28,19 @@ def segment_users(payments: DataFrame, segments: int = SEGMENTS) -> DataFrame:
         "habits",
     )
     latest_day = habits.agg(F.max("last_day")).first()[0]
-    users = habits.withColumn("recency_days", F.datediff(F.lit(latest_day), "last_day"))
-    users = users.drop("last_day")
-    if latest_day is None:
-        return users.withColumn("segment", F.lit(0))
-
-    traits = [
+    recency = F.datediff(F.lit(latest_day), "last_day")
+    users = habits.withColumn("recency_days", recency).drop("last_day")
+    coordinates = _standardized(
+        users,
         F.log("payments"),
         log_amount(F.col("avg_amount")),
         F.col("failure_share"),
         F.col("recency_days"),
-    ]
-    points = users.withColumn("features", array_to_vector(F.array(*_standardized(users, traits))))
+    )
+    if not coordinates:
+        return users.withColumn("segment", F.lit(0))
+
+    points = users.withColumn("features", array_to_vector(F.array(*coordinates)))
     fits = map_together(
         payments.sparkSession,
         lambda seed: KMeans(k=segments, seed=seed, tol=1e-2, predictionCol="segment").fit(points),
@@ -49,10 +50,9 @@ def segment_users(payments: DataFrame, segments: int = SEGMENTS) -> DataFrame:
     return best.transform(points).drop("features")
 
 
-def _standardized(rows: DataFrame, values: list[Column]) -> list[Column]:
-    """The values shifted and scaled to mean 0 and deviation 1, or 0 where they are constant."""
+def _standardized(rows: DataFrame, *values: Column) -> list[Column]:
+    """The values shifted and scaled to mean 0 and deviation 1, leaving out constant ones."""
     moments = rows.agg(*(F.array(F.avg(value), F.stddev_pop(value)) for value in values)).first()
     return [
-        (value - mean) / deviation if deviation else F.lit(0.0)
-        for value, (mean, deviation) in zip(values, moments)
+        (value - mean) / deviation for value, (mean, deviation) in zip(values, moments) if deviation
     ]

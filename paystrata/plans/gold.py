@@ -6,7 +6,7 @@ That is the established definition of these tables, and it is never clamped. The
 has the figures with each transaction counted once.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,7 +20,8 @@ from paystrata.plans import silver
 from paystrata.plans.silver import failed, succeeded
 from paystrata.session import map_together
 from paystrata.sources.feeds import DETAILS, TRANSACTIONS, USERS, Layer
-from paystrata.sources.warehouse import Warehouse
+from paystrata.sources.files import read_note, write_note
+from paystrata.sources.warehouse import MissingTablesError, Warehouse
 
 FACTS = "gold_transactions_enriched"
 OVERALL = "gold_kpi_overall"
@@ -54,6 +55,8 @@ DAY_MEASURES = (
     "avg_processing_time_ms",
 )
 
+_STATE, _PUBLISHED = "_state", "published"
+
 
 def payer_profiles(users: DataFrame) -> DataFrame:
     """The user columns that facts carry."""
@@ -227,15 +230,29 @@ def in_reading_order(name: str, table: DataFrame) -> DataFrame:
     return table.orderBy(*order) if order else table
 
 
+def publish_facts(facts: DataFrame, warehouse: Warehouse) -> None:
+    """Replace the fact table. Gold counts as unpublished until the KPI tables have followed."""
+    write_note(warehouse.spark, f"{warehouse.folder}/{_STATE}", "rebuilding")
+    warehouse.replace(FACTS, facts)
+
+
 def publish_kpis(warehouse: Warehouse) -> None:
     """Replace the six KPI tables, each from a scan of just its columns of the stored facts."""
-    facts = warehouse.table(FACTS)
+    facts = warehouse.attach([FACTS]).table(FACTS)
     map_together(
         warehouse.spark, lambda name: warehouse.replace(name, KPI_TABLES[name](facts)), KPI_TABLES
     )
+    write_note(warehouse.spark, f"{warehouse.folder}/{_STATE}", _PUBLISHED)
 
 
 def publish(facts: DataFrame, warehouse: Warehouse) -> None:
     """Replace all seven Gold tables."""
-    warehouse.replace(FACTS, facts)
+    publish_facts(facts, warehouse)
     publish_kpis(warehouse)
+
+
+def open_published(warehouse: Warehouse, names: Iterable[str] = TABLES) -> Warehouse:
+    """Make Gold tables available by name. Raises if Gold is missing or only half rebuilt."""
+    if read_note(warehouse.spark, f"{warehouse.folder}/{_STATE}") != _PUBLISHED:
+        raise MissingTablesError(f"Gold is not published in {warehouse.folder}. Run a refresh first.")
+    return warehouse.attach(names)

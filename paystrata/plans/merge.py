@@ -5,59 +5,70 @@ whose missing parent has now arrived. Nothing stored is rewritten. Rows that are
 skipped, so a merge can be repeated or resumed after a failure.
 """
 
+from collections.abc import Sequence
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from paystrata.operators.joins import with_parent, without_parent
+from paystrata.operators.joins import join_parent, with_parent, without_parent
 from paystrata.operators.reshape import union_all
 from paystrata.plans import silver
 from paystrata.sources.feeds import DETAILS, TRANSACTIONS, USERS, Feed, Layer
 from paystrata.sources.parquet import materialize, read_table
 
 
-def merge_delivery(delivered: Layer, history: Layer, folder: str) -> Layer:
+def merge_delivery(delivered: Layer, history: Sequence[Layer], folder: str) -> Layer:
     """Append to the Silver tables in ``folder``, and return them as stored.
 
-    ``history`` holds the raw rows that Silver was built from. It tells which ids were seen and
-    rejected before. It is scanned, but only the records that the delivery concerns are cleaned.
+    ``history`` holds the raw or Bronze layers that Silver already reflects, oldest first. It tells
+    which ids were seen and rejected before. It is scanned, but only the records that the delivery
+    concerns are cleaned.
     """
-    user_ids = _concerned_ids(USERS, delivered.users)
-    new_users = silver.clean_users(delivered.users)
-    users = _append_missing(new_users, user_ids, USERS, folder)
+    everything = _in_order([*history, delivered])
+
+    earlier_users = union_all(layer.users for layer in history)
+    sent_again = with_parent(earlier_users, delivered.users, [USERS.key])
+    user_ids = _distinct_ids(USERS, without_parent(delivered.users, sent_again, [USERS.key]))
+    records = _among(delivered.users, user_ids)
+    users = _append_missing(silver.clean_users(records), user_ids, USERS, folder)
+
+    waiting = _among(everything.transactions, user_ids)
+    transaction_ids = _distinct_ids(TRANSACTIONS, delivered.transactions, waiting)
+    records = _among(everything.transactions, transaction_ids)
+    cleaned = silver.clean_transactions(records, users)
+    transactions = _append_missing(cleaned, transaction_ids, TRANSACTIONS, folder)
+
+    waiting = _among(everything.details, transaction_ids)
+    detail_ids = _distinct_ids(DETAILS, delivered.details, waiting)
+    records = _among(everything.details, detail_ids)
+    cleaned = silver.clean_details(records, transactions)
+    return Layer(users, transactions, _append_missing(cleaned, detail_ids, DETAILS, folder))
+
+
+def _in_order(layers: Sequence[Layer]) -> Layer:
+    """The layers as one, with a ``row_no`` that puts each layer after the one before it."""
 
-    waiting = with_parent(history.transactions, user_ids, [USERS.key])
-    transaction_ids = _concerned_ids(TRANSACTIONS, delivered.transactions, waiting)
-    records = _all_records(transaction_ids, history.transactions, delivered.transactions)
-    new_transactions = silver.clean_transactions(records, users)
-    transactions = _append_missing(new_transactions, transaction_ids, TRANSACTIONS, folder)
+    def placed(rows: DataFrame, place: int) -> DataFrame:
+        order = F.struct(F.lit(place).alias("layer"), "row_no")
+        return rows.withColumnRenamed("ingested_at", "_ingested_at").withColumn("row_no", order)
 
-    waiting = with_parent(history.details, transaction_ids, [TRANSACTIONS.key])
-    detail_ids = _concerned_ids(DETAILS, delivered.details, waiting)
-    records = _all_records(detail_ids, history.details, delivered.details)
-    new_details = silver.clean_details(records, transactions)
-    return Layer(users, transactions, _append_missing(new_details, detail_ids, DETAILS, folder))
+    return Layer(*(union_all(map(placed, tables, count())) for tables in zip(*layers)))
 
 
-def _concerned_ids(feed: Feed, *sources: DataFrame) -> DataFrame:
+def _distinct_ids(feed: Feed, *sources: DataFrame) -> DataFrame:
     """The distinct ids, stored so that Spark sees whether they are few enough to broadcast."""
     ids = union_all(rows.select(feed.key) for rows in sources).distinct()
     return materialize(ids, f"merged-{feed.name}")
 
 
-def _all_records(ids: DataFrame, earlier: DataFrame, later: DataFrame) -> DataFrame:
-    """Every record of the ids, with a ``row_no`` that puts the later source last."""
-    sources = (with_parent(earlier, ids, ids.columns), later)
-    return union_all(
-        rows.withColumnRenamed("ingested_at", "_ingested_at").withColumn(
-            "row_no", F.struct(F.lit(place).alias("source"), "row_no")
-        )
-        for place, rows in enumerate(sources)
-    )
+def _among(rows: DataFrame, ids: DataFrame) -> DataFrame:
+    return join_parent(rows, ids, ids.columns, "left_semi")
 
 
 def _append_missing(rows: DataFrame, ids: DataFrame, feed: Feed, folder: str) -> DataFrame:
     spark, path = rows.sparkSession, f"{folder}/{feed.name}"
     stored = read_table(spark, path)
-    missing = without_parent(rows, with_parent(stored, ids, [feed.key]), [feed.key])
+    missing = join_parent(rows, _among(stored, ids), [feed.key], "left_anti")
     union_all([stored.limit(0), missing]).select(stored.columns).write.mode("append").parquet(path)
     return read_table(spark, path, stored.schema)

@@ -14,7 +14,7 @@ from paystrata.plans.incremental import DailyKpis, LiveKpis, UserKpis
 from paystrata.plans.inputs import read_facts
 from paystrata.plans.merge import merge_delivery
 from paystrata.plans.refresh import Lake, refresh
-from paystrata.session import map_together
+from paystrata.session import map_together, run_together
 from paystrata.sources.csv_files import read_csv, write_csv
 from paystrata.sources.delivery import Delivery, read_archive, unpack_archive
 from paystrata.sources.feeds import DETAILS, FEEDS, TRANSACTIONS, USERS, Feed, Layer, read_raw
@@ -142,9 +142,12 @@ def silver_merge_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store Silver, merge the archived delivery into it, and return its transactions by origin."""
     lake = Lake.temporary(spark)
     base = _with_origin(read_raw(spark, data_dir), "base")
-    silver.build_silver(base, lake.silver)
-    landed = bronze.land(spark, _unpacked(spark, data_dir), lake.bronze)
-    merged = merge_delivery(_with_origin(landed, "delivery"), base, lake.silver)
+    _, landed = run_together(
+        spark,
+        lambda: silver.build_silver(base, lake.silver),
+        lambda: bronze.land(spark, _unpacked(spark, data_dir), lake.bronze),
+    )
+    merged = merge_delivery(_with_origin(landed, "delivery"), [base], lake.silver)
     return merged.transactions.select(*TRANSACTIONS.columns, "origin")
 
 

@@ -80,10 +80,10 @@ def refresh(
         quality.enforce(quality.check_layer(read_layer(spark, lake.silver)))
 
     def store_facts() -> None:
-        warehouse.replace(gold.FACTS, gold.enrich(read_layer(spark, lake.silver)))
+        gold.publish_facts(gold.enrich(read_layer(spark, lake.silver)), warehouse)
 
     def store_kpis() -> None:
-        gold.publish_kpis(warehouse.attach([gold.FACTS]))
+        gold.publish_kpis(warehouse)
 
     steps = list(zip(STAGES, (land, clean, check, store_facts, store_kpis)))
     for stage, step in steps[_stages_done(spark, lake, run_id) :]:
@@ -101,11 +101,6 @@ def refresh(
     return union_labelled(listings, "layer").drop("column_count")
 
 
-def unfinished_stage(spark: SparkSession, lake: Lake) -> str | None:
-    """The stage at which a refresh is working or has stopped, if any."""
-    return read_note(spark, lake.progress).partition(" ")[0] or None
-
-
 def _stages_done(spark: SparkSession, lake: Lake, run_id: str | None) -> int:
     stage, _, stopped_run = read_note(spark, lake.progress).partition(" ")
     return STAGES.index(stage) if run_id and run_id == stopped_run else 0

@@ -17,7 +17,7 @@ Kpis = Mapping[str, DataFrame]
 
 def load_kpis(warehouse: Warehouse) -> Kpis:
     """The six published KPI tables by name, in reading order. Raises if Gold is missing."""
-    warehouse.attach(gold.KPI_TABLES)
+    gold.open_published(warehouse, gold.KPI_TABLES)
     return {name: gold.in_reading_order(name, warehouse.table(name)) for name in gold.KPI_TABLES}
 
 
@@ -43,6 +43,20 @@ def transposed(row: DataFrame) -> DataFrame:
     return to_long(row, values, "metric", "value")
 
 
+def headlines(kpis: Kpis) -> DataFrame:
+    """The four executive findings with their values formatted."""
+    findings = insights.executive_insights(
+        by_cell=kpis[gold.BY_METHOD_CHANNEL],
+        by_channel=kpis[gold.BY_CHANNEL],
+        by_user=kpis[gold.BY_USER],
+        by_method=kpis[gold.BY_METHOD],
+    )
+    value, is_ratio = F.col("value"), F.col("insight") == "latency_gap"
+    return findings.withColumn(
+        "value", F.when(is_ratio, formats.as_ratio(value)).otherwise(formats.as_percent(value))
+    )
+
+
 def dashboard_series(kpis: Kpis) -> DataFrame:
     """Every point of the dashboard's eight charts."""
     by_method = kpis[gold.BY_METHOD]

@@ -86,6 +86,11 @@ def kpi_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     return presentation.scorecard(gold.kpi_overall(read_facts(spark, data_dir)))
 
 
+def unpivot_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The business totals as one unrounded metric per row, for reading in a notebook."""
+    return presentation.transposed(gold.kpi_overall(read_facts(spark, data_dir)))
+
+
 def executive_insights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Worst friction, latency gap, and concentration by user and by method."""
     needed = ("transaction_id", "user_id", "amount", "status", "processing_time_ms")
@@ -112,7 +117,7 @@ def report_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def gold_adhoc_sql(spark: SparkSession, data_dir: str, question: str = MONTHLY_ROLL_UP) -> DataFrame:
     """Answer SQL text over the published Gold tables; by default, the monthly roll-up."""
-    return _published(spark, data_dir).attach(gold.TABLES).sql(question)
+    return gold.open_published(_published(spark, data_dir)).sql(question)
 
 
 def _published(spark: SparkSession, data_dir: str) -> Warehouse:

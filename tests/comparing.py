@@ -7,6 +7,10 @@ from pathlib import Path
 import duckdb
 from pyspark.sql import DataFrame
 
+from paystrata.definitions import with_shared
+
+Rows = DataFrame | Iterable[Sequence]
+
 RAW_TABLES = ("raw_users", "raw_transactions", "raw_details", "raw_csv_lines")
 
 SQL_TYPES = {
@@ -20,13 +24,12 @@ SQL_TYPES = {
 }
 
 
-def run_sql(folder: Path | str, statement: str) -> duckdb.DuckDBPyRelation:
-    """Run a statement over the raw tables in the folder."""
+def run_sql(folder: str, statement: str, *shared: str) -> duckdb.DuckDBPyRelation:
+    """Run a statement over the raw tables in the folder and the named shared expressions."""
     connection = duckdb.connect()
     for table in RAW_TABLES:
-        path = Path(folder) / f"{table}.parquet"
-        connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(table)
-    return connection.sql(statement)
+        connection.read_parquet(str(Path(folder) / f"{table}.parquet")).create_view(table)
+    return connection.sql(with_shared(statement, shared))
 
 
 def rows_of(table: DataFrame) -> list[tuple]:
@@ -34,7 +37,7 @@ def rows_of(table: DataFrame) -> list[tuple]:
     return [tuple(row) for row in table.collect()]
 
 
-def assert_same_rows(actual: DataFrame | Iterable[Sequence], expected: DataFrame | Iterable[Sequence]):
+def assert_same_rows(actual: Rows, expected: Rows):
     """Equal rows in any order, with floats equal to nine digits."""
     left, right = _sorted(actual), _sorted(expected)
     for found, wanted in zip(left, right):
@@ -43,20 +46,20 @@ def assert_same_rows(actual: DataFrame | Iterable[Sequence], expected: DataFrame
     assert len(left) == len(right), f"{len(left)} rows against {len(right)}"
 
 
-def assert_matches_sql(actual: DataFrame, folder: Path | str, statement: str):
+def assert_matches_sql(actual: DataFrame, folder: str, statement: str, *shared: str):
     """Equal column names, types and rows."""
-    expected = run_sql(folder, statement)
+    expected = run_sql(folder, statement, *shared)
     columns = [(name, SQL_TYPES[kind]) for name, kind in actual.dtypes]
     wanted = list(zip(expected.columns, map(str, expected.types)))
     assert columns == wanted, f"{columns} is not {wanted}"
     assert_same_rows(actual, expected.fetchall())
 
 
-def _sorted(rows: DataFrame | Iterable[Sequence]) -> list[tuple]:
+def _sorted(rows: Rows) -> list[tuple]:
     def key(row: tuple) -> tuple:
-        exact = [repr(value) for value in row if not isinstance(value, float | int)]
-        numbers = [f"{value + 0.0:.6e}" for value in row if isinstance(value, float | int)]
-        return exact, [value for value in row if isinstance(value, int) and abs(value) > 1e6], numbers
+        others = [repr(value) for value in row if not isinstance(value, float | int)]
+        numbers = [value + 0.0 for value in row if isinstance(value, float | int)]
+        return others, [f"{number:.6e}" for number in numbers], list(map(repr, numbers))
 
     return sorted(rows_of(rows) if isinstance(rows, DataFrame) else map(tuple, rows), key=key)
 

@@ -108,10 +108,10 @@ class AwkwardFeeds:
     GAPS = (0, 0, 1, 299, 300, 301, 600, 601, 900, 1800, 1801, 3600)
     LOADS = (datetime(2024, 9, 30), datetime(2024, 12, 31), datetime(2025, 2, 28))
     LOAD_DELAYS = (0, 1, 43_200_000_000, 86_400_000_000, 86_400_000_001, 172_800_000_000)
-    NAMES = ("Ana", " ANA ", "Íñigo", "Íñigo", 'Bar "El, Sol"', "a\\b", "🛒", "", "N/A")
+    NAMES = ("Ana", " ANA\u00a0", "Íñigo", "I\u0301n\u0303igo", 'Bar "El, Sol"', "a\\b", "🛒", "", "N/A")
     EMAILS = ("shared@x.test", " Shared@X.test", "no mail", "", None)
     AMOUNTS = (100.0,) * 8 + (0.1, 0.2, 2.5, 4999.99, 6000.5, 1234567.89, 0.0, -0.0, -5.0, nan, None)
-    STATUSES = ("success", "SUCCESS", " Success\n", "failed", "\tFAILED ") * 3
+    STATUSES = ("success", "SUCCESS", "\u2003Success\n", "failed", "\tFAILED\u00a0") * 3
     BAD_STATUSES = ("pending", "suc cess", "", None)
     BAD_DATES = ("no date", "2024-02-30 10:15:00", "2024-03-10T01:30:00", "2024-3-1", "2024-03-10\n")
     METHODS = ("card", "CARD", "card", "Bank_Transfer", "wallet", "card ", "DÉBITO", "", None)
@@ -126,15 +126,16 @@ class AwkwardFeeds:
         return write_raw(
             folder,
             self._raw(self.user, 150),
-            self._raw(self.transaction, 900),
-            self._raw(self.detail, 1000),
+            self._raw(self.transaction, 1500),
+            self._raw(self.detail, 1500),
             self._archive(),
         )
 
     def user(self) -> tuple:
         email = self.pick((*self.EMAILS, f"p{self.random.randrange(40)}@x.test"))
         signup = self.pick(("2024-02-09", "2024-03-10 02:30:00", "2024-12-01", "2023-05-05", None))
-        return self._id("U", 90), self.pick((*self.NAMES, None)), email, signup
+        user_id = "U1" if self.random.random() < 0.1 else self._id("U", 90)
+        return user_id, self.pick((*self.NAMES, None)), email, signup
 
     def transaction(self) -> tuple:
         payer = "U1" if self.random.random() < 1 / 3 else self._id("U", 110)
