@@ -11,6 +11,7 @@ from paystrata.operators.joins import join_parent
 from paystrata.operators.quantiles import values_at_ranks
 from paystrata.operators.ranking import highest_first, rank_all
 from paystrata.operators.reshape import pivot_strict, to_long, union_all
+from paystrata.operators.skew import find_hot_keys
 from paystrata.operators.timeline import fill_gaps
 from paystrata.plans.gold import summarize
 from paystrata.plans.silver import succeeded
@@ -107,12 +108,12 @@ def monthly_top_users(facts: DataFrame, count: int = 10) -> DataFrame:
     earlier_results = revenues.join(F.broadcast(month_before), ["month_start", "user_id"]).select(
         "month_start", F.col("user_id").alias("leader"), nearest_cent(F.col("revenue")).alias("bar")
     )
-    own = nearest_cent(F.col("revenue"))
-    not_behind = (own > F.col("bar")) | ((own == F.col("bar")) & (F.col("user_id") <= F.col("leader")))
+    own, bar, leader = nearest_cent(F.col("revenue")), F.col("bar"), F.col("leader")
+    not_behind = (own > bar) | ((own == bar) & (F.col("user_id") <= leader))
     earlier_places = (
         revenues.join(F.broadcast(earlier_results), "month_start")
         .where(not_behind)
-        .groupBy(F.add_months("month_start", 1).alias("month_start"), F.col("leader").alias("user_id"))
+        .groupBy(F.add_months("month_start", 1).alias("month_start"), leader.alias("user_id"))
         .agg(F.count("*").alias("previous_position"))
     )
     totals = revenues.groupBy("month_start").agg(money_sum(F.col("revenue")).alias("month_revenue"))
@@ -130,15 +131,62 @@ def monthly_top_users(facts: DataFrame, count: int = 10) -> DataFrame:
     )
 
 
-def cohort_retention(payments: DataFrame) -> DataFrame:
-    """For each month's new payers, how many pay in every later month and what they bring."""
-    user_months = (
+def _user_months(payments: DataFrame) -> DataFrame:
+    """Revenue per user and month. A window over these holds one row a month, whoever the user."""
+    return (
         payments.where(succeeded())
         .groupBy("user_id", month_start(F.col("created_at")).alias("month"))
         .agg(money_sum(F.col("amount")).alias("revenue"))
-        .withColumn("cohort_month", F.min("month").over(Window.partitionBy("user_id")))
     )
 
+
+def revenue_bridge(payments: DataFrame) -> DataFrame:
+    """How each month's revenue follows from that of the month before.
+
+    ``revenue`` is ``previous_revenue`` plus what new, returned and growing users add, less what
+    shrinking and lapsed users take away. A month has a row if it or the month before has revenue.
+    """
+    history, month = Window.partitionBy("user_id").orderBy("month"), F.col("month")
+    revenue, before = F.col("revenue"), F.col("before")
+    paid_before = F.lag(month).over(history) == F.add_months(month, -1)
+    active = _user_months(payments).withColumns(
+        {
+            "before": F.when(paid_before, F.lag(revenue).over(history)).otherwise(0.0),
+            "is_new": F.lag(month).over(history).isNull(),
+            "lapses": ~F.lead(month).over(history).eqNullSafe(F.add_months(month, 1)),
+        }
+    )
+    lapsed = active.where("lapses").select(
+        F.add_months(month, 1).alias("month"), F.lit(0.0).alias("revenue"), revenue.alias("before")
+    )
+
+    def change(where: Column) -> Column:
+        return F.abs(F.sum(F.when(where, cents(revenue) - cents(before)).otherwise(0.0))) / 100
+
+    last_month = F.max(F.when(revenue > 0, F.col("month_start"))).over(Window.partitionBy())
+    return (
+        union_all([active, lapsed])
+        .groupBy(month.alias("month_start"))
+        .agg(
+            money_sum(before).alias("previous_revenue"),
+            change(F.col("is_new")).alias("from_new"),
+            change((before == 0) & ~F.col("is_new")).alias("from_returned"),
+            change((before > 0) & (revenue > before)).alias("from_growing"),
+            change((revenue > 0) & (revenue < before)).alias("lost_to_shrinking"),
+            change(revenue == 0).alias("lost_to_lapsed"),
+            money_sum(revenue).alias("revenue"),
+        )
+        .withColumn("last_month", last_month)
+        .where("month_start <= last_month")
+        .drop("last_month")
+    )
+
+
+def cohort_retention(payments: DataFrame) -> DataFrame:
+    """For each month's new payers, how many pay in every later month and what they bring."""
+    first_month = F.min("month").over(Window.partitionBy("user_id"))
+    user_months = _user_months(payments).withColumn("cohort_month", first_month)
+
     def age_in(month: Column) -> Column:
         return month_number(month) - month_number(F.col("cohort_month"))
 
@@ -183,23 +231,22 @@ def signup_activation(users: DataFrame, payments: DataFrame) -> DataFrame:
 
 def linked_accounts(first_users: DataFrame) -> DataFrame:
     """Group accounts connected by any chain of equal emails, or equal names and sign-up texts."""
-    accounts = materialize(
-        first_users.where(F.isnotnull("user_id")).select(
-            "user_id",
-            normalize(F.col("name")).alias("name"),
-            normalize(F.col("email")).alias("email"),
-            "created_at",
-        ),
-        "accounts",
+    name, email = normalize(F.col("name")), normalize(F.col("email"))
+    signup = F.struct(name.alias("name"), "created_at")
+    links = F.array(
+        F.when(email.contains("@"), F.to_json(F.struct(email.alias("email")))),
+        F.when((name != "") & F.isnotnull("created_at"), F.to_json(signup)),
     )
-    by_email = accounts.where(F.col("email").contains("@")).select("user_id", "email")
-    by_name = accounts.where((F.col("name") != "") & F.isnotnull("created_at")).drop("email")
-    roots = connect(union_all([by_email, by_name]), "user_id", ["email", "name", "created_at"])
+    identified = first_users.where(F.isnotnull("user_id"))
+    accounts = materialize(identified.select("user_id", links.alias("links")), "accounts")
+    memberships = accounts.select("user_id", F.explode("links").alias("link")).dropna()
+    roots = connect(memberships, "user_id", "link").withColumnRenamed("root", "group_id")
 
-    sizes = roots.groupBy(F.col("root").alias("group_id")).agg(F.count("*").alias("others"))
+    sizes = roots.groupBy("group_id").agg(F.count("*").alias("others"))
     grouped = accounts.join(roots, "user_id", "left").select(
-        "user_id", F.coalesce("root", "user_id").alias("group_id")
+        "user_id", F.coalesce("group_id", "user_id").alias("group_id")
     )
-    return join_parent(grouped, sizes, ["group_id"], "left").select(
+    largest = find_hot_keys(roots, "group_id", spread_by="user_id")
+    return join_parent(grouped, sizes, ["group_id"], "left", hot=largest).select(
         "user_id", "group_id", (F.zeroifnull("others") + 1).alias("group_size")
     )

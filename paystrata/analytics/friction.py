@@ -94,7 +94,8 @@ def outage_episodes(
         .where(F.col("transactions") >= min_transactions)
         .where(F.col("failed") / F.col("transactions") >= failed_share)
     )
-    nth_bad_day = F.row_number().over(Window.partitionBy("payment_method").orderBy("transaction_date"))
+    calendar = Window.partitionBy("payment_method").orderBy("transaction_date")
+    nth_bad_day = F.row_number().over(calendar)
     return (
         bad_days.withColumn("episode", F.date_sub("transaction_date", nth_bad_day))
         .groupBy("payment_method", "episode")

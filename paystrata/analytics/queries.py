@@ -102,6 +102,11 @@ def monthly_top_users(spark: SparkSession, data_dir: str) -> DataFrame:
     return customers.monthly_top_users(read_facts(spark, data_dir))
 
 
+def revenue_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each month's change in revenue, split by new, returned, growing and lapsing users."""
+    return customers.revenue_bridge(read_payments(spark, data_dir))
+
+
 def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many of each month's new payers come back, and what they bring."""
     return customers.cohort_retention(read_payments(spark, data_dir))

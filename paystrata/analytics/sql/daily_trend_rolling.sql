@@ -1,7 +1,8 @@
 -- uses: layers
 WITH calendar AS (
-    SELECT unnest(generate_series(min(transaction_date), max(transaction_date), INTERVAL 1 DAY))::DATE
-               AS transaction_date
+    SELECT unnest(
+               generate_series(min(transaction_date), max(transaction_date), INTERVAL 1 DAY)
+           )::DATE AS transaction_date
     FROM facts
 ),
 days AS (

@@ -1,6 +1,7 @@
 -- uses: layers
 WITH attempts AS (
-    SELECT *, row_number() OVER (PARTITION BY user_id, amount ORDER BY created_at, transaction_id) AS nth
+    SELECT *, row_number()
+                  OVER (PARTITION BY user_id, amount ORDER BY created_at, transaction_id) AS nth
     FROM payments
 ),
 followed AS (

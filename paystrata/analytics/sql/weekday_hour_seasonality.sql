@@ -1,6 +1,7 @@
 -- uses: layers
 WITH calendar AS (
-    SELECT unnest(generate_series(min(created_at)::DATE, max(created_at)::DATE, INTERVAL 1 DAY)) AS day
+    SELECT unnest(generate_series(min(created_at)::DATE, max(created_at)::DATE, INTERVAL 1 DAY))
+               AS day
     FROM payments
 ),
 week AS (

@@ -43,7 +43,8 @@ def kpi_cube(facts: DataFrame) -> DataFrame:
         )
     )
     user = ["subset", *CELL, "user_id"]
-    per_user = per_transaction.groupingSets([[*user, "month_start"], user], *user, "month_start").agg(
+    user_month = [*user, "month_start"]
+    per_user = per_transaction.groupingSets([user_month, user], *user_month).agg(
         (4 * F.grouping("month_start") + F.col("subset")).alias("rolled_up"),
         F.count("*").alias("total_transactions"),
         *added_up("success_facts"),
@@ -59,7 +60,8 @@ def kpi_cube(facts: DataFrame) -> DataFrame:
 def rolling_days(facts: DataFrame) -> DataFrame:
     """A daily series without gaps, with seven-day figures and month-to-date revenue."""
     totals = ["total_transactions", "revenue", "success_facts"]
-    active_days = summarize(facts.where(F.isnotnull("transaction_date")), ["transaction_date"], *totals)
+    dated = facts.where(F.isnotnull("transaction_date"))
+    active_days = summarize(dated, ["transaction_date"], *totals)
     calendar = Window.orderBy("transaction_date")
     this_week = calendar.rowsBetween(1 - WEEK, 0)
     week_before = calendar.rowsBetween(1 - 2 * WEEK, -WEEK)
@@ -125,7 +127,7 @@ def rolling_active_users(
 ) -> DataFrame:
     """For every calendar day, the estimated distinct users in the spans of days that end on it."""
     last_day = sketches.agg(F.max("activity_date")).scalar()
-    age = F.col("age")
+    age, users = F.col("age"), F.col("users")
     return (
         sketches.withColumn("age", F.explode(F.sequence(F.lit(0), F.lit(max(spans.values()) - 1))))
         .withColumn("activity_date", F.date_add("activity_date", age))
@@ -133,7 +135,7 @@ def rolling_active_users(
         .groupBy("activity_date")
         .agg(
             F.sum(F.when(age == 0, F.col("payments")).otherwise(0)).alias("payments"),
-            *(_estimate(F.when(age < days, F.col("users"))).alias(name) for name, days in spans.items()),
+            *(_estimate(F.when(age < days, users)).alias(name) for name, days in spans.items()),
         )
         .transform(fill_gaps, [], "activity_date", ["payments", *spans])
     )

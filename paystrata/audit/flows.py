@@ -1,14 +1,23 @@
-"""How money and time shift between the layers."""
+"""How rows arrive, and how money shifts between the layers."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Mapping, Sequence
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from paystrata.functions.dates import hours_between, read_timestamp
 from paystrata.functions.money import money_sum, repeated_sum
 from paystrata.operators.dedup import first_per_key
 from paystrata.operators.quantiles import exact_quantiles
+from paystrata.operators.reshape import union_labelled
+from paystrata.operators.timeline import fill_gaps
+from paystrata.plans import gold
+from paystrata.sources.feeds import Layer
 
 LATE_AFTER_HOURS = 24
+USUAL_WEEKS = 4
+# A daily count within this many Poisson deviations of the usual one is put down to chance.
+CHANCE_DEVIATIONS = 4
 
 
 def reconcile_amounts(transactions: DataFrame, details: DataFrame) -> DataFrame:
@@ -69,3 +78,62 @@ def arrival_delays(raw_transactions: DataFrame) -> DataFrame:
         "median_delay_hours",
         "max_delay_hours",
     )
+
+
+def load_volumes(raw: Layer) -> DataFrame:
+    """Each feed's rows on every day from its first load to its last, against what is ``usual``.
+
+    That is the mean of the same weekday in up to four weeks before. The ``verdict`` is ``missing``,
+    ``low`` or ``high`` if the count is off both by a factor of two and by more than chance.
+    """
+    loads = {name: rows.select("ingested_at") for name, rows in raw.by_name().items()}
+    counts = (
+        union_labelled(loads, "feed")
+        .groupBy("feed", F.to_date("ingested_at").alias("load_date"))
+        .agg(F.count("*").alias("records"))
+    )
+    same_weekday = Window.partitionBy("feed", F.weekday("load_date")).orderBy("load_date")
+    records, usual = F.col("records"), F.col("usual")
+    verdict = (
+        F.when(usual.isNull(), "unknown")
+        .when(F.abs(records - usual) <= CHANCE_DEVIATIONS * F.sqrt(usual + 1), "normal")
+        .when(records == 0, "missing")
+        .when(records < usual / 2, "low")
+        .when(records > usual * 2, "high")
+        .otherwise("normal")
+    )
+    return (
+        fill_gaps(counts, ["feed"], "load_date", ["records"])
+        .withColumn("usual", F.avg(records).over(same_weekday.rowsBetween(-USUAL_WEEKS, -1)))
+        .withColumn("verdict", verdict)
+    )
+
+
+def gold_agreement(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """For each measure that must add up over a KPI table, its ``total`` and the facts' own figure.
+
+    A mismatch shows a table that is stale, partial or doubled. Transactions do not add up over
+    methods or channels, because one transaction can have several.
+    """
+    additive = ("total_amount", "total_transactions", "revenue")
+
+    def totals(table: DataFrame, names: Sequence[str]) -> DataFrame:
+        sums = table.agg(*(money_sum(F.col(name).cast("double")).alias(name) for name in names))
+        return sums.unpivot([], list(names), "measure", "total")
+
+    claimed = {
+        name: totals(
+            tables[name].withColumnRenamed("total_amount_success", "revenue"),
+            additive if name in (gold.OVERALL, gold.BY_USER, gold.BY_DAY) else ["total_amount"],
+        )
+        for name in gold.KPI_TABLES
+    }
+    from_facts = totals(gold.summarize(tables[gold.FACTS], [], *additive), additive)
+    total, expected = F.col("total"), F.col("expected")
+    return (
+        union_labelled(claimed, "table_name")
+        .join(from_facts.withColumnRenamed("total", "expected"), "measure")
+        .select("table_name", "measure", total, expected)
+        .fillna(0)
+        .withColumn("agrees", (total == expected) | (F.abs(total - expected) <= 1e-12 * expected))
+    )

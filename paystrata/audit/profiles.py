@@ -49,7 +49,8 @@ def _profile(rows: DataFrame, feed: Feed) -> DataFrame:
             F.max(F.length("text")).alias("max_length"),
         )
     )
-    names = rows.sparkSession.tvf.posexplode(F.lit(list(feed.columns))).toDF("position", "column_name")
+    listed = rows.sparkSession.tvf.posexplode(F.lit(list(feed.columns)))
+    names = listed.toDF("position", "column_name")
     counts = ["row_count", "null_count", "distinct_count", "top_count"]
     return names.join(measured, "position", "left").drop("position").fillna(0, counts)
 
@@ -65,14 +66,15 @@ def hot_values(columns: Mapping[str, DataFrame], share: float = HOT_SHARE) -> Da
     ).where(F.isnotnull("value"))
     sketch = F.call_function("approx_top_k_accumulate", F.col("value"), F.lit(TRACKED_VALUES))
     merged = F.call_function("approx_top_k_combine", F.col("sketch"), F.lit(TRACKED_VALUES))
-    estimates = F.call_function("approx_top_k_estimate", F.col("sketch"), F.lit(TRACKED_VALUES))
+    tracked = F.call_function("approx_top_k_estimate", F.col("sketch"), F.lit(TRACKED_VALUES))
+    estimates = F.inline(tracked).alias("hot_value", "estimated_rows")
     return (
         values.withColumn("merger", F.pmod(F.spark_partition_id(), F.lit(SKETCH_MERGERS)))
         .groupBy("source_column", "merger")
         .agg(sketch.alias("sketch"), F.count("*").alias("rows"))
         .groupBy("source_column")
         .agg(merged.alias("sketch"), F.sum("rows").alias("column_rows"))
-        .select("source_column", F.inline(estimates).alias("hot_value", "estimated_rows"), "column_rows")
+        .select("source_column", estimates, "column_rows")
         .where(F.col("estimated_rows") >= F.greatest(F.lit(2), F.col("column_rows") * share))
     )
 

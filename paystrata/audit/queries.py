@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from paystrata.audit import flows, profiles, rejects
 from paystrata.plans import silver
+from paystrata.plans.inputs import publish_to_scratch
 from paystrata.sources.delivery import read_archive
 from paystrata.sources.feeds import DETAILS, TRANSACTIONS, read_raw, read_raw_feed
 from paystrata.sources.files import scratch_folder
@@ -60,3 +61,13 @@ def gold_amount_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 def late_arrival_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """How late transactions arrive, and how many past days each load day reopens."""
     return flows.arrival_delays(read_raw_feed(spark, data_dir, TRANSACTIONS))
+
+
+def load_volume_checks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each feed's rows per load day, flagging days that are missing, low or high."""
+    return flows.load_volumes(read_raw(spark, data_dir))
+
+
+def gold_consistency_checks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether every published KPI table adds up to the published facts."""
+    return flows.gold_agreement(publish_to_scratch(spark, data_dir).tables())

@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from paystrata.operators.dedup import first_per_key
 from paystrata.operators.joins import flag_parent, join_parent, without_parent
 from paystrata.operators.reshape import union_labelled
-from paystrata.plans.silver import has_valid_amount, has_valid_status, normalize_status
+from paystrata.operators.skew import HotKeys, find_hot_keys
+from paystrata.plans import silver
 from paystrata.sources.feeds import DETAILS, TRANSACTIONS, USERS, Feed, Layer
 
 VERSION_COLUMNS = ("user_id", "amount", "status", "created_at")
@@ -16,7 +17,8 @@ def orphans(raw: Layer) -> DataFrame:
     """The transactions and details whose parent id occurs in no raw row."""
 
     def lacking(feed: Feed, rows: DataFrame, parent: DataFrame, key: str) -> DataFrame:
-        return without_parent(rows, parent, [key]).select(
+        hot = find_hot_keys(rows, key, spread_by="row_no")
+        return without_parent(rows, parent, key, hot).select(
             "row_no", F.col(feed.key).alias("record_id"), F.col(key).alias("parent_id")
         )
 
@@ -36,10 +38,15 @@ def rejected(raw: Layer) -> DataFrame:
     users = raw.users.groupBy(USERS.key).agg(
         F.min("row_no").alias("row_no"), F.lit(None).cast("string").alias("reason")
     )
-    transactions = _judged(first_per_key(raw.transactions, TRANSACTIONS.key), raw.users)
+    first = first_per_key(silver.normalize_status(raw.transactions), TRANSACTIONS.key)
+    transactions = _judged(first, raw.users, silver.busy_users(raw.transactions))
     parents = transactions.select(TRANSACTIONS.key, F.isnull("reason").alias("parent_kept"))
     details = join_parent(
-        first_per_key(raw.details, DETAILS.key), parents, [TRANSACTIONS.key], "left"
+        first_per_key(raw.details, DETAILS.key),
+        parents,
+        [TRANSACTIONS.key],
+        "left",
+        hot=silver.busy_transactions(raw.details),
     ).withColumn(
         "reason",
         F.when(F.isnull("parent_kept"), "unknown_transaction").when(
@@ -71,15 +78,17 @@ def conflicting_copies(transactions: DataFrame, users: DataFrame) -> DataFrame:
         .count()
         .where(F.col("count") > 1)
     )
+    most_copied = find_hot_keys(transactions, "transaction_id", spread_by="row_no")
     versions = (
-        normalize_status(join_parent(transactions, repeated, ["transaction_id"], "left_semi"))
+        join_parent(transactions, repeated, ["transaction_id"], "left_semi", hot=most_copied)
+        .transform(silver.normalize_status)
         .groupBy("transaction_id", *VERSION_COLUMNS)
         .agg(F.count("*").alias("copies"), F.min("row_no").alias("row_no"))
     )
     valid = F.isnull("reason")
     differing = (F.when(_varies(name), name) for name in VERSION_COLUMNS)
     return (
-        _judged(versions, users)
+        _judged(versions, users, find_hot_keys(transactions, "user_id", spread_by="row_no"))
         .groupBy("transaction_id")
         .agg(
             F.sum("copies").alias("copies"),
@@ -92,14 +101,14 @@ def conflicting_copies(transactions: DataFrame, users: DataFrame) -> DataFrame:
     )
 
 
-def _judged(transactions: DataFrame, users: DataFrame) -> DataFrame:
-    """Add ``reason``: the first cleaning rule that the row breaks, null if it breaks none."""
+def _judged(transactions: DataFrame, users: DataFrame, hot: HotKeys | None) -> DataFrame:
+    """Add ``reason``: the first cleaning rule that a normalized row breaks, else null."""
     reason = (
-        F.when(~has_valid_amount(), "bad_amount")
-        .when(~has_valid_status(), "bad_status")
+        F.when(~silver.has_valid_amount(), "bad_amount")
+        .when(~silver.has_valid_status(), "bad_status")
         .when(~F.col("known_user"), "unknown_user")
     )
-    flagged = flag_parent(normalize_status(transactions), users, [USERS.key], "known_user")
+    flagged = flag_parent(transactions, users, USERS.key, "known_user", hot)
     return flagged.withColumn("reason", reason)
 
 

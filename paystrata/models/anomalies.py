@@ -12,6 +12,7 @@ from paystrata.functions.dates import DAY, MINUTE, epoch_seconds
 from paystrata.functions.numbers import log_amount, smoothed_share
 from paystrata.operators.joins import join_parent
 from paystrata.operators.timeline import trailing_sums
+from paystrata.plans.silver import busy_users
 from paystrata.sources.parquet import materialize
 
 HABITS = {"hour": "daypart", "method": "payment_method", "channel": "channel"}
@@ -40,22 +41,22 @@ def score_anomalies(payments: DataFrame) -> DataFrame:
         "payments",
     )
     moments = trailing_sums(payments, ["user_id"], "created_at", {"burst": F.lit(1)}, PACE_WINDOW)
-    compared = join_parent(
-        join_parent(payments, _habits(payments), ["user_id", *HABITS.values()]),
-        moments.where(F.col("burst") > 1),
-        ["user_id", "created_at"],
-        "left",
-    )
+    paced = join_parent(payments, moments.where("burst > 1"), ["user_id", "created_at"], "left")
+    habit = ["user_id", *HABITS.values()]
+    compared = join_parent(paced, _habits(payments), habit, hot=busy_users(payments))
     surprises = {
         "amount": _amount_surprise(),
         **{trait: _habit_surprise(trait) for trait in HABITS},
         "pace": _pace_surprise(),
     }
-    scores = {trait: F.col(f"{trait}_surprise") for trait in surprises}
-    reasons = (F.struct(score.alias("score"), F.lit(trait).alias("trait")) for trait, score in scores.items())
+    names = {trait: f"{trait}_surprise" for trait in surprises}
+    reasons = (
+        F.struct(F.col(name).alias("score"), F.lit(trait).alias("trait"))
+        for trait, name in names.items()
+    )
     return (
-        compared.select(*shown, *(value.alias(f"{trait}_surprise") for trait, value in surprises.items()))
-        .withColumn("anomaly_score", sum(scores.values()))
+        compared.select(*shown, *(surprises[trait].alias(name) for trait, name in names.items()))
+        .withColumn("anomaly_score", sum(map(F.col, names.values())))
         .withColumn("main_reason", F.greatest(*reasons)["trait"])
     )
 
@@ -99,7 +100,10 @@ def _habits(payments: DataFrame) -> DataFrame:
         *HABITS.values(),
         (F.max("last").over(user) - F.min("first").over(user)).alias("history"),
         *(total(name, "user_id").alias(name) for name in sums),
-        *(total("payments", "user_id", column).alias(f"same_{trait}") for trait, column in HABITS.items()),
+        *(
+            total("payments", "user_id", column).alias(f"same_{trait}")
+            for trait, column in HABITS.items()
+        ),
     )
     return join_parent(per_user, materialize(everyone, "habits"), list(HABITS.values()))
 
@@ -124,5 +128,6 @@ def _habit_surprise(trait: str) -> Column:
 def _pace_surprise() -> Column:
     """By a Poisson law for the user's other payments in the window; 0 up to the usual number."""
     seen = F.col("burst") - 1
-    expected = (F.col("payments") - 1) * PACE_WINDOW / F.greatest("history", F.lit(SHORTEST_HISTORY))
+    history = F.greatest("history", F.lit(SHORTEST_HISTORY))
+    expected = (F.col("payments") - 1) * PACE_WINDOW / history
     return F.when(seen > expected, seen * F.log(seen / expected) - seen + expected).otherwise(0.0)

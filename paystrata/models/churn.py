@@ -27,9 +27,8 @@ def score_churn(payments: DataFrame, cutoff: date, horizon: int = HORIZON_DAYS)
     model = logistic.fit(snapshots.where(F.col("as_of") == rehearsal), F.col("churned"), features)
     by_recency_alone = F.col("recency_days") / (F.col("recency_days") + horizon)
     probability = model.probability(features) if model else by_recency_alone
-    return snapshots.where(F.col("as_of") == cutoff).select(
-        "user_id", "past_payments", "recency_days", "churned", probability.alias("churn_probability")
-    )
+    scored = snapshots.where(F.col("as_of") == cutoff).withColumn("churn_probability", probability)
+    return scored.select("user_id", "past_payments", "recency_days", "churned", "churn_probability")
 
 
 def _snapshots(payments: DataFrame, days: list[date], horizon: int) -> DataFrame:

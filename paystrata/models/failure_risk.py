@@ -47,7 +47,8 @@ def score_failure_risk(payments: DataFrame, cutoff: date) -> DataFrame:
 def _with_history(payments: DataFrame) -> DataFrame:
     """Add the user's payments and failures on earlier days, and in the last half hour."""
     dated = payments.withColumn("day", F.col("created_at").cast("date"))
-    earlier = Window.partitionBy("user_id").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    calendar = Window.partitionBy("user_id").orderBy("day")
+    earlier = calendar.rowsBetween(Window.unboundedPreceding, -1)
     days = (
         dated.groupBy("user_id", "day")
         .agg(F.count("*").alias("payments"), F.count_if(failed()).alias("failed"))

@@ -5,6 +5,7 @@ from datetime import date, timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from paystrata.operators.reshape import union_all
 from paystrata.plans.gold import summarize
 from paystrata.sources.parquet import materialize
 
@@ -39,7 +40,7 @@ def forecast(history: DataFrame, first_day: date, last_day: date) -> DataFrame:
     """
     future = F.explode(F.sequence(F.lit(first_day), F.lit(last_day))).alias(_DAY)
     totals = history.groupBy(_DAY).agg(F.sum("actual").alias("total"))
-    days = totals.unionByName(history.sparkSession.range(1).select(future), allowMissingColumns=True)
+    days = union_all([totals, history.sparkSession.range(1).select(future)])
     calendar = materialize(_with_calendar_effects(days), "calendar")
     levels = (
         history.join(calendar, _DAY)

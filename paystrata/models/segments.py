@@ -8,15 +8,12 @@ from pyspark.sql import functions as F
 from paystrata.functions.money import money_mean
 from paystrata.functions.numbers import log_amount
 from paystrata.plans.silver import failed
-from paystrata.session import map_together
 from paystrata.sources.parquet import materialize
 
 SEGMENTS = 4
-# K-means can end in a poor local optimum, so it starts from several seeds and the best fit wins.
-SEEDS = (1, 2, 3)
 
 
-def segment_users(payments: DataFrame, segments: int = SEGMENTS) -> DataFrame:
+def segment_users(payments: DataFrame, segments: int = SEGMENTS, seed: int = 42) -> DataFrame:
     """Each paying user's habits and ``segment``, by volume, ticket, failures and recency."""
     habits = materialize(
         payments.groupBy("user_id").agg(
@@ -41,13 +38,8 @@ def segment_users(payments: DataFrame, segments: int = SEGMENTS) -> DataFrame:
         return users.withColumn("segment", F.lit(0))
 
     points = users.withColumn("features", array_to_vector(F.array(*coordinates)))
-    fits = map_together(
-        payments.sparkSession,
-        lambda seed: KMeans(k=segments, seed=seed, tol=1e-2, predictionCol="segment").fit(points),
-        SEEDS,
-    )
-    best = min(fits, key=lambda model: model.summary.trainingCost)
-    return best.transform(points).drop("features")
+    learner = KMeans(k=segments, seed=seed, tol=1e-2, maxIter=50, predictionCol="segment")
+    return learner.fit(points).transform(points).drop("features")
 
 
 def _standardized(rows: DataFrame, *values: Column) -> list[Column]:

@@ -6,26 +6,26 @@ in each pass. Every step is a pre-aggregated minimum and a many-to-one join, so
 gathered in one task.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from paystrata.operators.joins import join_parent
+from paystrata.operators.skew import find_hot_keys
 from paystrata.sources.parquet import materialize
 
 
-def connect(memberships: DataFrame, node: str, keys: Sequence[str]) -> DataFrame:
+def connect(memberships: DataFrame, node: str, key: str) -> DataFrame:
     """Map each linked node to ``root``, the lowest node that a chain of shared keys leads to.
 
     Roots themselves and nodes without links have no row.
     """
     hubs = (
-        memberships.groupBy(*keys)
+        memberships.groupBy(key)
         .agg(F.min(node).alias("low"), F.count("*").alias("members"))
         .where(F.col("members") > 1)
     )
-    spokes = join_parent(memberships, hubs, keys).select(F.col(node).alias("high"), "low")
+    hot = find_hot_keys(memberships, key, spread_by=node)
+    spokes = join_parent(memberships, hubs, [key], hot=hot).select(F.col(node).alias("high"), "low")
     edges = materialize(spokes.where(F.col("high") != F.col("low")), "edges")
     while not _only_stars(edges):
         edges = materialize(_small_star(_large_star(edges)), "edges")
@@ -39,7 +39,7 @@ def _lowest_neighbours(edges: DataFrame) -> DataFrame:
 def _large_star(edges: DataFrame) -> DataFrame:
     """Move each edge's low end on to that end's own lowest neighbour."""
     onward = _lowest_neighbours(edges).withColumnRenamed("high", "low")
-    moved = join_parent(edges, onward, ["low"], "left")
+    moved = join_parent(edges, onward, ["low"], "left", hot=find_hot_keys(edges, "low", "high"))
     return moved.select("high", F.coalesce("lowest", "low").alias("low"))
 
 

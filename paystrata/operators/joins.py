@@ -1,9 +1,10 @@
 """Joins from many rows to one, in which null matches null and a hot key is split across tasks.
 
-Adaptive execution splits an oversized join partition only if both sides come straight from a
-shuffle and no later step relies on the join's partitioning. An ordinary join next to a
-deduplication or aggregation on the same key shares their partitioning, and so loses that
-protection. A null-safe join is partitioned on keys of its own, and keeps it.
+There are two guards against skew. Keys that the caller passes as ``hot`` are salted. Any other
+oversized partition is left to adaptive execution, which splits one only if both sides come straight
+from a shuffle and no later step relies on the join's partitioning. An ordinary join next to a
+deduplication or aggregation on the same key would share their partitioning and lose that guard; a
+null-safe join is partitioned on keys of its own, and keeps it.
 
 Nothing here forces a broadcast: parent tables grow with the data, so Spark decides by their size.
 """
@@ -13,6 +14,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from paystrata.operators.skew import SALT, HotKeys
+
 
 def parent_key(key: str) -> str:
     """The name under which ``match_parent`` keeps the parent's copy of a key."""
@@ -25,13 +28,15 @@ def match_parent(
     keys: Sequence[str],
     how: str = "inner",
     also: Column | None = None,
+    hot: HotKeys | None = None,
 ) -> DataFrame:
     """Join on equal keys and the condition ``also``, keeping both sides' key columns."""
-    conditions = [F.col(key).eqNullSafe(F.col(parent_key(key))) for key in keys]
-    if also is not None:
-        conditions.append(also)
+    if hot:
+        salted = match_parent(hot.scatter(child), hot.replicate(parent), [*keys, SALT], how, also)
+        return salted.drop(SALT, parent_key(SALT))
+    equal = F.expr(" AND ".join(f"`{key}` <=> `{parent_key(key)}`" for key in keys))
     renamed = parent.withColumnsRenamed({key: parent_key(key) for key in keys})
-    return child.join(renamed, conditions, how)
+    return child.join(renamed, equal if also is None else equal & also, how)
 
 
 def join_parent(
@@ -40,22 +45,29 @@ def join_parent(
     keys: Sequence[str],
     how: str = "inner",
     also: Column | None = None,
+    hot: HotKeys | None = None,
 ) -> DataFrame:
     """Join to a table that has one row, or very few, for each key."""
-    return match_parent(child, parent, keys, how, also).drop(*map(parent_key, keys))
+    return match_parent(child, parent, keys, how, also, hot).drop(*map(parent_key, keys))
 
 
-def with_parent(child: DataFrame, parent: DataFrame, keys: Sequence[str]) -> DataFrame:
+def with_parent(
+    child: DataFrame, parent: DataFrame, key: str, hot: HotKeys | None = None
+) -> DataFrame:
     """The rows whose key occurs in ``parent``, however often."""
-    return join_parent(child, parent.select(*keys).distinct(), keys, "left_semi")
+    return join_parent(child, parent.select(key).distinct(), [key], "left_semi", hot=hot)
 
 
-def without_parent(child: DataFrame, parent: DataFrame, keys: Sequence[str]) -> DataFrame:
+def without_parent(
+    child: DataFrame, parent: DataFrame, key: str, hot: HotKeys | None = None
+) -> DataFrame:
     """The rows whose key does not occur in ``parent``."""
-    return join_parent(child, parent.select(*keys).distinct(), keys, "left_anti")
+    return join_parent(child, parent.select(key).distinct(), [key], "left_anti", hot=hot)
 
 
-def flag_parent(child: DataFrame, parent: DataFrame, keys: Sequence[str], flag: str) -> DataFrame:
-    """All rows, with a boolean column ``flag`` that tells whether their key occurs in ``parent``."""
-    known = parent.select(*keys).distinct().withColumn(flag, F.lit(True))
-    return join_parent(child, known, keys, "left").withColumn(flag, F.col(flag).isNotNull())
+def flag_parent(
+    child: DataFrame, parent: DataFrame, key: str, flag: str, hot: HotKeys | None = None
+) -> DataFrame:
+    """All rows, with a boolean ``flag`` that tells whether their key occurs in ``parent``."""
+    known = parent.select(key).distinct().withColumn(flag, F.lit(True))
+    return join_parent(child, known, [key], "left", hot=hot).withColumn(flag, F.isnotnull(flag))

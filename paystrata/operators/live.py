@@ -15,15 +15,13 @@ from pyspark.sql import functions as F
 from paystrata.operators.dedup import first_per_key
 from paystrata.operators.joins import join_parent, with_parent
 from paystrata.operators.reshape import union_all
-from paystrata.sources import files
+from paystrata.operators.skew import find_hot_keys
 from paystrata.sources.changelog import BATCH, SIGN, ChangeLog, additions, removals, replacements
 from paystrata.sources.parquet import write_table
+from paystrata.tuning import is_large
 
 Transform = Callable[[DataFrame], DataFrame]
 
-# A smaller table is scanned sooner than the jobs would end that narrow the scan down.
-LARGE_TABLE_BYTES = 128 * 2**20
-
 
 def unchanged(rows: DataFrame) -> DataFrame:
     """The transform that does nothing."""
@@ -44,16 +42,17 @@ class FirstRecords(ChangeLog):
         if self.has(batch):
             return
         (key,) = self.key
-        stored = kept_near(self, batch, rows, key)
-        if stored is None:
-            self.commit(batch, additions(self._prepare(first_per_key(rows, key)), batch))
+        stored = self.kept(batch)
+        if stored is self.empty:
+            self.commit(batch, additions(first_per_key(self._prepare(rows), key), batch))
             return
 
         def first(among: Column) -> Column:
             return F.min_by(F.struct(*self.empty.columns), F.when(among, F.col("row_no")))
 
+        holders = with_parent(near(stored, rows, key), rows, key)
         contests = (
-            union_all([additions(self._prepare(rows), batch), with_parent(stored, rows, self.key)])
+            union_all([additions(self._prepare(rows), batch), holders])
             .groupBy(key)
             .agg(first(F.isnotnull(SIGN)).alias("new"), first(F.isnull(SIGN)).alias("old"))
         )
@@ -86,12 +85,10 @@ class LiveJoin(ChangeLog):
             return
         (link,) = self._parent.key
         children, parents = self._child.changes(batch), self._parent.changes(batch)
-        kept_children = kept_near(self._child, batch, parents, link)
-        kept_parents = kept_near(self._parent, batch, children, link)
-        all_parents = parents if kept_parents is None else union_all([parents, kept_parents])
-        changes = self._pairs(children, all_parents)
-        if kept_children is not None:
-            unsigned = kept_children.withColumn(SIGN, F.lit(None).cast("int"))
+        kept_children, kept_parents = self._child.kept(batch), self._parent.kept(batch)
+        changes = self._pairs(children, union_all([parents, near(kept_parents, children, link)]))
+        if kept_children is not self._child.empty:
+            unsigned = near(kept_children, parents, link).withColumn(SIGN, F.lit(None).cast("int"))
             changes = changes.unionByName(self._pairs(unsigned, parents))
         self.commit(batch, changes)
 
@@ -101,8 +98,10 @@ class LiveJoin(ChangeLog):
             {BATCH: "_parent_batch", SIGN: "_parent_sign"}
         )
         coexist = F.expr(f"coalesce({SIGN} = _parent_sign, true)")
+        (link,), (own_key,) = self._parent.key, self._child.key
+        hot = find_hot_keys(children, link, spread_by=own_key)
         return (
-            join_parent(self._prepare_child(children), marked, self._parent.key, also=coexist)
+            join_parent(self._prepare_child(children), marked, [link], also=coexist, hot=hot)
             .withColumns(
                 {BATCH: F.greatest(BATCH, "_parent_batch"), SIGN: F.coalesce(SIGN, "_parent_sign")}
             )
@@ -121,7 +120,7 @@ class LiveSums(ChangeLog):
         if self.has(batch):
             return
         stored = self.kept(batch)
-        if is_large(self):
+        if is_large(stored):
             increments = write_table(increments, f"{self.folder}/increments")
             nearby = stored.where(within_range(increments, self.key[0]))
             stored = join_parent(nearby, increments, self.key, "left_semi")
@@ -176,34 +175,33 @@ class LiveGroups(ChangeLog):
             return
 
         touched, nearby = changes.select(self._groups).distinct(), F.lit(True)
-        if is_large(self._source):
+        if is_large(kept):
             touched = write_table(touched, f"{self.folder}/touched")
             nearby = within_range(touched, self._groups[0])
 
         def in_touched_groups(rows: DataFrame) -> DataFrame:
             return join_parent(rows.where(nearby), touched, self._groups, "left_semi")
 
-        members = union_all([in_touched_groups(self._prepare(kept)), changes.where(F.col(SIGN) > 0)])
+        joining = changes.where(F.col(SIGN) > 0)
+        fresh = self._summarize(union_all([in_touched_groups(self._prepare(kept)), joining]))
         outdated = in_touched_groups(self.kept(batch))
-        self.commit(batch, union_all([additions(self._summarize(members), batch), removals(outdated)]))
+        self.commit(batch, union_all([additions(fresh, batch), removals(outdated)]))
 
 
-def is_large(table: ChangeLog) -> bool:
-    """Whether it pays to narrow a scan of the table down."""
-    return files.size_in_bytes(table.spark, table.folder) >= LARGE_TABLE_BYTES
+def near(table: DataFrame, rows: DataFrame, name: str) -> DataFrame:
+    """The table, narrowed if it is large to the span of a column's values in ``rows``."""
+    return table.where(within_range(rows, name)) if is_large(table) else table
 
 
-def kept_near(table: ChangeLog, batch: int, rows: DataFrame, name: str) -> DataFrame | None:
-    """At least the kept rows that share a column's value with ``rows``; ``None`` if none is stored."""
-    kept = table.kept(batch)
-    if kept is table.empty:
-        return None
-    return kept.where(within_range(rows, name)) if is_large(table) else kept
+def relevant_to(table: DataFrame, rows: DataFrame, key: str) -> DataFrame:
+    """A static table, cut if it is large to the keys in ``rows``, so it is not shuffled whole."""
+    return with_parent(table, rows, key) if is_large(table) else table
 
 
 def within_range(rows: DataFrame, name: str) -> Column:
     """A filter for the span of a column's values in ``rows``, which Parquet statistics can use."""
     *ends, has_null = rows.agg(F.min(name), F.max(name), F.bool_or(F.isnull(name))).first()
     kind = rows.schema[name].dataType
-    inside = F.col(name).between(*(F.lit(None if end is None else str(end)).cast(kind) for end in ends))
+    lowest, highest = (F.lit(None if end is None else str(end)).cast(kind) for end in ends)
+    inside = F.col(name).between(lowest, highest)
     return inside | F.isnull(name) if has_null else inside

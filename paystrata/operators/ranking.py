@@ -29,7 +29,7 @@ def rank_summary(summary: DataFrame, order: Order) -> DataFrame:
 
 
 def top_k(rows: DataFrame, order: Order, k: int) -> DataFrame:
-    """The first ``k`` rows with their ``position``. Each task passes on only its own first ``k``."""
+    """The first ``k`` rows with their ``position``. Each task passes on only its own ``k``."""
     return rank_summary(rows.orderBy(*order).limit(k), order)
 
 

@@ -16,6 +16,7 @@ from paystrata.functions.money import money_mean, money_sum
 from paystrata.operators.joins import join_parent
 from paystrata.operators.quantiles import exact_quantiles
 from paystrata.operators.ranking import highest_first
+from paystrata.operators.skew import HotKeys
 from paystrata.plans import silver
 from paystrata.plans.silver import failed, succeeded
 from paystrata.session import map_together
@@ -73,16 +74,11 @@ def linked(transactions: DataFrame) -> DataFrame:
     )
 
 
-def _with_details(paid: DataFrame, details: DataFrame) -> DataFrame:
-    carried = paid.select(*TRANSACTIONS.columns, "user_name", "user_email", "_ingested_at")
-    joined = join_parent(details.select(*DETAILS.columns), linked(carried), ["transaction_id"])
-    return joined.select(*FACT_COLUMNS)
-
-
 def enrich(clean: Layer) -> DataFrame:
     """The fact table from Silver: each detail with its transaction and user."""
-    paid = join_parent(clean.transactions, payer_profiles(clean.users), ["user_id"])
-    return _with_details(paid, clean.details)
+    busy_users = silver.busy_users(clean.transactions)
+    paid = join_parent(clean.transactions, payer_profiles(clean.users), ["user_id"], hot=busy_users)
+    return _with_details(paid, clean.details, silver.busy_transactions(clean.details))
 
 
 def facts_of(raw: Layer) -> DataFrame:
@@ -90,8 +86,16 @@ def facts_of(raw: Layer) -> DataFrame:
     paid = silver.attach_payers(
         silver.valid_transactions(raw.transactions),
         payer_profiles(silver.first_records(raw.users, USERS)),
+        silver.busy_users(raw.transactions),
     )
-    return _with_details(paid, silver.normalize_details(silver.first_records(raw.details, DETAILS)))
+    details = silver.normalize_details(silver.first_records(raw.details, DETAILS))
+    return _with_details(paid, details, silver.busy_transactions(raw.details))
+
+
+def _with_details(paid: DataFrame, details: DataFrame, hot: HotKeys | None) -> DataFrame:
+    carried = linked(paid.select(*TRANSACTIONS.columns, "user_name", "user_email", "_ingested_at"))
+    joined = join_parent(details.select(*DETAILS.columns), carried, ["transaction_id"], hot=hot)
+    return joined.select(*FACT_COLUMNS)
 
 
 def _rate(outcome: Column) -> Column:
@@ -254,5 +258,5 @@ def publish(facts: DataFrame, warehouse: Warehouse) -> None:
 def open_published(warehouse: Warehouse, names: Iterable[str] = TABLES) -> Warehouse:
     """Make Gold tables available by name. Raises if Gold is missing or only half rebuilt."""
     if read_note(warehouse.spark, f"{warehouse.folder}/{_STATE}") != _PUBLISHED:
-        raise MissingTablesError(f"Gold is not published in {warehouse.folder}. Run a refresh first.")
+        raise MissingTablesError(f"{warehouse.folder} has no published Gold. Run a refresh first.")
     return warehouse.attach(names)

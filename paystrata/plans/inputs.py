@@ -1,9 +1,11 @@
-"""The cleaned inputs that analyses start from, derived from raw tables without storing a layer."""
+"""The cleaned inputs that analyses start from, derived straight from raw tables."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from paystrata.plans import gold, silver
+from paystrata.plans.refresh import Lake
 from paystrata.sources.feeds import read_raw
+from paystrata.sources.warehouse import Warehouse
 
 
 def read_facts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -20,3 +22,10 @@ def read_routed_payments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Payments with the method and channel of their first detail."""
     raw = read_raw(spark, data_dir)
     return silver.with_first_detail(silver.payments_of(raw), raw.details)
+
+
+def publish_to_scratch(spark: SparkSession, data_dir: str) -> Warehouse:
+    """Gold in a scratch folder, for jobs that start from the published tables."""
+    warehouse = Lake.temporary(spark).warehouse(spark)
+    gold.publish(read_facts(spark, data_dir), warehouse)
+    return warehouse

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from paystrata.operators.joins import join_parent, with_parent, without_parent
 from paystrata.operators.reshape import union_all
+from paystrata.operators.skew import find_hot_keys
 from paystrata.plans import silver
 from paystrata.sources.feeds import DETAILS, TRANSACTIONS, USERS, Feed, Layer
 from paystrata.sources.parquet import materialize, read_table
@@ -28,8 +29,8 @@ def merge_delivery(delivered: Layer, history: Sequence[Layer], folder: str) -> L
     everything = _in_order([*history, delivered])
 
     earlier_users = union_all(layer.users for layer in history)
-    sent_again = with_parent(earlier_users, delivered.users, [USERS.key])
-    user_ids = _distinct_ids(USERS, without_parent(delivered.users, sent_again, [USERS.key]))
+    sent_again = with_parent(earlier_users, delivered.users, USERS.key)
+    user_ids = _distinct_ids(USERS, without_parent(delivered.users, sent_again, USERS.key))
     records = _among(delivered.users, user_ids)
     users = _append_missing(silver.clean_users(records), user_ids, USERS, folder)
 
@@ -63,12 +64,15 @@ def _distinct_ids(feed: Feed, *sources: DataFrame) -> DataFrame:
 
 
 def _among(rows: DataFrame, ids: DataFrame) -> DataFrame:
-    return join_parent(rows, ids, ids.columns, "left_semi")
+    """The raw rows whose column of the same name holds one of the ids."""
+    (key,) = ids.columns
+    return join_parent(rows, ids, [key], "left_semi", hot=find_hot_keys(rows, key, "row_no"))
 
 
 def _append_missing(rows: DataFrame, ids: DataFrame, feed: Feed, folder: str) -> DataFrame:
     spark, path = rows.sparkSession, f"{folder}/{feed.name}"
     stored = read_table(spark, path)
-    missing = join_parent(rows, _among(stored, ids), [feed.key], "left_anti")
+    present = join_parent(stored, ids, [feed.key], "left_semi")
+    missing = join_parent(rows, present, [feed.key], "left_anti")
     union_all([stored.limit(0), missing]).select(stored.columns).write.mode("append").parquet(path)
     return read_table(spark, path, stored.schema)

@@ -20,12 +20,14 @@ class QualityError(RuntimeError):
 
 def check_rows(rows: DataFrame, rules: Mapping[str, Column]) -> DataFrame:
     """One verdict per rule, all from a single scan. A rule that gives null is violated."""
-    violations = [
-        F.struct(F.lit(name).alias("check_name"), F.count_if(~rule.eqNullSafe(True)).alias("violations"))
-        for name, rule in rules.items()
-    ]
-    counts = rows.agg(F.count("*").alias("rows_checked"), F.array(*violations).alias("checks"))
-    return _verdicts(counts.select("rows_checked", F.inline("checks")))
+
+    def tally(name: str, rule: Column) -> Column:
+        violations = F.count_if(~rule.eqNullSafe(True))
+        return F.struct(F.lit(name).alias("check_name"), violations.alias("violations"))
+
+    tallies = F.array(*(tally(name, rule) for name, rule in rules.items()))
+    counts = rows.agg(F.count("*").alias("rows_checked"), tallies.alias("tallies"))
+    return _verdicts(counts.select("rows_checked", F.inline("tallies")))
 
 
 def check_parents(name: str, child: DataFrame, parent: DataFrame, key: str) -> DataFrame:

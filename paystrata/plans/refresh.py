@@ -8,6 +8,7 @@ import logging
 from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import datetime
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -69,18 +70,22 @@ def refresh(
     warehouse = lake.warehouse(spark)
     from_files = isinstance(source, Delivery)
 
+    @cache
+    def stored(folder: str) -> Layer:
+        return read_layer(spark, folder)
+
     def land() -> None:
         if from_files:
             bronze.land(spark, source, lake.bronze, loaded_at)
 
     def clean() -> None:
-        silver.build_silver(read_layer(spark, lake.bronze) if from_files else source, lake.silver)
+        silver.build_silver(stored(lake.bronze) if from_files else source, lake.silver)
 
     def check() -> None:
-        quality.enforce(quality.check_layer(read_layer(spark, lake.silver)))
+        quality.enforce(quality.check_layer(stored(lake.silver)))
 
     def store_facts() -> None:
-        gold.publish_facts(gold.enrich(read_layer(spark, lake.silver)), warehouse)
+        gold.publish_facts(gold.enrich(stored(lake.silver)), warehouse)
 
     def store_kpis() -> None:
         gold.publish_kpis(warehouse)
@@ -94,8 +99,8 @@ def refresh(
         step()
     write_note(spark, lake.progress, "")
 
-    layers = {"bronze": read_layer(spark, lake.bronze).by_name()} if from_files else {}
-    layers["silver"] = read_layer(spark, lake.silver).by_name()
+    layers = {"bronze": stored(lake.bronze).by_name()} if from_files else {}
+    layers["silver"] = stored(lake.silver).by_name()
     layers["gold"] = {name: warehouse.table(name) for name in gold.TABLES}
     listings = {layer: quality.inventory(tables) for layer, tables in layers.items()}
     return union_labelled(listings, "layer").drop("column_count")

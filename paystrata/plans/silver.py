@@ -13,6 +13,7 @@ from paystrata.functions.numbers import is_positive, nan_to_null
 from paystrata.functions.text import normalize
 from paystrata.operators.dedup import first_per_key
 from paystrata.operators.joins import join_parent, match_parent, parent_key
+from paystrata.operators.skew import HotKeys, find_hot_keys
 from paystrata.sources.feeds import DETAILS, TRANSACTIONS, USERS, Feed, Layer
 from paystrata.sources.parquet import write_table
 
@@ -61,7 +62,17 @@ def valid_transactions(raw: DataFrame) -> DataFrame:
     return first.where(has_valid_amount() & has_valid_status())
 
 
-def attach_payers(transactions: DataFrame, payers: DataFrame) -> DataFrame:
+def busy_users(transactions: DataFrame) -> HotKeys | None:
+    """The users with so many of the stored transactions that a join must split them."""
+    return find_hot_keys(transactions, USERS.key, spread_by=TRANSACTIONS.key)
+
+
+def busy_transactions(details: DataFrame) -> HotKeys | None:
+    """The transaction ids, often placeholders, with so many details that a join must split them."""
+    return find_hot_keys(details, TRANSACTIONS.key, spread_by=DETAILS.key)
+
+
+def attach_payers(transactions: DataFrame, payers: DataFrame, hot: HotKeys | None) -> DataFrame:
     """Keep the transactions of known users, add those users' other columns and parse the time.
 
     ``payers`` has one row per ``user_id``. A parse error names the matched user, so the optimizer
@@ -69,7 +80,7 @@ def attach_payers(transactions: DataFrame, payers: DataFrame) -> DataFrame:
     """
     payer = parent_key("user_id")
     return (
-        match_parent(transactions, payers, ["user_id"])
+        match_parent(transactions, payers, ["user_id"], hot=hot)
         .withColumn("created_at", parse_timestamp(F.col("created_at"), F.col(payer)))
         .drop(payer)
     )
@@ -93,13 +104,14 @@ def clean_users(raw: DataFrame) -> DataFrame:
 
 def clean_transactions(raw: DataFrame, users: DataFrame) -> DataFrame:
     """Silver transactions. Cleaning drops no user id, so ``users`` may be raw or Silver."""
-    return attach_payers(valid_transactions(raw), users.select("user_id").distinct())
+    known = users.select("user_id").distinct()
+    return attach_payers(valid_transactions(raw), known, busy_users(raw))
 
 
 def clean_details(raw: DataFrame, transactions: DataFrame) -> DataFrame:
     """Silver details, given the Silver transactions: a rejected one takes its details along."""
-    known = transactions.select("transaction_id")
-    kept = join_parent(first_records(raw, DETAILS), known, ["transaction_id"], "left_semi")
+    first, known = first_records(raw, DETAILS), transactions.select("transaction_id")
+    kept = join_parent(first, known, ["transaction_id"], "left_semi", hot=busy_transactions(raw))
     return normalize_details(kept)
 
 
@@ -122,8 +134,8 @@ def only_payments(transactions: DataFrame) -> DataFrame:
 
 def payments_of(raw: Layer) -> DataFrame:
     """The payments in raw feeds, without storing Silver."""
-    valid = valid_transactions(raw.transactions)
-    return attach_payers(only_payments(valid), raw.users.select("user_id").distinct())
+    valid, known = valid_transactions(raw.transactions), raw.users.select("user_id").distinct()
+    return attach_payers(only_payments(valid), known, busy_users(raw.transactions))
 
 
 def with_first_detail(payments: DataFrame, raw_details: DataFrame) -> DataFrame:

@@ -5,7 +5,8 @@ first_users AS (
 ),
 judged_transactions AS (
     SELECT t.* EXCLUDE (status),
-           regexp_replace(lower(t.status), '^[\s\v\x{85}\pZ]+|[\s\v\x{85}\pZ]+$', '', 'g') AS outcome,
+           regexp_replace(lower(t.status), '^[\s\v\x{85}\pZ]+|[\s\v\x{85}\pZ]+$', '', 'g')
+               AS outcome,
            coalesce(amount > 0 AND NOT isnan(amount), false) AS amount_ok,
            coalesce(outcome IN ('success', 'failed'), false) AS status_ok,
            u.known IS NOT NULL AS user_ok,
@@ -18,7 +19,7 @@ first_details AS (
     SELECT row_no, detail_id, transaction_id,
            lower(payment_method) AS payment_method,
            lower(channel) AS channel,
-           CASE WHEN NOT isnan(processing_time_ms) THEN processing_time_ms END AS processing_time_ms,
+           if(isnan(processing_time_ms), NULL, processing_time_ms) AS processing_time_ms,
            ingested_at AS _ingested_at
     FROM raw_details
     QUALIFY row_no = min(row_no) OVER (PARTITION BY detail_id)

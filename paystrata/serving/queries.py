@@ -7,12 +7,10 @@ Gold to a scratch folder and then read it by name, as they would in production.
 from pyspark.sql import DataFrame, SparkSession
 
 from paystrata.plans import gold
-from paystrata.plans.inputs import read_facts
-from paystrata.plans.refresh import Lake
+from paystrata.plans.inputs import publish_to_scratch, read_facts
 from paystrata.serving import insights, presentation
 from paystrata.sources.feeds import CHANNELS
 from paystrata.sources.parquet import materialize
-from paystrata.sources.warehouse import Warehouse
 
 MONTHLY_ROLL_UP = """
 SELECT trunc(transaction_date, 'month') AS mes,
@@ -102,28 +100,28 @@ def executive_insights(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dashboard_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every data series that the dashboard draws, from the published KPI tables."""
-    return presentation.dashboard_series(presentation.load_kpis(_published(spark, data_dir)))
+    return presentation.dashboard_series(_published_kpis(spark, data_dir))
 
 
 def report_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every data series that the static report draws, from the published KPI tables."""
-    return presentation.report_series(presentation.load_kpis(_published(spark, data_dir)))
+    return presentation.report_series(_published_kpis(spark, data_dir))
 
 
 def report_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """The static report's three formatted tables, from the published KPI tables."""
-    return presentation.report_tables(presentation.load_kpis(_published(spark, data_dir)))
+    return presentation.report_tables(_published_kpis(spark, data_dir))
 
 
-def gold_adhoc_sql(spark: SparkSession, data_dir: str, question: str = MONTHLY_ROLL_UP) -> DataFrame:
+def gold_adhoc_sql(
+    spark: SparkSession, data_dir: str, question: str = MONTHLY_ROLL_UP
+) -> DataFrame:
     """Answer SQL text over the published Gold tables; by default, the monthly roll-up."""
-    return gold.open_published(_published(spark, data_dir)).sql(question)
+    return gold.open_published(publish_to_scratch(spark, data_dir)).sql(question)
 
 
-def _published(spark: SparkSession, data_dir: str) -> Warehouse:
-    warehouse = Lake.temporary(spark).warehouse(spark)
-    gold.publish(read_facts(spark, data_dir), warehouse)
-    return warehouse
+def _published_kpis(spark: SparkSession, data_dir: str) -> presentation.Kpis:
+    return presentation.load_kpis(publish_to_scratch(spark, data_dir))
 
 
 def _stored_facts(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:

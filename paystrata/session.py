@@ -17,6 +17,8 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # Beyond 2,000 partitions Spark averages block sizes, which would hide a skewed one.
+    "spark.shuffle.accurateBlockSkewedFactor": "5",
     # The jobs share many stages, so keep their compiled code across queries and stream restarts.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.artifact.isolation.enabled": "false",

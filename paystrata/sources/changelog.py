@@ -93,7 +93,8 @@ class ChangeLog:
         return join_parent(rows, self._read(removed), [*self.key, BATCH], "left_anti")
 
     def _finished(self, kind: str) -> list[int]:
-        markers = files.matching(self.spark, f"{files.escape_glob(self.folder)}/{kind}=*/{COMPLETE}")
+        pattern = f"{files.escape_glob(self.folder)}/{kind}=*/{COMPLETE}"
+        markers = files.matching(self.spark, pattern)
         return sorted(int(re.search(r"=(\d+)/[^/]+$", marker)[1]) for marker in markers)
 
     def _parts(self, sign: int, batches: Iterable[int]) -> list[str]:

@@ -31,7 +31,7 @@ class Warehouse:
     def attach(self, names: Iterable[str]) -> "Warehouse":
         """Make stored tables available by name in a session that did not write them."""
         names = list(names)
-        missing = [name for name in names if not exists(self.spark, f"{self._path(name)}/{COMPLETE}")]
+        missing = [name for name in names if not self._is_stored(name)]
         if missing:
             raise MissingTablesError(
                 f"{self.folder} has no published {', '.join(missing)}. Run a refresh first."
@@ -77,6 +77,9 @@ class Warehouse:
         if self.folder not in (location, unquote(location)):
             raise ValueError(f"Database {self.database} belongs to {location}, not {self.folder}")
 
+    def _is_stored(self, name: str) -> bool:
+        return exists(self.spark, f"{self._path(name)}/{COMPLETE}")
+
     def _path(self, name: str) -> str:
         return f"{self.folder}/{name}"
 

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from paystrata.operators.joins import join_parent
-from paystrata.operators.live import FirstRecords
+from paystrata.operators.live import FirstRecords, relevant_to
+from paystrata.operators.skew import find_hot_keys
 from paystrata.plans import bronze, gold, incremental, silver
 from paystrata.session import run_together
 from paystrata.sources.changelog import BATCH
@@ -97,7 +98,13 @@ class SilverStream(StreamJob):
         return incremental.accepted(self.transactions.current())
 
     def _judged(self, raw: DataFrame) -> DataFrame:
-        looked_up = join_parent(incremental.judge_transactions(raw), self._payers, [USERS.key], "left")
+        looked_up = join_parent(
+            incremental.judge_transactions(raw),
+            relevant_to(self._payers, raw, USERS.key),
+            [USERS.key],
+            "left",
+            hot=find_hot_keys(raw, USERS.key, spread_by="row_no"),
+        )
         accepted = F.col("accepted") & F.isnotnull("known_user")
         return looked_up.withColumn("accepted", accepted).drop("known_user")
 

@@ -5,11 +5,12 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paystrata.operators.joins import flag_parent, join_parent
-from paystrata.operators.live import LiveSums, kept_near
+from paystrata.operators.joins import flag_parent, join_parent, with_parent
+from paystrata.operators.live import LiveSums, near, relevant_to
 from paystrata.plans.silver import has_valid_amount, has_valid_status, normalize_status
 from paystrata.sources.changelog import BATCH, ChangeLog, additions, removals
 from paystrata.sources.feeds import DETAILS, TRANSACTIONS, no_rows
+from paystrata.sources.parquet import materialize
 from paystrata.streaming.job import StreamJob
 
 MATCH_WITHIN = timedelta(hours=24)
@@ -26,7 +27,7 @@ class QualityMonitor(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str, users: DataFrame):
         super().__init__(spark, folder)
-        self._users = users
+        self._users = materialize(users.select("user_id").distinct(), "user-ids")
         no_counts = self._violations(no_rows(spark, TRANSACTIONS))
         self.days = LiveSums(f"{folder}/days", no_counts, ["load_date"])
 
@@ -57,8 +58,9 @@ class QualityMonitor(StreamJob):
             "unknown_user": ~user_ok,
             "bad_records": ~(amount_ok & status_ok & user_ok),
         }
+        known = relevant_to(self._users, transactions, "user_id")
         return (
-            flag_parent(alike, self._users, ["user_id"], "user_ok")
+            flag_parent(alike, known, "user_id", "user_ok")
             .groupBy("load_date")
             .agg(
                 *(
@@ -89,12 +91,11 @@ class UnmatchedMonitor(StreamJob):
     def update(self, batch: int, transactions: DataFrame, details: DataFrame) -> None:
         self.spans.commit(batch, additions(_detail_spans(details), batch))
         new_spans, arrivals = self.spans.changes(batch), _records(transactions)
-        spans = kept_near(self.spans, batch + 1, _on_neighbouring_days(arrivals), "load_date")
-        waiting = kept_near(self.unmatched, batch, _on_neighbouring_days(new_spans), "load_date")
-        changes = additions(arrivals if spans is None else _against(arrivals, spans, "anti"), batch)
-        if waiting is not None:
-            changes = changes.unionByName(removals(_against(waiting, new_spans, "semi")))
-        self.unmatched.commit(batch, changes)
+        spans = near(self.spans.current(), _on_neighbouring_days(arrivals), "load_date")
+        waiting = near(self.unmatched.kept(batch), _on_neighbouring_days(new_spans), "load_date")
+        lonely = _against(arrivals, with_parent(spans, arrivals, "transaction_id"), "left_anti")
+        matched = _against(waiting, new_spans, "left_semi")
+        self.unmatched.commit(batch, additions(lonely, batch).unionByName(removals(matched)))
 
     def result(self) -> DataFrame:
         return self.unmatched.current().drop("load_date", BATCH)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from paystrata.functions.dates import HOUR, MINUTE, epoch_seconds, from_epoch_seconds
 from paystrata.functions.money import cents, money_sum
-from paystrata.operators.live import LiveGroups, LiveSums
+from paystrata.operators.live import LiveGroups, LiveSums, near
 from paystrata.plans import gold, incremental, silver
 from paystrata.plans.silver import failed, succeeded
 from paystrata.sources.changelog import BATCH, SIGN
@@ -63,7 +63,8 @@ class FailureAlertStream(SilverStream):
             silver.normalize_details(silver.first_records(details, DETAILS))
             .where(F.isnotnull("payment_method"))
             .groupBy("transaction_id", "payment_method")
-            .agg(F.count("*").alias("details")),
+            .agg(F.count("*").alias("details"))
+            .sortWithinPartitions("transaction_id"),
             "methods",
         )
         no_windows = self._window_increments(self.transactions.no_changes)
@@ -78,7 +79,8 @@ class FailureAlertStream(SilverStream):
 
     def notices(self, batch: int) -> DataFrame:
         """The alerts that a batch raised or withdrew, told apart by ``raised``."""
-        balance = _alerts(self.windows.changes(batch)).groupBy(*_WINDOW).agg(F.sum(SIGN).alias(SIGN))
+        versions = _alerts(self.windows.changes(batch))
+        balance = versions.groupBy(*_WINDOW).agg(F.sum(SIGN).alias(SIGN))
         return balance.where(F.col(SIGN) != 0).select(*_WINDOW, (F.col(SIGN) > 0).alias("raised"))
 
     def _window_increments(self, changes: DataFrame) -> DataFrame:
@@ -87,7 +89,7 @@ class FailureAlertStream(SilverStream):
         first_hours = F.sequence(F.col("hour") - ALERT_WINDOW_HOURS + 1, F.col("hour"))
         return (
             _dated_payments(changes)
-            .join(self._methods, "transaction_id")
+            .join(near(self._methods, changes, "transaction_id"), "transaction_id")
             .groupBy(hour.alias("hour"), "payment_method")
             .agg(_net(details).alias("facts"), _net(details, failed()).alias("failed_facts"))
             .withColumn("first_hour", F.explode(first_hours))

@@ -11,7 +11,8 @@ from paystrata.functions.text import capitalize, padded_id
 from paystrata.operators.joins import join_parent, with_parent
 from paystrata.operators.ranking import rank_all
 from paystrata.operators.sampling import pick_share
-from paystrata.sources.feeds import DETAILS, TRANSACTIONS, USERS, Layer
+from paystrata.operators.skew import find_hot_keys
+from paystrata.sources.feeds import DETAILS, TRANSACTIONS, USERS, Feed, Layer
 from paystrata.sources.parquet import materialize, write_table
 
 TIME_SHIFT = timedelta(days=364, hours=2, minutes=30)
@@ -25,17 +26,16 @@ def extract_users(raw: Layer, share: float, seed: int, folder: str) -> Layer:
     Whether an id is drawn can be told from the id alone, so the other users' transactions are
     filtered out in the scan, before any join.
     """
-    ids = raw.users.where(F.isnotnull(USERS.key)).select(USERS.key).distinct()
-    drawn = F.isnotnull(USERS.key) & pick_share(materialize(ids, "ids"), USERS.key, share, seed, "users")
+
+    def store_children(feed: Feed, rows: DataFrame, parent: DataFrame, key: str) -> DataFrame:
+        children = with_parent(rows, parent, key, find_hot_keys(rows, key, spread_by="row_no"))
+        return write_table(children.where(F.isnotnull(key)), f"{folder}/{feed.name}")
+
+    ids = materialize(raw.users.select(USERS.key).dropna().distinct(), "user-ids")
+    drawn = F.isnotnull(USERS.key) & pick_share(ids, USERS.key, share, seed, "users")
     users = write_table(raw.users.where(drawn), f"{folder}/{USERS.name}")
-    transactions = write_table(
-        with_parent(raw.transactions.where(drawn), users, [USERS.key]),
-        f"{folder}/{TRANSACTIONS.name}",
-    )
-    details = write_table(
-        with_parent(raw.details.where(F.isnotnull(TRANSACTIONS.key)), transactions, [TRANSACTIONS.key]),
-        f"{folder}/{DETAILS.name}",
-    )
+    transactions = store_children(TRANSACTIONS, raw.transactions.where(drawn), users, USERS.key)
+    details = store_children(DETAILS, raw.details, transactions, TRANSACTIONS.key)
     return Layer(users, transactions, details)
 
 
@@ -45,7 +45,8 @@ def mask_payments(payments: DataFrame) -> DataFrame:
     aliases = rank_all(numbered.select("user_id").distinct(), ["user_id"]).select(
         "user_id", padded_id("U", F.col("position"), 5).alias("alias")
     )
-    return join_parent(numbered, aliases, ["user_id"]).select(
+    hot = find_hot_keys(numbered, "user_id", spread_by="position")
+    return join_parent(numbered, aliases, ["user_id"], hot=hot).select(
         padded_id("T", F.col("position"), 7).alias("transaction_id"),
         F.col("alias").alias("user_id"),
         clamp(truncate(F.col("amount"), AMOUNT_STEP), LOWEST_AMOUNT, inf).alias("amount"),

@@ -31,7 +31,7 @@ MEAN_LATENCY_MS = {"web": 800, "mobile": 600, "api": 250}
 LATENCY_SPREAD, LOWEST_LATENCY_MS = 0.4, 50.0
 
 # Invented names are three of these.
-SYLLABLES = ("ba", "ce", "di", "fo", "gu", "la", "me", "ni", "ño", "pu", "rá", "se", "ti", "vo", "zu")
+SYLLABLES = ("ba", "ce", "di", "fo", "gu", "la", "me", "ni", "ño", "pu", "rá", "se", "ti", "vo")
 
 
 def generate_users(spark: SparkSession, count: int, seed: int) -> DataFrame:
@@ -56,7 +56,8 @@ def generate_users(spark: SparkSession, count: int, seed: int) -> DataFrame:
 def generate_transactions(spark: SparkSession, count: int, users: int, seed: int) -> DataFrame:
     """Transactions spread evenly over the users and the period, with statuses in three casings."""
     number, status = F.col("row_no"), F.col("status")
-    amount = LOWEST_AMOUNT + draws.uniform(seed, "amount", number) * (HIGHEST_AMOUNT - LOWEST_AMOUNT)
+    amount_range = HIGHEST_AMOUNT - LOWEST_AMOUNT
+    amount = LOWEST_AMOUNT + draws.uniform(seed, "amount", number) * amount_range
     minutes = draws.integer(seed, "time", number, PAYMENT_DAYS * DAY // MINUTE)
     moment = add_seconds(timestamp_literal(FIRST_PAYMENT), minutes * MINUTE)
     casings = [status, F.upper(status), capitalize(status)]
@@ -82,7 +83,7 @@ def generate_details(transactions: DataFrame, seed: int) -> DataFrame:
     mean = F.map_from_arrays(F.lit(list(MEAN_LATENCY_MS)), F.lit(list(MEAN_LATENCY_MS.values())))
     latency = mean[F.col("channel")] * (1 + LATENCY_SPREAD * draws.normal(seed, "latency", number))
     return (
-        transactions.select(number, "transaction_id", F.explode(F.sequence(F.lit(1), count)).alias("nth"))
+        transactions.withColumn("nth", F.explode(F.sequence(F.lit(1), count)))
         .withColumn("row_no", (number - 1) * max(DETAIL_COUNT_WEIGHTS) + F.col("nth"))
         .select(
             number,
@@ -104,16 +105,17 @@ def generate_feeds(
 ) -> Layer:
     """All three feeds with their defects. A copied transaction gets details of its own."""
     user_rows = spoil_users(generate_users(spark, users, seed), defects, seed)
-    paid = spoil_transactions(generate_transactions(spark, transactions, users, seed), defects, seed)
-    transaction_rows = _copies_last(paid, transactions)
+    flawless = generate_transactions(spark, transactions, users, seed)
+    transaction_rows = _copies_last(spoil_transactions(flawless, defects, seed), transactions)
     detail_rows = spoil_details(generate_details(transaction_rows, seed), defects, seed)
     return Layer(_copies_last(user_rows, users), transaction_rows, detail_rows)
 
 
 def write_delivery(feeds: Layer, folder: str) -> Delivery:
     """Replace one CSV output per feed in ``folder``, ready for a refresh."""
-    outputs = {f"{folder}/{feed.name}": rows.select(*feed.columns) for feed, rows in feeds.by_feed()}
-    map_together(feeds.users.sparkSession, lambda path: write_csv(outputs[path], path), outputs)
+    spark = feeds.users.sparkSession
+    tables = {feed.name: rows.select(*feed.columns) for feed, rows in feeds.by_feed()}
+    map_together(spark, lambda name: write_csv(tables[name], f"{folder}/{name}"), tables)
     return Delivery(folder)
 
 

@@ -9,8 +9,11 @@ from pyspark.sql.types import StructType
 
 from paystrata.session import build_session
 from paystrata.sources.feeds import FEEDS, Layer
+from paystrata.tuning import HOT_KEY_ROWS, LARGE_TABLE_BYTES
 from tests.datasets import AwkwardFeeds, delivered, write_raw
 
+QUICK_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -25,7 +28,7 @@ def spark(tmp_path_factory):
             "spark.sql.warehouse.dir": str(folder / "warehouse"),
             "spark.driver.memory": "4g",
             "spark.buffer.pageSize": "1m",
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+            "spark.driver.extraJavaOptions": QUICK_JVM,
         },
     )
     session.sparkContext.setLogLevel("OFF")
@@ -45,7 +48,10 @@ def settings(spark):
             yield
         finally:
             for name, value in before.items():
-                spark.conf.unset(name) if value is None else spark.conf.set(name, value)
+                if value is None:
+                    spark.conf.unset(name)
+                else:
+                    spark.conf.set(name, value)
 
     return applied
 
@@ -62,6 +68,13 @@ def distributed(settings):
         yield
 
 
+@pytest.fixture
+def all_tables_large(settings):
+    """Take the paths for large tables: narrowed scans, and salted joins from five rows a key."""
+    with settings({LARGE_TABLE_BYTES: "1", HOT_KEY_ROWS: "5"}):
+        yield
+
+
 @pytest.fixture(scope="session")
 def table(spark):
     """Build a DataFrame from a schema in DDL and rows as tuples."""
@@ -69,7 +82,8 @@ def table(spark):
     def build(schema, rows):
         columns = StructType.fromDDL(schema)
         records = [dict(zip(columns.names, row, strict=True)) for row in rows]
-        return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(columns)), columns)
+        arrow_table = pa.Table.from_pylist(records, to_arrow_schema(columns))
+        return spark.createDataFrame(arrow_table, columns)
 
     return build
 

@@ -10,7 +10,7 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.parquet as pq
 
-from paystrata.sources.feeds import DETAILS, FEEDS, TRANSACTIONS, USERS, Feed
+from paystrata.sources.feeds import FEEDS, USERS, Feed
 
 LOADED_AT = datetime(2024, 6, 1)
 
@@ -110,10 +110,10 @@ class AwkwardFeeds:
     LOAD_DELAYS = (0, 1, 43_200_000_000, 86_400_000_000, 86_400_000_001, 172_800_000_000)
     NAMES = ("Ana", " ANA\u00a0", "Íñigo", "I\u0301n\u0303igo", 'Bar "El, Sol"', "a\\b", "🛒", "", "N/A")
     EMAILS = ("shared@x.test", " Shared@X.test", "no mail", "", None)
-    AMOUNTS = (100.0,) * 8 + (0.1, 0.2, 2.5, 4999.99, 6000.5, 1234567.89, 0.0, -0.0, -5.0, nan, None)
+    AMOUNTS = (100.0,) * 8 + (0.1, 0.2, 2.5, 4999.99, 6000.5, 123456.89, 0.0, -0.0, -5.0, nan, None)
     STATUSES = ("success", "SUCCESS", "\u2003Success\n", "failed", "\tFAILED\u00a0") * 3
     BAD_STATUSES = ("pending", "suc cess", "", None)
-    BAD_DATES = ("no date", "2024-02-30 10:15:00", "2024-03-10T01:30:00", "2024-3-1", "2024-03-10\n")
+    BAD_DATES = ("soon", "2024-02-30 10:15:00", "2024-03-10T01:30:00", "2024-3-1", "2024-03-10\n")
     METHODS = ("card", "CARD", "card", "Bank_Transfer", "wallet", "card ", "DÉBITO", "", None)
     CHANNELS = ("web", "WEB", "mobile", "api", " web", "kiosk", None)
     LATENCIES = (100.0, 100.0, 120.0, 249.5, 250.0, 300.0) * 4 + (-3.0, 3000.0, 30000.0, nan, None)
@@ -139,12 +139,14 @@ class AwkwardFeeds:
 
     def transaction(self) -> tuple:
         payer = "U1" if self.random.random() < 1 / 3 else self._id("U", 110)
-        moment = self.pick(self.MOMENTS) + timedelta(seconds=self.pick(self.GAPS) + self.pick(self.GAPS))
+        offset = timedelta(seconds=self.pick(self.GAPS) + self.pick(self.GAPS))
+        moment = self.pick(self.MOMENTS) + offset
         created_at = self.pick((str(moment),) * 20 + (str(moment.date()), None))
         status = self.pick(self.STATUSES)
         flaw = self.random.random()
         if flaw < 0.08:
-            status, created_at = self.pick(self.BAD_STATUSES), self.pick((*self.BAD_DATES, created_at))
+            status = self.pick(self.BAD_STATUSES)
+            created_at = self.pick((*self.BAD_DATES, created_at))
         elif flaw < 0.12:
             payer, created_at = self.pick(("u1", " U1", "nobody")), self.pick(self.BAD_DATES)
         return self._id("T", 1000), payer, self.pick(self.AMOUNTS), status, created_at
@@ -171,8 +173,8 @@ class AwkwardFeeds:
             ("rates", "rates.csv", ["code,rate,NA,code", "7,1e3,,x", '"8",.5,NULL', "-9,5.,,y,z"]),
             ("users", "header only.csv", ["user_id,name"]),
         ]
-        for feed, record in ((USERS, self.user), (TRANSACTIONS, self.transaction), (DETAILS, self.detail)):
-            names = list(feed.columns)
+        for feed, record in zip(FEEDS, (self.user, self.transaction, self.detail)):
+            names, records = list(feed.columns), 20 if feed is USERS else 120
             layouts = {
                 "z plain.csv": names,
                 "a/reversed ñ+%20*.csv": names[::-1],
@@ -180,7 +182,7 @@ class AwkwardFeeds:
                 "short.csv": names[:2] + names[3:],
             }
             for file_name, header in layouts.items():
-                lines = [self._line(feed, record(), header) for _ in range(20 if feed is USERS else 120)]
+                lines = [self._line(feed, record(), header) for _ in range(records)]
                 files.append((feed.name, file_name, [",".join(header), *lines, ""]))
         numbers = count(5, 7)
         return [(next(numbers), feed, name, line) for feed, name, lines in files for line in lines]

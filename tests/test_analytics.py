@@ -63,7 +63,8 @@ def test_clipped_latency_baselines(spark, folder):
 
 
 def test_estimated_quantiles_hold_nearly_the_right_rank(spark, folder):
-    groups = """SELECT (date_trunc('month', transaction_date)::DATE, channel), list(processing_time_ms)
+    groups = """SELECT (date_trunc('month', transaction_date)::DATE, channel),
+                       list(processing_time_ms)
                 FROM facts WHERE transaction_date IS NOT NULL AND processing_time_ms IS NOT NULL
                 GROUP BY ALL"""
     latencies = dict(fetch(folder, groups))
@@ -87,7 +88,8 @@ def test_active_users_are_estimated_for_every_calendar_day(request, spark, datas
     for day, payments, *found in estimates:
         assert payments == len(payers.get(day.toordinal(), []))
         for span, estimate in zip((1, 7, 30), found):
-            exact = len(set().union(*(payers.get(day.toordinal() - age, []) for age in range(span))))
+            recent = (payers.get(day.toordinal() - age, []) for age in range(span))
+            exact = len(set().union(*recent))
             assert abs(estimate - exact) <= (max(3, 0.05 * exact) if exact else 0)
 
 

@@ -31,7 +31,8 @@ def check(spark, name, folder):
 @pytest.fixture(scope="module")
 def outcomes(request, spark):
     """The selected cases, run several at a time because each is too small to fill the machine."""
-    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
+    tests = request.session.items
+    selected = [test.callspec.params for test in tests if test.module is request.module]
     pool = ThreadPoolExecutor(max_workers=5)
     yield {
         (case["name"], case["dataset"]): pool.submit(

@@ -2,6 +2,7 @@ import hashlib
 import random
 from datetime import date, datetime
 from decimal import Decimal
+from functools import partial
 from math import inf, nan
 
 import pytest
@@ -47,19 +48,20 @@ def test_only_decimal_numbers_are_read(check):
 
 
 def test_only_real_dates_in_the_two_formats_are_read(check):
-    readable = {"2024-02-29": datetime(2024, 2, 29), "2024-03-10 02:30:00": datetime(2024, 3, 10, 2, 30)}
-    unreadable = ["2023-02-29", "2024-1-1", "2024-01-01T10:00:00", "2024-01-01 24:00:00", "2024", None]
-    check(dates.read_timestamp, "string", readable | dict.fromkeys(unreadable))
+    readable = {day: datetime.fromisoformat(day) for day in ("2024-02-29", "2024-03-10 02:30:00")}
+    unreadable = ["2023-02-29", "2024-1-1", "2024-01-01T10:00:00", "2024-01-01 24:00:00", "2024"]
+    check(dates.read_timestamp, "string", readable | dict.fromkeys([*unreadable, None]))
 
 
 def test_zoneless_arithmetic_ignores_daylight_saving(check):
     skipped, repeated = datetime(2024, 3, 10, 2, 30), datetime(2024, 11, 3, 1, 30)
     early = datetime(1969, 12, 31, 23, 59, 59)
-    seconds = {moment: (moment - datetime(1970, 1, 1)).total_seconds() for moment in (skipped, repeated, early)}
+    epoch = datetime(1970, 1, 1)
+    seconds = {at: int((at - epoch).total_seconds()) for at in (skipped, repeated, early)}
     check(dates.epoch_seconds, "timestamp_ntz", seconds)
-    check(dates.from_epoch_seconds, "bigint", {int(count): moment for moment, count in seconds.items()})
-    midnight = dates.timestamp_literal(date(2024, 3, 10))
-    check(lambda x: dates.hours_between(midnight, x), "timestamp_ntz", {datetime(2024, 3, 10, 4, 30): 4.5})
+    check(dates.from_epoch_seconds, "bigint", {count: at for at, count in seconds.items()})
+    since_midnight = partial(dates.hours_between, dates.timestamp_literal(date(2024, 3, 10)))
+    check(since_midnight, "timestamp_ntz", {datetime(2024, 3, 10, 4, 30): 4.5})
 
 
 def test_days_between_counts_midnights(check):
@@ -68,11 +70,13 @@ def test_days_between_counts_midnights(check):
 
 
 def test_positive_means_a_number_above_zero(check):
-    check(numbers.is_positive, "double", {0.01: True, inf: True, 0.0: False, nan: False, None: False})
+    expected = {0.01: True, inf: True, 0.0: False, nan: False, None: False}
+    check(numbers.is_positive, "double", expected)
 
 
 def test_truncate_and_clamp_keep_null(check):
-    check(lambda x: numbers.truncate(x, 1000.0), "double", {1999.99: 1000, -1500.0: -1000, inf: inf})
+    thousands = {1999.99: 1000, -1500.0: -1000, inf: inf, None: None}
+    check(lambda x: numbers.truncate(x, 1000.0), "double", thousands)
     check(lambda x: numbers.clamp(x, 0, 10), "double", {-1.0: 0, 5.5: 5.5, 11.0: 10, None: None})
 
 
@@ -106,8 +110,8 @@ def test_draws_follow_their_laws_and_are_independent(spark):
     key = F.col("id")
     first, second = draws.uniform(1, "a", key), draws.uniform(1, "b", key)
     normal = draws.normal(1, "a", key)
-    rare = draws.weighted_choice(1, "c", key, {"common": 9, "rare": 1}) == "rare"
+    rare = draws.weighted_choice(1, "c", key, {0: 9, 1: 1})
     measured = spark.range(100_000).agg(
-        F.avg(first), F.corr(first, second), F.avg(normal), F.stddev(normal), F.avg(rare.cast("int"))
+        F.avg(first), F.corr(first, second), F.avg(normal), F.stddev(normal), F.avg(rare)
     )
     assert tuple(measured.first()) == pytest.approx((0.5, 0, 0, 1, 0.1), abs=0.012)

@@ -27,7 +27,8 @@ def test_transactions(feeds):
     originals = rows.drop_duplicates()
     assert (len(rows), len(originals), originals.transaction_id.nunique()) == (5_008, 5_000, 5_000)
     assert ((originals.amount < 0).sum(), (originals.user_id == MISSING_USER).sum()) == (10, 15)
-    assert rows.amount.abs().between(5_000, 2_500_000).all() and rows.amount.equals(rows.amount.round(2))
+    assert rows.amount.abs().between(5_000, 2_500_000).all()
+    assert rows.amount.equals(rows.amount.round(2))
     assert rows.created_at.between("2024-01-01", "2025-03-26 23:59:00").all()
     assert rows.status.nunique() == 6
     per_user = originals.user_id[originals.user_id != MISSING_USER].value_counts()
@@ -47,7 +48,8 @@ def test_the_seed_alone_decides_the_data(spark, settings, feeds):
     with settings({"spark.sql.leafNodeDefaultParallelism": "3"}):
         for again, first in zip(generator.generate_feeds(spark), feeds):
             assert_same_rows(again, first)
-    assert rows_of(generator.generate_users(spark, 9, 1)) != rows_of(generator.generate_users(spark, 9, 2))
+    one, other = (rows_of(generator.generate_users(spark, 9, seed)) for seed in (1, 2))
+    assert one != other
 
 
 def test_written_details_follow_the_weights_and_latencies(spark, medium_dir):

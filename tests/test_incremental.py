@@ -5,7 +5,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from paystrata.operators import live
+from paystrata.operators.live import LiveSums
 from paystrata.plans import gold
 from paystrata.plans.incremental import DailyKpis
 from paystrata.sources.changelog import ChangeLog, additions, removals
@@ -41,22 +41,20 @@ def test_an_unfinished_batch_is_invisible_and_is_written_again(entries, tmp_path
     assert rows_of(log.current()) == [("whole", 1, 0)]
 
 
-@pytest.mark.parametrize("large_from", [0, 2**40])
-def test_sums_touch_only_their_keys_and_reads_start_at_the_last_snapshot(
-    entries, tmp_path, monkeypatch, large_from
-):
-    monkeypatch.setattr(live, "LARGE_TABLE_BYTES", large_from)
-    sums = live.LiveSums(str(tmp_path), entries(), ["key"])
+@pytest.mark.parametrize("plans", ["distributed", "all_tables_large"])
+def test_sums_touch_only_their_keys_and_use_snapshots(request, entries, tmp_path, plans):
+    request.getfixturevalue(plans)
+    sums = LiveSums(str(tmp_path), entries(), ["key"])
     sums.batches_per_snapshot = 2
     sums.update(0, entries(("kept", 1), ("vanishes", 2), (None, 3)))
     sums.update(1, entries((None, 4)))
     sums.update(2, entries(("vanishes", -2), ("new", 5), (None, 1)))
     assert_same_rows(sums.current(), [("kept", 1, 0), (None, 8, 2), ("new", 5, 2)])
-    assert not [file for file in sums.current().inputFiles() if "batch=0" in file or "batch=1" in file]
+    assert all("snapshot=1" in file or "batch=2" in file for file in sums.current().inputFiles())
 
 
+@pytest.mark.usefixtures("all_tables_large")
 def test_days_equal_a_rebuild_after_every_load(spark, awkward_dir, tmp_path, monkeypatch):
-    monkeypatch.setattr(live, "LARGE_TABLE_BYTES", 0)
     monkeypatch.setattr(ChangeLog, "batches_per_snapshot", 2)
     raw, load_of_row = read_raw(spark, awkward_dir), F.pmod(F.xxhash64("row_no"), F.lit(3))
     for load in range(3):

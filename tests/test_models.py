@@ -34,7 +34,7 @@ def frame(table):
 
 def area_under_roc(scores: pd.Series, outcomes: pd.Series) -> float:
     positives, negatives = outcomes.sum(), (~outcomes).sum()
-    return (scores.rank()[outcomes].sum() - positives * (positives + 1) / 2) / (positives * negatives)
+    return (scores.rank()[outcomes].mean() - (positives + 1) / 2) / negatives
 
 
 def test_failure_risk_beats_the_share_of_its_route_and_does_not_peek(payments):
@@ -67,7 +67,7 @@ def test_churn_beats_recency_and_does_not_peek(payments):
     age = (pd.Timestamp(CUTOFF) - known.created_at.dt.normalize()).dt.days
     returned = set(known.user_id[age.between(-59, 0)])
     history = age[age > 0].groupby(known.user_id).agg(["size", "min"])
-    expected = [(user, size, last, user not in returned) for user, size, last in history.itertuples()]
+    expected = [(user, *figures, user not in returned) for user, *figures in history.itertuples()]
     assert_same_rows(scores.drop("churn_probability"), expected)
 
     blind = churn.score_churn(payments.where(F.to_date("created_at") < CUTOFF), CUTOFF)
@@ -76,7 +76,8 @@ def test_churn_beats_recency_and_does_not_peek(payments):
 
 def test_segments_are_compact_and_hold_their_nearest_users(payments):
     users = frame(segments.segment_users(payments))
-    traits = np.c_[np.log(users[["payments", "avg_amount"]]), users[["failure_share", "recency_days"]]]
+    sizes = np.log(users[["payments", "avg_amount"]])
+    traits = np.c_[sizes, users[["failure_share", "recency_days"]]]
     points = (traits - traits.mean(axis=0)) / traits.std(axis=0)
     assert set(users.segment) == {0, 1, 2, 3}
     centres = np.array([points[users.segment == number].mean(axis=0) for number in range(4)])
@@ -98,7 +99,8 @@ def test_latency_model_beats_the_channel_mean_and_does_not_peek(facts):
     factor = F.when(F.col("transaction_date") < CUTOFF, 1).otherwise(9)
     changed = facts.withColumn("processing_time_ms", F.col("processing_time_ms") * factor)
     columns = ["detail_id", "predicted_ms"]
-    assert_same_rows(latency.impute_latency(changed, CUTOFF).select(columns), predictions.select(columns))
+    again = latency.impute_latency(changed, CUTOFF)
+    assert_same_rows(again.select(columns), predictions.select(columns))
 
 
 def test_forecast_beats_the_recent_mean_and_does_not_peek(facts):
@@ -107,7 +109,7 @@ def test_forecast_beats_the_recent_mean_and_does_not_peek(facts):
     first_day = held_out.transaction_date.min()
     known = frame(facts.select("payment_method", "transaction_date", "transaction_id").dropna())
     assert len(held_out) == 28 * known.payment_method.nunique()
-    assert held_out.actual.sum() == len(known[known.transaction_date >= first_day].drop_duplicates())
+    assert held_out.actual.sum() == (known.drop_duplicates().transaction_date >= first_day).sum()
 
     recent = known[known.transaction_date.between(first_day - timedelta(28), first_day, "left")]
     means = recent.groupby("payment_method").transaction_id.nunique() / 28
@@ -124,14 +126,15 @@ def test_planted_anomalies_score_highest_for_the_right_reason(table):
         return [f"{user}-{day}", user, 100.0 + day % 7, "success", moment, "card", "web"]
 
     rows = [usual(f"U{number}", day) for number in range(5) for day in range(60)]
-    odd = {name: usual(f"U{number}", 70) for number, name in enumerate(["amount", "hour", "method", "channel"])}
+    traits = ("amount", "hour", "method", "channel")
+    odd = {name: usual(f"U{number}", 70) for number, name in enumerate(traits)}
     odd["amount"][2], odd["hour"][4] = 90_000.0, datetime(2024, 3, 11, 3)
     odd["method"][5], odd["channel"][6] = None, "kiosk"
     burst = [[f"burst-{n}", *usual("U4", 70)[1:]] for n in range(4)]
     scores = anomalies.score_anomalies(table(PAYMENT, [*rows, *odd.values(), *burst]))
-    highest = scores.orderBy(F.desc("anomaly_score")).limit(8).select("transaction_id", "main_reason")
+    highest = scores.orderBy(F.desc("anomaly_score")).limit(8)
     expected = [(row[0], name) for name, row in odd.items()] + [(row[0], "pace") for row in burst]
-    assert_same_rows(highest, expected)
+    assert_same_rows(highest.select("transaction_id", "main_reason"), expected)
 
 
 @pytest.mark.parametrize(

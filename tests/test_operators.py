@@ -34,10 +34,10 @@ def test_first_row_wins_whole_and_null_keys_are_one_key(table):
 def test_parent_lookups_match_null_and_multiply_nothing(table):
     child = table("id string", [("a",), ("",), (None,), ("b",)])
     parent = table("id string", [("a",), ("a",), (None,), (None,)])
-    assert_same_rows(with_parent(child, parent, ["id"]), [("a",), (None,)])
-    assert_same_rows(without_parent(child, parent, ["id"]), [("",), ("b",)])
+    assert_same_rows(with_parent(child, parent, "id"), [("a",), (None,)])
+    assert_same_rows(without_parent(child, parent, "id"), [("",), ("b",)])
     flags = [("a", True), ("", False), (None, True), ("b", False)]
-    assert_same_rows(flag_parent(child, parent, ["id"], "known"), flags)
+    assert_same_rows(flag_parent(child, parent, "id", "known"), flags)
 
 
 def test_top_k_breaks_ties_by_key_and_puts_nulls_last(table):
@@ -51,9 +51,8 @@ def test_rank_all_carries_positions_and_sums_across_slices(table):
     rows = [(number, chance.choice([0, chance.randrange(50)])) for number in range(900)]
     ordered = sorted(rows, key=lambda row: (-row[1], row[0]))
     sums = list(accumulate(score for _, score in ordered))
-    ranked = rank_all(
-        table("id int, score bigint", rows), highest_first(F.col("score"), "id"), {"sum": F.col("score")}
-    )
+    order = highest_first(F.col("score"), "id")
+    ranked = rank_all(table("id int, score bigint", rows), order, {"sum": F.col("score")})
     assert_same_rows(
         ranked.select("id", "position", "row_count", "sum", "sum_total"),
         [(row[0], place + 1, 900, sums[place], sums[-1]) for place, row in enumerate(ordered)],
@@ -134,7 +133,8 @@ def test_sample_of_an_exact_size_needs_unique_keys(spark):
 def test_trailing_sums_see_across_slice_edges(table, include_now):
     chance, start = random.Random(5), datetime(1969, 12, 31, 23, 58)
     events = [(chance.choice("aab"), chance.randrange(400)) for _ in range(600)]
-    rows = table("key string, at timestamp_ntz", [(k, start + timedelta(seconds=s)) for k, s in events])
+    timed = [(key, start + timedelta(seconds=second)) for key, second in events]
+    rows = table("key string, at timestamp_ntz", timed)
 
     def within_reach(key, second):
         return sum(k == key and second - 10 <= s < second + include_now for k, s in events)
@@ -156,13 +156,13 @@ def test_gaps_are_filled_with_zeros(table):
 def test_components_span_long_chains_and_large_hubs(table):
     chance = random.Random(6)
     nodes = chance.sample(range(10_000), 400)
-    chain = [(node, f"link {place + end}") for place, node in enumerate(nodes[:60]) for end in (0, 1)]
+    chain = [(nodes[place], f"link {place + end}") for place in range(60) for end in (0, 1)]
     hub = [(node, "hub") for node in nodes[59:200]]
     scattered = [(chance.choice(nodes[200:]), f"key {chance.randrange(150)}") for _ in range(220)]
     memberships = chain + hub + scattered
     roots = brute_force.components(memberships)
     assert_same_rows(
-        connect(table("node int, key string", memberships), "node", ["key"]),
+        connect(table("node int, key string", memberships), "node", "key"),
         [(node, root) for node, root in roots.items() if node != root],
     )
 

@@ -153,7 +153,7 @@ def test_a_stopped_refresh_hides_gold_and_resumes_where_it_stopped(spark, delive
     assert_same_rows(report, STORED)
 
 
-def test_a_failed_check_leaves_gold_in_place_and_another_run_starts_anew(spark, delivery, monkeypatch):
+def test_a_failed_check_keeps_gold_and_another_run_starts_anew(spark, delivery, monkeypatch):
     lake = Lake.temporary(spark)
     refresh(spark, delivery, lake)
     with monkeypatch.context() as broken, pytest.raises(quality.QualityError):

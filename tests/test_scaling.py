@@ -6,30 +6,68 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from paystrata.plans import gold
+from paystrata.operators.joins import join_parent
+from paystrata.operators.skew import find_hot_keys
+from paystrata.plans import gold, silver
 from paystrata.plans.inputs import read_facts
 from paystrata.serving.queries import top_users_by_revenue
 from paystrata.sources import files
 from paystrata.sources.feeds import Layer, read_raw
 from paystrata.sources.parquet import materialize
+from paystrata.tuning import HOT_KEY_ROWS, LARGE_TABLE_BYTES
+from tests.comparing import assert_same_rows, rows_of
 
 
 def plan_of(table):
     return table._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan")[0]
 
 
-@pytest.mark.usefixtures("distributed")
-def test_both_fact_joins_split_a_key_that_holds_a_third_of_the_rows(spark, settings, medium_dir):
+@pytest.fixture
+def skewed(spark, medium_dir):
+    """One user has a third of the transactions, and one transaction a third of the details."""
+
     def with_hot_key(rows, column, value):
         is_hot = F.pmod(F.xxhash64("row_no"), F.lit(3)) == 0
         return rows.withColumn(column, F.when(is_hot, value).otherwise(F.col(column)))
 
     raw = read_raw(spark, medium_dir)
-    skewed = Layer(
+    return Layer(
         raw.users,
         with_hot_key(raw.transactions, "user_id", "U000000001"),
         with_hot_key(raw.details, "transaction_id", "T0000000100"),
     )
+
+
+@pytest.mark.usefixtures("distributed")
+def test_salting_evens_out_both_joins_without_adaptive_execution(settings, skewed):
+    def largest_share(rows):
+        sizes = [size for _, size in rows.groupBy(F.spark_partition_id()).count().collect()]
+        return max(sizes) / sum(sizes)
+
+    unsalted = rows_of(gold.facts_of(skewed))
+    with settings({"spark.sql.adaptive.enabled": "false"}):
+        assert largest_share(silver.payments_of(skewed)) > 1 / 3
+        assert largest_share(gold.facts_of(skewed)) > 1 / 3
+        with settings({LARGE_TABLE_BYTES: "1", HOT_KEY_ROWS: "100"}):
+            assert largest_share(silver.payments_of(skewed)) < 1.5 / 8
+            assert largest_share(gold.facts_of(skewed)) < 1.5 / 8
+            assert_same_rows(gold.facts_of(skewed), unsalted)
+
+
+@pytest.mark.usefixtures("all_tables_large")
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_salting_changes_no_join_result_even_if_null_is_hot(table, how):
+    keys = ["hot", None, "hot orphan"] * 20 + ["cold", "cold orphan"]
+    child = table("id int, key string", enumerate(keys))
+    parent = table("key string, value int", [("hot", 1), (None, 2), ("cold", 3)])
+    hot = find_hot_keys(child, "key", spread_by="id")
+    assert (set(hot.values), hot.salts) == ({"hot", None, "hot orphan"}, 4)
+    salted = join_parent(child, parent, ["key"], how, hot=hot)
+    assert_same_rows(salted, join_parent(child, parent, ["key"], how))
+
+
+@pytest.mark.usefixtures("distributed")
+def test_adaptive_execution_can_split_both_joins_when_they_are_not_salted(settings, skewed):
     with settings(
         {
             "spark.sql.shuffle.partitions": "16",
@@ -39,13 +77,14 @@ def test_both_fact_joins_split_a_key_that_holds_a_third_of_the_rows(spark, setti
             "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
         }
     ):
-        overall = gold.kpi_by_method_channel(gold.facts_of(skewed))
-        overall.collect()
-        assert plan_of(overall).count("Join(skew=true)") == 2
+        cells = gold.kpi_by_method_channel(gold.facts_of(skewed))
+        cells.collect()
+        assert plan_of(cells).count("Join(skew=true)") == 2
 
 
 def test_copies_are_dropped_before_the_shuffle(spark, small_dir):
-    assert len(re.findall(r"WindowGroupLimit .* Partial", plan_of(read_facts(spark, small_dir)))) == 3
+    plan = plan_of(read_facts(spark, small_dir))
+    assert len(re.findall(r"WindowGroupLimit .* Partial", plan)) == 3
 
 
 def test_scans_read_only_the_columns_that_a_table_needs(spark, settings, small_dir):

@@ -17,7 +17,8 @@ NOON = "2024-01-01 12:00:00"
 
 @pytest.mark.parametrize("ansi", ["true", "false"])
 def test_text_that_is_no_date_fails_on_a_kept_row(raw_layer, settings, ansi):
-    raw = raw_layer([ANA, ("U2", "Luz", None, "soon")], [("T1", "U1", 5.0, "success", "2024-02-30")])
+    users = [ANA, ("U2", "Luz", None, "soon")]
+    raw = raw_layer(users, [("T1", "U1", 5.0, "success", "2024-02-30")])
     with settings({"spark.sql.ansi.enabled": ansi}):
         with pytest.raises(Exception, match="'soon' in a record of U2 is not a date"):
             silver.clean_users(raw.users).collect()

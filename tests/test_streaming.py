@@ -6,7 +6,6 @@ from itertools import count
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from paystrata.operators import live
 from paystrata.sources.delivery import Delivery
 from paystrata.sources.feeds import DETAILS, TRANSACTIONS
 from paystrata.streaming import layers
@@ -37,7 +36,8 @@ def arrive(tmp_path):
     numbers = count()
 
     def write(*rows, feed=TRANSACTIONS):
-        write_rows(tmp_path / "inbox" / feed.name / f"{next(numbers)}.parquet", feed.raw_columns, rows)
+        file = tmp_path / "inbox" / feed.name / f"{next(numbers)}.parquet"
+        write_rows(file, feed.raw_columns, rows)
 
     return write
 
@@ -58,7 +58,7 @@ def test_a_batch_that_crashes_between_two_tables_counts_once(spark, users, inbox
     assert rows_of(resumed.result().drop("transaction_date")) == [(3, 1, 30, 20, 2 / 3)]
 
 
-def test_an_unreadable_time_is_an_error_only_while_its_row_is_kept(spark, users, inbox, arrive, tmp_path):
+def test_a_bad_time_is_an_error_only_while_its_row_is_kept(spark, users, inbox, arrive, tmp_path):
     job = SilverStream(spark, f"{tmp_path}/job", users)
     arrive(payment(5, "T1", "25:61"))
     job.start(inbox).awaitTermination()
@@ -70,7 +70,7 @@ def test_an_unreadable_time_is_an_error_only_while_its_row_is_kept(spark, users,
     assert job.result().isEmpty()
 
 
-def test_a_late_payment_joins_two_sessions_and_its_loss_splits_them(spark, users, inbox, arrive, tmp_path):
+def test_late_rows_join_sessions_and_split_them_again(spark, users, inbox, arrive, tmp_path):
     job = SessionStream(spark, f"{tmp_path}/job", users)
 
     def sessions_after(*rows):
@@ -84,6 +84,7 @@ def test_a_late_payment_joins_two_sessions_and_its_loss_splits_them(spark, users
     assert sessions_after(payment(9, "T3", "02:15", "pending")) == apart
 
 
+@pytest.mark.usefixtures("all_tables_large")
 def test_an_alert_is_raised_and_withdrawn(spark, users, raw_layer, inbox, arrive, tmp_path):
     details = raw_layer(details=[(f"D{n}", f"T{n}", "Card", "web", 1.0) for n in range(7)]).details
     job = FailureAlertStream(spark, f"{tmp_path}/job", users, details)
@@ -98,10 +99,8 @@ def test_an_alert_is_raised_and_withdrawn(spark, users, raw_layer, inbox, arrive
     assert_same_rows(job.result().select("window_start"), [(start,) for start in starts[2:]])
 
 
-def test_details_match_within_a_day_either_way_whichever_is_read_first(
-    spark, inbox, arrive, tmp_path, monkeypatch
-):
-    monkeypatch.setattr(live, "LARGE_TABLE_BYTES", 0)
+@pytest.mark.usefixtures("all_tables_large")
+def test_details_match_within_a_day_whichever_is_read_first(spark, inbox, arrive, tmp_path):
     job = UnmatchedMonitor(spark, f"{tmp_path}/job")
     times = {
         "a day before": datetime(2024, 3, 9, 12),
@@ -112,7 +111,7 @@ def test_details_match_within_a_day_either_way_whichever_is_read_first(
     numbers, noon = count(), datetime(2024, 3, 10, 12)
     for transactions, details in (("A", "B"), ("B", "A")):
         arrive(*((next(numbers), transactions + name, *[None] * 4, noon) for name in times))
-        rows = [(next(numbers), None, details + name, *[None] * 3, at) for name, at in times.items()]
+        rows = [(next(numbers), None, details + name, *[None] * 3, times[name]) for name in times]
         arrive(*rows, feed=DETAILS)
         job.start(inbox).awaitTermination()
     unmatched = {row.transaction_id for row in job.result().collect()}
