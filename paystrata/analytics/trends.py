@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 from paystrata.functions import draws
 from paystrata.functions.dates import month_start
 from paystrata.functions.money import cents, money_sum
+from paystrata.operators.cube import first_appearances
 from paystrata.operators.timeline import fill_gaps
-from paystrata.plans.gold import CELL, measures, summarize
+from paystrata.plans.gold import CELL, summarize
 from paystrata.plans.silver import failed, succeeded
 
 WEEK = 7
@@ -23,37 +24,44 @@ SKETCH_BITS = 14
 def kpi_cube(facts: DataFrame) -> DataFrame:
     """KPIs for every subset of month, method and channel, with exact distinct counts.
 
-    ``rolled_up`` adds 4, 2 and 1 for a summed-over month, method and channel. A cube with two
-    distinct counts would shuffle 24 copies of each fact. A transaction has one user and one month,
-    so transactions are counted within those first, and only the per-user totals cross months.
+    ``rolled_up`` adds 4, 2 and 1 for a summed-over month, method and channel. Spark's own cube with
+    two distinct counts would make 24 copies of each fact. Here each transaction and user is marked
+    once per group first, so that everything adds up and only the finest totals are cubed.
     """
+    dimensions = ["month_start", *CELL]
+    transaction_marks = first_appearances("transaction_id", CELL)
+    user_marks = first_appearances("user_id", dimensions)
+    transactions = {f"transactions_{level}": mark for level, mark in transaction_marks.items()}
+    users = {f"users_{level}": mark for level, mark in user_marks.items()}
 
-    def added_up(*names: str) -> list[Column]:
+    def sums(*marks: str) -> list[Column]:
         money = [money_sum(F.col(name)).alias(name) for name in ("total_amount", "revenue")]
-        return [*(F.sum(name).alias(name) for name in names), *money]
-
-    transaction = ["user_id", "month_start", "transaction_id"]
-    subsets = [[*CELL], ["payment_method"], ["channel"], []]
-    per_transaction = (
-        facts.withColumn("month_start", month_start(F.col("transaction_date")))
-        .groupingSets([[*transaction, *subset] for subset in subsets], *transaction, *CELL)
-        .agg(
-            (2 * F.grouping("payment_method") + F.grouping("channel")).alias("subset"),
-            *measures("success_facts", "total_amount", "revenue"),
-        )
+        return [*money, *(F.sum(name).alias(name) for name in ("success_facts", *marks))]
+
+    dated = facts.withColumn("month_start", month_start(F.col("transaction_date")))
+    grain = ["transaction_id", "user_id", *dimensions]
+    cube = (
+        summarize(dated, grain, "total_amount", "revenue", "success_facts")
+        .withColumns(transactions)
+        .groupBy("user_id", *dimensions)
+        .agg(*sums(*transactions))
+        .withColumns(users)
+        .groupBy(dimensions)
+        .agg(*sums(*transactions, *users))
+        .cube(dimensions)
+        .agg(F.grouping_id().cast("int").alias("rolled_up"), *sums(*transactions, *users))
     )
-    user = ["subset", *CELL, "user_id"]
-    user_month = [*user, "month_start"]
-    per_user = per_transaction.groupingSets([user_month, user], *user_month).agg(
-        (4 * F.grouping("month_start") + F.col("subset")).alias("rolled_up"),
-        F.count("*").alias("total_transactions"),
-        *added_up("success_facts"),
-    )
-    return per_user.groupBy("rolled_up", "month_start", *CELL).agg(
-        F.sum("total_transactions").alias("total_transactions"),
-        F.count("*").alias("total_users"),
-        *added_up(),
-        (F.sum("success_facts") / F.sum("total_transactions")).alias("success_rate"),
+    # A transaction lies in one month, so its marks are the same with and without months.
+    level = F.col("rolled_up")
+    total_transactions = F.get(F.array(*transactions), level % len(transactions))
+    return cube.select(
+        level,
+        *dimensions,
+        total_transactions.alias("total_transactions"),
+        F.get(F.array(*users), level).alias("total_users"),
+        "total_amount",
+        "revenue",
+        (F.col("success_facts") / total_transactions).alias("success_rate"),
     )
 
 

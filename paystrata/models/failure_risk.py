@@ -11,7 +11,7 @@ from paystrata.models import logistic
 from paystrata.operators.joins import join_parent
 from paystrata.operators.timeline import trailing_sums
 from paystrata.plans.gold import CELL
-from paystrata.plans.silver import failed
+from paystrata.plans.silver import busy_users, failed
 from paystrata.sources.parquet import materialize
 
 RECENT = 30 * MINUTE
@@ -62,7 +62,7 @@ def _with_history(payments: DataFrame) -> DataFrame:
     counts = {"recent_payments": F.lit(1), "recent_failed": failed().cast("int")}
     moments = trailing_sums(payments, ["user_id"], "created_at", counts, RECENT, include_now=False)
     eventful = moments.where(F.col("recent_payments") > 0)
-    with_days = join_parent(dated, days, ["user_id", "day"])
+    with_days = join_parent(dated, days, ["user_id", "day"], hot=busy_users(payments))
     return join_parent(with_days, eventful, ["user_id", "created_at"], "left")
 
 

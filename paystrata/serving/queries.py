@@ -4,6 +4,8 @@ Single insights compute just the KPIs that they need. The jobs that stand for a
 Gold to a scratch folder and then read it by name, as they would in production.
 """
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
 from paystrata.plans import gold
@@ -12,6 +14,8 @@ from paystrata.serving import insights, presentation
 from paystrata.sources.feeds import CHANNELS
 from paystrata.sources.parquet import materialize
 
+log = logging.getLogger(__name__)
+
 MONTHLY_ROLL_UP = """
 SELECT trunc(transaction_date, 'month') AS mes,
        sum(total_transactions) AS tx,
@@ -117,7 +121,9 @@ def gold_adhoc_sql(
     spark: SparkSession, data_dir: str, question: str = MONTHLY_ROLL_UP
 ) -> DataFrame:
     """Answer SQL text over the published Gold tables; by default, the monthly roll-up."""
-    return gold.open_published(publish_to_scratch(spark, data_dir)).sql(question)
+    warehouse = gold.open_published(publish_to_scratch(spark, data_dir))
+    log.info("Tables available: %s", ", ".join(warehouse.names()))
+    return warehouse.sql(question)
 
 
 def _published_kpis(spark: SparkSession, data_dir: str) -> presentation.Kpis:

@@ -63,7 +63,8 @@ class ChangeLog:
         if stored and batch < stored[-1]:
             raise ValueError(f"Batch {batch} is older than batch {stored[-1]} in {self.folder}")
         self._write(changes.selectExpr(*self.no_changes.columns), f"batch={batch}", SIGN)
-        if (len(stored) + 1) % self.batches_per_snapshot == 0:
+        last_snapshot = max(self._finished("snapshot"), default=-1)
+        if sum(number > last_snapshot for number in [*stored, batch]) >= self.batches_per_snapshot:
             self._write(self.current().repartitionByRange(*self.key), f"snapshot={batch}")
 
     def changes(self, batch: int) -> DataFrame:

@@ -4,7 +4,6 @@ from collections.abc import Iterable
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from paystrata.sources.files import exists, qualified
 from paystrata.sources.parquet import COMPLETE, MARK_COMPLETE
@@ -48,14 +47,14 @@ class Warehouse:
         """Read a table by its name."""
         return self.spark.table(self._full_name(name))
 
-    def listing(self) -> DataFrame:
-        """One ``table_name`` for each table that can be queried."""
-        shown = self.spark.sql(f"SHOW TABLES IN `{self.database}`")
-        return shown.where(~F.col("isTemporary")).select(F.col("tableName").alias("table_name"))
+    def names(self) -> list[str]:
+        """The tables that can be queried."""
+        shown = self.spark.sql(f"SHOW TABLES IN `{self.database}`").collect()
+        return [row.tableName for row in shown if not row.isTemporary]
 
     def tables(self) -> dict[str, DataFrame]:
-        """All listed tables by name."""
-        return {row.table_name: self.table(row.table_name) for row in self.listing().collect()}
+        """All of them by name."""
+        return {name: self.table(name) for name in self.names()}
 
     def sql(self, question: str) -> DataFrame:
         """Answer a query that names the tables without their database.

@@ -25,7 +25,7 @@ class BronzeStream:
     """Lands the CSV files of a delivery folder as they appear, each record exactly once.
 
     Each batch is its own partition of a Bronze table, so a replayed batch replaces its own rows.
-    Unless the delivery is numbered, ``row_no`` orders the records within their ``batch``.
+    Unless the delivery is numbered, each batch's records follow those of the batch before.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -53,19 +53,29 @@ class BronzeStream:
         """The three Bronze tables as stored."""
 
         def stored(feed: Feed) -> DataFrame:
+            template = no_rows(self.spark, feed).drop("ingested_at")
+            schema = bronze.stamp_ingestion(template).schema.add(SOURCE_FILE, "string")
             make_folder(self.spark, f"{self.folder}/{feed.name}")
-            schema = self._records(Delivery(self.folder), feed, []).schema.add("batch", "long")
-            return read_table(self.spark, f"{self.folder}/{feed.name}", schema)
+            return read_table(self.spark, f"{self.folder}/{feed.name}", schema.add("batch", "long"))
 
         return Layer(*map(stored, FEEDS))
 
     def _land(self, delivery: Delivery, feed: Feed, lines: DataFrame, batch: int) -> None:
-        records = self._records(delivery, feed, describe_files(lines))
-        write_table(records, f"{self.folder}/{feed.name}/batch={batch}")
-
-    def _records(self, delivery: Delivery, feed: Feed, files: list[CsvFile]) -> DataFrame:
-        records = bronze.read_records(self.spark, delivery, feed, files)
-        return bronze.stamp_ingestion(records.select("row_no", *feed.columns, SOURCE_FILE))
+        start = 0 if delivery.numbered else self._next_row_no(feed, batch)
+        records = bronze.read_records(self.spark, delivery, feed, describe_files(lines), start)
+        declared = records.select("row_no", *feed.columns, SOURCE_FILE)
+        write_table(bronze.stamp_ingestion(declared), self._partition(feed, batch))
+
+    def _next_row_no(self, feed: Feed, batch: int) -> int:
+        for earlier in reversed(range(batch)):
+            stored = read_table(self.spark, self._partition(feed, earlier), "row_no bigint")
+            last = stored.agg(F.max("row_no")).first()[0]
+            if last is not None:
+                return last + 1
+        return 0
+
+    def _partition(self, feed: Feed, batch: int) -> str:
+        return f"{self.folder}/{feed.name}/batch={batch}"
 
 
 class SilverStream(StreamJob):

@@ -108,7 +108,7 @@ class AwkwardFeeds:
     GAPS = (0, 0, 1, 299, 300, 301, 600, 601, 900, 1800, 1801, 3600)
     LOADS = (datetime(2024, 9, 30), datetime(2024, 12, 31), datetime(2025, 2, 28))
     LOAD_DELAYS = (0, 1, 43_200_000_000, 86_400_000_000, 86_400_000_001, 172_800_000_000)
-    NAMES = ("Ana", " ANA\u00a0", "Íñigo", "I\u0301n\u0303igo", 'Bar "El, Sol"', "a\\b", "🛒", "", "N/A")
+    NAMES = ("Ana", " ANA\u00a0", "Inés", "Ine\u0301s", 'Bar "El, Sol"', "a\\b", "🛒", "", "N/A")
     EMAILS = ("shared@x.test", " Shared@X.test", "no mail", "", None)
     AMOUNTS = (100.0,) * 8 + (0.1, 0.2, 2.5, 4999.99, 6000.5, 123456.89, 0.0, -0.0, -5.0, nan, None)
     STATUSES = ("success", "SUCCESS", "\u2003Success\n", "failed", "\tFAILED\u00a0") * 3

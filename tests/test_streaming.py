@@ -139,4 +139,5 @@ def test_bronze_stream_does_not_double_a_batch_that_was_written_but_not_acknowle
     for query in job.start(delivery):
         query.awaitTermination()
     assert [table.count() for table in job.result()] == [6, 10, 9]
-    assert rows_of(job.result().users.where("batch = 1").select("user_id")) == [("U00005",)]
+    in_order = rows_of(job.result().users.orderBy("row_no").select("name", "batch"))
+    assert in_order[-2:] == [("Later Copy", 0), ("Eva", 1)]
