@@ -109,10 +109,10 @@ class LiveJoin(ChangeLog):
         )
 
 
-class LiveSums(ChangeLog):
-    """Running sums per key of every other column. A key whose first sum is 0 has no row.
+class LiveCounts(ChangeLog):
+    """Running counts per key in every other column. A key whose first count is 0 has no row.
 
-    Money is best summed in cents, so that taking an amount back leaves no rounding error behind.
+    Doubles belong in ``LiveGroups``: taking a large one back would leave rounding error behind.
     """
 
     def update(self, batch: int, increments: DataFrame) -> None:

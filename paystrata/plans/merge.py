@@ -11,7 +11,7 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from paystrata.operators.joins import join_parent, with_parent, without_parent
+from paystrata.operators.joins import join_parent, without_parent
 from paystrata.operators.reshape import union_all
 from paystrata.operators.skew import find_hot_keys
 from paystrata.plans import silver
@@ -28,9 +28,9 @@ def merge_delivery(delivered: Layer, history: Sequence[Layer], folder: str) -> L
     """
     everything = _in_order([*history, delivered])
 
-    earlier_users = union_all(layer.users for layer in history)
-    sent_again = with_parent(earlier_users, delivered.users, USERS.key)
-    user_ids = _distinct_ids(USERS, without_parent(delivered.users, sent_again, USERS.key))
+    delivered_ids = _distinct_ids(USERS, delivered.users)
+    sent_before = _among(union_all(layer.users for layer in history), delivered_ids)
+    user_ids = _distinct_ids(USERS, without_parent(delivered_ids, sent_before, USERS.key))
     records = _among(delivered.users, user_ids)
     users = _append_missing(silver.clean_users(records), user_ids, USERS, folder)
 

@@ -16,9 +16,9 @@ Kpis = Mapping[str, DataFrame]
 
 
 def load_kpis(warehouse: Warehouse) -> Kpis:
-    """The six published KPI tables by name, in reading order. Raises if Gold is missing."""
+    """The six published KPI tables by name. Raises if Gold is missing."""
     gold.open_published(warehouse, gold.KPI_TABLES)
-    return {name: gold.in_reading_order(name, warehouse.table(name)) for name in gold.KPI_TABLES}
+    return {name: warehouse.table(name) for name in gold.KPI_TABLES}
 
 
 def scorecard(overall: DataFrame) -> DataFrame:

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paystrata.operators.joins import flag_parent, join_parent, with_parent
-from paystrata.operators.live import LiveSums, near, relevant_to
+from paystrata.operators.live import LiveCounts, near, relevant_to
+from paystrata.operators.skew import find_hot_keys
 from paystrata.plans.silver import has_valid_amount, has_valid_status, normalize_status
 from paystrata.sources.changelog import BATCH, ChangeLog, additions, removals
 from paystrata.sources.feeds import DETAILS, TRANSACTIONS, no_rows
@@ -29,7 +30,7 @@ class QualityMonitor(StreamJob):
         super().__init__(spark, folder)
         self._users = materialize(users.select("user_id").distinct(), "user-ids")
         no_counts = self._violations(no_rows(spark, TRANSACTIONS))
-        self.days = LiveSums(f"{folder}/days", no_counts, ["load_date"])
+        self.days = LiveCounts(f"{folder}/days", no_counts, ["load_date"])
 
     def update(self, batch: int, transactions: DataFrame) -> None:
         self.days.update(batch, self._violations(transactions))
@@ -135,4 +136,5 @@ def _against(records: DataFrame, spans: DataFrame, how: str) -> DataFrame:
         )
     )
     covered = (F.col("ingested_at") <= F.col("until")) | (F.col("ingested_at") >= F.col("since"))
-    return join_parent(records, reach, _ARRIVAL, how, also=covered)
+    most_copied = find_hot_keys(records, "transaction_id", spread_by="row_no")
+    return join_parent(records, reach, _ARRIVAL, how, also=covered, hot=most_copied)

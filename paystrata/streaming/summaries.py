@@ -2,12 +2,12 @@
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from paystrata.functions.dates import HOUR, MINUTE, epoch_seconds, from_epoch_seconds
-from paystrata.functions.money import cents, money_sum
-from paystrata.operators.live import LiveGroups, LiveSums, near
+from paystrata.functions.money import money_sum
+from paystrata.operators.live import LiveCounts, LiveGroups, near
 from paystrata.plans import gold, incremental, silver
 from paystrata.plans.silver import failed, succeeded
 from paystrata.sources.changelog import BATCH, SIGN
@@ -28,30 +28,24 @@ _SLOT = (_DAY, "user_id", "slot")
 class DailyTotalsStream(SilverStream):
     """Payments, exact active users and revenue per day.
 
-    Sums are kept per user and day, and a day's active users are the number of those rows. So a late
-    payment costs one row's update, not a recount of its day.
+    Totals are kept per user and day, and a day's active users are the number of those rows. So a
+    late payment never causes its day's users to be shuffled and told apart again.
     """
 
     def __init__(self, spark: SparkSession, folder: str, users: DataFrame):
         super().__init__(spark, folder, users)
-        no_user_days = _user_day_increments(self.transactions.no_changes)
-        self.user_days = LiveSums(f"{folder}/user_days", no_user_days, [_DAY, "user_id"])
-        self.days = LiveSums(f"{folder}/days", _day_increments(self.user_days.no_changes), [_DAY])
+        self.user_days = LiveGroups(
+            f"{folder}/user_days", self.transactions, [_DAY, "user_id"], _user_days, _dated_payments
+        )
+        self.days = LiveGroups(f"{folder}/days", self.user_days, [_DAY], _days)
 
     def update(self, batch: int, transactions: DataFrame) -> None:
         super().update(batch, transactions)
-        self.user_days.update(batch, _user_day_increments(self.transactions.changes(batch)))
-        self.days.update(batch, _day_increments(self.user_days.changes(batch)))
+        self.user_days.update(batch)
+        self.days.update(batch)
 
     def stored(self) -> DataFrame:
-        return self.days.current().selectExpr(
-            _DAY,
-            "payments",
-            "active_users",
-            "cents / 100 AS total_amount",
-            "success_cents / 100 AS revenue",
-            "successes / payments AS success_rate",
-        )
+        return self.days.current()
 
 
 class FailureAlertStream(SilverStream):
@@ -68,7 +62,7 @@ class FailureAlertStream(SilverStream):
             "methods",
         )
         no_windows = self._window_increments(self.transactions.no_changes)
-        self.windows = LiveSums(f"{folder}/windows", no_windows, _WINDOW)
+        self.windows = LiveCounts(f"{folder}/windows", no_windows, _WINDOW)
 
     def update(self, batch: int, transactions: DataFrame) -> None:
         super().update(batch, transactions)
@@ -85,13 +79,15 @@ class FailureAlertStream(SilverStream):
 
     def _window_increments(self, changes: DataFrame) -> DataFrame:
         """Facts are counted per hour first, so only counts are repeated for the six windows."""
-        hour, details = F.floor(epoch_seconds(F.col("created_at")) / HOUR), F.col("details")
+        hour = F.floor(epoch_seconds(F.col("created_at")) / HOUR)
+        facts = F.col("details") * F.col(SIGN)
+        failed_facts = F.when(failed(), facts).otherwise(0)
         first_hours = F.sequence(F.col("hour") - ALERT_WINDOW_HOURS + 1, F.col("hour"))
         return (
             _dated_payments(changes)
             .join(near(self._methods, changes, "transaction_id"), "transaction_id")
             .groupBy(hour.alias("hour"), "payment_method")
-            .agg(_net(details).alias("facts"), _net(details, failed()).alias("failed_facts"))
+            .agg(F.sum(facts).alias("facts"), F.sum(failed_facts).alias("failed_facts"))
             .withColumn("first_hour", F.explode(first_hours))
             .withColumn("window_start", from_epoch_seconds(F.col("first_hour") * HOUR))
             .groupBy(*_WINDOW)
@@ -127,30 +123,21 @@ def _dated_payments(judged: DataFrame) -> DataFrame:
     return payments.withColumn(_DAY, F.to_date("created_at"))
 
 
-def _net(value: Column, where: Column | None = None) -> Column:
-    """Aggregate: the value of added rows less that of removed rows."""
-    signed = value * F.col(SIGN)
-    return F.sum(signed if where is None else F.when(where, signed).otherwise(0))
-
-
-def _user_day_increments(changes: DataFrame) -> DataFrame:
-    one, amount = F.lit(1), cents(F.col("amount"))
-    return (
-        _dated_payments(changes)
-        .groupBy(_DAY, "user_id")
-        .agg(
-            _net(one).alias("payments"),
-            _net(one, succeeded()).alias("successes"),
-            _net(amount).alias("cents"),
-            _net(amount, succeeded()).alias("success_cents"),
-        )
+def _user_days(payments: DataFrame) -> DataFrame:
+    return payments.groupBy(_DAY, "user_id").agg(
+        F.count("*").alias("payments"),
+        F.count_if(succeeded()).alias("successes"),
+        *gold.measures("total_amount", "revenue"),
     )
 
 
-def _day_increments(changes: DataFrame) -> DataFrame:
-    names = ("payments", "successes", "cents", "success_cents")
-    return changes.groupBy(_DAY).agg(
-        *(_net(F.col(name)).alias(name) for name in names), F.sum(SIGN).alias("active_users")
+def _days(user_days: DataFrame) -> DataFrame:
+    return user_days.groupBy(_DAY).agg(
+        F.sum("payments").alias("payments"),
+        F.count("*").alias("active_users"),
+        money_sum(F.col("total_amount")).alias("total_amount"),
+        money_sum(F.col("revenue")).alias("revenue"),
+        (F.sum("successes") / F.sum("payments")).alias("success_rate"),
     )
 
 

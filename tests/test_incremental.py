@@ -5,7 +5,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from paystrata.operators.live import LiveSums
+from paystrata.operators.live import LiveCounts
 from paystrata.plans import gold
 from paystrata.plans.incremental import DailyKpis
 from paystrata.sources.changelog import ChangeLog, additions, removals
@@ -42,15 +42,15 @@ def test_an_unfinished_batch_is_invisible_and_is_written_again(entries, tmp_path
 
 
 @pytest.mark.parametrize("plans", ["distributed", "all_tables_large"])
-def test_sums_touch_only_their_keys_and_use_snapshots(request, entries, tmp_path, plans):
+def test_counts_touch_only_their_keys_and_use_snapshots(request, entries, tmp_path, plans):
     request.getfixturevalue(plans)
-    sums = LiveSums(str(tmp_path), entries(), ["key"])
-    sums.batches_per_snapshot = 2
-    sums.update(0, entries(("kept", 1), ("vanishes", 2), (None, 3)))
-    sums.update(1, entries((None, 4)))
-    sums.update(2, entries(("vanishes", -2), ("new", 5), (None, 1)))
-    assert_same_rows(sums.current(), [("kept", 1, 0), (None, 8, 2), ("new", 5, 2)])
-    assert all("snapshot=1" in file or "batch=2" in file for file in sums.current().inputFiles())
+    counts = LiveCounts(str(tmp_path), entries(), ["key"])
+    counts.batches_per_snapshot = 2
+    counts.update(0, entries(("kept", 1), ("vanishes", 2), (None, 3)))
+    counts.update(1, entries((None, 4)))
+    counts.update(2, entries(("vanishes", -2), ("new", 5), (None, 1)))
+    assert_same_rows(counts.current(), [("kept", 1, 0), (None, 8, 2), ("new", 5, 2)])
+    assert all("snapshot=1" in file or "batch=2" in file for file in counts.current().inputFiles())
 
 
 @pytest.mark.usefixtures("all_tables_large")

@@ -41,7 +41,8 @@ def lake(spark, delivery, tmp_path_factory):
 
 @pytest.fixture(scope="module")
 def kpis(spark, lake):
-    return presentation.load_kpis(lake.warehouse(spark))
+    loaded = presentation.load_kpis(lake.warehouse(spark))
+    return {name: gold.in_reading_order(name, table) for name, table in loaded.items()}
 
 
 def test_overall_counts_money_and_successes_once_per_detail(kpis):

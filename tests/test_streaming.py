@@ -43,7 +43,7 @@ def arrive(tmp_path):
 
 
 def test_a_batch_that_crashes_between_two_tables_counts_once(spark, users, inbox, arrive, tmp_path):
-    def crash(batch, increments):
+    def crash(batch):
         raise OSError("The machine is gone")
 
     arrive(payment(1, "T1", "10:00"), payment(2, "T2", "11:00", "failed"))
