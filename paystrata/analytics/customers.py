@@ -179,6 +179,7 @@ def revenue_bridge(payments: DataFrame) -> DataFrame:
         .withColumn("last_month", last_month)
         .where("month_start <= last_month")
         .drop("last_month")
+        .orderBy("month_start")
     )
 
 

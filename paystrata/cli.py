@@ -13,7 +13,7 @@ from paystrata.serving import insights, presentation
 from paystrata.session import build_session
 from paystrata.sources.delivery import Delivery
 from paystrata.sources.parquet import write_table
-from paystrata.sources.warehouse import Warehouse
+from paystrata.sources.warehouse import MissingTablesError, Warehouse
 from paystrata.synthetic.generator import generate_feeds, write_delivery
 
 Tables = Mapping[str, DataFrame]
@@ -29,7 +29,11 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("paystrata").setLevel(logging.INFO)
-    for name, table in options.action(build_session(options.master), options).items():
+    try:
+        tables = options.action(build_session(options.master), options)
+    except (FileNotFoundError, MissingTablesError, quality.QualityError) as problem:
+        raise SystemExit(str(problem)) from problem
+    for name, table in tables.items():
         if options.output:
             write_table(table, f"{options.output}/{name}")
         else:

@@ -1,67 +1,89 @@
 """Samples of an exact size that any system can draw again from the seed.
 
 A sample is the rows with the lowest digests of their unique key. Only the digest of the last such
-row is looked for; with it, membership is a plain condition on each row, and no row is shuffled.
+row is looked for. With it, membership is a plain condition on each row, so no table is sorted.
 """
 
 from fractions import Fraction
+from math import sqrt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from paystrata.functions.draws import digest
 from paystrata.operators.ranking import top_k
 
-# The highest rank that is looked up by a top-k. Higher ones are narrowed down first.
-DIRECT_RANK = 5_000
-_DIGITS_PER_PASS = 3
+# Up to this many rows are found by a top-k, in which every task hands over its own lowest.
+FEW_ROWS = 20
+# How far around its expected value the last digest is looked for first, in standard deviations.
+SEARCH_DEVIATIONS = 8.0
 
 
 def draw_rows(rows: DataFrame, key: str, count: int, seed: int, purpose: str) -> DataFrame:
     """A small sample of ``count`` rows, or all if there are fewer, with their ``position``."""
-    drawn = rows.withColumn("_draw", digest(seed, purpose, F.col(key)))
-    return top_k(drawn, ["_draw", key], count).drop("_draw")
+    drawn = rows.where(pick_count(rows, key, count, seed, purpose))
+    return top_k(drawn, [digest(seed, purpose, F.col(key)), key], count)
 
 
-def pick_count(
-    rows: DataFrame, key: str, count: int, seed: int, purpose: str, direct_rank: int = DIRECT_RANK
-) -> Column:
+def pick_count(rows: DataFrame, key: str, count: int, seed: int, purpose: str) -> Column:
     """A condition that holds for exactly ``count`` of the rows, or for all if there are fewer."""
-    if count <= 0:
-        return F.lit(False)
-    ticket = F.struct(digest(seed, purpose, F.col(key)).alias("draw"), F.col(key).alias("key"))
-    tickets = rows.select(ticket.alias("ticket")).select("ticket.*")
-
-    shared_digits, rank = "", count
-    while rank > direct_rank:
-        located = _locate_rank(tickets, shared_digits, rank)
-        if located is None:
-            return F.lit(True)
-        if located[0] == shared_digits:
-            raise ValueError(f"{key} must be unique to draw a sample of an exact size")
-        shared_digits, rank = located
-
-    nearest = tickets.where(F.col("draw").startswith(shared_digits)) if shared_digits else tickets
-    last = nearest.orderBy("draw", "key").limit(rank).agg(F.max(F.struct("draw", "key"))).first()[0]
-    if last is None:
-        return F.lit(False)
-    return ticket <= F.struct(F.lit(last.draw).alias("draw"), F.lit(last.key).alias("key"))
+    ticket = _ticket(key, seed, purpose)
+    if count > FEW_ROWS:
+        return _lowest(rows, ticket, count, rows.count())
+    lowest = _tickets(rows, ticket).orderBy("draw", "key").take(count)
+    return _up_to(ticket, lowest[-1]) if lowest else F.lit(False)
 
 
 def pick_share(rows: DataFrame, key: str, share: float, seed: int, purpose: str) -> Column:
     """A condition that holds for exactly that share of the rows, a half going to the even count."""
-    return pick_count(rows, key, round(rows.count() * Fraction(str(share))), seed, purpose)
+    total = rows.count()
+    return _lowest(rows, _ticket(key, seed, purpose), round(total * Fraction(str(share))), total)
+
+
+def _ticket(key: str, seed: int, purpose: str) -> Column:
+    return F.struct(digest(seed, purpose, F.col(key)).alias("draw"), F.col(key).alias("key"))
+
+
+def _tickets(rows: DataFrame, ticket: Column) -> DataFrame:
+    """``inline`` keeps the optimizer from copying the digest into every expression that uses it."""
+    return rows.select(F.inline(F.array(ticket)))
+
+
+def _up_to(ticket: Column, last: Row) -> Column:
+    return ticket <= F.struct(F.lit(last.draw).alias("draw"), F.lit(last.key).alias("key"))
+
+
+def _lowest(rows: DataFrame, ticket: Column, count: int, total: int) -> Column:
+    """Digests are uniform, so the last one lies near ``count / total``. If not, look further."""
+    if not 0 < count < total:
+        return F.lit(count > 0)
+    tickets, margin, last = _tickets(rows, ticket), SEARCH_DEVIATIONS * sqrt(count), None
+    while last is None:
+        last = _ticket_at(tickets, count, (count - margin) / total, (count + margin) / total)
+        margin *= 4
+    if last.rank != count:
+        raise ValueError("A sample of an exact size needs unique keys")
+    return _up_to(ticket, last.ticket)
 
 
-def _locate_rank(tickets: DataFrame, digits: str, rank: int) -> tuple[str, int] | None:
-    """The next digits of the draw at ``rank`` among those that start with ``digits``.
+def _ticket_at(tickets: DataFrame, rank: int, low: float, high: float) -> Row | None:
+    """The ticket of that rank, if it lies between two shares of the range of digests.
 
-    Also gives its rank among the draws that share them. At most 16**3 counts are fetched.
+    Lower tickets are only counted. Those in between, a multiple of the rank's square root, are
+    sorted.
     """
-    longer = F.substring("draw", 1, len(digits) + _DIGITS_PER_PASS)
-    counts = tickets.where(F.col("draw").startswith(digits)).groupBy(longer).count()
-    for start, size in sorted(counts.collect()):
-        if rank <= size:
-            return start, rank
-        rank -= size
-    return None
+    in_between = F.when(F.col("draw") >= _digest_at(low), F.struct("draw", "key"))
+    return (
+        tickets.where(F.col("draw") <= _digest_at(high))
+        .groupBy(in_between.alias("ticket"))
+        .count()
+        .withColumn("rank", F.sum("count").over(Window.orderBy("ticket")))
+        .where((F.col("rank") - F.col("count") < rank) & (F.col("rank") >= rank))
+        .where(F.isnotnull("ticket"))
+        .first()
+    )
+
+
+def _digest_at(share: float) -> str:
+    highest = 2**128 - 1
+    return f"{min(max(int(share * highest), 0), highest):032x}"

@@ -110,11 +110,16 @@ def test_strict_pivot_fails_on_a_repeated_cell_even_if_its_column_is_not_read(ta
         reshape.pivot_strict(cells, "row", "label", "x", ["a"]).count()
 
 
-@pytest.mark.parametrize(("count", "direct_rank"), [(0, 10), (40, 100), (2_500, 1), (9_000, 10)])
-def test_samples_are_the_lowest_digests(spark, count, direct_rank):
+@pytest.mark.parametrize(
+    ("count", "deviations"), [(0, 8), (1, 8), (40, 0.01), (2_500, 0.01), (7_999, 8), (9_000, 8)]
+)
+def test_samples_are_the_lowest_digests_even_if_the_first_search_misses(
+    spark, monkeypatch, count, deviations
+):
+    monkeypatch.setattr(sampling, "SEARCH_DEVIATIONS", deviations)
     rows = spark.range(8_000, numPartitions=3)
     by_digest = sorted(range(8_000), key=lambda key: hashlib.md5(f"7:x:{key}".encode()).hexdigest())
-    picked = rows.where(sampling.pick_count(rows, "id", count, 7, "x", direct_rank))
+    picked = rows.where(sampling.pick_count(rows, "id", count, 7, "x"))
     assert {row.id for row in picked.collect()} == set(by_digest[:count])
 
 
@@ -126,7 +131,7 @@ def test_half_a_row_of_a_share_goes_to_the_even_count(spark, rows, picked):
 
 def test_sample_of_an_exact_size_needs_unique_keys(spark):
     with pytest.raises(ValueError, match="unique"):
-        sampling.pick_count(spark.range(9).selectExpr("1 AS id"), "id", 5, 1, "x", direct_rank=2)
+        sampling.pick_count(spark.range(9).selectExpr("1 AS id"), "id", 5, 1, "x")
 
 
 @pytest.mark.parametrize("include_now", [True, False])

@@ -6,6 +6,7 @@ import pandas as pd
 import pytest
 
 from paystrata import cli
+from paystrata.audit.flows import gold_agreement
 from paystrata.plans import gold, quality, silver
 from paystrata.plans.refresh import Lake, refresh
 from paystrata.serving import insights, presentation
@@ -133,6 +134,15 @@ def test_a_database_name_stands_for_one_warehouse(spark, lake, tmp_path):
 def test_missing_gold_is_reported_clearly(spark, tmp_path):
     with pytest.raises(MissingTablesError, match="Run a refresh first"):
         presentation.load_kpis(Warehouse(spark, str(tmp_path), "never_published"))
+    with pytest.raises(SystemExit, match="Run a refresh first"):
+        cli.main(["report", str(tmp_path)])
+
+
+def test_a_doubled_table_does_not_agree_with_the_facts(spark, lake):
+    tables = lake.warehouse(spark).tables()
+    tables[gold.BY_CHANNEL] = tables[gold.BY_CHANNEL].union(tables[gold.BY_CHANNEL])
+    mismatches = gold_agreement(tables).where("NOT agrees")
+    assert rows_of(mismatches) == [(gold.BY_CHANNEL, "total_amount", 4200, 2100, False)]
 
 
 def test_a_stopped_refresh_hides_gold_and_resumes_where_it_stopped(spark, delivery):
