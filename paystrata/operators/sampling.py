@@ -30,8 +30,11 @@ def pick_count(rows: DataFrame, key: str, count: int, seed: int, purpose: str) -
     ticket = _ticket(key, seed, purpose)
     if count > FEW_ROWS:
         return _lowest(rows, ticket, count, rows.count())
-    lowest = _tickets(rows, ticket).orderBy("draw", "key").take(count)
-    return _up_to(ticket, lowest[-1]) if lowest else F.lit(False)
+    lowest = _tickets(rows, ticket).orderBy("draw", "key").take(count + 1)
+    if not 0 < count < len(lowest):
+        return F.lit(count > 0)
+    *_, last, first_left_out = lowest
+    return _up_to(ticket, last, is_tied=last == first_left_out)
 
 
 def pick_share(rows: DataFrame, key: str, share: float, seed: int, purpose: str) -> Column:
@@ -49,7 +52,9 @@ def _tickets(rows: DataFrame, ticket: Column) -> DataFrame:
     return rows.select(F.inline(F.array(ticket)))
 
 
-def _up_to(ticket: Column, last: Row) -> Column:
+def _up_to(ticket: Column, last: Row, is_tied: bool) -> Column:
+    if is_tied:
+        raise ValueError(f"A sample of an exact size needs unique keys, but {last.key} is repeated")
     return ticket <= F.struct(F.lit(last.draw).alias("draw"), F.lit(last.key).alias("key"))
 
 
@@ -61,9 +66,7 @@ def _lowest(rows: DataFrame, ticket: Column, count: int, total: int) -> Column:
     while last is None:
         last = _ticket_at(tickets, count, (count - margin) / total, (count + margin) / total)
         margin *= 4
-    if last.rank != count:
-        raise ValueError("A sample of an exact size needs unique keys")
-    return _up_to(ticket, last.ticket)
+    return _up_to(ticket, last.ticket, is_tied=last.rank > count)
 
 
 def _ticket_at(tickets: DataFrame, rank: int, low: float, high: float) -> Row | None:

@@ -129,9 +129,10 @@ def test_half_a_row_of_a_share_goes_to_the_even_count(spark, rows, picked):
     assert numbers.where(sampling.pick_share(numbers, "id", 0.1, 1, "x")).count() == picked
 
 
-def test_sample_of_an_exact_size_needs_unique_keys(spark):
+@pytest.mark.parametrize("count", [5, 50])
+def test_sample_of_an_exact_size_needs_unique_keys(spark, count):
     with pytest.raises(ValueError, match="unique"):
-        sampling.pick_count(spark.range(9).selectExpr("1 AS id"), "id", 5, 1, "x")
+        sampling.pick_count(spark.range(99).selectExpr("1 AS id"), "id", count, 1, "x")
 
 
 @pytest.mark.parametrize("include_now", [True, False])

@@ -1,11 +1,13 @@
 """Properties of the plans that only matter on a cluster."""
 
 import re
+from concurrent.futures import ThreadPoolExecutor, wait
 from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
 
+from paystrata.definitions import all_queries, sql_definition
 from paystrata.operators.joins import join_parent
 from paystrata.operators.skew import find_hot_keys
 from paystrata.plans import gold, silver
@@ -15,7 +17,7 @@ from paystrata.sources import files
 from paystrata.sources.feeds import Layer, read_raw
 from paystrata.sources.parquet import materialize
 from paystrata.tuning import HOT_KEY_ROWS, LARGE_TABLE_BYTES
-from tests.comparing import assert_same_rows, rows_of
+from tests.comparing import assert_matches_sql, assert_same_rows, rows_of
 
 
 def plan_of(table):
@@ -82,6 +84,20 @@ def test_adaptive_execution_can_split_both_joins_when_they_are_not_salted(settin
         assert plan_of(cells).count("Join(skew=true)") == 2
 
 
+@pytest.mark.usefixtures("distributed", "all_tables_large")
+@pytest.mark.parametrize("name", ["masked_test_copy", "kpi_cube"])
+def test_results_survive_losing_all_shuffle_output_while_running(spark, small_dir, name):
+    environment, query = spark.sparkContext._jsc.sc().env(), all_queries()[name]
+    with ThreadPoolExecutor() as pool:
+        running = pool.submit(
+            lambda: assert_matches_sql(query(spark, small_dir), small_dir, sql_definition(query))
+        )
+        for _ in range(3):
+            wait([running], timeout=1.5)
+            environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    running.result()
+
+
 def test_copies_are_dropped_before_the_shuffle(spark, small_dir):
     plan = plan_of(read_facts(spark, small_dir))
     assert len(re.findall(r"WindowGroupLimit .* Partial", plan)) == 3
