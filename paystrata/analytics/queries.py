@@ -11,134 +11,170 @@ from paystrata.sources.parquet import write_table
 
 
 def kpi_per_transaction(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Method and channel KPIs with each transaction counted once, and what Gold overstates."""
+    """The figures per method and channel without Gold's counting of every detail.
+
+    The rates add up to 1, and ``overstated_amount`` is what Gold shows on top.
+    """
     return friction.kpis_per_transaction(read_facts(spark, data_dir))
 
 
 def friction_significance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The combinations that really fail more, told from those that only look bad on few rows."""
+    """Put a 95% interval around each pair's failed share, so that nobody chases noise.
+
+    ``verdict`` says whether the whole interval lies above or below the global share.
+    """
     return friction.significance(read_facts(spark, data_dir))
 
 
 def friction_expected_failures(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The combinations that fail more than their method and channel alone would explain."""
+    """Separate a faulty pairing from a method or a channel that is bad everywhere.
+
+    An ``excess_ratio`` above 1 points at the pairing itself.
+    """
     return friction.expected_failures(read_facts(spark, data_dir))
 
 
 def method_outage_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The runs of days on which a method failed abnormally, and the money that failed in them."""
+    """One row per outage of a method, with its dates and failed amount, to take to the provider.
+
+    An outage is a run of days with at least five transactions, of which at least 40% failed.
+    """
     return friction.outage_episodes(read_facts(spark, data_dir))
 
 
 def method_outage_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The users and revenue that depend on one payment method alone."""
+    """What each method's failure would put at stake, to decide where a fallback is needed.
+
+    Captive users have never paid successfully in any other way.
+    """
     return friction.outage_exposure(read_facts(spark, data_dir))
 
 
 def latency_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Exact tail latencies for each method and channel."""
+    """Each pair's exact latency percentiles and maximum, to hold against service levels."""
     return latency.percentiles(read_facts(spark, data_dir))
 
 
 def approx_latency_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated median and tail latency per month and channel."""
+    """A cheap monthly view of each channel's median, 95th and 99th percentile latency."""
     return latency.estimated_quantiles(read_facts(spark, data_dir))
 
 
 def failure_by_latency_band(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether slower processing goes with more failures within each channel."""
+    """Each channel's failed share in steps of 250 ms, to see whether slow payments fail more."""
     return latency.failures_by_band(read_facts(spark, data_dir))
 
 
 def latency_baseline_clipped(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each method and channel's normal latency, without timeouts and other outliers."""
+    """A mean and deviation of latency per pair that timeouts do not distort, to set alarms by."""
     return latency.clipped_baselines(read_facts(spark, data_dir))
 
 
 def kpi_cube(spark: SparkSession, data_dir: str) -> DataFrame:
-    """KPIs for every combination of month, method and channel, with subtotals."""
+    """All subtotals by month, method and channel, as distinct counts cannot be added up later."""
     return trends.kpi_cube(read_facts(spark, data_dir))
 
 
 def daily_trend_rolling(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A daily series without gaps, with seven-day figures and month-to-date revenue."""
+    """One row per calendar day, quiet ones too, with weekly sums that smooth out the weekdays."""
     return trends.rolling_days(read_facts(spark, data_dir))
 
 
 def weekday_hour_seasonality(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Volume and failures by weekday and hour of day."""
+    """The 168 hours of the week with their load and failed share, to plan capacity and upkeep."""
     return trends.seasonality(read_payments(spark, data_dir))
 
 
 def approx_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store one user sketch per day, and estimate daily, weekly and thirty-day active users."""
+    """Distinct payers over the last 1, 7 and 30 days, for every day, within a few percent.
+
+    The daily sketches are stored, so other spans need no second pass over the payments.
+    """
     sketches = trends.daily_user_sketches(read_payments(spark, data_dir))
     path = f"{scratch_folder(spark, 'activity')}/daily_sketches"
     return trends.rolling_active_users(write_table(sketches, path))
 
 
 def sampled_kpi_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Monthly volume, failures and revenue, estimated from a tenth of the payments."""
+    """Monthly totals scaled up from one payment in ten, to see what a sample of that size tells."""
     return trends.sampled_months(read_payments(spark, data_dir))
 
 
 def user_revenue_pareto(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All users ranked by revenue, with running share and decile."""
+    """Every user's place on the revenue curve, from which any top slice can be cut."""
     return customers.revenue_pareto(read_facts(spark, data_dir))
 
 
 def user_rfm_segments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Paying users segmented by recency, frequency and money."""
+    """Three scores from 1 to 5 per paying user, joined into a label such as ``435`` for campaigns.
+
+    They rate how lately, how often and how much the user paid.
+    """
     return customers.rfm_segments(read_payments(spark, data_dir))
 
 
 def user_method_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Revenue per user and payment method, as one wide row per user."""
+    """A row per user and a revenue column per method, as input for other tools.
+
+    A cell is 0 if all attempts failed, and null if there were none.
+    """
     return customers.method_matrix(read_facts(spark, data_dir))
 
 
 def monthly_top_users(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each month's ten best users, with their share and their place the month before."""
+    """A leader board of ten per month, with each user's previous place to show who is rising."""
     return customers.monthly_top_users(read_facts(spark, data_dir))
 
 
 def revenue_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each month's change in revenue, split by new, returned, growing and lapsing users."""
+    """Why revenue moved from one month to the next: new, returned, growing or lapsing users."""
     return customers.revenue_bridge(read_payments(spark, data_dir))
 
 
 def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many of each month's new payers come back, and what they bring."""
+    """The retention triangle: users by the month of their first success, and by months since."""
     return customers.cohort_retention(read_payments(spark, data_dir))
 
 
 def signup_activation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """By sign-up month, how many users ever pay and how soon."""
+    """The funnel from signing up to trying to paying, per sign-up month.
+
+    It starts from all users, so it sees those whom Gold leaves out.
+    """
     raw = read_raw(spark, data_dir)
     return customers.signup_activation(silver.clean_users(raw.users), silver.payments_of(raw))
 
 
 def linked_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The accounts that probably belong to one person, through any chain of shared details."""
+    """Give accounts that share an email, or a name and sign-up time, one ``group_id``.
+
+    Links are followed however far they lead, so that people can be counted instead of accounts.
+    """
     raw_users = read_raw_feed(spark, data_dir, USERS)
     return customers.linked_accounts(silver.first_records(raw_users, USERS))
 
 
 def failed_payment_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each failed payment, whether the user soon paid the same amount or the sale was lost."""
+    """One row per failure, to tell a lost sale from a mere hiccup.
+
+    It is recovered if the same user pays the same amount successfully within thirty minutes.
+    """
     return sequences.recoveries(read_payments(spark, data_dir))
 
 
 def retry_method_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which method users turn to after a failure, and how often that works."""
+    """Retries counted by the method that failed and the one tried next, to learn what to offer."""
     return sequences.method_fallbacks(read_routed_payments(spark, data_dir))
 
 
 def double_charge_suspects(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Likely double charges, which deduplication by id cannot see."""
+    """Candidates for a refund: a second success of one user and amount within five minutes.
+
+    They have ids of their own, so cleaning keeps them.
+    """
     return sequences.double_charges(read_payments(spark, data_dir))
 
 
 def payment_velocity_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Payments made while their user was paying unusually often within ten minutes."""
+    """Payments that are at least their user's fifth in ten minutes, a sign of card testing."""
     return sequences.velocity_alerts(read_payments(spark, data_dir))

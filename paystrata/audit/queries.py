@@ -12,30 +12,41 @@ from paystrata.sources.parquet import write_table
 
 
 def orphan_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The raw transactions and details whose parent record never arrived."""
+    """The raw rows that point at a user or transaction nobody delivered, to ask the sender for."""
     return rejects.orphans(read_raw(spark, data_dir))
 
 
 def rejected_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Quarantine in full every raw row that cleaning discards, and list them with the reason."""
+    """Account for every raw row that is missing from Silver, so that it can be repaired.
+
+    The rows are stored whole in a quarantine table. Gives each one's id and the first rule it
+    breaks.
+    """
     path = f"{scratch_folder(spark, 'audit')}/quarantine"
     quarantined = write_table(rejects.rejected(read_raw(spark, data_dir)), path)
     return quarantined.select("table_name", "row_no", "record_id", "reason")
 
 
 def conflicting_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Transaction ids whose copies disagree, and those that lose a valid correction."""
+    """Show where deduplication had to choose between different versions of a transaction.
+
+    ``differing`` names the columns. ``valid_copy_lost`` marks ids that a later row would have
+    saved.
+    """
     raw = read_raw(spark, data_dir)
     return rejects.conflicting_copies(raw.transactions, raw.users)
 
 
 def raw_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Nulls, distinct values, skew and length of every business column of the raw feeds."""
+    """One row of exact statistics per raw column, for a first look at a feed."""
     return profiles.column_profile(read_raw(spark, data_dir))
 
 
 def approx_hot_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Dominant accounts and placeholder values in the raw feeds, found in bounded memory."""
+    """Find the emails, users and transaction ids that are frequent enough to skew a join.
+
+    Reports values from about 0.15% of a column, with counts from a sketch.
+    """
     raw = read_raw(spark, data_dir)
     return profiles.hot_values(
         {
@@ -47,27 +58,33 @@ def approx_hot_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def csv_schema_inference(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each delivered CSV file's columns and types, to show schema drift before loading."""
+    """One row per column of each archived file, to notice a sender's changed layout early.
+
+    The type is ``bigint``, ``double`` or ``string``, whichever is the narrowest for all records.
+    """
     return profiles.infer_file_schemas(read_archive(spark, data_dir))
 
 
 def gold_amount_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Why Gold's money differs from Silver's, day by day."""
+    """Bridge each day's Silver amount to its Gold amount, for anyone who asks why they differ."""
     raw = read_raw(spark, data_dir)
     transactions = silver.clean_transactions(raw.transactions, raw.users)
     return flows.reconcile_amounts(transactions, silver.first_records(raw.details, DETAILS))
 
 
 def late_arrival_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How late transactions arrive, and how many past days each load day reopens."""
+    """One row per load day on how old its transactions were, to tell when a day is final.
+
+    A transaction is late if it was loaded more than 24 hours after it was made.
+    """
     return flows.arrival_delays(read_raw_feed(spark, data_dir, TRANSACTIONS))
 
 
 def load_volume_checks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each feed's rows per load day, flagging days that are missing, low or high."""
+    """Count each feed's rows per load day, to notice a delivery that failed or came twice."""
     return flows.load_volumes(read_raw(spark, data_dir))
 
 
 def gold_consistency_checks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether every published KPI table adds up to the published facts."""
+    """Add each published KPI table up and hold it against the facts, before anyone relies on it."""
     return flows.gold_agreement(publish_to_scratch(spark, data_dir).tables())

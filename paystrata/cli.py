@@ -24,7 +24,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options = _parser().parse_args(arguments)
     if options.command == "list":
         for name, query in all_queries().items():
-            print(f"{name}: {query.__doc__}")
+            print(f"{name}: {query.__doc__.splitlines()[0]}")
         return
 
     logging.basicConfig(format="%(levelname)s %(message)s")

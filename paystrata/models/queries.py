@@ -12,30 +12,42 @@ CUTOFF = date(2025, 1, 1)
 
 
 def failure_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Learn which payments fail, and score later ones before their outcome is known."""
+    """Give each payment from the cutoff on a chance of failing, so that risky ones can be rerouted.
+
+    ``failed`` is the true outcome, for evaluation.
+    """
     return failure_risk.score_failure_risk(read_routed_payments(spark, data_dir), CUTOFF)
 
 
 def latency_imputation_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Learn the expected processing time, for missing latencies and recent ones."""
+    """Give an expected latency to facts that have none, and to those from the cutoff on."""
     return latency.impute_latency(read_facts(spark, data_dir), CUTOFF)
 
 
 def user_churn_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Predict which users will make no payment in the next sixty days."""
+    """Give each user the chance of staying away for sixty days from the cutoff, to aim offers.
+
+    ``churned`` is the true outcome, for evaluation.
+    """
     return churn.score_churn(read_payments(spark, data_dir), CUTOFF)
 
 
 def user_segments_learned(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Discover four groups of users who pay alike."""
+    """Cluster the users into four segments by their habits, with no thresholds set by hand."""
     return segments.segment_users(read_payments(spark, data_dir))
 
 
 def daily_volume_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Forecast each method's daily transactions, tested on the latest four weeks."""
+    """Predict the last 28 days of each method's volume from the days before, beside the truth.
+
+    That shows how far a forecast for the next 28 days can be trusted.
+    """
     return forecast.backtest(read_facts(spark, data_dir))
 
 
 def payment_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score every payment by how unusual it is for its user, to choose those to inspect."""
+    """Rate how far each payment departs from its user's habits, to order a queue for inspection.
+
+    ``main_reason`` names the trait that departs most.
+    """
     return anomalies.score_anomalies(read_routed_payments(spark, data_dir))

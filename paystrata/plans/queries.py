@@ -26,7 +26,10 @@ LOAD_BOUNDARIES = (date(2025, 1, 1), date(2025, 3, 1))
 
 
 def bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Land the archived CSV delivery as three Bronze tables, and list their rows together."""
+    """Turn the archived CSV files into Bronze, so that later stages read typed Parquet.
+
+    Gives every stored record of the three feeds side by side. A column that a feed lacks is null.
+    """
     landed = bronze.land(spark, _unpacked(spark, data_dir), scratch_folder(spark, "bronze"))
     business_columns = dict.fromkeys(name for feed in FEEDS for name in feed.columns)
     records = union_labelled(landed.by_name(), "feed")
@@ -34,7 +37,10 @@ def bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Export the three raw feeds as CSV, and read the users back from the files."""
+    """Hand the raw feeds to another system as CSV, and prove it by importing the users again.
+
+    All text survives, except that empty text and null tokens such as ``N/A`` come back as null.
+    """
     folder = scratch_folder(spark, "export")
     tables = read_raw(spark, data_dir).by_name()
     map_together(spark, lambda name: write_csv(tables[name], f"{folder}/{name}"), tables)
@@ -42,31 +48,43 @@ def csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def silver_users(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the first record of each user, with a typed sign-up time."""
+    """Write Silver users: one row per id, so that joining them never multiplies a payment."""
     return _store_silver(silver.clean_users(read_raw(spark, data_dir).users), USERS)
 
 
 def silver_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the first record of each transaction if its amount, status and user are valid."""
+    """Write Silver transactions, the only ones that any figure may count.
+
+    An id stays if its earliest row has a positive amount, an allowed status and a known user.
+    """
     raw = read_raw(spark, data_dir)
     return _store_silver(silver.clean_transactions(raw.transactions, raw.users), TRANSACTIONS)
 
 
 def silver_details(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the first record of each detail if its transaction survives cleaning."""
+    """Write Silver details: one row per id, and only for transactions that are in Silver.
+
+    Method and channel are lower-cased, so that spellings of one label fall together.
+    """
     raw = read_raw(spark, data_dir)
     transactions = silver.clean_transactions(raw.transactions, raw.users)
     return _store_silver(silver.clean_details(raw.details, transactions), DETAILS)
 
 
 def silver_build(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store all three Silver tables, and account for the rows that cleaning discarded."""
+    """Write the whole Silver layer, and give each table's rows before and after.
+
+    A jump in ``discarded`` is the first sign of a broken feed.
+    """
     raw = read_raw(spark, data_dir)
     return quality.row_audit(raw, silver.build_silver(raw, scratch_folder(spark, "silver")))
 
 
 def quality_gate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report the four checks before and after cleaning, and raise if stored Silver fails one."""
+    """Guard Gold against a faulty Silver, and show how dirty the input was.
+
+    Gives four verdicts on the raw tables and four on stored Silver. Only the latter can raise.
+    """
     raw = read_raw(spark, data_dir)
     clean = silver.build_silver(raw, scratch_folder(spark, "silver"))
     checks = {"raw": quality.check_layer(raw), "silver": quality.check_layer(clean)}
@@ -76,42 +94,48 @@ def quality_gate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def gold_transactions_enriched(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The fact table behind all KPIs: each clean detail with its transaction and user."""
+    """One wide row per clean detail, so that no KPI has to repeat the joins.
+
+    A transaction with several details repeats its amount, and one with none has no row.
+    """
     return read_facts(spark, data_dir)
 
 
 def gold_kpi_overall(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The business totals: transactions, users, money, success, latency and period."""
+    """One row that sums up all facts, for the top of the dashboard."""
     return _kpi_table(spark, data_dir, gold.OVERALL)
 
 
 def gold_kpi_by_user(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Spend, revenue, success and lifetime per user."""
+    """One row of totals per user with facts, from which users are ranked."""
     return _kpi_table(spark, data_dir, gold.BY_USER)
 
 
 def gold_kpi_by_payment_method(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Volume, rates and latency per payment method, most money first."""
+    """One row per payment method, largest amount first, to compare the gateways."""
     return _kpi_table(spark, data_dir, gold.BY_METHOD)
 
 
 def gold_kpi_by_channel(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Volume, rates and latency per channel, most money first."""
+    """One row per channel, largest amount first, to compare the ways in which users pay."""
     return _kpi_table(spark, data_dir, gold.BY_CHANNEL)
 
 
 def gold_kpi_by_method_channel(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Volume, rates and latency for each method and channel together, worst failure first."""
+    """One row per pair of method and channel, highest failure rate first, to locate friction."""
     return _kpi_table(spark, data_dir, gold.BY_METHOD_CHANNEL)
 
 
 def gold_kpi_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The daily series of volume, revenue, success and latency."""
+    """One row per day with facts, in calendar order. The monthly trend is built on it."""
     return _kpi_table(spark, data_dir, gold.BY_DAY)
 
 
 def gold_publish(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the seven Gold tables from stored Silver, and list the warehouse."""
+    """Build Silver, then Gold from it, and describe each table that the catalog now holds.
+
+    The seven ``amount_sum`` values are equal if nothing was lost or doubled.
+    """
     lake = Lake.temporary(spark)
     warehouse = lake.warehouse(spark)
     clean = silver.build_silver(read_raw(spark, data_dir), lake.silver)
@@ -120,12 +144,19 @@ def gold_publish(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Take the archived CSV delivery all the way to checked Gold, and report every table."""
+    """The nightly job: from the archived CSV files through Bronze and Silver to Gold.
+
+    Gives the rows and the total amount of all thirteen stored tables.
+    """
     return refresh(spark, _unpacked(spark, data_dir), Lake.temporary(spark))
 
 
 def full_refresh_restart(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A recovery drill: stop a refresh halfway over an older run's outputs, then restart it."""
+    """A recovery drill, to show that a crash needs no cleaning up by hand.
+
+    An older refresh completes, a newer one stops between the facts and the KPI tables, and is
+    started again. Gives the rows and the total amount of the ten tables that result.
+    """
     raw, lake = read_raw(spark, data_dir), Lake.temporary(spark)
 
     def stop_before_kpis(stage: str) -> None:
@@ -139,7 +170,10 @@ def full_refresh_restart(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def silver_merge_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store Silver, merge the archived delivery into it, and return its transactions by origin."""
+    """Add the archived delivery to a Silver built from the raw tables, without rebuilding it.
+
+    Gives the stored transactions. ``origin`` tells whether a row is from the base or the delivery.
+    """
     lake = Lake.temporary(spark)
     base = _with_origin(read_raw(spark, data_dir), "base")
     _, landed = run_together(
@@ -152,12 +186,18 @@ def silver_merge_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def gold_daily_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep the daily KPI table current over three loads, replacing only the changed days."""
+    """Maintain the daily KPIs over three loads instead of recomputing all history each time.
+
+    The result equals ``gold_kpi_by_day``. ``last_load`` is the latest load among a day's facts.
+    """
     return _after_all_loads(DailyKpis(spark, scratch_folder(spark, "daily-kpis")), data_dir)
 
 
 def gold_user_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep per-user totals current over three loads, updating only the changed users."""
+    """Maintain each user's totals over three loads, leaving untouched users as they are.
+
+    The figures equal those of ``gold_kpi_by_user``. ``last_load`` is the user's latest load.
+    """
     return _after_all_loads(UserKpis(spark, scratch_folder(spark, "user-kpis")), data_dir)
 
 

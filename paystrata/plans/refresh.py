@@ -9,6 +9,7 @@ from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import datetime
 from functools import cache
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -34,8 +35,7 @@ class Lake:
     @classmethod
     def temporary(cls, spark: SparkSession) -> "Lake":
         """A lake in a scratch folder, with a database name of its own."""
-        folder = scratch_folder(spark, "lake")
-        return cls(folder, database=f"gold_{folder.rpartition('-')[2]}")
+        return cls(scratch_folder(spark, "lake"), database=f"gold_{uuid4().hex}")
 
     @property
     def bronze(self) -> str:

@@ -51,11 +51,6 @@ def first_records(raw: DataFrame, feed: Feed) -> DataFrame:
     return first.drop("row_no").withColumnRenamed("ingested_at", "_ingested_at")
 
 
-def parse_signups(users: DataFrame) -> DataFrame:
-    """Turn the sign-up text into a timestamp."""
-    return users.withColumn("created_at", parse_timestamp(F.col("created_at"), F.col("user_id")))
-
-
 def valid_transactions(raw: DataFrame) -> DataFrame:
     """The first records that have a positive amount and, once normalized, an allowed status."""
     first = first_records(normalize_status(raw), TRANSACTIONS)
@@ -98,8 +93,9 @@ def normalize_details(details: DataFrame) -> DataFrame:
 
 
 def clean_users(raw: DataFrame) -> DataFrame:
-    """Silver users."""
-    return parse_signups(first_records(raw, USERS))
+    """Silver users, with the sign-up text as a timestamp."""
+    signed_up = parse_timestamp(F.col("created_at"), F.col("user_id"))
+    return first_records(raw, USERS).withColumn("created_at", signed_up)
 
 
 def clean_transactions(raw: DataFrame, users: DataFrame) -> DataFrame:

@@ -28,23 +28,23 @@ ORDER BY mes NULLS LAST
 
 
 def monthly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Transactions, money and success by month."""
+    """One row per month, labelled ``yyyy-MM``, to see whether the business grows."""
     return insights.monthly_trend(gold.kpi_by_day(read_facts(spark, data_dir)))
 
 
 def method_success_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Payment methods by success percentage, weakest first."""
+    """Number the methods from the lowest success percentage up, to see which to fix first."""
     return insights.method_success_ranking(_by_method(read_facts(spark, data_dir)))
 
 
 def friction_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Success rates for the heat map: methods down, the three usual channels across."""
+    """The heat map's grid: a row per method, and a success rate under api, mobile and web."""
     by_cell = gold.kpi_by_method_channel(read_facts(spark, data_dir))
     return insights.friction_matrix(by_cell, sorted(CHANNELS))
 
 
 def top_users_by_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten users who bring the most revenue."""
+    """The leader board: ten users by the amount that they paid successfully."""
     return insights.top_users(gold.kpi_by_user(read_facts(spark, data_dir))).select(
         "position",
         "user_id",
@@ -57,44 +57,54 @@ def top_users_by_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def top_failing_combos(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten method and channel combinations that fail most."""
+    """A work list of the ten pairs of method and channel with the highest failure rates.
+
+    Pairs with very few transactions count too. ``friction_significance`` weighs the evidence.
+    """
     return insights.top_failing_cells(gold.kpi_by_method_channel(read_facts(spark, data_dir)))
 
 
 def worst_combo(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The method and channel that fails most, beside the global failure rate."""
+    """One row for the pair with the highest failure rate, and a global rate to set it against.
+
+    The global rate is 1 minus the overall success rate, so it can be negative.
+    """
     facts = _stored_facts(spark, data_dir, *gold.CELL, "transaction_id", "status")
     by_cell = gold.summarize(facts, gold.CELL, "failure_rate", "total_transactions")
     return insights.worst_cell(by_cell, gold.summarize(facts, [], "success_rate"))
 
 
 def channel_latency_gap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The slowest channel against the fastest."""
+    """One row with the highest and the lowest mean latency of any channel, and their ratio."""
     return insights.channel_latency_gap(_by_channel(read_facts(spark, data_dir)))
 
 
 def method_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each payment method's share of the money processed, with the dominant one flagged."""
+    """How the processed amount divides among the methods, to expose reliance on one of them."""
     return insights.method_concentration(_by_method(read_facts(spark, data_dir)))
 
 
 def user_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much of the revenue comes from the fifty best users."""
+    """One row with the top fifty users' part of all revenue, to expose reliance on a few."""
     return insights.user_concentration(_by_user(read_facts(spark, data_dir)))
 
 
 def kpi_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The business totals as eight formatted headline figures."""
+    """The eight tiles at the top of the dashboard, as text that is ready to show."""
     return presentation.scorecard(gold.kpi_overall(read_facts(spark, data_dir)))
 
 
 def unpivot_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The business totals as one unrounded metric per row, for reading in a notebook."""
+    """The overall KPIs as one unrounded metric per row, which is easier to read in a notebook."""
     return presentation.transposed(gold.kpi_overall(read_facts(spark, data_dir)))
 
 
 def executive_insights(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Worst friction, latency gap, and concentration by user and by method."""
+    """The summary for management: a subject and a number for each of four risks.
+
+    They are the pair that fails most, the gap between channels, and reliance on the top users and
+    on the top method.
+    """
     needed = ("transaction_id", "user_id", "amount", "status", "processing_time_ms")
     facts = _stored_facts(spark, data_dir, *gold.CELL, *needed)
     return insights.executive_insights(
@@ -103,24 +113,27 @@ def executive_insights(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dashboard_series(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every data series that the dashboard draws, from the published KPI tables."""
+    """One row per point of the dashboard's charts, so that a front end only has to draw."""
     return presentation.dashboard_series(_published_kpis(spark, data_dir))
 
 
 def report_series(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every data series that the static report draws, from the published KPI tables."""
+    """One row per point of the static report's charts, so that a front end only has to draw."""
     return presentation.report_series(_published_kpis(spark, data_dir))
 
 
 def report_tables(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The static report's three formatted tables, from the published KPI tables."""
+    """The rows of the report's method, channel and user tables, ordered and formatted as text."""
     return presentation.report_tables(_published_kpis(spark, data_dir))
 
 
 def gold_adhoc_sql(
     spark: SparkSession, data_dir: str, question: str = MONTHLY_ROLL_UP
 ) -> DataFrame:
-    """Answer SQL text over the published Gold tables; by default, the monthly roll-up."""
+    """Let an analyst ask Gold a question in SQL, with no way to change it.
+
+    The default question adds the daily KPIs up to months.
+    """
     warehouse = gold.open_published(publish_to_scratch(spark, data_dir))
     log.info("Tables available: %s", ", ".join(warehouse.names()))
     return warehouse.sql(question)

@@ -33,12 +33,6 @@ def exists(spark: SparkSession, location: str) -> bool:
     return system.exists(path)
 
 
-def size_in_bytes(spark: SparkSession, location: str) -> int:
-    """The size of everything at or below the location."""
-    system, path = _locate(spark, location)
-    return system.getContentSummary(path).getLength() if system.exists(path) else 0
-
-
 def matching(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a glob pattern, sorted."""
     system, path = _locate(spark, pattern)

@@ -16,7 +16,10 @@ from paystrata.streaming.summaries import DailyTotalsStream, FailureAlertStream,
 
 
 def stream_bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Land CSV files in Bronze as they appear, and give control totals for each stored file."""
+    """Watch a folder and append its CSV files to Bronze, with one restart on the way.
+
+    Gives control totals per file, to compare with the sender's.
+    """
     job = BronzeStream(spark, scratch_folder(spark, "bronze-stream"))
     landed = replay_archive(job, read_archive(spark, data_dir))
     records = {feed.name: rows.withColumn("id", F.col(feed.key)) for feed, rows in landed.by_feed()}
@@ -38,14 +41,14 @@ def stream_bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_silver_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Clean transactions continuously into Silver, with the same outcome as the batch job."""
+    """Keep Silver transactions fresh between refreshes. The rows equal ``silver_transactions``."""
     raw = read_raw(spark, data_dir)
     job = SilverStream(spark, scratch_folder(spark, "silver-stream"), raw.users)
     return replay_rows(job, [raw.transactions])
 
 
 def stream_enriched_facts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Join the transaction and detail streams into facts, whichever side arrives first."""
+    """Keep the facts fresh from two streams. A row waits for its partner as long as it takes."""
     raw = read_raw(spark, data_dir)
     job = FactStream(spark, scratch_folder(spark, "fact-stream"), raw.users)
     facts = replay_rows(job, [raw.transactions, raw.details])
@@ -53,35 +56,41 @@ def stream_enriched_facts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_daily_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep live daily totals, correcting past days when late rows come."""
+    """Running totals per day for a live display. A late payment counts on the day it was made."""
     raw = read_raw(spark, data_dir)
     job = DailyTotalsStream(spark, scratch_folder(spark, "daily-stream"), raw.users)
     return replay_rows(job, [raw.transactions])
 
 
 def stream_failure_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Raise an alert when a method's failures spike within a sliding six-hour window."""
+    """Warn of an outage while it lasts: six hours in which at least 30% of a method's facts failed.
+
+    Windows start every hour and need five facts. A later row can withdraw an alert.
+    """
     raw = read_raw(spark, data_dir)
     job = FailureAlertStream(spark, scratch_folder(spark, "alert-stream"), raw.users, raw.details)
     return replay_rows(job, [raw.transactions])
 
 
 def stream_payment_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group arriving payments into checkout sessions, and mark those that ended in failure."""
+    """One row per visit to the checkout, which ends after thirty idle minutes.
+
+    It is ``abandoned`` if its last payment failed.
+    """
     raw = read_raw(spark, data_dir)
     job = SessionStream(spark, scratch_folder(spark, "session-stream"), raw.users)
     return replay_rows(job, [raw.transactions])
 
 
 def stream_quality_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count violations of the transaction rules per load day as records arrive."""
+    """Running counts of bad amounts, statuses and users per load day, to catch a broken feed."""
     raw = read_raw(spark, data_dir)
     job = QualityMonitor(spark, scratch_folder(spark, "quality-stream"), raw.users)
     return replay_rows(job, [raw.transactions])
 
 
 def stream_unmatched_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report the transaction records for which no detail arrived within a day."""
+    """The raw transactions with no detail loaded within 24 hours of them, which may be stuck."""
     raw = read_raw(spark, data_dir)
     job = UnmatchedMonitor(spark, scratch_folder(spark, "unmatched-stream"))
     return replay_rows(job, [raw.transactions, raw.details])

@@ -27,7 +27,10 @@ EXTRACT_SHARE = 0.1
 
 
 def synthetic_raw_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write CSV feeds for as many users as the real ones have, and measure the written details."""
+    """Generate CSV feeds the size of the real ones, to try the refresh without real data.
+
+    There are ten transactions per user. Gives the written details' count and mean latency per pair.
+    """
     users = read_raw_feed(spark, data_dir, USERS).agg(F.count_distinct(USERS.key)).first()[0]
     feeds = generator.generate_feeds(spark, users, users * TRANSACTIONS_PER_USER, SEED)
     delivery = generator.write_delivery(feeds, scratch_folder(spark, "generated"))
@@ -45,14 +48,17 @@ def synthetic_raw_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sample_exact_count(spark: SparkSession, data_dir: str) -> DataFrame:
-    """An audit sample of exactly 1,000 raw transaction rows that any system can draw again."""
+    """Pick 1,000 raw transaction rows for an auditor, who can repeat the pick with MD5 alone."""
     transactions = read_raw_feed(spark, data_dir, TRANSACTIONS)
     sample = draw_rows(transactions, "row_no", AUDIT_SAMPLE_ROWS, SEED, "audit")
     return sample.select("row_no", "position", *TRANSACTIONS.columns)
 
 
 def sample_users_with_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store an exact tenth of the users with all their raw records, and list those records."""
+    """Write a tenth of the users with everything that hangs on them, as a small copy to develop on.
+
+    Nothing is cleaned. Gives the table, row number and id of each extracted row.
+    """
     folder = scratch_folder(spark, "extract")
     extract = extracts.extract_users(read_raw(spark, data_dir), EXTRACT_SHARE, SEED, folder)
     records = {
@@ -63,19 +69,22 @@ def sample_users_with_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def inject_nulls(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The raw details with exactly one latency in a hundred blanked."""
+    """The raw details with one latency in a hundred removed, to rehearse a lossy feed."""
     details = read_raw_feed(spark, data_dir, DETAILS).drop("ingested_at")
     share = defects.Defects().null_latency_share
     return defects.inject_nulls(details, "processing_time_ms", share, SEED)
 
 
 def inject_transaction_defects(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The raw transactions with a known number of negative amounts, orphans and duplicates."""
+    """The raw transactions with 10 negated amounts, 15 orphans and 8 copies, to test cleaning."""
     transactions = read_raw_feed(spark, data_dir, TRANSACTIONS)
     spoiled = defects.spoil_transactions(transactions, defects.Defects(), SEED)
     return spoiled.select("row_no", "is_copy", *TRANSACTIONS.columns)
 
 
 def masked_test_copy(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A copy of the payments with new sequential ids, shifted times and coarse amounts."""
+    """The payments without their real ids, times and exact amounts, for use outside production.
+
+    Order and patterns are kept, so this is a disguise and not anonymization.
+    """
     return extracts.mask_payments(read_payments(spark, data_dir))

@@ -12,7 +12,11 @@ from paystrata.sources.feeds import FEEDS, Layer
 from paystrata.tuning import HOT_KEY_ROWS, LARGE_TABLE_BYTES
 from tests.datasets import AwkwardFeeds, delivered, write_raw
 
-QUICK_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+# The tests run thousands of tiny jobs, so the JVM is tuned for quick starts.
+QUICK_JVM = (
+    "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+    " -XX:+UseTransparentHugePages -Djdk.lang.Process.launchMechanism=VFORK"
+)
 
 
 @pytest.fixture(scope="session")
@@ -28,6 +32,8 @@ def spark(tmp_path_factory):
             "spark.sql.warehouse.dir": str(folder / "warehouse"),
             "spark.driver.memory": "4g",
             "spark.buffer.pageSize": "1m",
+            "spark.sql.ui.explainMode": "simple",
+            "spark.sql.ui.retainedExecutions": "20",
             "spark.driver.extraJavaOptions": QUICK_JVM,
         },
     )
