@@ -56,6 +56,20 @@ def test_null_ids_match_in_silver_but_not_in_gold(raw_layer, tmp_path):
     assert gold.enrich(clean).isEmpty()
 
 
+def test_cleaning_ignores_storage_order_and_changes_nothing_twice(spark, awkward_dir, tmp_path):
+    def as_raw(rows):
+        texts = {name: F.col(name).cast("string") for name in rows.columns if name == "created_at"}
+        return rows.withColumns({**texts, "row_no": F.monotonically_increasing_id()})
+
+    raw = read_raw(spark, awkward_dir)
+    reordered = Layer(*(rows.repartition(5).sortWithinPartitions(F.desc("row_no")) for rows in raw))
+    once = silver.build_silver(reordered, f"{tmp_path}/once")
+    assert_same_rows(gold.enrich(once), gold.facts_of(raw))
+    twice = silver.build_silver(Layer(*map(as_raw, once)), f"{tmp_path}/twice")
+    for again, first in zip(twice, once):
+        assert_same_rows(again, first)
+
+
 def test_gate_reports_all_verdicts_before_it_fails(raw_layer, caplog):
     dirty = raw_layer(
         [ANA],
