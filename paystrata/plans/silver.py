@@ -41,8 +41,10 @@ def has_valid_status() -> Column:
 
 
 def normalize_status(transactions: DataFrame) -> DataFrame:
-    """Lower-case and strip the status."""
-    return transactions.withColumn("status", normalize(F.col("status")))
+    """Lower-case and strip the status. Stripping is costly, so the usual values skip it."""
+    lowered = F.lower("status")
+    status = F.when(lowered.isin(*STATUSES), lowered).otherwise(normalize(F.col("status")))
+    return transactions.withColumn("status", status)
 
 
 def first_records(raw: DataFrame, feed: Feed) -> DataFrame:
