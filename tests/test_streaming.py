@@ -58,6 +58,19 @@ def test_a_batch_that_crashes_between_two_tables_counts_once(spark, users, inbox
     assert rows_of(resumed.result().drop("transaction_date")) == [(3, 1, 30, 20, 2 / 3)]
 
 
+def test_a_running_job_takes_a_backlog_in_bounded_batches(spark, users, inbox, arrive, tmp_path):
+    job = SilverStream(spark, f"{tmp_path}/job", users)
+    arrive(payment(1, "T1", "10:00"))
+    arrive(payment(2, "T2", "11:00"))
+    query = job.start(inbox, {"processingTime": "1 second"}, maxBytesPerTrigger="1")
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert job.transactions.has(1)
+    assert_same_rows(job.result().select("transaction_id"), [("T1",), ("T2",)])
+
+
 def test_a_bad_time_is_an_error_only_while_its_row_is_kept(spark, users, inbox, arrive, tmp_path):
     job = SilverStream(spark, f"{tmp_path}/job", users)
     arrive(payment(5, "T1", "25:61"))
