@@ -26,10 +26,20 @@ def connect(memberships: DataFrame, node: str, key: str) -> DataFrame:
     )
     hot = find_hot_keys(memberships, key, spread_by=node)
     spokes = join_parent(memberships, hubs, [key], hot=hot).select(F.col(node).alias("high"), "low")
-    edges = materialize(spokes.where(F.col("high") != F.col("low")), "edges")
+    return connect_links(spokes).toDF(node, "root")
+
+
+def connect_links(links: DataFrame) -> DataFrame:
+    """Map each ``node`` of a two-column table of links to ``root``, the lowest one it reaches.
+
+    Roots themselves have no row.
+    """
+    ends = links.columns
+    edges = links.select(F.greatest(*ends).alias("high"), F.least(*ends).alias("low"))
+    edges = materialize(edges.where(F.col("high") != F.col("low")), "edges")
     while not _only_stars(edges):
         edges = materialize(_small_star(_large_star(edges)), "edges")
-    return edges.toDF(node, "root")
+    return edges.toDF("node", "root")
 
 
 def _lowest_neighbours(edges: DataFrame) -> DataFrame:
