@@ -33,7 +33,7 @@ def spark(tmp_path_factory):
             "spark.driver.memory": "4g",
             "spark.buffer.pageSize": "1m",
             "spark.sql.ui.explainMode": "simple",
-            "spark.sql.ui.retainedExecutions": "20",
+            "spark.sql.ui.retainedExecutions": "200",
             "spark.driver.extraJavaOptions": QUICK_JVM,
         },
     )
