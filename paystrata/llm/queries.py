@@ -4,12 +4,63 @@ Rewritten texts are reported as SHA-256 digests, so that two runs can be compare
 texts themselves, call the operator.
 """
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from paystrata.llm import decontamination, mixing, quality_classifier, quality_rules
 from paystrata.llm.documents import read_corpus_table
+from paystrata.llm.labelled import is_held_out, training_labels
+from paystrata.llm.line_dedup import dedup_lines
+from paystrata.llm.simhash import near_duplicate_groups
 from paystrata.llm.substring_dedup import remove_repeated_passages
 from paystrata.llm.suffix_dedup import remove_later_copies
+from paystrata.llm.token_counts import count_tokens
+
+TOKENIZER_FILE = "piece_bpe_32k.model"
+# A document counts as good from this score on: losing good text costs more than keeping poor text.
+GOOD_SCORE = 0.3
+
+
+def token_counts(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
+    """Each document's length in unigram tokens. The default model lies in ``TOKENIZER_DIR``."""
+    model_path = model_path or os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
+    return count_tokens(read_corpus_table(spark, data_dir, "documents"), model_path)
+
+
+def benchmark_decontamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document is quoted from the benchmark, in runs of ten words or more."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    benchmark = read_corpus_table(spark, data_dir, "benchmark")
+    matches = decontamination.find_matches(docs, benchmark, width=10)
+    names = F.array_join(F.sort_array(F.col("item_ids").cast("array<string>")), ",")
+    return decontamination.contamination(docs, matches).select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size("item_ids").cast("long").alias("n_items"),
+        F.sha2(names, 256).alias("items_sha256"),
+        "contaminated",
+    )
+
+
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of each document go into a mix of one and a half times the corpus."""
+    sizes = mixing.measure(read_corpus_table(spark, data_dir, "documents"))
+    return mixing.allot(sizes, mixing.standard_plan(sizes))
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's chance of being good, by a model that never saw the held-out labels."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    labels = training_labels(read_corpus_table(spark, data_dir, "labels"))
+    return quality_classifier.score(docs, quality_classifier.train(docs, labels)).select(
+        "doc_id",
+        is_held_out(F.col("doc_id")).alias("held_out"),
+        "score",
+        (F.col("score") >= GOOD_SCORE).cast("int").alias("predicted"),
+    )
 
 
 def suffix_array_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -24,9 +75,42 @@ def suffix_array_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def simhash_near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's fingerprint, and the first document among its near copies."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    return near_duplicate_groups(docs, shingle_words=4, max_distance=4).select(
+        "doc_id", F.format_string("%016x", "fingerprint").alias("fingerprint"), "component_id"
+    )
+
+
 def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of each document without any passage of 35 words that occurs twice."""
     result = remove_repeated_passages(read_corpus_table(spark, data_dir, "documents"), width=35)
     return result.select(
         "doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256")
     )
+
+
+def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of each document without the lines that an earlier one has."""
+    result = dedup_lines(read_corpus_table(spark, data_dir, "documents").select("doc_id", "text"))
+    return result.select(
+        "doc.doc_id", "n_lines", "n_dropped", F.sha2("kept_text", 256).alias("kept_sha256")
+    )
+
+
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's statistics, whether the quality rules keep it, and which rule does not."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    labels = training_labels(read_corpus_table(spark, data_dir, "labels"))
+    return quality_rules.judge(docs, quality_rules.learn_rules(docs, labels)).select(
+        "doc_id",
+        "n_words",
+        "word_chars",
+        "n_symbols",
+        "n_dup_lines",
+        "n_repeat_words",
+        "base_failed",
+        "kept",
+        "reason",
+    )
