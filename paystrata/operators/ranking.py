@@ -45,12 +45,7 @@ def rank_all(
     is run again. Only one subtotal per slice is gathered and broadcast back.
     """
     running = running or {}
-    sliced = materialize(
-        rows.repartitionByRange(*order)
-        .sortWithinPartitions(*order)
-        .withColumns({"_slice": F.spark_partition_id(), "_id": F.monotonically_increasing_id()}),
-        "ranked",
-    )
+    sliced = _sorted_slices(rows, order)
     subtotals = sliced.groupBy("_slice").agg(
         F.min("_id").alias("_first_id"),
         F.count("*").alias("_rows"),
@@ -80,3 +75,30 @@ def rank_all(
         .withColumns({name: F.col(name) + value for name, value in within_slice.items()})
         .drop("_slice", "_id")
     )
+
+
+def running_maximum(rows: DataFrame, key: str, order: Order, value: str, name: str) -> DataFrame:
+    """Add, as ``name``, the greatest ``value`` so far among each key's rows in the given order.
+
+    A key's rows may fill many slices. Each slice passes on one row: its last key's maximum.
+    """
+    sliced = _sorted_slices(rows, [key, *order])
+    earlier = Window.orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    lasts = sliced.groupBy("_slice").agg(F.max(F.struct(key, value)).alias("_last"))
+    carries = lasts.select("_slice", F.max("_last").over(earlier).alias("_carry"))
+    carried = F.when(F.col("_carry")[key].eqNullSafe(F.col(key)), F.col("_carry")[value])
+    so_far = F.max(value).over(Window.partitionBy("_slice", key).orderBy("_id"))
+    return (
+        sliced.join(F.broadcast(carries), "_slice")
+        .withColumn(name, F.greatest(so_far, carried))
+        .drop("_slice", "_id", "_carry")
+    )
+
+
+def _sorted_slices(rows: DataFrame, order: Order) -> DataFrame:
+    return materialize(
+        rows.repartitionByRange(*order)
+        .sortWithinPartitions(*order)
+        .withColumns({"_slice": F.spark_partition_id(), "_id": F.monotonically_increasing_id()}),
+        "ranked",
+    )

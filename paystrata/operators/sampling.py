@@ -13,8 +13,6 @@ from pyspark.sql import functions as F
 from paystrata.functions.draws import digest
 from paystrata.operators.ranking import top_k
 
-# Up to this many rows are found by a top-k, in which every task hands over its own lowest.
-FEW_ROWS = 20
 # How far around its expected value the last digest is looked for first, in standard deviations.
 SEARCH_DEVIATIONS = 8.0
 
@@ -27,14 +25,7 @@ def draw_rows(rows: DataFrame, key: str, count: int, seed: int, purpose: str) ->
 
 def pick_count(rows: DataFrame, key: str, count: int, seed: int, purpose: str) -> Column:
     """A condition that holds for exactly ``count`` of the rows, or for all if there are fewer."""
-    ticket = _ticket(key, seed, purpose)
-    if count > FEW_ROWS:
-        return _lowest(rows, ticket, count, rows.count())
-    lowest = _tickets(rows, ticket).orderBy("draw", "key").take(count + 1)
-    if not 0 < count < len(lowest):
-        return F.lit(count > 0)
-    *_, last, first_left_out = lowest
-    return _up_to(ticket, last, is_tied=last == first_left_out)
+    return _lowest(rows, _ticket(key, seed, purpose), count, rows.count())
 
 
 def pick_share(rows: DataFrame, key: str, share: float, seed: int, purpose: str) -> Column:

@@ -76,7 +76,7 @@ def distributed(settings):
 
 @pytest.fixture
 def all_tables_large(settings):
-    """Take the paths for large tables: narrowed scans, and salted joins from five rows a key."""
+    """Look for hot keys in every table, and salt joins from five rows a key."""
     with settings({LARGE_TABLE_BYTES: "1", HOT_KEY_ROWS: "5"}):
         yield
 
@@ -111,18 +111,25 @@ def raw_layer(table):
 
 
 @pytest.fixture(scope="session")
-def small_dir():
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
+def data_root():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", False)
+    return Path(os.environ["TEST_DATA_DIR"])
 
 
 @pytest.fixture(scope="session")
-def medium_dir():
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+def small_dir(data_root):
+    return str(data_root / "sf0.001")
 
 
 @pytest.fixture(scope="session")
-def large_dir():
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.1")
+def medium_dir(data_root):
+    return str(data_root / "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def large_dir(data_root):
+    return str(data_root / "sf0.1")
 
 
 @pytest.fixture(scope="session")

@@ -8,20 +8,28 @@ from pyspark.sql import SparkSession
 
 @contextmanager
 def executed_plans(spark: SparkSession) -> Iterator[list[str]]:
-    """A list that receives, when the block ends, the plan of every statement run inside it."""
+    """A list that receives, when the block ends, the plan of every statement run meanwhile."""
     history, plans = spark._jsparkSession.sharedState().statusStore(), []
-    _settle(spark)
-    last = max((run.executionId() for run in _items(history.executionsList())), default=-1)
+
+    def latest() -> int:
+        _settle(spark)
+        runs = history.executionsList()
+        return -1 if runs.isEmpty() else runs.last().executionId()
+
+    before = latest()
     yield plans
+    runs = [history.execution(number) for number in range(before + 1, latest() + 1)]
+    described = (run.get().physicalPlanDescription() for run in runs if run.isDefined())
+    plans += [plan.partition("== Initial Plan ==")[0] for plan in described]
+    assert plans, "no statement was recorded"
+
+
+def records_read(spark: SparkSession) -> int:
+    """How many records all tasks so far have read from files."""
     _settle(spark)
-    runs = [run for run in _items(history.executionsList()) if run.executionId() > last]
-    assert runs, "no statement was recorded"
-    plans += [run.physicalPlanDescription().partition("== Initial Plan ==")[0] for run in runs]
+    registry = spark.sparkContext._jsc.sc().env().metricsSystem().getSourcesByName("executor")
+    return registry.head().METRIC_INPUT_RECORDS_READ().getCount()
 
 
 def _settle(spark: SparkSession) -> None:
     spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
-
-
-def _items(sequence) -> list:
-    return [sequence.apply(i) for i in range(sequence.size())]

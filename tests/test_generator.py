@@ -56,8 +56,10 @@ def test_written_details_follow_the_weights_and_latencies(spark, medium_dir):
     cells = synthetic_raw_dataset(spark, medium_dir).collect()
     users = run_sql(medium_dir, "SELECT count(DISTINCT user_id) FROM raw_users").fetchall()[0][0]
     assert len(cells) == 15
+    method_shares = {"card": 0.45, "pse": 0.2, "cash": 0.1, "wallet": 0.15, "bank_transfer": 0.1}
+    channels = {"web": (0.3, 800), "mobile": (0.55, 600), "api": (0.15, 250)}
     for method, channel, details, latency in cells:
-        share = generator.METHOD_WEIGHTS[method] * generator.CHANNEL_WEIGHTS[channel] / 100**2
-        expected, mean = (10 * users + 8) * 1.08 * share, generator.MEAN_LATENCY_MS[channel]
+        share, mean = channels[channel]
+        expected = (10 * users + 8) * 1.08 * method_shares[method] * share
         assert details == pytest.approx(expected, abs=4 * sqrt(expected))
         assert latency == pytest.approx(mean, abs=4 * 0.4 * mean / sqrt(details) + 0.01 * mean)

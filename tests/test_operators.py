@@ -14,7 +14,7 @@ from paystrata.operators.dedup import first_per_key
 from paystrata.operators.fitting import clip_outliers, fit_margins
 from paystrata.operators.joins import flag_parent, with_parent, without_parent
 from paystrata.operators.quantiles import exact_quantiles
-from paystrata.operators.ranking import highest_first, rank_all, top_k
+from paystrata.operators.ranking import highest_first, rank_all, running_maximum, top_k
 from paystrata.operators.timeline import fill_gaps, trailing_sums
 from tests import brute_force
 from tests.comparing import assert_same_rows, rows_of
@@ -173,8 +173,16 @@ def test_components_span_long_chains_and_large_hubs(table):
     )
 
 
-@pytest.mark.parametrize("in_memory_cells", [100, 0])
-def test_margins_are_fitted_alike_in_memory_and_distributed(table, in_memory_cells):
+@pytest.mark.usefixtures("distributed")
+def test_a_running_maximum_is_carried_across_the_slices_of_a_hot_key(table):
+    chance = random.Random(9)
+    rows = [(chance.choice([None, *"ahhhhhz"]), i, chance.randrange(999)) for i in range(400)]
+    expected = [(k, i, v, max(x for j, _, x in rows[: i + 1] if j == k)) for k, i, v in rows]
+    given = table("key string, at int, value int", rows)
+    assert_same_rows(running_maximum(given, "key", ["at"], "value", "so_far"), expected)
+
+
+def test_margins_are_fitted_with_null_labels_and_empty_margins(table):
     cells = [
         ("a", "x", 100, 10),
         ("a", None, 101, 30),
@@ -184,7 +192,7 @@ def test_margins_are_fitted_alike_in_memory_and_distributed(table, in_memory_cel
     ]
     given = table("row string, label string, trials bigint, hits bigint", cells)
     assert_same_rows(
-        fit_margins(given, ["row", "label"], "trials", "hits", in_memory_cells),
+        fit_margins(given, ["row", "label"], "trials", "hits"),
         [(*cell, value) for cell, value in zip(cells, brute_force.fitted_margins(cells))],
     )
 
