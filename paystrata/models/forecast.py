@@ -5,13 +5,12 @@ from datetime import date, timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from paystrata.operators.reshape import union_all
 from paystrata.plans.gold import summarize
 from paystrata.sources.parquet import materialize
 
 HOLDOUT_DAYS = 28
 TREND_REACH_DAYS = 14
-# The age at which a day's weight in a method's level has fallen to 1/e.
+# A method's level rests on so many days. The oldest has 1/e of the weight of the latest.
 LEVEL_MEMORY_DAYS = 28
 # How many days it takes for an observed calendar effect to count by half.
 EFFECT_PRIOR_DAYS = 2
@@ -36,12 +35,14 @@ def backtest(facts: DataFrame, holdout: int = HOLDOUT_DAYS) -> DataFrame:
 def forecast(history: DataFrame, first_day: date, last_day: date) -> DataFrame:
     """Forecast a span of days from each method's earlier daily ``actual`` counts.
 
-    A day on which no method has a count is a gap in the feed, and says nothing about demand.
+    A recent day without a count is a day with none, and lowers the level. Only the calendar effects
+    are learned from days with counts alone.
     """
     future = F.explode(F.sequence(F.lit(first_day), F.lit(last_day))).alias(_DAY)
     totals = history.groupBy(_DAY).agg(F.sum("actual").alias("total"))
-    days = union_all([totals, history.sparkSession.range(1).select(future)])
-    calendar = materialize(_with_calendar_effects(days), "calendar")
+    span = F.sequence(F.lit(first_day - timedelta(days=LEVEL_MEMORY_DAYS)), F.lit(last_day))
+    days = totals.join(history.sparkSession.tvf.explode(span).toDF(_DAY), _DAY, "full")
+    calendar = materialize(_with_calendar_effects(days, first_day), "calendar")
     levels = (
         history.join(calendar, _DAY)
         .groupBy("payment_method")
@@ -54,7 +55,7 @@ def forecast(history: DataFrame, first_day: date, last_day: date) -> DataFrame:
     )
 
 
-def _with_calendar_effects(days: DataFrame) -> DataFrame:
+def _with_calendar_effects(days: DataFrame, first_day: date) -> DataFrame:
     """For one row per day: the ``effect`` of its weekday and pay day, and its ``weight``.
 
     The weights favour recent days, and are scaled so that a weighted sum of counts is a level with
@@ -68,14 +69,14 @@ def _with_calendar_effects(days: DataFrame) -> DataFrame:
 
     around = Window.orderBy(F.unix_date(_DAY)).rangeBetween(-TREND_REACH_DAYS, TREND_REACH_DAYS)
     all_days = Window.partitionBy()
-    observed_day = F.when(F.isnotnull("total"), F.col(_DAY))
-    age = F.datediff(F.max(observed_day).over(all_days), observed_day)
+    age = F.datediff(F.lit(first_day), _DAY)
+    remembered = F.when(age.between(1, LEVEL_MEMORY_DAYS), F.exp(-age / LEVEL_MEMORY_DAYS))
     weekly, recency = F.col("weekly"), F.col("recency")
     return (
         days.withColumn("ratio", F.col("total") / F.avg("total").over(around))
         .withColumn("weekly", typical(F.col("ratio"), F.weekday(_DAY)))
         .withColumn("effect", weekly * typical(F.col("ratio") / weekly, F.dayofmonth(_DAY)))
-        .withColumn("recency", F.exp(-age / LEVEL_MEMORY_DAYS))
+        .withColumn("recency", remembered.otherwise(0.0))
         .withColumn("weight", recency / F.sum(recency * F.col("effect")).over(all_days))
         .select(_DAY, "effect", "weight")
     )
