@@ -6,9 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paystrata.functions.numbers import nan_to_null
-from paystrata.functions.text import DECIMAL_NUMBER, WHOLE_NUMBER
 from paystrata.operators.reshape import union_labelled
-from paystrata.sources.csv_files import explode_fields, field_value, is_blank
+from paystrata.sources.csv_fields import is_blank, narrowest_type, split_fields, type_tests
 from paystrata.sources.feeds import Feed, Layer
 
 HOT_SHARE = 0.0015
@@ -89,23 +88,18 @@ def infer_file_schemas(lines: DataFrame) -> DataFrame:
         F.min_by("line", "row_no").alias("line"),
         (F.count_if(~is_blank(F.col("line"))) - 1).alias("records"),
     )
-    tests = _field_tests(F.col("field"))
+    tests = type_tests(F.col("field"))
     tallies = (
-        explode_fields(lines)
+        _fields(lines)
         .groupBy(*_FILE, "position")
         .agg(*(F.count_if(test).alias(name) for name, test in tests.items()))
     )
     columns = (
-        explode_fields(headers)
+        _fields(headers)
         .join(tallies, [*_FILE, "position"])
         .withColumns({name: F.col(name) - test.cast("int") for name, test in tests.items()})
     )
-    inferred = (
-        F.when(F.col("records") == 0, "string")
-        .when(F.col("whole") == F.col("records"), "bigint")
-        .when(F.col("decimal") == F.col("filled"), "double")
-        .otherwise("string")
-    )
+    inferred = narrowest_type(F.col("records"), *map(F.col, tests))
     return columns.select(
         *_FILE,
         (F.col("position") + 1).alias("position"),
@@ -116,9 +110,6 @@ def infer_file_schemas(lines: DataFrame) -> DataFrame:
     )
 
 
-def _field_tests(field: Column) -> dict[str, Column]:
-    return {
-        "filled": field_value(field).isNotNull(),
-        "whole": field.rlike(WHOLE_NUMBER),
-        "decimal": field.rlike(DECIMAL_NUMBER),
-    }
+def _fields(lines: DataFrame) -> DataFrame:
+    fields = F.posexplode(split_fields(F.col("line"))).alias("position", "field")
+    return lines.where(~is_blank(F.col("line"))).select("*", fields)

@@ -14,11 +14,11 @@ from pyspark.sql import functions as F
 
 from paystrata.operators.dedup import first_per_key
 from paystrata.operators.joins import join_parent, with_parent
+from paystrata.operators.lookups import among, near
 from paystrata.operators.reshape import union_all
 from paystrata.operators.skew import find_hot_keys
 from paystrata.sources.changelog import BATCH, SIGN, ChangeLog, additions, removals, replacements
 from paystrata.sources.parquet import write_table
-from paystrata.tuning import is_large
 
 Transform = Callable[[DataFrame], DataFrame]
 
@@ -64,7 +64,7 @@ class LiveJoin(ChangeLog):
     """An inner join on the parent's key, whichever side arrives first.
 
     The transforms run before the join. They must treat each row on its own, and leave the keys,
-    ``_batch`` and ``_sign`` as they are.
+    ``_batch`` and ``_sign`` as they are. ``sort_by`` is for those who look the pairs up.
     """
 
     def __init__(
@@ -74,11 +74,12 @@ class LiveJoin(ChangeLog):
         parent: ChangeLog,
         prepare_child: Transform = unchanged,
         prepare_parent: Transform = unchanged,
+        sort_by: Sequence[str] = (),
     ):
         self._child, self._prepare_child = child, prepare_child
         self._parent, self._prepare_parent = parent, prepare_parent
         template = self._pairs(child.no_changes, parent.no_changes).drop(BATCH, SIGN)
-        super().__init__(folder, template, child.key)
+        super().__init__(folder, template, child.key, sort_by)
 
     def update(self, batch: int) -> None:
         if self.has(batch):
@@ -119,11 +120,9 @@ class LiveCounts(ChangeLog):
         """Add one row of positive or negative increments for each key."""
         if self.has(batch):
             return
-        stored = self.kept(batch)
-        if is_large(stored):
-            increments = write_table(increments, f"{self.folder}/increments")
-            nearby = stored.where(within_range(increments, self.key[0]))
-            stored = join_parent(nearby, increments, self.key, "left_semi")
+        increments = write_table(increments, f"{self.folder}/increments")
+        nearby = near(self.kept(batch), increments, self.key[0])
+        stored = join_parent(nearby, increments, self.key, "left_semi")
 
         names = [name for name in increments.columns if name not in self.key]
         is_stored = F.isnotnull(BATCH)
@@ -135,9 +134,7 @@ class LiveCounts(ChangeLog):
             .agg(
                 F.struct(*self.key, *new_sums, F.lit(batch).cast("long").alias(BATCH)).alias("new"),
                 F.struct(*self.key, *old_sums, F.max(BATCH).alias(BATCH)).alias("old"),
-                F.bool_and(is_stored).alias("untouched"),
             )
-            .where("NOT untouched")
         )
         new = F.when(F.col("new")[names[0]] != 0, F.col("new"))
         old = F.when(F.isnotnull(f"old.{BATCH}"), F.col("old"))
@@ -148,9 +145,8 @@ class LiveGroups(ChangeLog):
     """``summarize(prepare(source))``, computed again only for the groups that a batch touches.
 
     This is for aggregates that cannot be taken back, such as a maximum. ``prepare`` must treat each
-    row on its own, and ``summarize`` each of the ``groups``. A group may give no row, or several
-    that differ in the columns ``within``. A day as the first group column lets older files be
-    skipped.
+    row on its own, and ``summarize`` each of the ``groups``, giving one row or none. The source is
+    best sorted by the first group column, so that the pages of other groups are skipped.
     """
 
     def __init__(
@@ -160,11 +156,10 @@ class LiveGroups(ChangeLog):
         groups: Sequence[str],
         summarize: Transform,
         prepare: Transform = unchanged,
-        within: Sequence[str] = (),
     ):
         self._source, self._groups = source, list(groups)
         self._summarize, self._prepare = summarize, prepare
-        super().__init__(folder, summarize(prepare(source.empty)), [*groups, *within])
+        super().__init__(folder, summarize(prepare(source.empty)), groups)
 
     def update(self, batch: int) -> None:
         if self.has(batch):
@@ -174,10 +169,7 @@ class LiveGroups(ChangeLog):
             self.commit(batch, additions(self._summarize(changes), batch))
             return
 
-        touched, nearby = changes.select(self._groups).distinct(), F.lit(True)
-        if is_large(kept):
-            touched = write_table(touched, f"{self.folder}/touched")
-            nearby = within_range(touched, self._groups[0])
+        touched, nearby = changes.select(self._groups).distinct(), among(changes, self._groups[0])
 
         def in_touched_groups(rows: DataFrame) -> DataFrame:
             return join_parent(rows.where(nearby), touched, self._groups, "left_semi")
@@ -186,22 +178,3 @@ class LiveGroups(ChangeLog):
         fresh = self._summarize(union_all([in_touched_groups(self._prepare(kept)), joining]))
         outdated = in_touched_groups(self.kept(batch))
         self.commit(batch, union_all([additions(fresh, batch), removals(outdated)]))
-
-
-def near(table: DataFrame, rows: DataFrame, name: str) -> DataFrame:
-    """The table, narrowed if it is large to the span of a column's values in ``rows``."""
-    return table.where(within_range(rows, name)) if is_large(table) else table
-
-
-def relevant_to(table: DataFrame, rows: DataFrame, key: str) -> DataFrame:
-    """A static table, cut if it is large to the keys in ``rows``, so it is not shuffled whole."""
-    return with_parent(table, rows, key) if is_large(table) else table
-
-
-def within_range(rows: DataFrame, name: str) -> Column:
-    """A filter for the span of a column's values in ``rows``, which Parquet statistics can use."""
-    *ends, has_null = rows.agg(F.min(name), F.max(name), F.bool_or(F.isnull(name))).first()
-    kind = rows.schema[name].dataType
-    lowest, highest = (F.lit(None if end is None else str(end)).cast(kind) for end in ends)
-    inside = F.col(name).between(lowest, highest)
-    return inside | F.isnull(name) if has_null else inside

@@ -23,7 +23,9 @@ def judge_transactions(raw: DataFrame) -> DataFrame:
 
     Rejected rows stay, because a rejected first record still blocks its id. Text that is no date
     cannot fail a load, as its row may yet be displaced; it is set aside as ``unreadable_time``.
+    That is null in all other rows, so Parquet's null counts answer a search for it.
     """
+    unreadable = F.when(F.col("accepted") & F.isnull("created_at"), F.col("unreadable_time"))
     return (
         silver.normalize_status(raw)
         .withColumnRenamed("ingested_at", "_ingested_at")
@@ -34,7 +36,7 @@ def judge_transactions(raw: DataFrame) -> DataFrame:
                 "created_at": read_timestamp(F.col("created_at")),
             }
         )
-        .withColumn("unreadable_time", F.when(F.isnull("created_at"), F.col("unreadable_time")))
+        .withColumns({"unreadable_time": unreadable, "transaction_date": F.to_date("created_at")})
     )
 
 
@@ -64,6 +66,7 @@ def live_facts(folder: str, details: ChangeLog, transactions: ChangeLog) -> Live
         transactions,
         prepare_child=lambda rows: silver.normalize_details(rows).drop("row_no", "ingested_at"),
         prepare_parent=lambda rows: gold.linked(accepted(rows)),
+        sort_by=["transaction_date"],
     )
 
 

@@ -22,6 +22,8 @@ BATCH = "_batch"
 SIGN = "_sign"
 ADDED, REMOVED = 1, -1
 
+_SMALL_PAGES = {"parquet.page.row.count.limit": "500"}
+
 
 def additions(rows: DataFrame, batch: int) -> DataFrame:
     """The changes that add these rows."""
@@ -33,6 +35,12 @@ def removals(stored: DataFrame) -> DataFrame:
     return stored.withColumn(SIGN, F.lit(REMOVED))
 
 
+def differences(stored: DataFrame, fresh: DataFrame, batch: int) -> DataFrame:
+    """The changes that turn some stored rows into fresh ones. Rows that are in both stay."""
+    versions = additions(fresh, batch).unionByName(removals(stored)).groupBy(fresh.columns)
+    return versions.agg(F.min(BATCH).alias(BATCH), F.sum(SIGN).alias(SIGN)).where(F.col(SIGN) != 0)
+
+
 def replacements(pairs: DataFrame, new: Column, old: Column) -> DataFrame:
     """The changes that put one struct in place of another. Either may be null."""
     versions = F.explode(F.create_map(F.lit(ADDED), new, F.lit(REMOVED), old)).alias(SIGN, "row")
@@ -40,14 +48,20 @@ def replacements(pairs: DataFrame, new: Column, old: Column) -> DataFrame:
 
 
 class ChangeLog:
-    """A table with the columns of ``template``. Files are sorted by ``key`` for data skipping."""
+    """A table with the columns of ``template``.
+
+    Files are sorted by ``sort_by`` and ``key``, and have small pages, so a lookup reads few rows.
+    """
 
     batches_per_snapshot = 100
 
-    def __init__(self, folder: str, template: DataFrame, key: Sequence[str]):
+    def __init__(
+        self, folder: str, template: DataFrame, key: Sequence[str], sort_by: Sequence[str] = ()
+    ):
         self.spark = template.sparkSession
         self.folder = folder
         self.key = list(key)
+        self._order = [*sort_by, *key]
         self.no_changes = empty_table(self.spark, additions(template, 0).schema)
         self.empty = self.no_changes.drop(SIGN)
 
@@ -109,6 +123,6 @@ class ChangeLog:
         return reader.parquet(*map(files.escape_glob, paths))
 
     def _write(self, rows: DataFrame, name: str, *partitions: str) -> None:
-        writer = rows.sortWithinPartitions(*partitions, *self.key).write
+        writer = rows.sortWithinPartitions(*partitions, *self._order).write.options(**_SMALL_PAGES)
         writer = writer.options(**MARK_COMPLETE, partitionOverwriteMode="static")
         writer.parquet(f"{self.folder}/{name}", mode="overwrite", partitionBy=list(partitions))

@@ -79,6 +79,21 @@ def read_note(spark: SparkSession, location: str) -> str:
         stream.close()
 
 
+def first_line(spark: SparkSession, location: str) -> str:
+    """A text file's first line that is not blank, or empty text. The rest of it is not read."""
+    system, path = _locate(spark, location)
+    java_io, stream = spark._jvm.java.io, system.open(path)
+    try:
+        if not location.endswith(".csv"):
+            codecs = getattr(spark._jvm, "org.apache.hadoop.io.compress.CompressionCodecFactory")
+            codec = codecs(system.getConf()).getCodec(path)
+            stream = codec.createInputStream(stream) if codec else stream
+        lines = iter(java_io.BufferedReader(java_io.InputStreamReader(stream, "UTF-8")).readLine, None)
+        return next((line for line in lines if line.strip(" \t\ufeff")), "").removeprefix("\ufeff")
+    finally:
+        stream.close()
+
+
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     configured = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()

@@ -7,19 +7,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from paystrata.operators.joins import join_parent
-from paystrata.operators.live import FirstRecords, relevant_to
+from paystrata.operators.joins import join_parent, with_parent
+from paystrata.operators.live import FirstRecords
 from paystrata.operators.skew import find_hot_keys
 from paystrata.plans import bronze, gold, incremental, silver
 from paystrata.session import run_together
 from paystrata.sources.changelog import BATCH
-from paystrata.sources.csv_files import SOURCE_FILE, describe_files, opening_lines
+from paystrata.sources.csv_files import SOURCE_FILE, describe_files, file_entries
 from paystrata.sources.delivery import Delivery
 from paystrata.sources.feeds import DETAILS, FEEDS, TRANSACTIONS, USERS, Feed, Layer, no_rows
 from paystrata.sources.files import make_folder
 from paystrata.sources.parquet import materialize, read_table, write_table
 from paystrata.streaming.job import CATCH_UP, StreamJob
 
+_FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
+
 
 class BronzeStream:
     """Lands the CSV files of a delivery folder as they appear, each record exactly once.
@@ -40,7 +42,7 @@ class BronzeStream:
         def follow(feed: Feed) -> StreamingQuery:
             reader = self.spark.readStream.options(recursiveFileLookup=True, **options)
             return (
-                opening_lines(reader.text(delivery.pattern(feed)))
+                file_entries(reader.load(delivery.pattern(feed), "binaryFile", _FILE_SCHEMA))
                 .writeStream.foreachBatch(partial(self._land, delivery, feed))
                 .option("checkpointLocation", f"{self.folder}/checkpoint/{feed.name}")
                 .trigger(**trigger)
@@ -60,11 +62,13 @@ class BronzeStream:
 
         return Layer(*map(stored, FEEDS))
 
-    def _land(self, delivery: Delivery, feed: Feed, lines: DataFrame, batch: int) -> None:
+    def _land(self, delivery: Delivery, feed: Feed, entries: DataFrame, batch: int) -> None:
+        def store(records: DataFrame) -> DataFrame:
+            return write_table(bronze.stamp_ingestion(records), self._partition(feed, batch))
+
+        files = describe_files(entries)
         start = 0 if delivery.numbered else self._next_row_no(feed, batch)
-        records = bronze.read_records(self.spark, delivery, feed, describe_files(lines), start)
-        declared = records.select("row_no", *feed.columns, SOURCE_FILE)
-        write_table(bronze.stamp_ingestion(declared), self._partition(feed, batch))
+        bronze.load_records(self.spark, delivery, feed, files, store, start, extras=False)
 
     def _next_row_no(self, feed: Feed, batch: int) -> int:
         for earlier in reversed(range(batch)):
@@ -105,12 +109,12 @@ class SilverStream(StreamJob):
 
     def stored(self) -> DataFrame:
         """The result, before the check for unreadable times."""
-        return incremental.accepted(self.transactions.current())
+        return incremental.accepted(self.transactions.current()).drop("transaction_date")
 
     def _judged(self, raw: DataFrame) -> DataFrame:
         looked_up = join_parent(
             incremental.judge_transactions(raw),
-            relevant_to(self._payers, raw, USERS.key),
+            with_parent(self._payers, raw, USERS.key),
             [USERS.key],
             "left",
             hot=find_hot_keys(raw, USERS.key, spread_by="row_no"),

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paystrata.operators.joins import flag_parent, join_parent, with_parent
-from paystrata.operators.live import LiveCounts, near, relevant_to
+from paystrata.operators.live import LiveCounts
+from paystrata.operators.lookups import near
 from paystrata.operators.skew import find_hot_keys
 from paystrata.plans.silver import has_valid_amount, has_valid_status, normalize_status
 from paystrata.sources.changelog import BATCH, ChangeLog, additions, removals
@@ -59,7 +60,7 @@ class QualityMonitor(StreamJob):
             "unknown_user": ~user_ok,
             "bad_records": ~(amount_ok & status_ok & user_ok),
         }
-        known = relevant_to(self._users, transactions, "user_id")
+        known = with_parent(self._users, transactions, "user_id")
         return (
             flag_parent(alike, known, "user_id", "user_ok")
             .groupBy("load_date")

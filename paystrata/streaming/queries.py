@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from paystrata.functions.money import money_sum
 from paystrata.operators.reshape import union_labelled
 from paystrata.sources.csv_files import SOURCE_FILE
-from paystrata.sources.delivery import archived_file_name, read_archive
+from paystrata.sources.delivery import archived_files, header_row, read_archive
 from paystrata.sources.feeds import read_raw
 from paystrata.sources.files import scratch_folder
 from paystrata.streaming.layers import BronzeStream, FactStream, SilverStream
@@ -21,17 +21,20 @@ def stream_bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     Gives control totals per file, to compare with the sender's.
     """
     job = BronzeStream(spark, scratch_folder(spark, "bronze-stream"))
-    landed = replay_archive(job, read_archive(spark, data_dir))
+    archive = read_archive(spark, data_dir)
+    landed = replay_archive(job, archive)
     records = {feed.name: rows.withColumn("id", F.col(feed.key)) for feed, rows in landed.by_feed()}
     return (
         union_labelled(records, "feed")
-        .groupBy("feed", SOURCE_FILE)
+        .groupBy(SOURCE_FILE)
         .agg(
             F.count("*").alias("records"),
             F.count_if(F.isnull("id")).alias("null_ids"),
             money_sum(F.coalesce("amount", "processing_time_ms")).alias("value_sum"),
         )
-        .groupBy("feed", archived_file_name(F.col(SOURCE_FILE)).alias("file_name"))
+        .select("*", header_row(F.col(SOURCE_FILE)))
+        .join(archived_files(archive), "header_row")
+        .groupBy("feed", "file_name")
         .agg(
             F.sum("records").alias("records"),
             F.sum("null_ids").alias("null_ids"),

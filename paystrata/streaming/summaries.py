@@ -2,17 +2,18 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from paystrata.functions.dates import HOUR, MINUTE, epoch_seconds, from_epoch_seconds
 from paystrata.functions.money import money_sum
-from paystrata.operators.live import LiveCounts, LiveGroups, near
+from paystrata.operators.live import LiveCounts, LiveGroups
+from paystrata.operators.lookups import among, near
 from paystrata.plans import gold, incremental, silver
 from paystrata.plans.silver import failed, succeeded
-from paystrata.sources.changelog import BATCH, SIGN
+from paystrata.sources.changelog import BATCH, SIGN, ChangeLog, additions, differences
 from paystrata.sources.feeds import DETAILS
-from paystrata.sources.parquet import materialize
+from paystrata.sources.parquet import materialize, write_table
 from paystrata.streaming.layers import SilverStream
 
 ALERT_WINDOW_HOURS = 6
@@ -99,28 +100,47 @@ class SessionStream(SilverStream):
     """Checkout sessions: a user's payments that follow each other within thirty minutes.
 
     Payments in one half-hour slot always share a session, so sessions are assembled from one
-    summary per slot. However busy, a user has at most 48 of those a day.
+    summary per slot. However busy, a user has at most 48 of those a day. A batch assembles only
+    the sessions in or next to a slot that it changed, and writes only those that differ.
     """
 
     def __init__(self, spark: SparkSession, folder: str, users: DataFrame):
         super().__init__(spark, folder, users)
         self.slots = LiveGroups(f"{folder}/slots", self.transactions, _SLOT, _slots, _slotted)
-        self.sessions = LiveGroups(
-            f"{folder}/sessions", self.slots, ["user_id"], _sessions, within=["session_start"]
+        self.sessions = ChangeLog(
+            f"{folder}/sessions", _sessions(self.slots.empty), ["user_id", "session_start"]
         )
 
     def update(self, batch: int, transactions: DataFrame) -> None:
         super().update(batch, transactions)
         self.slots.update(batch)
-        self.sessions.update(batch)
+        if not self.sessions.has(batch):
+            self.sessions.commit(batch, self._session_changes(batch))
 
     def stored(self) -> DataFrame:
         return self.sessions.current()
 
+    def _session_changes(self, batch: int) -> DataFrame:
+        changed, stored = self.slots.changes(batch), self.sessions.kept(batch)
+        new_slots = changed.where(F.col(SIGN) > 0).drop(SIGN)
+        if stored is self.sessions.empty:
+            return additions(_sessions(new_slots), batch)
+
+        def at_each_slot(sessions: DataFrame, margin: int) -> DataFrame:
+            slots = F.sequence(_slot_of("session_start") - margin, _slot_of("session_end") + margin)
+            return sessions.withColumn("slot", F.explode(slots))
+
+        place = ["user_id", "slot"]
+        reached = at_each_slot(near(stored, changed, "user_id"), 1).join(changed, place, "left_semi")
+        outdated = write_table(reached.drop("slot").distinct(), f"{self.sessions.folder}/touched")
+        theirs = at_each_slot(outdated, 0)
+        days = theirs.select(F.to_date(from_epoch_seconds(F.col("slot") * SESSION_GAP)).alias(_DAY))
+        old_slots = self.slots.kept(batch).where(among(days, _DAY)).join(theirs, place, "left_semi")
+        return differences(outdated, _sessions(old_slots.unionByName(new_slots)), batch)
+
 
 def _dated_payments(judged: DataFrame) -> DataFrame:
-    payments = silver.only_payments(incremental.accepted(judged))
-    return payments.withColumn(_DAY, F.to_date("created_at"))
+    return silver.only_payments(incremental.accepted(judged))
 
 
 def _user_days(payments: DataFrame) -> DataFrame:
@@ -152,9 +172,12 @@ def _alerts(windows: DataFrame) -> DataFrame:
     )
 
 
+def _slot_of(moment: str) -> Column:
+    return F.floor(epoch_seconds(F.col(moment)) / SESSION_GAP)
+
+
 def _slotted(transactions: DataFrame) -> DataFrame:
-    slot = F.floor(epoch_seconds(F.col("created_at")) / SESSION_GAP)
-    return _dated_payments(transactions).withColumn("slot", slot)
+    return _dated_payments(transactions).withColumn("slot", _slot_of("created_at"))
 
 
 def _slots(payments: DataFrame) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-# From this size on, it pays to look for a table's hot keys or to narrow a scan of it down.
+# From this size on, it pays to look for a table's hot keys.
 LARGE_TABLE_BYTES = "spark.paystrata.largeTableBytes"
 # A join key with more rows than this is salted into pieces of about this size.
 HOT_KEY_ROWS = "spark.paystrata.hotKeyRows"
