@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from paystrata.analytics import customers, friction, latency, sequences, trends
+from paystrata.analytics import customers, friction, latency, profiles, sequences, trends
 from paystrata.plans import silver
 from paystrata.plans.inputs import read_facts, read_payments, read_routed_payments
 from paystrata.sources.feeds import USERS, read_raw, read_raw_feed
@@ -85,13 +85,16 @@ def weekday_hour_seasonality(spark: SparkSession, data_dir: str) -> DataFrame:
     return trends.seasonality(read_payments(spark, data_dir))
 
 
-def approx_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_active_users(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Distinct payers over the last 1, 7 and 30 days, for every day, within a few percent.
 
-    The daily sketches are stored, so other spans need no second pass over the payments.
+    The daily sketches are stored, so other spans need no second pass over the payments. They last
+    if they go to ``output_dir``.
     """
     sketches = trends.daily_user_sketches(read_payments(spark, data_dir))
-    path = f"{scratch_folder(spark, 'activity')}/daily_sketches"
+    path = f"{output_dir or scratch_folder(spark, 'activity')}/daily_sketches"
     return trends.rolling_active_users(write_table(sketches, path))
 
 
@@ -145,6 +148,18 @@ def signup_activation(spark: SparkSession, data_dir: str) -> DataFrame:
     return customers.signup_activation(silver.clean_users(raw.users), silver.payments_of(raw))
 
 
+def user_profile_history(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Every name and email that a user has had, with the payments made under each.
+
+    The table ``user_versions`` lasts if it goes to ``output_dir``.
+    """
+    versions = profiles.user_versions(read_raw_feed(spark, data_dir, USERS))
+    history = profiles.with_payments(versions, read_payments(spark, data_dir))
+    return write_table(history, f"{output_dir or scratch_folder(spark, 'history')}/user_versions")
+
+
 def linked_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give accounts that share an email, or a name and sign-up time, one ``group_id``.
 

@@ -1,6 +1,6 @@
 """How rows arrive, and how money shifts between the layers."""
 
-from collections.abc import Mapping, Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -11,11 +11,12 @@ from paystrata.operators.dedup import first_per_key
 from paystrata.operators.quantiles import exact_quantiles
 from paystrata.operators.reshape import union_labelled
 from paystrata.operators.timeline import fill_gaps
-from paystrata.plans import gold
 from paystrata.sources.feeds import Layer
+from paystrata.sources.parquet import materialize
 
 LATE_AFTER_HOURS = 24
 USUAL_WEEKS = 4
+LOW_SHARE, HIGH_SHARE = 0.5, 1.5
 # A daily count within this many Poisson deviations of the usual one is put down to chance.
 CHANCE_DEVIATIONS = 4
 
@@ -52,6 +53,7 @@ def arrival_delays(raw_transactions: DataFrame) -> DataFrame:
         created_at.cast("date").alias("day"),
         hours_between(created_at, F.col("ingested_at")).alias("delay"),
     )
+    arrivals = materialize(arrivals, "arrivals")
     counts = (
         arrivals.groupBy("load_date", "day")
         .agg(
@@ -80,60 +82,40 @@ def arrival_delays(raw_transactions: DataFrame) -> DataFrame:
     )
 
 
-def load_volumes(raw: Layer) -> DataFrame:
-    """Each feed's rows on every day from its first load to its last, against what is ``usual``.
+def load_volumes(raw: Layer, as_of: date | None = None) -> DataFrame:
+    """Each feed's rows on every load day, against what is ``usual``.
 
-    That is the mean of the same weekday in up to four weeks before. The ``verdict`` is ``missing``,
-    ``low`` or ``high`` if the count is off both by a factor of two and by more than chance.
+    All feeds, empty ones too, run from the first load of any to ``as_of``, or else to the latest
+    load of any. Usual is the mean of the last four same weekdays on which the feed delivered, so a
+    long silence never becomes usual. A count that differs from it by more than chance is
+    ``missing``, ``low`` below a half, or ``high`` above one and a half times as much.
     """
     loads = {name: rows.select("ingested_at") for name, rows in raw.by_name().items()}
-    counts = (
+    days = (
         union_labelled(loads, "feed")
-        .groupBy("feed", F.to_date("ingested_at").alias("load_date"))
-        .agg(F.count("*").alias("records"))
+        .groupBy(F.to_date("ingested_at").alias("load_date"))
+        .agg(*(F.count_if(F.col("feed") == name).alias(name) for name in loads))
+        .where(F.col("load_date") <= (as_of or date.max))
     )
-    same_weekday = Window.partitionBy("feed", F.weekday("load_date")).orderBy("load_date")
+    calendar = fill_gaps(days, [], "load_date", list(loads), F.lit(as_of) if as_of else None)
+    counts = calendar.unpivot("load_date", list(loads), "feed", "records")
+
     records, usual = F.col("records"), F.col("usual")
+    same_weekday = Window.partitionBy("feed", F.weekday("load_date"))
+    earlier = same_weekday.orderBy("load_date").rowsBetween(Window.unboundedPreceding, -1)
+    recent = same_weekday.orderBy("deliveries").rangeBetween(-USUAL_WEEKS, -1)
     verdict = (
         F.when(usual.isNull(), "unknown")
         .when(F.abs(records - usual) <= CHANCE_DEVIATIONS * F.sqrt(usual + 1), "normal")
         .when(records == 0, "missing")
-        .when(records < usual / 2, "low")
-        .when(records > usual * 2, "high")
+        .when(records < usual * LOW_SHARE, "low")
+        .when(records > usual * HIGH_SHARE, "high")
         .otherwise("normal")
     )
+    never_delivered = F.max(records).over(Window.partitionBy("feed")) == 0
     return (
-        fill_gaps(counts, ["feed"], "load_date", ["records"])
-        .withColumn("usual", F.avg(records).over(same_weekday.rowsBetween(-USUAL_WEEKS, -1)))
-        .withColumn("verdict", verdict)
-    )
-
-
-def gold_agreement(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """For each measure that must add up over a KPI table, its ``total`` and the facts' own figure.
-
-    A mismatch shows a table that is stale, partial or doubled. Transactions do not add up over
-    methods or channels, because one transaction can have several.
-    """
-    additive = ("total_amount", "total_transactions", "revenue")
-
-    def totals(table: DataFrame, names: Sequence[str]) -> DataFrame:
-        sums = table.agg(*(money_sum(F.col(name).cast("double")).alias(name) for name in names))
-        return sums.unpivot([], list(names), "measure", "total")
-
-    claimed = {
-        name: totals(
-            tables[name].withColumnRenamed("total_amount_success", "revenue"),
-            additive if name in (gold.OVERALL, gold.BY_USER, gold.BY_DAY) else ["total_amount"],
-        )
-        for name in gold.KPI_TABLES
-    }
-    from_facts = totals(gold.summarize(tables[gold.FACTS], [], *additive), additive)
-    total, expected = F.col("total"), F.col("expected")
-    return (
-        union_labelled(claimed, "table_name")
-        .join(from_facts.withColumnRenamed("total", "expected"), "measure")
-        .select("table_name", "measure", total, expected)
-        .fillna(0)
-        .withColumn("agrees", (total == expected) | (F.abs(total - expected) <= 1e-12 * expected))
+        counts.withColumn("deliveries", F.count_if(records > 0).over(earlier))
+        .withColumn("usual", F.avg(F.nullif(records, F.lit(0))).over(recent))
+        .withColumn("verdict", F.when(never_delivered, "missing").otherwise(verdict))
+        .select("feed", "load_date", "records", "usual", "verdict")
     )

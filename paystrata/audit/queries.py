@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from paystrata.audit import flows, profiles, rejects
-from paystrata.plans import silver
+from paystrata.plans import gold_checks, silver
 from paystrata.plans.inputs import publish_to_scratch
+from paystrata.plans.refresh import Lake
 from paystrata.sources.delivery import read_archive
 from paystrata.sources.feeds import DETAILS, TRANSACTIONS, read_raw, read_raw_feed
 from paystrata.sources.files import scratch_folder
@@ -16,13 +17,13 @@ def orphan_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return rejects.orphans(read_raw(spark, data_dir))
 
 
-def rejected_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+def rejected_rows(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Account for every raw row that is missing from Silver, so that it can be repaired.
 
-    The rows are stored whole in a quarantine table. Gives each one's id and the first rule it
-    breaks.
+    The rows are stored whole in the table ``quarantine``, which lasts if it goes to ``output_dir``.
+    Gives each one's id and the first rule it breaks.
     """
-    path = f"{scratch_folder(spark, 'audit')}/quarantine"
+    path = f"{output_dir or scratch_folder(spark, 'audit')}/quarantine"
     quarantined = write_table(rejects.rejected(read_raw(spark, data_dir)), path)
     return quarantined.select("table_name", "row_no", "record_id", "reason")
 
@@ -86,5 +87,11 @@ def load_volume_checks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def gold_consistency_checks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Add each published KPI table up and hold it against the facts, before anyone relies on it."""
-    return flows.gold_agreement(publish_to_scratch(spark, data_dir).tables())
+    """Hold every key of each published KPI table against the facts, to catch a stale or damaged one.
+
+    The folder may be a lake, whose latest Gold is checked. From raw tables, Gold is built first.
+    """
+    warehouse = Lake(data_dir).warehouse(spark)
+    if not warehouse.versions():
+        warehouse = publish_to_scratch(spark, data_dir)
+    return gold_checks.agreement(warehouse.open().tables())

@@ -1,15 +1,13 @@
 -- uses: layers
-WITH totals (measure, total) AS (
-    SELECT unnest(['total_amount', 'total_transactions', 'revenue']),
-           unnest([total_amount, total_transactions, revenue])
-    FROM kpis WHERE grain = 'overall'
-),
-checked (grain, measure) AS (
-    SELECT grain, unnest(['total_amount', 'total_transactions', 'revenue'])
-    FROM unnest(['overall', 'by_user', 'by_day']) AS grains (grain)
-    UNION ALL
-    SELECT unnest(['by_payment_method', 'by_channel', 'by_method_channel']), 'total_amount'
+WITH checked (grain, measure) AS (
+    SELECT grain, unnest([
+        'rows', 'total_transactions', 'total_amount', 'success_rate',
+        if(grain IN ('overall', 'user', 'day'), 'revenue', 'failure_rate')
+    ])
+    FROM unnest(['overall', 'user', 'day', 'payment_method', 'channel', 'method_channel'])
+        AS grains (grain)
 )
-SELECT 'gold_kpi_' || grain AS table_name, measure, coalesce(total, 0) AS total,
-       coalesce(total, 0) AS expected, true AS agrees
-FROM checked JOIN totals USING (measure)
+SELECT 'gold_kpi_' || if(grain = 'overall', '', 'by_') || grain AS table_name, measure,
+       (SELECT count(*) FROM kpis WHERE grain = checked.grain AND total_transactions > 0) AS keys,
+       0::BIGINT AS wrong_keys, NULL::VARCHAR AS example_key, true AS agrees
+FROM checked

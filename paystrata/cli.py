@@ -1,23 +1,27 @@
 """The command line: ``python -m paystrata --help``."""
 
 import argparse
+import inspect
 import logging
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from paystrata.definitions import all_queries
-from paystrata.plans import gold, quality
+from paystrata.plans import gold, gold_checks, quality
 from paystrata.plans.refresh import Lake, refresh
 from paystrata.serving import insights, presentation
 from paystrata.session import build_session
+from paystrata.sources.csv_files import AmbiguousCsvError
 from paystrata.sources.delivery import Delivery
-from paystrata.sources.parquet import write_table
-from paystrata.sources.warehouse import MissingTablesError, Warehouse
+from paystrata.sources.parquet import read_table, write_table
+from paystrata.sources.warehouse import MissingTablesError, Version
 from paystrata.synthetic.generator import generate_feeds, write_delivery
 
 Tables = Mapping[str, DataFrame]
 
+_EXPECTED_ERRORS = (AmbiguousCsvError, FileNotFoundError, MissingTablesError, quality.QualityError)
+
 
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one command, and show or store the tables that it gives."""
@@ -31,7 +35,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.getLogger("paystrata").setLevel(logging.INFO)
     try:
         tables = options.action(build_session(options.master), options)
-    except (FileNotFoundError, MissingTablesError, quality.QualityError) as problem:
+    except _EXPECTED_ERRORS as problem:
         raise SystemExit(str(problem)) from problem
     for name, table in tables.items():
         if options.output:
@@ -51,7 +55,21 @@ def _generate(spark: SparkSession, options: argparse.Namespace) -> Tables:
 def _refresh(spark: SparkSession, options: argparse.Namespace) -> Tables:
     """Take a folder of CSV files to Bronze, Silver and checked Gold."""
     delivery = Delivery(options.delivery, multiline=options.multiline)
-    return {"refreshed": refresh(spark, delivery, _lake(options), options.run_id)}
+    stored = refresh(spark, delivery, _lake(options), options.run_id)
+    return {"refreshed": stored, "row_audit": read_table(spark, _lake(options).row_audit)}
+
+
+def _check(spark: SparkSession, options: argparse.Namespace) -> Tables:
+    """Fail unless every key of the published KPI tables agrees with the published facts."""
+    gold_checks.enforce(_gold(spark, options).tables())
+    return {}
+
+
+def _changes(spark: SparkSession, options: argparse.Namespace) -> Tables:
+    """List the figures that the latest refresh changed."""
+    latest = _gold(spark, options)
+    previous = _lake(options).warehouse(spark).open(latest.number - 1)
+    return {"changes": gold_checks.restatements(previous.tables(), latest.tables())}
 
 
 def _tables(spark: SparkSession, options: argparse.Namespace) -> Tables:
@@ -66,10 +84,11 @@ def _sql(spark: SparkSession, options: argparse.Namespace) -> Tables:
 
 def _report(spark: SparkSession, options: argparse.Namespace) -> Tables:
     """Give the figures, tables, chart series and findings of the dashboard and the report."""
-    kpis = presentation.load_kpis(_gold(spark, options))
+    kpis = presentation.load_kpis(_lake(options).warehouse(spark))
     return {
         "scorecard": presentation.scorecard(kpis[gold.OVERALL]),
         "findings": presentation.headlines(kpis),
+        "evidence": presentation.findings(kpis),
         "report_tables": presentation.report_tables(kpis),
         "friction_matrix": insights.friction_matrix(kpis[gold.BY_METHOD_CHANNEL]),
         "dashboard_series": presentation.dashboard_series(kpis),
@@ -79,15 +98,17 @@ def _report(spark: SparkSession, options: argparse.Namespace) -> Tables:
 
 def _run(spark: SparkSession, options: argparse.Namespace) -> Tables:
     """Run one of the listed queries on a Bronze folder or a folder of raw tables."""
-    return {options.query: all_queries()[options.query](spark, options.data)}
+    query = all_queries()[options.query]
+    writes = "output_dir" in inspect.signature(query).parameters
+    return {options.query: query(spark, options.data, *([options.output] if writes else []))}
 
 
 def _lake(options: argparse.Namespace) -> Lake:
     return Lake(options.lake, options.database)
 
 
-def _gold(spark: SparkSession, options: argparse.Namespace) -> Warehouse:
-    return gold.open_published(_lake(options).warehouse(spark))
+def _gold(spark: SparkSession, options: argparse.Namespace) -> Version:
+    return _lake(options).warehouse(spark).open()
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -114,7 +135,13 @@ def _parser() -> argparse.ArgumentParser:
     generating.add_argument("--seed", type=int, default=42)
     refreshing = add("refresh", _refresh, "delivery", "lake")
     refreshing.add_argument("--run-id", help="resume this run if it stopped before")
-    refreshing.add_argument("--multiline", action="store_true", help="allow quoted line breaks")
+    refreshing.add_argument(
+        "--multiline",
+        action=argparse.BooleanOptionalAction,
+        help="whether records can span lines (default: find out for each file)",
+    )
+    add("check", _check, "lake")
+    add("changes", _changes, "lake")
     add("tables", _tables, "lake")
     add("sql", _sql, "lake", "question")
     add("report", _report, "lake")

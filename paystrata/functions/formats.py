@@ -12,6 +12,16 @@ def as_count(value: Column) -> Column:
     return F.format_number(value, 0)
 
 
+def as_whole(value: Column, unit: str = "") -> Column:
+    """``1204``, or ``38%`` with a unit"""
+    return _with_unit(value, 0, unit)
+
+
+def as_plain(value: Column) -> Column:
+    """``6686254262.17``: all digits, and no exponent"""
+    return F.call_function("format_number", value, F.lit("0.0" + "#" * 30))
+
+
 def as_truncated(value: Column) -> Column:
     """``1,204`` for 1204.9"""
     return as_count(truncate(value))

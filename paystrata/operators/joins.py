@@ -51,6 +51,16 @@ def join_parent(
     return match_parent(child, parent, keys, how, also, hot).drop(*map(parent_key, keys))
 
 
+def join_linked(child: DataFrame, parent: DataFrame, key: str, hot: HotKeys | None) -> DataFrame:
+    """An inner join in which null matches nothing, for a key that ``find_hot_keys`` has examined.
+
+    Without hot keys it needs neither guard, and keeps any partitioning that a side already has.
+    """
+    if not hot:
+        return child.join(parent, key)
+    return join_parent(child.where(F.isnotnull(key)), parent, [key], hot=hot)
+
+
 def with_parent(
     child: DataFrame, parent: DataFrame, key: str, hot: HotKeys | None = None
 ) -> DataFrame:

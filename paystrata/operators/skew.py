@@ -1,5 +1,7 @@
 """Finding the hot values of a join key, and salting them."""
 
+from collections import defaultdict
+from collections.abc import Mapping
 from dataclasses import dataclass
 from math import ceil
 
@@ -9,7 +11,7 @@ from pyspark.sql import functions as F
 from paystrata.tuning import HOT_KEY_ROWS, is_large, setting
 
 SALT = "_salt"
-MAX_HOT_KEYS = 200
+MAX_HOT_KEYS = 5_000
 MAX_SALTS = 10_000
 # The sample is as small as it can be while a barely hot key still shows this many rows in it.
 _SAMPLED_ROWS = 50
@@ -17,26 +19,29 @@ _SAMPLED_ROWS = 50
 
 @dataclass(frozen=True)
 class HotKeys:
-    """Values of ``key`` whose rows are dealt to ``salts`` pieces by a hash of ``spread_by``."""
+    """Values of ``key`` whose rows are dealt to so many ``salts`` by a hash of ``spread_by``."""
 
     key: str
-    values: tuple
+    salts: Mapping[object, int]
     spread_by: str
-    salts: int
 
     def scatter(self, child: DataFrame) -> DataFrame:
         """Give each row one salt. It is a hash, so a task that is run again chooses the same."""
-        piece = F.pmod(F.xxhash64(self.spread_by), F.lit(self.salts)).cast("int")
-        return child.withColumn(SALT, F.when(self._is_hot(), piece).otherwise(0))
+        return child.withColumn(SALT, F.pmod(F.xxhash64(self.spread_by), self._count()).cast("int"))
 
     def replicate(self, parent: DataFrame) -> DataFrame:
-        """Repeat the hot keys' rows once for each salt. All other rows stay single."""
-        last = F.when(self._is_hot(), self.salts - 1).otherwise(0)
-        return parent.withColumn(SALT, F.explode(F.sequence(F.lit(0), last)))
+        """Repeat the hot keys' rows once for each of their salts. All other rows stay single."""
+        return parent.withColumn(SALT, F.explode(F.sequence(F.lit(0), self._count() - 1)))
 
-    def _is_hot(self) -> Column:
-        listed = F.col(self.key).isin([value for value in self.values if value is not None])
-        return listed | F.isnull(self.key) if None in self.values else listed
+    def _count(self) -> Column:
+        """A row's number of salts, rounded up to a power of two so that few sets are probed."""
+        tiers = defaultdict(list)
+        for value, count in self.salts.items():
+            tiers[2 ** (count - 1).bit_length()].append(value)
+        count = F.when(F.isnull(self.key), self.salts.get(None, 1))
+        for size, values in tiers.items():
+            count = count.when(F.col(self.key).isin(values), size)
+        return count.otherwise(1)
 
 
 def find_hot_keys(rows: DataFrame, key: str, spread_by: str) -> HotKeys | None:
@@ -54,5 +59,4 @@ def find_hot_keys(rows: DataFrame, key: str, spread_by: str) -> HotKeys | None:
     hottest = pieces.where("_pieces > 1").orderBy(F.desc("_pieces")).take(MAX_HOT_KEYS)
     if not hottest:
         return None
-    values, sizes = zip(*hottest)
-    return HotKeys(key, values, spread_by, min(ceil(sizes[0]), MAX_SALTS))
+    return HotKeys(key, {value: min(ceil(size), MAX_SALTS) for value, size in hottest}, spread_by)

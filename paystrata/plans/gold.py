@@ -6,23 +6,19 @@ That is the established definition of these tables, and it is never clamped. The
 has the figures with each transaction counted once.
 """
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from paystrata.functions.dates import days_between
-from paystrata.functions.money import money_mean, money_sum
-from paystrata.operators.joins import join_parent
+from paystrata.functions.dates import days_between, parse_timestamp
+from paystrata.functions.money import cents, money_mean, money_sum
+from paystrata.operators.joins import join_linked, join_parent
 from paystrata.operators.quantiles import exact_quantiles
 from paystrata.operators.ranking import highest_first
-from paystrata.operators.skew import HotKeys
 from paystrata.plans import silver
 from paystrata.plans.silver import failed, succeeded
-from paystrata.session import map_together
 from paystrata.sources.feeds import DETAILS, TRANSACTIONS, USERS, Layer
-from paystrata.sources.files import read_note, write_note
-from paystrata.sources.warehouse import MissingTablesError, Warehouse
 
 FACTS = "gold_transactions_enriched"
 OVERALL = "gold_kpi_overall"
@@ -56,13 +52,10 @@ DAY_MEASURES = (
     "avg_processing_time_ms",
 )
 
-_STATE, _PUBLISHED = "_state", "published"
-
 
 def payer_profiles(users: DataFrame) -> DataFrame:
     """The user columns that facts carry."""
-    renamed = users.withColumnsRenamed({"name": "user_name", "email": "user_email"})
-    return renamed.select("user_id", "user_name", "user_email")
+    return users.selectExpr("user_id", "name AS user_name", "email AS user_email")
 
 
 def linked(transactions: DataFrame) -> DataFrame:
@@ -76,26 +69,35 @@ def linked(transactions: DataFrame) -> DataFrame:
 
 def enrich(clean: Layer) -> DataFrame:
     """The fact table from Silver: each detail with its transaction and user."""
-    busy_users = silver.busy_users(clean.transactions)
-    paid = join_parent(clean.transactions, payer_profiles(clean.users), ["user_id"], hot=busy_users)
-    return _with_details(paid, clean.details, silver.busy_transactions(clean.details))
+    joined = _join_feeds(payer_profiles(clean.users), clean.transactions, clean.details, clean)
+    return linked(joined).select(*FACT_COLUMNS)
 
 
 def facts_of(raw: Layer) -> DataFrame:
-    """The same facts straight from raw feeds. The joins do the work of Silver's parent checks."""
-    paid = silver.attach_payers(
+    """The same facts straight from raw feeds. The joins do the work of Silver's parent checks.
+
+    A parse error quotes a column that only the user's row has. So the optimizer cannot move the
+    parse below that join, where the text of a discarded row could fail the job.
+    """
+    payers = payer_profiles(silver.first_records(raw.users, USERS))
+    joined = _join_feeds(
+        payers.withColumn("payer", F.format_string("%s", "user_id")),
         silver.valid_transactions(raw.transactions),
-        payer_profiles(silver.first_records(raw.users, USERS)),
-        silver.busy_users(raw.transactions),
+        silver.normalize_details(silver.first_records(raw.details, DETAILS)),
+        raw,
     )
-    details = silver.normalize_details(silver.first_records(raw.details, DETAILS))
-    return _with_details(paid, details, silver.busy_transactions(raw.details))
+    parsed = joined.withColumn("created_at", parse_timestamp(F.col("created_at"), F.col("payer")))
+    return linked(parsed).select(*FACT_COLUMNS)
 
 
-def _with_details(paid: DataFrame, details: DataFrame, hot: HotKeys | None) -> DataFrame:
-    carried = linked(paid.select(*TRANSACTIONS.columns, "user_name", "user_email", "_ingested_at"))
-    joined = join_parent(details.select(*DETAILS.columns), carried, ["transaction_id"], hot=hot)
-    return joined.select(*FACT_COLUMNS)
+def _join_feeds(
+    payers: DataFrame, transactions: DataFrame, details: DataFrame, stored: Layer
+) -> DataFrame:
+    """Details come first: transactions are still partitioned by id, and names are shuffled once."""
+    busy = silver.busy_transactions(stored.details)
+    carried = transactions.select(*TRANSACTIONS.columns, "_ingested_at")
+    routed = join_linked(details.select(*DETAILS.columns), carried, TRANSACTIONS.key, busy)
+    return join_linked(routed, payers, USERS.key, silver.busy_payers(stored.transactions, busy))
 
 
 def _rate(outcome: Column) -> Column:
@@ -130,20 +132,29 @@ def summarize(facts: DataFrame, keys: Sequence[str], *names: str) -> DataFrame:
 
 
 def kpi_overall(facts: DataFrame) -> DataFrame:
-    """One row of business totals, also without facts."""
-    return summarize(
-        facts,
-        [],
-        "total_transactions",
-        "total_users",
-        "total_amount",
-        "avg_ticket",
-        "revenue",
-        "success_rate",
-        "avg_processing_time_ms",
-        "first_transaction_at",
-        "last_transaction_at",
-    ).withColumnsRenamed({"avg_ticket": "avg_amount", "revenue": "total_amount_success"})
+    """One row of business totals, also without facts.
+
+    A transaction has one user, so totals per user add up. Counting both in one step would send
+    every fact through the shuffle three times.
+    """
+    sums = ("total_transactions", "total_amount", "revenue", "facts", "success_facts")
+    users = facts.groupBy("user_id").agg(
+        *measures(*sums, "first_transaction_at", "last_transaction_at"),
+        F.sum("processing_time_ms").alias("waited"),
+        F.count("processing_time_ms").alias("timed"),
+    )
+    amount, transactions = F.col("total_amount"), F.sum("total_transactions")
+    return users.agg(
+        F.zeroifnull(transactions).alias("total_transactions"),
+        F.count("user_id").alias("total_users"),
+        money_sum(amount).alias("total_amount"),
+        F.try_divide(F.sum(cents(amount)), F.sum("facts") * 100).alias("avg_amount"),
+        money_sum(F.col("revenue")).alias("total_amount_success"),
+        F.try_divide(F.sum("success_facts"), transactions).alias("success_rate"),
+        F.try_divide(F.sum("waited"), F.sum("timed")).alias("avg_processing_time_ms"),
+        F.min("first_transaction_at").alias("first_transaction_at"),
+        F.max("last_transaction_at").alias("last_transaction_at"),
+    )
 
 
 def kpi_by_user(facts: DataFrame) -> DataFrame:
@@ -172,6 +183,11 @@ def kpi_by_channel(facts: DataFrame) -> DataFrame:
     return _kpi_by_label(facts, "channel")
 
 
+def label_inputs(facts: DataFrame, label: str) -> DataFrame:
+    """What a table by method or channel reads. It does so twice, so these are best stored first."""
+    return facts.select(label, "transaction_id", "amount", "status", "processing_time_ms")
+
+
 def _kpi_by_label(facts: DataFrame, label: str) -> DataFrame:
     totals = summarize(
         facts,
@@ -215,6 +231,14 @@ KPI_TABLES: dict[str, Callable[[DataFrame], DataFrame]] = {
     BY_METHOD_CHANNEL: kpi_by_method_channel,
     BY_DAY: kpi_by_day,
 }
+KPI_KEYS = {
+    OVERALL: (),
+    BY_USER: ("user_id",),
+    BY_METHOD: ("payment_method",),
+    BY_CHANNEL: ("channel",),
+    BY_METHOD_CHANNEL: CELL,
+    BY_DAY: ("transaction_date",),
+}
 TABLES = (FACTS, *KPI_TABLES)
 
 
@@ -232,31 +256,3 @@ def in_reading_order(name: str, table: DataFrame) -> DataFrame:
         BY_DAY: [F.asc_nulls_last("transaction_date")],
     }.get(name)
     return table.orderBy(*order) if order else table
-
-
-def publish_facts(facts: DataFrame, warehouse: Warehouse) -> None:
-    """Replace the fact table. Gold counts as unpublished until the KPI tables have followed."""
-    write_note(warehouse.spark, f"{warehouse.folder}/{_STATE}", "rebuilding")
-    warehouse.replace(FACTS, facts)
-
-
-def publish_kpis(warehouse: Warehouse) -> None:
-    """Replace the six KPI tables, each from a scan of just its columns of the stored facts."""
-    facts = warehouse.attach([FACTS]).table(FACTS)
-    map_together(
-        warehouse.spark, lambda name: warehouse.replace(name, KPI_TABLES[name](facts)), KPI_TABLES
-    )
-    write_note(warehouse.spark, f"{warehouse.folder}/{_STATE}", _PUBLISHED)
-
-
-def publish(facts: DataFrame, warehouse: Warehouse) -> None:
-    """Replace all seven Gold tables."""
-    publish_facts(facts, warehouse)
-    publish_kpis(warehouse)
-
-
-def open_published(warehouse: Warehouse, names: Iterable[str] = TABLES) -> Warehouse:
-    """Make Gold tables available by name. Raises if Gold is missing or only half rebuilt."""
-    if read_note(warehouse.spark, f"{warehouse.folder}/{_STATE}") != _PUBLISHED:
-        raise MissingTablesError(f"{warehouse.folder} has no published Gold. Run a refresh first.")
-    return warehouse.attach(names)

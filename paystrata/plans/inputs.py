@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from paystrata.plans import gold, silver
+from paystrata.plans import gold, publishing, silver
 from paystrata.plans.refresh import Lake
 from paystrata.sources.feeds import read_raw
 from paystrata.sources.warehouse import Warehouse
@@ -27,5 +27,5 @@ def read_routed_payments(spark: SparkSession, data_dir: str) -> DataFrame:
 def publish_to_scratch(spark: SparkSession, data_dir: str) -> Warehouse:
     """Gold in a scratch folder, for jobs that start from the published tables."""
     warehouse = Lake.temporary(spark).warehouse(spark)
-    gold.publish(read_facts(spark, data_dir), warehouse)
+    publishing.publish(read_facts(spark, data_dir), warehouse)
     return warehouse

@@ -1,78 +1,90 @@
 """Merging a later delivery into stored Silver, with the outcome of a rebuild from all rows.
 
 The first record of an id wins, so a later delivery can only add rows: new ids, and earlier records
-whose missing parent has now arrived. Nothing stored is rewritten. Rows that are already there are
-skipped, so a merge can be repeated or resumed after a failure.
+whose missing parent has now arrived. The first records that did not enter Silver are *held* beside
+it. With those, a merge never needs the raw history. Nothing stored is rewritten, and rows that are
+already there are skipped, so a merge can be repeated or resumed after a failure.
 """
 
-from collections.abc import Sequence
-from itertools import count
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from paystrata.operators.joins import join_parent, without_parent
+from paystrata.operators.dedup import first_per_key
+from paystrata.operators.joins import with_parent, without_parent
+from paystrata.operators.lookups import near
 from paystrata.operators.reshape import union_all
 from paystrata.operators.skew import find_hot_keys
 from paystrata.plans import silver
-from paystrata.sources.feeds import DETAILS, TRANSACTIONS, USERS, Feed, Layer
-from paystrata.sources.parquet import materialize, read_table
+from paystrata.session import run_together
+from paystrata.sources.feeds import DETAILS, TRANSACTIONS, USERS, Feed, Layer, read_layer
+from paystrata.sources.files import exists
+from paystrata.sources.parquet import materialize, read_table, write_table
 
+Cleaning = Callable[[DataFrame, DataFrame], DataFrame]
 
-def merge_delivery(delivered: Layer, history: Sequence[Layer], folder: str) -> Layer:
-    """Append to the Silver tables in ``folder``, and return them as stored.
 
-    ``history`` holds the raw or Bronze layers that Silver already reflects, oldest first. It tells
-    which ids were seen and rejected before. It is scanned, but only the records that the delivery
-    concerns are cleaned.
-    """
-    everything = _in_order([*history, delivered])
-
-    delivered_ids = _distinct_ids(USERS, delivered.users)
-    sent_before = _among(union_all(layer.users for layer in history), delivered_ids)
-    user_ids = _distinct_ids(USERS, without_parent(delivered_ids, sent_before, USERS.key))
-    records = _among(delivered.users, user_ids)
-    users = _append_missing(silver.clean_users(records), user_ids, USERS, folder)
-
-    waiting = _among(everything.transactions, user_ids)
-    transaction_ids = _distinct_ids(TRANSACTIONS, delivered.transactions, waiting)
-    records = _among(everything.transactions, transaction_ids)
-    cleaned = silver.clean_transactions(records, users)
-    transactions = _append_missing(cleaned, transaction_ids, TRANSACTIONS, folder)
-
-    waiting = _among(everything.details, transaction_ids)
-    detail_ids = _distinct_ids(DETAILS, delivered.details, waiting)
-    records = _among(everything.details, detail_ids)
-    cleaned = silver.clean_details(records, transactions)
-    return Layer(users, transactions, _append_missing(cleaned, detail_ids, DETAILS, folder))
-
-
-def _in_order(layers: Sequence[Layer]) -> Layer:
-    """The layers as one, with a ``row_no`` that puts each layer after the one before it."""
-
-    def placed(rows: DataFrame, place: int) -> DataFrame:
-        order = F.struct(F.lit(place).alias("layer"), "row_no")
-        return rows.withColumnRenamed("ingested_at", "_ingested_at").withColumn("row_no", order)
+def prepare_merges(raw: Layer, folder: str) -> None:
+    """Hold what the Silver in ``folder`` left out of the raw or Bronze rows that it was built from.
 
-    return Layer(*(union_all(map(placed, tables, count())) for tables in zip(*layers)))
-
-
-def _distinct_ids(feed: Feed, *sources: DataFrame) -> DataFrame:
-    """The distinct ids, stored so that Spark sees whether they are few enough to broadcast."""
-    ids = union_all(rows.select(feed.key) for rows in sources).distinct()
-    return materialize(ids, f"merged-{feed.name}")
-
-
-def _among(rows: DataFrame, ids: DataFrame) -> DataFrame:
-    """The raw rows whose column of the same name holds one of the ids."""
-    (key,) = ids.columns
-    return join_parent(rows, ids, [key], "left_semi", hot=find_hot_keys(rows, key, "row_no"))
-
-
-def _append_missing(rows: DataFrame, ids: DataFrame, feed: Feed, folder: str) -> DataFrame:
-    spark, path = rows.sparkSession, f"{folder}/{feed.name}"
-    stored = read_table(spark, path)
-    present = join_parent(stored, ids, [feed.key], "left_semi")
-    missing = join_parent(rows, present, [feed.key], "left_anti")
-    union_all([stored.limit(0), missing]).select(stored.columns).write.mode("append").parquet(path)
-    return read_table(spark, path, stored.schema)
+    The held rows lie in a hidden folder of each table, so a rebuild cannot leave stale ones behind.
+    """
+    clean = read_layer(raw.users.sparkSession, folder)
+
+    def hold(feed: Feed, rows: DataFrame, kept: DataFrame) -> None:
+        left_out = without_parent(silver.first_records(rows, feed), kept, feed.key)
+        write_table(left_out, _held_path(folder, feed))
+
+    run_together(
+        raw.users.sparkSession,
+        lambda: hold(TRANSACTIONS, raw.transactions, clean.transactions),
+        lambda: hold(DETAILS, raw.details, clean.details),
+    )
+
+
+def merge_delivery(delivered: Layer, folder: str) -> Layer:
+    """Append to the Silver tables in ``folder``, and return them as stored."""
+    spark = delivered.users.sparkSession
+    if not all(exists(spark, _held_path(folder, feed)) for feed in (TRANSACTIONS, DETAILS)):
+        raise FileNotFoundError(f"{folder} has no held rows. Call prepare_merges after building it.")
+    stored, path = read_layer(spark, folder), f"{folder}/{USERS.name}"
+    new_users = silver.clean_users(_missing(delivered.users, stored.users, USERS))
+    users = _append(new_users, stored.users, path)
+
+    def merge(
+        feed: Feed, parent_key: str, parents: DataFrame, arrived: DataFrame, clean: Cleaning
+    ) -> tuple[DataFrame, DataFrame]:
+        """Try the delivered rows, and those held for parents that may just have ``arrived``."""
+        rows, table = delivered.by_name()[feed.name], stored.by_name()[feed.name]
+        held = read_table(spark, _held_path(folder, feed))
+        waiting = near(held, arrived, parent_key)
+        hot = find_hot_keys(waiting, parent_key, spread_by=feed.key)
+        waiting = with_parent(waiting, arrived, parent_key, hot).withColumn("_new", F.lit(False))
+        new = _missing(rows, held, feed).withColumn("_new", F.lit(True))
+        new = first_per_key(new, feed.key).withColumnRenamed("ingested_at", "_ingested_at")
+        tried = materialize(union_all([new, waiting]), f"merged-{feed.name}")
+
+        records = _missing(tried, table, feed)
+        cleaned = clean(records, near(parents, tried, parent_key))
+        _append(without_parent(records.where("_new"), cleaned, feed.key), held, _held_path(folder, feed))
+        return tried, _append(cleaned, table, f"{folder}/{feed.name}")
+
+    tried, transactions = merge(
+        TRANSACTIONS, USERS.key, users, delivered.users, silver.clean_transactions
+    )
+    _, details = merge(DETAILS, TRANSACTIONS.key, transactions, tried, silver.clean_details)
+    return Layer(users, transactions, details)
+
+
+def _held_path(folder: str, feed: Feed) -> str:
+    return f"{folder}/{feed.name}/_held/rows"
+
+
+def _missing(rows: DataFrame, stored: DataFrame, feed: Feed) -> DataFrame:
+    return without_parent(rows, near(stored, rows, feed.key), feed.key)
+
+
+def _append(rows: DataFrame, stored: DataFrame, path: str) -> DataFrame:
+    union_all([stored.limit(0), rows]).to(stored.schema).write.mode("append").parquet(path)
+    return read_table(rows.sparkSession, path, stored.schema)

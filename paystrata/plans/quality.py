@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from paystrata.functions.money import money_sum
 from paystrata.operators.reshape import union_all, union_labelled
 from paystrata.plans.silver import has_valid_amount, has_valid_status
-from paystrata.sources.feeds import Layer
+from paystrata.sources.feeds import DETAILS, Feed, Layer
 
 log = logging.getLogger(__name__)
 
@@ -108,3 +108,29 @@ def row_audit(before: Layer, after: Layer) -> DataFrame:
     counts = {name: compare(rows, kept[name]) for name, rows in before.by_name().items()}
     discarded = F.col("rows_in") - F.col("rows_out")
     return union_labelled(counts, "table_name").withColumn("discarded", discarded)
+
+
+def trace_rows(landed: Layer, audit: DataFrame, facts: DataFrame) -> DataFrame:
+    """Per feed, what Bronze holds, what a ``row_audit`` says Silver kept, and what reached Gold.
+
+    ``text_length`` and ``multiline_rows`` are control totals that a sender can compute too.
+    """
+
+    def measure(feed: Feed, rows: DataFrame) -> DataFrame:
+        text = F.concat_ws("", *(name for name, kind in feed.columns.items() if kind == "string"))
+        in_gold = F.count("*") if feed is DETAILS else F.count_distinct(feed.key)
+        return rows.agg(
+            F.count_if(text.contains("\n") | text.contains("\r")).alias("multiline_rows"),
+            F.zeroifnull(F.sum(F.length(text))).alias("text_length"),
+        ).withColumn("in_gold", facts.agg(in_gold).scalar())
+
+    measured = {feed.name: measure(feed, rows) for feed, rows in landed.by_feed()}
+    return audit.join(union_labelled(measured, "table_name"), "table_name").selectExpr(
+        "table_name AS feed",
+        "rows_in AS bronze_rows",
+        "multiline_rows",
+        "text_length",
+        "rows_out AS silver_rows",
+        "discarded",
+        "in_gold",
+    )

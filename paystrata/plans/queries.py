@@ -9,17 +9,27 @@ from pyspark.sql import functions as F
 
 from paystrata.functions.dates import timestamp_literal
 from paystrata.operators.reshape import union_labelled
-from paystrata.plans import bronze, gold, quality, silver
+from paystrata.plans import bronze, gold, gold_checks, publishing, quality, silver
 from paystrata.plans.incremental import DailyKpis, LiveKpis, UserKpis
 from paystrata.plans.inputs import read_facts
-from paystrata.plans.merge import merge_delivery
+from paystrata.plans.merge import merge_delivery, prepare_merges
 from paystrata.plans.refresh import Lake, refresh
 from paystrata.session import map_together, run_together
 from paystrata.sources.csv_files import read_csv, write_csv
 from paystrata.sources.delivery import Delivery, read_archive, unpack_archive
-from paystrata.sources.feeds import DETAILS, FEEDS, TRANSACTIONS, USERS, Feed, Layer, read_raw
+from paystrata.sources.feeds import (
+    DETAILS,
+    FEEDS,
+    TRANSACTIONS,
+    USERS,
+    Feed,
+    Layer,
+    read_layer,
+    read_raw,
+)
 from paystrata.sources.files import escape_glob, scratch_folder
-from paystrata.sources.parquet import materialize, write_table
+from paystrata.sources.parquet import materialize, read_table, write_table
+from paystrata.synthetic.generator import write_delivery
 
 EARLIER_REFRESH_ENDS = date(2024, 10, 1)
 LOAD_BOUNDARIES = (date(2025, 1, 1), date(2025, 3, 1))
@@ -36,12 +46,32 @@ def bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return records.select("row_no", "feed", *business_columns, "_ingested_at")
 
 
-def csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
+def bronze_schema_evolution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show what senders put in columns that no schema declares, and that Bronze and Silver keep it.
+
+    Gives one row per filled cell as stored, and whether its record is ``in_silver``.
+    """
+    lake = Lake.temporary(spark)
+    landed = bronze.land(spark, _unpacked(spark, data_dir), lake.bronze)
+    traced = Layer(*(rows.withColumn("_row_no", F.col("row_no")) for rows in landed))
+    clean = silver.build_silver(traced, lake.silver)
+
+    def cells(layer: Layer) -> DataFrame:
+        found = {name: bronze.undeclared_values(t, "_row_no") for name, t in layer.by_name().items()}
+        return union_labelled(found, "feed").withColumnRenamed("_row_no", "row_no")
+
+    both = union_labelled({"bronze": cells(traced), "silver": cells(clean)}, "layer")
+    cell = ["row_no", "feed", "column_name", "stored_type", "number_value", "text_value"]
+    return both.groupBy(cell).agg(F.bool_or(F.col("layer") == "silver").alias("in_silver"))
+
+
+def csv_export(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Hand the raw feeds to another system as CSV, and prove it by importing the users again.
 
     All text survives, except that empty text and null tokens such as ``N/A`` come back as null.
+    The files last if they go to ``output_dir``, where they replace those of an earlier export.
     """
-    folder = scratch_folder(spark, "export")
+    folder = output_dir or scratch_folder(spark, "export")
     tables = read_raw(spark, data_dir).by_name()
     map_together(spark, lambda name: write_csv(tables[name], f"{folder}/{name}"), tables)
     return read_csv(spark, escape_glob(f"{folder}/{USERS.name}"), USERS.raw_columns, multiline=True)
@@ -113,12 +143,12 @@ def gold_kpi_by_user(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def gold_kpi_by_payment_method(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per payment method, largest amount first, to compare the gateways."""
-    return _kpi_table(spark, data_dir, gold.BY_METHOD)
+    return _label_table(spark, data_dir, gold.BY_METHOD)
 
 
 def gold_kpi_by_channel(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per channel, largest amount first, to compare the ways in which users pay."""
-    return _kpi_table(spark, data_dir, gold.BY_CHANNEL)
+    return _label_table(spark, data_dir, gold.BY_CHANNEL)
 
 
 def gold_kpi_by_method_channel(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -139,10 +169,35 @@ def gold_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     lake = Lake.temporary(spark)
     warehouse = lake.warehouse(spark)
     clean = silver.build_silver(read_raw(spark, data_dir), lake.silver)
-    gold.publish(gold.enrich(clean), warehouse)
+    publishing.publish(gold.enrich(clean), warehouse)
     return quality.inventory(warehouse.tables())
 
 
+def gold_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell readers which published figures have moved since the end of 2024, and by how much.
+
+    Gold is refreshed from the rows loaded by then, and again from all. Both versions stay readable.
+    """
+    raw, lake = read_raw(spark, data_dir), Lake.temporary(spark)
+    refresh(spark, _ingested_between(raw, None, LOAD_BOUNDARIES[0]), lake)
+    refresh(spark, raw, lake)
+    warehouse = lake.warehouse(spark)
+    old, new = (warehouse.open(number).tables() for number in warehouse.versions())
+    return gold_checks.restatements(old, new)
+
+
+def delivery_row_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Prove that a trip through plain CSV files loses no record, and say where the others end.
+
+    The raw tables are written out and refreshed from those files. Gives one row of counts per feed.
+    """
+    in_order = Layer(*(rows.orderBy("row_no") for rows in read_raw(spark, data_dir)))
+    lake = Lake.temporary(spark)
+    refresh(spark, write_delivery(in_order, scratch_folder(spark, "delivery")), lake)
+    facts, audit = lake.warehouse(spark).open().table(gold.FACTS), read_table(spark, lake.row_audit)
+    return quality.trace_rows(read_layer(spark, lake.bronze), audit, facts)
+
+
 def full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """The nightly job: from the archived CSV files through Bronze and Silver to Gold.
 
@@ -176,12 +231,15 @@ def silver_merge_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     lake = Lake.temporary(spark)
     base = _with_origin(read_raw(spark, data_dir), "base")
+
+    def build() -> None:
+        silver.build_silver(base, lake.silver)
+        prepare_merges(base, lake.silver)
+
     _, landed = run_together(
-        spark,
-        lambda: silver.build_silver(base, lake.silver),
-        lambda: bronze.land(spark, _unpacked(spark, data_dir), lake.bronze),
+        spark, build, lambda: bronze.land(spark, _unpacked(spark, data_dir), lake.bronze)
     )
-    merged = merge_delivery(_with_origin(landed, "delivery"), [base], lake.silver)
+    merged = merge_delivery(_with_origin(landed, "delivery"), lake.silver)
     return merged.transactions.select(*TRANSACTIONS.columns, "origin")
 
 
@@ -213,6 +271,11 @@ def _kpi_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return gold.in_reading_order(name, gold.KPI_TABLES[name](read_facts(spark, data_dir)))
 
 
+def _label_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    inputs = gold.label_inputs(read_facts(spark, data_dir), *gold.KPI_KEYS[name])
+    return gold.in_reading_order(name, gold.KPI_TABLES[name](materialize(inputs, "facts")))
+
+
 def _with_origin(layer: Layer, origin: str) -> Layer:
     return Layer(*(rows.withColumn("origin", F.lit(origin)) for rows in layer))
 

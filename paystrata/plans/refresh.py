@@ -1,23 +1,24 @@
 """The full refresh: Bronze, Silver, quality checks, facts and KPIs, resumable at any stage.
 
-Each stage reads what the stage before it stored. Silver is checked before Gold is touched, so a
-failed check leaves the previous Gold in place.
+Each stage reads what the stage before it stored. Silver is checked before Gold is written, and Gold
+before it is published. Until then, and after any failure, readers get the previous Gold.
 """
 
 import logging
 from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import datetime
-from functools import cache
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
 from paystrata.operators.reshape import union_labelled
-from paystrata.plans import bronze, gold, quality, silver
+from paystrata.plans import bronze, gold, publishing, quality, silver
+from paystrata.session import run_together
 from paystrata.sources.delivery import Delivery
 from paystrata.sources.feeds import Layer, read_layer
 from paystrata.sources.files import read_note, scratch_folder, write_note
+from paystrata.sources.parquet import write_table
 from paystrata.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -45,6 +46,11 @@ class Lake:
     def silver(self) -> str:
         return f"{self.folder}/silver"
 
+    @property
+    def row_audit(self) -> str:
+        """The table of each feed's rows in, out and discarded in the latest refresh."""
+        return f"{self.folder}/row_audit"
+
     @property
     def progress(self) -> str:
         return f"{self.folder}/_progress"
@@ -68,27 +74,40 @@ def refresh(
     first, and can stop the run by raising.
     """
     warehouse = lake.warehouse(spark)
+    draft = warehouse.draft()
     from_files = isinstance(source, Delivery)
+    layers: dict[str, Layer] = {}
 
-    @cache
     def stored(folder: str) -> Layer:
-        return read_layer(spark, folder)
+        return layers.get(folder) or read_layer(spark, folder)
 
     def land() -> None:
         if from_files:
-            bronze.land(spark, source, lake.bronze, loaded_at)
+            layers[lake.bronze] = bronze.land(spark, source, lake.bronze, loaded_at)
+
+    def raw() -> Layer:
+        return stored(lake.bronze) if from_files else source
 
     def clean() -> None:
-        silver.build_silver(stored(lake.bronze) if from_files else source, lake.silver)
+        layers[lake.silver] = silver.build_silver(raw(), lake.silver)
+
+    def audit() -> None:
+        counts = write_table(quality.row_audit(raw(), stored(lake.silver)), lake.row_audit)
+        for row in counts.collect():
+            log.info("%s: %d rows in, %d out, %d discarded", *row)
 
     def check() -> None:
-        quality.enforce(quality.check_layer(stored(lake.silver)))
+        run_together(spark, audit, lambda: quality.enforce(quality.check_layer(stored(lake.silver))))
 
     def store_facts() -> None:
-        gold.publish_facts(gold.enrich(stored(lake.silver)), warehouse)
+        draft.replace(gold.FACTS, gold.enrich(stored(lake.silver)))
 
     def store_kpis() -> None:
-        gold.publish_kpis(warehouse)
+        if gold.FACTS in draft.names():
+            publishing.complete(draft, warehouse)
+        else:
+            # The run stopped just after publishing, so only the catalog can be behind.
+            warehouse.register(warehouse.open())
 
     steps = list(zip(STAGES, (land, clean, check, store_facts, store_kpis)))
     for stage, step in steps[_stages_done(spark, lake, run_id) :]:
@@ -99,10 +118,9 @@ def refresh(
         step()
     write_note(spark, lake.progress, "")
 
-    layers = {"bronze": stored(lake.bronze).by_name()} if from_files else {}
-    layers["silver"] = stored(lake.silver).by_name()
-    layers["gold"] = {name: warehouse.table(name) for name in gold.TABLES}
-    listings = {layer: quality.inventory(tables) for layer, tables in layers.items()}
+    contents = {"bronze": stored(lake.bronze).by_name()} if from_files else {}
+    contents |= {"silver": stored(lake.silver).by_name(), "gold": warehouse.tables()}
+    listings = {layer: quality.inventory(tables) for layer, tables in contents.items()}
     return union_labelled(listings, "layer").drop("column_count")
 
 

@@ -5,6 +5,8 @@ copy is valid. Ids compare exactly, and null matches null. Columns that cleaning
 through unchanged.
 """
 
+from collections import Counter
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -69,6 +71,18 @@ def busy_transactions(details: DataFrame) -> HotKeys | None:
     return find_hot_keys(details, TRANSACTIONS.key, spread_by=DETAILS.key)
 
 
+def busy_payers(transactions: DataFrame, busy: HotKeys | None) -> HotKeys | None:
+    """The users with very many details: through many transactions, or through ``busy`` ones."""
+    users = busy_users(transactions)
+    salts = Counter(users.salts if users else {})
+    if busy:
+        theirs = transactions.where(F.col(busy.key).isin(list(busy.salts)))
+        order = ["row_no"] if "row_no" in theirs.columns else [USERS.key]
+        for row in first_per_key(theirs, busy.key, order).select(busy.key, USERS.key).collect():
+            salts[row.user_id] += busy.salts[row.transaction_id]
+    return HotKeys(USERS.key, salts, spread_by=DETAILS.key) if salts else None
+
+
 def attach_payers(transactions: DataFrame, payers: DataFrame, hot: HotKeys | None) -> DataFrame:
     """Keep the transactions of known users, add those users' other columns and parse the time.
 

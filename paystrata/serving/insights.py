@@ -114,35 +114,33 @@ def user_concentration(by_user: DataFrame, count: int = BEST_USERS) -> DataFrame
     )
 
 
-def executive_insights(
-    by_cell: DataFrame, by_channel: DataFrame, by_user: DataFrame, by_method: DataFrame
-) -> DataFrame:
-    """Four findings as ``insight``, ``subject`` and ``value``, null where there is no evidence."""
+def subject(insight: str) -> Column:
+    """What a finding is about, from the row of its evidence. An unknown label shows as ``?``."""
 
     def label(name: str) -> Column:
         return F.coalesce(F.col(name), F.lit("?"))
 
-    def finding(evidence: DataFrame, subject: Column, value: Column) -> DataFrame:
-        return evidence.agg(F.max(subject).alias("subject"), F.max(value).alias("value"))
+    return {
+        "friction": lambda: F.concat_ws(" + ", *map(label, gold.CELL)),
+        "latency_gap": lambda: F.concat_ws(" vs ", label("slowest_channel"), label("fastest_channel")),
+        "user_concentration": lambda: F.lit(f"top {BEST_USERS}"),
+        "method_concentration": lambda: title_case(label("payment_method")),
+    }[insight]()
+
 
+def executive_insights(
+    by_cell: DataFrame, by_channel: DataFrame, by_user: DataFrame, by_method: DataFrame
+) -> DataFrame:
+    """Four findings as ``insight``, ``subject`` and ``value``, null where there is no evidence."""
+    top_method = method_concentration(by_method).where("is_top")
+    evidence = {
+        "friction": (top_failing_cells(by_cell, 1), F.col("failure_rate")),
+        "latency_gap": (channel_latency_gap(by_channel), F.col("ratio")),
+        "user_concentration": (user_concentration(by_user), F.col("top_users_share")),
+        "method_concentration": (top_method, F.col("share_pct") / 100),
+    }
     findings = {
-        "friction": finding(
-            top_failing_cells(by_cell, 1),
-            F.concat_ws(" + ", *map(label, gold.CELL)),
-            F.col("failure_rate"),
-        ),
-        "latency_gap": finding(
-            channel_latency_gap(by_channel),
-            F.concat_ws(" vs ", label("slowest_channel"), label("fastest_channel")),
-            F.col("ratio"),
-        ),
-        "user_concentration": finding(
-            user_concentration(by_user), F.lit(f"top {BEST_USERS}"), F.col("top_users_share")
-        ),
-        "method_concentration": finding(
-            method_concentration(by_method).where("is_top"),
-            title_case(label("payment_method")),
-            F.col("share_pct") / 100,
-        ),
+        insight: row.agg(F.max(subject(insight)).alias("subject"), F.max(value).alias("value"))
+        for insight, (row, value) in evidence.items()
     }
     return union_labelled(findings, "insight")

@@ -1,6 +1,6 @@
 """The figures, chart series and formatted tables that a front end shows."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,11 +14,30 @@ from paystrata.sources.warehouse import Warehouse
 
 Kpis = Mapping[str, DataFrame]
 
+_FIGURES = {
+    "friction": {
+        "failure_rate": formats.as_percent,
+        "total_transactions": formats.as_whole,
+        "global_failure_rate": formats.as_percent,
+    },
+    "latency_gap": {
+        "slowest_ms": formats.as_milliseconds,
+        "fastest_ms": formats.as_milliseconds,
+        "ratio": formats.as_ratio,
+    },
+    "method_concentration": {
+        "total_amount": formats.as_money,
+        "share_pct": lambda percent: formats.as_whole(percent, "%"),
+        "success_rate": formats.as_percent,
+    },
+    "user_concentration": {"top_users_share": lambda share: formats.as_whole(share * 100, "%")},
+}
+
 
 def load_kpis(warehouse: Warehouse) -> Kpis:
-    """The six published KPI tables by name. Raises if Gold is missing."""
-    gold.open_published(warehouse, gold.KPI_TABLES)
-    return {name: warehouse.table(name) for name in gold.KPI_TABLES}
+    """The six KPI tables of the latest published version, by name. Raises if Gold is missing."""
+    published = warehouse.open()
+    return {name: published.table(name) for name in gold.KPI_TABLES}
 
 
 def scorecard(overall: DataFrame) -> DataFrame:
@@ -39,10 +58,37 @@ def scorecard(overall: DataFrame) -> DataFrame:
 
 def transposed(row: DataFrame) -> DataFrame:
     """A one-row table as one unformatted ``metric`` and ``value`` per column."""
-    values = {name: F.col(name).cast("string") for name in row.columns}
+    values = {
+        name: formats.as_plain(F.col(name)) if kind == "double" else F.col(name).cast("string")
+        for name, kind in row.dtypes
+    }
     return to_long(row, values, "metric", "value")
 
 
+def findings(kpis: Kpis) -> DataFrame:
+    """Every ``figure`` behind each ``insight``, with its ``subject``, ``value`` and ``shown`` text.
+
+    There are always ten rows. Where Gold holds no evidence, they are null.
+    """
+    evidence = {
+        "friction": insights.worst_cell(kpis[gold.BY_METHOD_CHANNEL], kpis[gold.OVERALL]),
+        "latency_gap": insights.channel_latency_gap(kpis[gold.BY_CHANNEL]),
+        "method_concentration": insights.method_concentration(kpis[gold.BY_METHOD]).where("is_top"),
+        "user_concentration": insights.user_concentration(kpis[gold.BY_USER]),
+    }
+
+    def figure(name: str, style: Callable[[Column], Column]) -> Column:
+        value = F.max(name).cast("double")
+        return F.struct(F.lit(name).alias("figure"), value.alias("value"), style(value).alias("shown"))
+
+    def figures(insight: str) -> DataFrame:
+        listed = F.array(*(figure(*named) for named in _FIGURES[insight].items())).alias("listed")
+        row = evidence[insight].agg(F.max(insights.subject(insight)).alias("subject"), listed)
+        return row.select("subject", F.inline("listed")).select("figure", "subject", "value", "shown")
+
+    return union_labelled({insight: figures(insight) for insight in _FIGURES}, "insight")
+
+
 def headlines(kpis: Kpis) -> DataFrame:
     """The four executive findings with their values formatted."""
     findings = insights.executive_insights(

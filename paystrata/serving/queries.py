@@ -127,6 +127,11 @@ def report_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     return presentation.report_tables(_published_kpis(spark, data_dir))
 
 
+def report_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten figures that the findings rest on, raw and formatted, so that a text can quote them."""
+    return presentation.findings(_published_kpis(spark, data_dir))
+
+
 def gold_adhoc_sql(
     spark: SparkSession, data_dir: str, question: str = MONTHLY_ROLL_UP
 ) -> DataFrame:
@@ -134,7 +139,7 @@ def gold_adhoc_sql(
 
     The default question adds the daily KPIs up to months.
     """
-    warehouse = gold.open_published(publish_to_scratch(spark, data_dir))
+    warehouse = publish_to_scratch(spark, data_dir)
     log.info("Tables available: %s", ", ".join(warehouse.names()))
     return warehouse.sql(question)
 

@@ -1,86 +1,140 @@
-"""Named tables in the session's catalog, each stored as plain Parquet in one folder."""
+"""Sets of named Parquet tables that are published together, as numbered versions.
 
-from collections.abc import Iterable
+A new version is written beside the old ones and becomes the published one by a single marker file.
+So a reader gets all tables of one version, and a writer that fails changes nothing that is read.
+Old versions are never deleted. There must be only one writer at a time.
+"""
+
+import re
+from functools import cached_property
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
-from paystrata.sources.files import exists, qualified
-from paystrata.sources.parquet import COMPLETE, MARK_COMPLETE
+from paystrata.sources import files
+from paystrata.sources.parquet import COMPLETE, MARK_COMPLETE, read_table
+
+_PUBLISHED = "_published"
 
 
 class MissingTablesError(RuntimeError):
     """Tables were asked for that have not been published."""
 
 
-class Warehouse:
-    """A catalog database whose tables lie at ``<folder>/<table name>``."""
+class Version:
+    """The tables of one version, at ``<warehouse folder>/v<number>/<table name>``."""
 
-    def __init__(self, spark: SparkSession, folder: str, database: str = "gold"):
+    def __init__(self, spark: SparkSession, warehouse_folder: str, number: int):
         self.spark = spark
-        self.folder = qualified(spark, folder)
-        self.database = database
+        self.number = number
+        self.folder = f"{warehouse_folder}/v{number}"
+        self._opened: dict[str, DataFrame] = {}
 
     def replace(self, name: str, rows: DataFrame) -> None:
-        """Create the table, or replace both its files and its catalog entry."""
-        self._create_database()
-        writer = rows.write.options(**MARK_COMPLETE, path=self._path(name))
-        writer.saveAsTable(self._full_name(name), format="parquet", mode="overwrite")
-
-    def attach(self, names: Iterable[str]) -> "Warehouse":
-        """Make stored tables available by name in a session that did not write them."""
-        names = list(names)
-        missing = [name for name in names if not self._is_stored(name)]
-        if missing:
-            raise MissingTablesError(
-                f"{self.folder} has no published {', '.join(missing)}. Run a refresh first."
-            )
-        self._create_database()
-        for name in names:
-            if self.spark.catalog.tableExists(self._full_name(name)):
-                self.spark.catalog.refreshTable(self._full_name(name))
-            else:
-                self.spark.catalog.createTable(self._full_name(name), self._path(name), "parquet")
-        return self
+        """Write a table of a version that is still a draft."""
+        if files.exists(self.spark, f"{self.folder}/{_PUBLISHED}"):
+            raise ValueError(f"{self.folder} is published, and cannot change")
+        rows.write.options(**MARK_COMPLETE).parquet(self.path(name), mode="overwrite")
+        self._opened[name] = read_table(self.spark, self.path(name), rows.schema)
+
+    def path(self, name: str) -> str:
+        """Where a table's files lie."""
+        return f"{self.folder}/{name}"
 
     def table(self, name: str) -> DataFrame:
         """Read a table by its name."""
-        return self.spark.table(self._full_name(name))
+        if name not in self._opened:
+            if name not in self.names():
+                raise MissingTablesError(f"{self.folder} has no {name}. Run a refresh first.")
+            self._opened[name] = read_table(self.spark, self.path(name))
+        return self._opened[name]
 
     def names(self) -> list[str]:
-        """The tables that can be queried."""
-        shown = self.spark.sql(f"SHOW TABLES IN `{self.database}`").collect()
-        return [row.tableName for row in shown if not row.isTemporary]
+        """The tables that are completely written."""
+        markers = files.matching(self.spark, f"{files.escape_glob(self.folder)}/*/{COMPLETE}")
+        return [marker.split("/")[-2] for marker in markers]
 
     def tables(self) -> dict[str, DataFrame]:
         """All of them by name."""
         return {name: self.table(name) for name in self.names()}
 
     def sql(self, question: str) -> DataFrame:
-        """Answer a query that names the tables without their database.
+        """Answer a query over the tables' names.
 
-        It runs as a subquery, so a statement that would change a table does not parse.
+        The names are bound within the statement, so callers share no state. The query runs as a
+        subquery, so a statement that would change a table does not parse.
         """
-        previous = self.spark.catalog.currentDatabase()
-        self.spark.catalog.setCurrentDatabase(self.database)
-        try:
-            return self.spark.sql(f"SELECT * FROM (\n{question.strip().rstrip(';')}\n)")
-        finally:
-            self.spark.catalog.setCurrentDatabase(previous)
-
-    def _create_database(self) -> None:
+        tables = self.tables()
+        names = ", ".join(f"`{name}` AS (SELECT * FROM {{{name}}})" for name in tables)
+        query = question.strip().rstrip(";").replace("{", "{{").replace("}", "}}")
+        return self.spark.sql(f"WITH {names} SELECT * FROM (\n{query}\n)", **tables)
+
+
+class Warehouse:
+    """A folder of versions, and a catalog database that names the latest one's tables."""
+
+    def __init__(self, spark: SparkSession, folder: str, database: str = "gold"):
+        self.spark = spark
+        self.folder = files.qualified(spark, folder)
+        self.database = database
+
+    def versions(self) -> list[int]:
+        """The numbers of the published versions, oldest first."""
+        markers = files.matching(self.spark, f"{files.escape_glob(self.folder)}/v*/{_PUBLISHED}")
+        return sorted(int(re.search(r"/v(\d+)/[^/]+$", marker)[1]) for marker in markers)
+
+    def draft(self) -> Version:
+        """The next version, with whatever an unfinished run has already written to it."""
+        return Version(self.spark, self._claimed_folder, max(self.versions(), default=0) + 1)
+
+    def publish(self, draft: Version) -> None:
+        """Make a draft the latest version."""
+        files.write_note(self.spark, f"{draft.folder}/{_PUBLISHED}", "")
+        self.register(draft)
+
+    def open(self, number: int | None = None) -> Version:
+        """The latest published version, or an earlier one."""
+        published = [found for found in self.versions() if number in (None, found)]
+        if not published:
+            wanted = "tables" if number is None else f"version {number}"
+            raise MissingTablesError(f"{self.folder} has no published {wanted}. Run a refresh first.")
+        return Version(self.spark, self.folder, published[-1])
+
+    def register(self, version: Version) -> None:
+        """Point the catalog's names at a version, one by one, for tools that know no versions."""
+        if not version.folder.startswith(f"{self._claimed_folder}/"):
+            raise ValueError(f"{version.folder} is no version of {self.folder}")
+        known = self.names()
+        for name in version.names():
+            table, path = f"`{self.database}`.`{name}`", version.path(name)
+            if name in known:
+                self.spark.sql(f"ALTER TABLE {table} SET LOCATION {_literal(path)}")
+            else:
+                self.spark.catalog.createTable(table, path, "parquet", version.table(name).schema)
+
+    def names(self) -> list[str]:
+        """The tables that the catalog lists."""
+        shown = self.spark.sql(f"SHOW TABLES IN `{self.database}`").collect()
+        return [row.tableName for row in shown if not row.isTemporary]
+
+    def tables(self) -> dict[str, DataFrame]:
+        """All of those, read through the catalog."""
+        return {name: self.spark.table(f"`{self.database}`.`{name}`") for name in self.names()}
+
+    def sql(self, question: str) -> DataFrame:
+        """Answer a query over the latest version."""
+        return self.open().sql(question)
+
+    @cached_property
+    def _claimed_folder(self) -> str:
         """Tie the database to the folder, so that one name never stands for two warehouses."""
-        literal = self.folder.replace("\\", "\\\\").replace("'", "\\'")
-        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.database}` LOCATION '{literal}'")
+        location = _literal(self.folder)
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.database}` LOCATION {location}")
         location = self.spark.catalog.getDatabase(self.database).locationUri
         if self.folder not in (location, unquote(location)):
             raise ValueError(f"Database {self.database} belongs to {location}, not {self.folder}")
+        return self.folder
 
-    def _is_stored(self, name: str) -> bool:
-        return exists(self.spark, f"{self._path(name)}/{COMPLETE}")
-
-    def _path(self, name: str) -> str:
-        return f"{self.folder}/{name}"
 
-    def _full_name(self, name: str) -> str:
-        return f"`{self.database}`.`{name}`"
+def _literal(text: str) -> str:
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"

@@ -54,12 +54,15 @@ def sample_exact_count(spark: SparkSession, data_dir: str) -> DataFrame:
     return sample.select("row_no", "position", *TRANSACTIONS.columns)
 
 
-def sample_users_with_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def sample_users_with_history(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Write a tenth of the users with everything that hangs on them, as a small copy to develop on.
 
-    Nothing is cleaned. Gives the table, row number and id of each extracted row.
+    Nothing is cleaned. Gives the table, row number and id of each extracted row. The copy lasts if
+    it goes to ``output_dir``.
     """
-    folder = scratch_folder(spark, "extract")
+    folder = output_dir or scratch_folder(spark, "extract")
     extract = extracts.extract_users(read_raw(spark, data_dir), EXTRACT_SHARE, SEED, folder)
     records = {
         feed.name: rows.select("row_no", F.col(feed.key).alias("record_id"))

@@ -5,7 +5,9 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 
 from paystrata.definitions import all_queries, sql_definition
+from paystrata.tuning import HOT_KEY_ROWS, LARGE_TABLE_BYTES
 from tests.comparing import assert_matches_sql
+from tests.plans import executed_plans
 
 QUERIES = all_queries()
 # Queries without a definition have tests of their own, and here only need to bear empty tables.
@@ -19,24 +21,35 @@ UNSCALABLE_STEPS = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython",
 
 
 def check(spark, name, folder):
-    result, statement = QUERIES[name](spark, folder), sql_definition(QUERIES[name])
-    plan = result._jdf.queryExecution().executedPlan().toString()
-    assert not [step for step in UNSCALABLE_STEPS if step in plan]
-    if statement:
-        assert_matches_sql(result, folder, statement)
-    else:
-        result.collect()
+    with executed_plans(spark) as plans:
+        result, statement = QUERIES[name](spark, folder), sql_definition(QUERIES[name])
+        if statement:
+            assert_matches_sql(result, folder, statement)
+        else:
+            result.collect()
+    assert not [plan for plan in plans for step in UNSCALABLE_STEPS if step in plan]
 
 
 @pytest.fixture(scope="module")
 def outcomes(request, spark):
-    """The selected cases, run several at a time because each is too small to fill the machine."""
+    """The selected cases, run several at a time because each is too small to fill the machine.
+
+    On the awkward tables, the streams, upserts and merge also salt their joins as for large ones.
+    """
+    salting = spark.newSession()
+    salting.conf.set(LARGE_TABLE_BYTES, "1")
+    salting.conf.set(HOT_KEY_ROWS, "5")
+
+    def session(name, dataset):
+        is_live = name.startswith("stream_") or name.endswith(("_upsert", "_merge_delivery"))
+        return salting if is_live and dataset == "awkward_dir" else spark
+
     tests = request.session.items
     selected = [test.callspec.params for test in tests if test.module is request.module]
     pool = ThreadPoolExecutor(max_workers=5)
     yield {
         (case["name"], case["dataset"]): pool.submit(
-            check, spark, case["name"], request.getfixturevalue(case["dataset"])
+            check, session(**case), case["name"], request.getfixturevalue(case["dataset"])
         )
         for case in selected
     }

@@ -6,11 +6,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from paystrata.operators.live import LiveCounts
-from paystrata.plans import gold
+from paystrata.plans import gold, silver
 from paystrata.plans.incremental import DailyKpis
+from paystrata.plans.merge import merge_delivery, prepare_merges
 from paystrata.sources.changelog import ChangeLog, additions, removals
 from paystrata.sources.feeds import Layer, read_raw
+from paystrata.streaming.summaries import SessionStream
 from tests.comparing import assert_same_rows, rows_of
+from tests.plans import records_read
 
 
 @pytest.fixture
@@ -78,3 +81,42 @@ def test_a_load_rewrites_only_its_days_and_can_empty_one(spark, raw_layer, tmp_p
     assert_same_rows(stored, [(1, 1), (3, 2)])
     written = spark.read.parquet(str(Path(tmp_path, "days", "batch=2")))
     assert_same_rows(written.select(F.dayofmonth("transaction_date"), "_sign"), [(2, -1), (3, 1)])
+
+
+@pytest.fixture
+def one_payment(raw_layer):
+    """A new payment of the busiest user, with its detail, and a user who has not paid yet."""
+    return raw_layer(
+        [("U-new", "Ana", None, None)],
+        [("T-new", "U000000001", 10.0, "success", "2024-06-03 12:00:00")],
+        [("D-new", "T-new", "card", "web", 1.0)],
+        first_row_no=2**60,
+    )
+
+
+def test_a_small_load_reads_a_small_part_of_the_state(spark, medium_dir, one_payment, tmp_path):
+    raw, days = read_raw(spark, medium_dir), DailyKpis(spark, str(tmp_path))
+    days.apply(1, raw)
+    history, before = sum(rows.count() for rows in raw), records_read(spark)
+    days.apply(2, one_payment)
+    assert (after := records_read(spark)) - before < history / 10
+    days.result().collect()
+    assert records_read(spark) - after < 1_000
+
+
+def test_one_payment_changes_at_most_three_sessions(spark, medium_dir, one_payment, tmp_path):
+    raw = read_raw(spark, medium_dir)
+    job = SessionStream(spark, str(tmp_path), raw.users)
+    job.update(0, raw.transactions)
+    job.update(1, one_payment.transactions)
+    assert 1 <= job.sessions.changes(1).count() <= 3
+
+
+def test_a_small_merge_reads_a_small_part_of_history(spark, medium_dir, one_payment, tmp_path):
+    raw = read_raw(spark, medium_dir)
+    sizes = [rows.count() for rows in silver.build_silver(raw, str(tmp_path))]
+    prepare_merges(raw, str(tmp_path))
+    before = records_read(spark)
+    merged = merge_delivery(one_payment, str(tmp_path))
+    assert records_read(spark) - before < sum(sizes) / 10
+    assert [rows.count() - 1 for rows in merged] == sizes

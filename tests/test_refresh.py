@@ -4,12 +4,14 @@ from datetime import date, datetime
 
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from paystrata import cli
-from paystrata.audit.flows import gold_agreement
-from paystrata.plans import gold, quality, silver
+from paystrata.audit.queries import gold_consistency_checks
+from paystrata.plans import gold, gold_checks, publishing, quality, silver
 from paystrata.plans.refresh import Lake, refresh
 from paystrata.serving import insights, presentation
+from paystrata.session import map_together
 from paystrata.sources.delivery import Delivery
 from paystrata.sources.warehouse import MissingTablesError, Warehouse
 from paystrata.synthetic.defects import MISSING_USER
@@ -110,12 +112,17 @@ def test_overall_can_be_read_one_metric_per_row(kpis):
     metrics = dict(rows_of(presentation.transposed(kpis[gold.OVERALL])))
     assert list(metrics) == kpis[gold.OVERALL].columns
     assert (metrics["success_rate"], metrics["last_transaction_at"]) == ("1.25", str(LAST))
+    billions = kpis[gold.OVERALL].select(F.lit(6686254262.17).alias("total_amount"))
+    assert rows_of(presentation.transposed(billions)) == [("total_amount", "6686254262.17")]
 
 
 def test_gold_can_be_queried_through_a_catalog_that_never_saw_it(spark, lake):
     other = spark.newSession()
-    warehouse = gold.open_published(Warehouse(other, f"{lake.folder}/gold", "attached_later"))
-    assert set(warehouse.tables()) == set(gold.TABLES)
+    warehouse = Warehouse(other, f"{lake.folder}/gold", "attached_later")
+    for _ in range(2):
+        warehouse.register(warehouse.open())
+        assert set(warehouse.tables()) == set(gold.TABLES)
+        assert other.table(f"attached_later.{gold.FACTS}").count() == 6
     answer = warehouse.sql("SELECT user_id FROM gold_kpi_by_user ORDER BY revenue DESC;")
     assert rows_of(answer) == [("U00003",), ("U00002",), ("U00001",)]
     assert other.catalog.currentDatabase() == "default"
@@ -128,7 +135,7 @@ def test_analysts_cannot_change_gold(spark, lake):
 
 def test_a_database_name_stands_for_one_warehouse(spark, lake, tmp_path):
     with pytest.raises(ValueError, match="belongs to"):
-        Warehouse(spark, str(tmp_path), lake.database).replace(gold.OVERALL, spark.range(1))
+        Warehouse(spark, str(tmp_path), lake.database).draft()
 
 
 def test_missing_gold_is_reported_clearly(spark, tmp_path):
@@ -138,11 +145,52 @@ def test_missing_gold_is_reported_clearly(spark, tmp_path):
         cli.main(["report", str(tmp_path)])
 
 
-def test_a_doubled_table_does_not_agree_with_the_facts(spark, lake):
-    tables = lake.warehouse(spark).tables()
-    tables[gold.BY_CHANNEL] = tables[gold.BY_CHANNEL].union(tables[gold.BY_CHANNEL])
-    mismatches = gold_agreement(tables).where("NOT agrees")
-    assert rows_of(mismatches) == [(gold.BY_CHANNEL, "total_amount", 4200, 2100, False)]
+def test_two_warehouses_answer_from_their_own_tables_at_the_same_time(spark, tmp_path):
+    warehouses = [Warehouse(spark, f"{tmp_path}/{n}", f"neighbour_{n}") for n in range(2)]
+    for number, warehouse in enumerate(warehouses):
+        draft = warehouse.draft()
+        draft.replace("figures", spark.range(number, number + 1, 1, 1))
+        warehouse.publish(draft)
+
+    def ask(number):
+        return tuple(warehouses[number].sql("SELECT id, '{braces}' FROM figures").first())
+
+    assert map_together(spark, ask, [0, 1] * 15) == [(0, "{braces}"), (1, "{braces}")] * 15
+
+
+def test_doubled_stale_and_wrong_tables_do_not_agree_with_the_facts(spark, lake):
+    assert gold_consistency_checks(spark, lake.folder).where("NOT agrees").isEmpty()
+    tables, on_web = lake.warehouse(spark).tables(), (F.col("channel") == "web").cast("int")
+    tables[gold.BY_METHOD] = tables[gold.BY_METHOD].union(tables[gold.BY_METHOD])
+    tables[gold.BY_DAY] = tables[gold.BY_DAY].where("transaction_date < '2024-02-01'")
+    tables[gold.BY_CHANNEL] = tables[gold.BY_CHANNEL].withColumns(
+        {name: F.col(name) + on_web for name in ("total_transactions", "success_rate")}
+    )
+    assert_same_rows(
+        gold_checks.agreement(tables).where("NOT agrees").drop("agrees"),
+        [
+            (gold.BY_METHOD, "rows", 4, 4, "bank_transfer"),
+            (gold.BY_CHANNEL, "total_transactions", 3, 1, "web"),
+            (gold.BY_CHANNEL, "success_rate", 3, 1, "web"),
+            *((gold.BY_DAY, name, 3, 1, "2024-02-01") for name in ("rows", *gold.DAY_MEASURES[:4])),
+        ],
+    )
+
+
+def test_the_old_version_is_read_until_a_right_new_one_is_complete(spark, lake, monkeypatch):
+    facts = lake.warehouse(spark).open().table(gold.FACTS)
+    warehouse = Lake.temporary(spark).warehouse(spark)
+    old = publishing.publish(facts.where("user_id != 'U00003'"), warehouse)
+    with monkeypatch.context() as broken, pytest.raises(quality.QualityError, match=gold.BY_DAY):
+        broken.setitem(gold.KPI_TABLES, gold.BY_DAY, lambda rows: gold.kpi_by_day(rows).limit(1))
+        publishing.publish(facts, warehouse)
+    assert rows_of(warehouse.sql("SELECT total_amount FROM gold_kpi_overall")) == [(700,)]
+
+    new = publishing.publish(facts.where("user_id != 'U00002'"), warehouse)
+    assert warehouse.tables()[gold.OVERALL].first().total_amount == 1800
+    changes = gold_checks.restatements(old.tables(), new.tables())
+    of_users = changes.where(F.col("table_name") == gold.BY_USER).select("key_1", "change")
+    assert_same_rows(of_users, [("U00002", "removed"), ("U00003", "added")])
 
 
 def test_a_stopped_refresh_hides_gold_and_resumes_where_it_stopped(spark, delivery):
@@ -156,7 +204,7 @@ def test_a_stopped_refresh_hides_gold_and_resumes_where_it_stopped(spark, delive
     with pytest.raises(InterruptedError):
         refresh(spark, delivery, lake, "monday", before_stage=stop_once_before_kpis)
     with pytest.raises(MissingTablesError):
-        gold.open_published(lake.warehouse(spark), [gold.FACTS])
+        lake.warehouse(spark).open()
 
     fresh_catalog = Lake(lake.folder, "after_restart")
     report = refresh(spark, delivery, fresh_catalog, "monday", before_stage=stop_once_before_kpis)
@@ -170,7 +218,7 @@ def test_a_failed_check_keeps_gold_and_another_run_starts_anew(spark, delivery,
     with monkeypatch.context() as broken, pytest.raises(quality.QualityError):
         broken.setattr(silver, "clean_details", lambda raw, transactions: raw)
         refresh(spark, delivery, lake, "monday")
-    assert gold.open_published(lake.warehouse(spark)).table(gold.FACTS).count() == 6
+    assert lake.warehouse(spark).open().table(gold.FACTS).count() == 6
     assert_same_rows(refresh(spark, delivery, lake, "tuesday"), STORED)
 
 
@@ -179,9 +227,11 @@ def test_command_line_from_generated_files_to_report(spark, tmp_path, capsys):
     cli.main(["generate", raw])
     cli.main(["refresh", raw, *lake])
     cli.main(["tables", *lake])
+    cli.main(["check", *lake])
     cli.main(["list"])
     printed = capsys.readouterr().out
     assert "5008" in printed and gold.BY_DAY in printed and "linked_accounts: " in printed
+    assert "discarded" in printed
 
     output = ["--output", f"{tmp_path}/out"]
     cli.main(["report", *lake, *output])
@@ -190,6 +240,7 @@ def test_command_line_from_generated_files_to_report(spark, tmp_path, capsys):
     overall = spark.read.parquet(f"{tmp_path}/out/answer")
     assert_same_rows(spark.read.parquet(f"{tmp_path}/out/gold_kpi_overall"), overall)
     assert spark.read.parquet(f"{tmp_path}/out/scorecard").count() == 8
+    assert spark.read.parquet(f"{tmp_path}/out/evidence").count() == 10
 
     totals = overall.first()
     written = pd.concat(map(pd.read_csv, (tmp_path / "raw" / "transactions").glob("*.csv")))

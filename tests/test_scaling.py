@@ -18,6 +18,7 @@ from paystrata.sources.feeds import Layer, read_raw
 from paystrata.sources.parquet import materialize
 from paystrata.tuning import HOT_KEY_ROWS, LARGE_TABLE_BYTES
 from tests.comparing import assert_matches_sql, assert_same_rows, rows_of
+from tests.plans import executed_plans
 
 
 def plan_of(table):
@@ -63,15 +64,17 @@ def test_salting_changes_no_join_result_even_if_null_is_hot(table, how):
     child = table("id int, key string", enumerate(keys))
     parent = table("key string, value int", [("hot", 1), (None, 2), ("cold", 3)])
     hot = find_hot_keys(child, "key", spread_by="id")
-    assert (set(hot.values), hot.salts) == ({"hot", None, "hot orphan"}, 4)
+    assert hot.salts == {"hot": 4, None: 4, "hot orphan": 4}
     salted = join_parent(child, parent, ["key"], how, hot=hot)
     assert_same_rows(salted, join_parent(child, parent, ["key"], how))
 
 
 @pytest.mark.usefixtures("distributed")
-def test_adaptive_execution_can_split_both_joins_when_they_are_not_salted(settings, skewed):
+def test_adaptive_execution_can_split_both_joins_when_salting_is_not_enough(settings, skewed):
     with settings(
         {
+            LARGE_TABLE_BYTES: "1",
+            HOT_KEY_ROWS: "5000",
             "spark.sql.shuffle.partitions": "16",
             "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
             "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
@@ -98,6 +101,19 @@ def test_results_survive_losing_all_shuffle_output_while_running(spark, small_di
     running.result()
 
 
+@pytest.mark.usefixtures("distributed")
+def test_facts_without_hot_keys_take_five_shuffles(spark, small_dir):
+    assert plan_of(read_facts(spark, small_dir)).count("Exchange") == 5
+
+
+@pytest.mark.usefixtures("distributed")
+@pytest.mark.parametrize("name", [gold.BY_METHOD, gold.BY_CHANNEL])
+def test_tables_with_a_median_join_the_facts_once(spark, small_dir, name):
+    with executed_plans(spark) as plans:
+        all_queries()[name](spark, small_dir).collect()
+    assert re.findall(r"Join \[(\w+_id)", "".join(plans)) == ["user_id", "transaction_id"]
+
+
 def test_copies_are_dropped_before_the_shuffle(spark, small_dir):
     plan = plan_of(read_facts(spark, small_dir))
     assert len(re.findall(r"WindowGroupLimit .* Partial", plan)) == 3

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from paystrata.functions.dates import timestamp_literal
 from paystrata.plans import gold, quality, silver
-from paystrata.plans.merge import merge_delivery
+from paystrata.plans.merge import merge_delivery, prepare_merges
 from paystrata.sources.feeds import Layer, read_raw
 from tests.comparing import assert_same_rows, rows_of
 
@@ -98,7 +98,10 @@ def test_merge_admits_waiting_rows_but_never_replaces_a_rejected_id(raw_layer, t
         [("rejected", "U1", 5.0, "success", NOON), ("waits", "U1", 9.0, "failed", NOON)],
     )
     silver.build_silver(base, str(tmp_path))
-    merged = merge_delivery(later, [base], str(tmp_path))
+    with pytest.raises(FileNotFoundError, match="prepare_merges"):
+        merge_delivery(later, str(tmp_path))
+    prepare_merges(base, str(tmp_path))
+    merged = merge_delivery(later, str(tmp_path))
     assert_same_rows(merged.users.select("name"), [("Ana",), ("Luz",)])
     assert rows_of(merged.transactions.select("transaction_id", "amount")) == [("waits", 5.0)]
     assert rows_of(merged.details.select("detail_id", "payment_method")) == [("D1", "card")]
@@ -108,8 +111,9 @@ def test_merging_deliveries_and_repeating_one_equals_a_rebuild(spark, awkward_di
     raw, third = read_raw(spark, awkward_dir), F.floor(F.col("row_no") * 3 / 2**40)
     first, second, last = (Layer(*(rows.where(third == n) for rows in raw)) for n in range(3))
     silver.build_silver(first, f"{tmp_path}/merged")
-    merge_delivery(second, [first], f"{tmp_path}/merged")
+    prepare_merges(first, f"{tmp_path}/merged")
+    merge_delivery(second, f"{tmp_path}/merged")
     for _ in range(2):
-        merged = merge_delivery(last, [first, second], f"{tmp_path}/merged")
+        merged = merge_delivery(last, f"{tmp_path}/merged")
     for found, rebuilt in zip(merged, silver.build_silver(raw, f"{tmp_path}/rebuilt")):
         assert_same_rows(found, rebuilt)
