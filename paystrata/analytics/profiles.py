@@ -47,10 +47,11 @@ def with_payments(versions: DataFrame, payments: DataFrame) -> DataFrame:
     events = union_all([starts, payments.select("user_id", "created_at", "amount", "status")])
     events = materialize(events, "timeline")
     order = ["created_at", F.asc_nulls_last("version")]
+    revenue = money_sum(F.col("amount"), where=succeeded())
     totals = (
         running_maximum(events, "user_id", order, "version", "in_force")
         .where(F.isnull("version"))
         .groupBy("user_id", F.coalesce("in_force", F.lit(1)).alias("version"))
-        .agg(F.count("*").alias("payments"), money_sum(F.col("amount"), succeeded()).alias("revenue"))
+        .agg(F.count("*").alias("payments"), revenue.alias("revenue"))
     )
     return versions.join(totals, _VERSION, "left").fillna(0, ["payments", "revenue"])

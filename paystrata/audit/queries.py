@@ -87,7 +87,7 @@ def load_volume_checks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def gold_consistency_checks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Hold every key of each published KPI table against the facts, to catch a stale or damaged one.
+    """Hold each published KPI table against the facts, key by key, to catch a stale or wrong one.
 
     The folder may be a lake, whose latest Gold is checked. From raw tables, Gold is built first.
     """

@@ -8,6 +8,8 @@ and writes its own changes. An update whose batch is already stored does nothing
 """
 
 from collections.abc import Callable, Sequence
+from functools import partial, reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,6 +19,7 @@ from paystrata.operators.joins import join_parent, with_parent
 from paystrata.operators.lookups import among, near
 from paystrata.operators.reshape import union_all
 from paystrata.operators.skew import find_hot_keys
+from paystrata.session import map_together
 from paystrata.sources.changelog import BATCH, SIGN, ChangeLog, additions, removals, replacements
 from paystrata.sources.parquet import write_table
 
@@ -146,7 +149,7 @@ class LiveGroups(ChangeLog):
 
     This is for aggregates that cannot be taken back, such as a maximum. ``prepare`` must treat each
     row on its own, and ``summarize`` each of the ``groups``, giving one row or none. The source is
-    best sorted by the first group column, so that the pages of other groups are skipped.
+    best sorted by one of the group columns, so that the pages of other groups are skipped.
     """
 
     def __init__(
@@ -169,7 +172,8 @@ class LiveGroups(ChangeLog):
             self.commit(batch, additions(self._summarize(changes), batch))
             return
 
-        touched, nearby = changes.select(self._groups).distinct(), among(changes, self._groups[0])
+        touched = changes.select(self._groups).distinct()
+        nearby = reduce(and_, map_together(self.spark, partial(among, changes), self._groups))
 
         def in_touched_groups(rows: DataFrame) -> DataFrame:
             return join_parent(rows.where(nearby), touched, self._groups, "left_semi")

@@ -27,8 +27,8 @@ def agreement(tables: Tables) -> DataFrame:
     grains = F.expr(f"inline(array({', '.join(map(_key_of, gold.KPI_KEYS))}))")
     facts = tables[gold.FACTS].select(grains, "transaction_id", "amount", "status")
     expected = gold.summarize(facts, _KEY, *CHECKED)
-    # The overall table has its row even without facts.
-    claimed = _by_key(tables).where(f"table_name != '{gold.OVERALL}' OR NOT total_transactions <=> 0")
+    total_of_no_facts = F.expr(f"table_name = '{gold.OVERALL}' AND total_transactions <=> 0")
+    claimed = _by_key(tables).where(~total_of_no_facts)
 
     def verdict(measure: str) -> Column:
         first, second = F.col("claimed")[measure], F.col("expected")[measure]

@@ -132,7 +132,7 @@ class UserKpis(LiveKpis):
         user_days = _live_measures(
             f"{folder}/user_days",
             facts,
-            ["transaction_date", "user_id"],
+            ["user_id", "transaction_date"],
             "total_transactions",
             "total_amount",
             "revenue",

@@ -47,7 +47,7 @@ def merge_delivery(delivered: Layer, folder: str) -> Layer:
     """Append to the Silver tables in ``folder``, and return them as stored."""
     spark = delivered.users.sparkSession
     if not all(exists(spark, _held_path(folder, feed)) for feed in (TRANSACTIONS, DETAILS)):
-        raise FileNotFoundError(f"{folder} has no held rows. Call prepare_merges after building it.")
+        raise FileNotFoundError(f"{folder} has no held rows. Call prepare_merges first.")
     stored, path = read_layer(spark, folder), f"{folder}/{USERS.name}"
     new_users = silver.clean_users(_missing(delivered.users, stored.users, USERS))
     users = _append(new_users, stored.users, path)
@@ -67,7 +67,8 @@ def merge_delivery(delivered: Layer, folder: str) -> Layer:
 
         records = _missing(tried, table, feed)
         cleaned = clean(records, near(parents, tried, parent_key))
-        _append(without_parent(records.where("_new"), cleaned, feed.key), held, _held_path(folder, feed))
+        left_out = without_parent(records.where("_new"), cleaned, feed.key)
+        _append(left_out, held, _held_path(folder, feed))
         return tried, _append(cleaned, table, f"{folder}/{feed.name}")
 
     tried, transactions = merge(

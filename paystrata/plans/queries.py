@@ -57,7 +57,8 @@ def bronze_schema_evolution(spark: SparkSession, data_dir: str) -> DataFrame:
     clean = silver.build_silver(traced, lake.silver)
 
     def cells(layer: Layer) -> DataFrame:
-        found = {name: bronze.undeclared_values(t, "_row_no") for name, t in layer.by_name().items()}
+        tables = layer.by_name().items()
+        found = {name: bronze.undeclared_values(table, "_row_no") for name, table in tables}
         return union_labelled(found, "feed").withColumnRenamed("_row_no", "row_no")
 
     both = union_labelled({"bronze": cells(traced), "silver": cells(clean)}, "layer")

@@ -97,7 +97,8 @@ def refresh(
             log.info("%s: %d rows in, %d out, %d discarded", *row)
 
     def check() -> None:
-        run_together(spark, audit, lambda: quality.enforce(quality.check_layer(stored(lake.silver))))
+        cleaned = stored(lake.silver)
+        run_together(spark, audit, lambda: quality.enforce(quality.check_layer(cleaned)))
 
     def store_facts() -> None:
         draft.replace(gold.FACTS, gold.enrich(stored(lake.silver)))

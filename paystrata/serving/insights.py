@@ -117,14 +117,14 @@ def user_concentration(by_user: DataFrame, count: int = BEST_USERS) -> DataFrame
 def subject(insight: str) -> Column:
     """What a finding is about, from the row of its evidence. An unknown label shows as ``?``."""
 
-    def label(name: str) -> Column:
-        return F.coalesce(F.col(name), F.lit("?"))
+    def labels(*names: str) -> list[Column]:
+        return [F.coalesce(F.col(name), F.lit("?")) for name in names]
 
     return {
-        "friction": lambda: F.concat_ws(" + ", *map(label, gold.CELL)),
-        "latency_gap": lambda: F.concat_ws(" vs ", label("slowest_channel"), label("fastest_channel")),
+        "friction": lambda: F.concat_ws(" + ", *labels(*gold.CELL)),
+        "latency_gap": lambda: F.concat_ws(" vs ", *labels("slowest_channel", "fastest_channel")),
         "user_concentration": lambda: F.lit(f"top {BEST_USERS}"),
-        "method_concentration": lambda: title_case(label("payment_method")),
+        "method_concentration": lambda: title_case(*labels("payment_method")),
     }[insight]()
 
 

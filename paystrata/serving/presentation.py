@@ -77,14 +77,14 @@ def findings(kpis: Kpis) -> DataFrame:
         "user_concentration": insights.user_concentration(kpis[gold.BY_USER]),
     }
 
-    def figure(name: str, style: Callable[[Column], Column]) -> Column:
+    def figure(insight: str, name: str, style: Callable[[Column], Column]) -> Column:
         value = F.max(name).cast("double")
-        return F.struct(F.lit(name).alias("figure"), value.alias("value"), style(value).alias("shown"))
+        return F.struct(F.lit(name), F.max(insights.subject(insight)), value, style(value))
 
     def figures(insight: str) -> DataFrame:
-        listed = F.array(*(figure(*named) for named in _FIGURES[insight].items())).alias("listed")
-        row = evidence[insight].agg(F.max(insights.subject(insight)).alias("subject"), listed)
-        return row.select("subject", F.inline("listed")).select("figure", "subject", "value", "shown")
+        listed = F.array(*(figure(insight, *named) for named in _FIGURES[insight].items()))
+        row = evidence[insight].agg(listed.alias("listed"))
+        return row.select(F.inline("listed").alias("figure", "subject", "value", "shown"))
 
     return union_labelled({insight: figures(insight) for insight in _FIGURES}, "insight")
 

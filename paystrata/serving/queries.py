@@ -128,7 +128,7 @@ def report_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def report_findings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten figures that the findings rest on, raw and formatted, so that a text can quote them."""
+    """The ten figures that the findings rest on, raw and formatted, for a text to quote."""
     return presentation.findings(_published_kpis(spark, data_dir))
 
 

@@ -88,7 +88,8 @@ def first_line(spark: SparkSession, location: str) -> str:
             codecs = getattr(spark._jvm, "org.apache.hadoop.io.compress.CompressionCodecFactory")
             codec = codecs(system.getConf()).getCodec(path)
             stream = codec.createInputStream(stream) if codec else stream
-        lines = iter(java_io.BufferedReader(java_io.InputStreamReader(stream, "UTF-8")).readLine, None)
+        reader = java_io.BufferedReader(java_io.InputStreamReader(stream, "UTF-8"))
+        lines = iter(reader.readLine, None)
         return next((line for line in lines if line.strip(" \t\ufeff")), "").removeprefix("\ufeff")
     finally:
         stream.close()

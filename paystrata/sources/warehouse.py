@@ -96,8 +96,8 @@ class Warehouse:
         """The latest published version, or an earlier one."""
         published = [found for found in self.versions() if number in (None, found)]
         if not published:
-            wanted = "tables" if number is None else f"version {number}"
-            raise MissingTablesError(f"{self.folder} has no published {wanted}. Run a refresh first.")
+            wanted = "published tables" if number is None else f"version {number}"
+            raise MissingTablesError(f"{self.folder} has no {wanted}. Run a refresh first.")
         return Version(self.spark, self.folder, published[-1])
 
     def register(self, version: Version) -> None:

@@ -130,8 +130,8 @@ class SessionStream(SilverStream):
             slots = F.sequence(_slot_of("session_start") - margin, _slot_of("session_end") + margin)
             return sessions.withColumn("slot", F.explode(slots))
 
-        place = ["user_id", "slot"]
-        reached = at_each_slot(near(stored, changed, "user_id"), 1).join(changed, place, "left_semi")
+        place, nearby = ["user_id", "slot"], near(stored, changed, "user_id")
+        reached = at_each_slot(nearby, 1).join(changed, place, "left_semi")
         outdated = write_table(reached.drop("slot").distinct(), f"{self.sessions.folder}/touched")
         theirs = at_each_slot(outdated, 0)
         days = theirs.select(F.to_date(from_epoch_seconds(F.col("slot") * SESSION_GAP)).alias(_DAY))

@@ -112,7 +112,7 @@ def generate_feeds(
 
 
 def write_delivery(feeds: Layer, folder: str) -> Delivery:
-    """Replace one CSV output per feed in ``folder``, in the rows' own order, ready for a refresh."""
+    """Replace one CSV output per feed in ``folder``, in the rows' own order, for a refresh."""
     spark = feeds.users.sparkSession
     tables = {feed.name: rows.select(*feed.columns) for feed, rows in feeds.by_feed()}
     map_together(spark, lambda name: write_csv(tables[name], f"{folder}/{name}"), tables)

@@ -1,6 +1,6 @@
 """Ready-to-run queries against figures worked out by hand. All records in here are made up."""
 
-from datetime import date, datetime
+from datetime import date, datetime, time
 
 import pytest
 
@@ -65,7 +65,11 @@ EXPECTED = {
         (FEB, 1300, 0, 0, 50, 0, 1200, 150),
         (MAR, 150, 0, 50, 0, 0, 150, 50),
     ],
-    "cohort_retention": [(JAN, 0, 2, 2, 1, 1300), (JAN, 1, 2, 1, 0.5, 150), (JAN, 2, 2, 1, 0.5, 50)],
+    "cohort_retention": [
+        (JAN, 0, 2, 2, 1, 1300),
+        (JAN, 1, 2, 1, 0.5, 150),
+        (JAN, 2, 2, 1, 0.5, 50),
+    ],
     "monthly_top_users": [
         (JAN, "U2", 1, 1200, 12 / 13, None),
         (JAN, "U1", 2, 100, 1 / 13, None),
@@ -206,8 +210,8 @@ def test_a_stopped_feed_stays_missing_and_a_doubled_load_is_high(table):
     mondays = [date.fromisocalendar(2024, week, 1) for week in range(1, 10)]
 
     def feed(*counts):
-        loads = [datetime(*day.timetuple()[:3]) for day, n in zip(mondays, counts) for _ in range(n)]
-        return table("ingested_at timestamp_ntz", [(load,) for load in loads])
+        loads = [[(datetime.combine(day, time()),)] * n for day, n in zip(mondays, counts)]
+        return table("ingested_at timestamp_ntz", sum(loads, []))
 
     raw = Layer(feed(), feed(100, 104, 96, 200, 100, 30, 100, 100), feed(100, 100))
     verdicts = {row[:2]: row.verdict for row in load_volumes(raw, as_of=mondays[-1]).collect()}
@@ -215,7 +219,8 @@ def test_a_stopped_feed_stays_missing_and_a_doubled_load_is_high(table):
     def on_mondays(name):
         return " ".join(verdicts[name, day] for day in mondays)
 
-    assert on_mondays("transactions") == "unknown normal normal high normal low normal normal missing"
+    up_and_down = "unknown normal normal high normal low normal normal missing"
+    assert on_mondays("transactions") == up_and_down
     assert on_mondays("transaction_details") == "unknown normal" + " missing" * 7
     assert on_mondays("users") == " ".join(["missing"] * 9)
 
