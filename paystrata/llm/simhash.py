@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from paystrata.llm.anchor_join import link_close_fingerprints
-from paystrata.llm.documents import KEY, KEY_SCHEMA, join_findings, keyed_texts
+from paystrata.llm.documents import KEY, KEY_SCHEMA, key_columns, keyed_texts
 from paystrata.llm.shards import Columns, Words, map_shards
 from paystrata.llm.staging import store
 from paystrata.llm.vectors import expand, run_starts
@@ -70,9 +70,10 @@ def keep_one_per_group(docs: DataFrame, groups: DataFrame) -> DataFrame:
     Rows with the same id are ordered by their contents, so exactly one stays of those too.
     """
     keepers = first_per_key(groups, "component", [F.asc_nulls_last("doc_id"), "text_key"])
-    kept = join_findings(docs, store(keepers.select(*KEY, "component"), "keepers"), "inner")
-    others = F.to_json(F.col("doc").dropFields("text"))
-    return first_per_key(kept, "component", [others]).select("doc.*")
+    keepers = store(keepers.select(F.struct(*KEY).alias("key")), "keepers")
+    rows = docs.select(F.struct("*").alias("doc"), F.struct(*key_columns()).alias("key"))
+    distinct = first_per_key(rows, "key", [F.to_json(F.col("doc").dropFields("text"))])
+    return distinct.join(keepers, "key").select("doc.*")
 
 
 def _fingerprint(shingle_words: int, shard: pa.RecordBatch) -> Iterator[Columns]:
