@@ -61,7 +61,7 @@ def _edges(values: np.ndarray) -> np.ndarray:
     distinct = np.unique(values)
     middles, shares = (distinct[1:] + distinct[:-1]) / 2, np.linspace(0, 1, 2 * MAX_BINS // 3)
     at_quantiles = np.searchsorted(distinct, np.quantile(values, shares, method="lower"))
-    on_smaller_side = np.minimum(np.arange(len(middles)) + 1, len(middles) - np.arange(len(middles)))
+    on_smaller_side = np.minimum(below := np.arange(1, len(distinct)), below[::-1])
     at_gaps = np.argsort(np.diff(distinct) * on_smaller_side, stable=True)[-MAX_BINS // 3 :]
     return middles[np.union1d(at_quantiles[at_quantiles < len(middles)], at_gaps)]
 
@@ -108,7 +108,8 @@ class _Booster:
     def histogram(self, term: Term, slopes: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
         """Residuals and curvatures summed over the term's cells, stacked along the first axis."""
         shape, cells = self._shape(term), self._cells(term)
-        return np.stack([np.bincount(cells, part, np.prod(shape)).reshape(shape) for part in slopes])
+        sums = [np.bincount(cells, part, np.prod(shape)) for part in slopes]
+        return np.reshape(sums, [2, *shape])
 
     def _shape(self, term: Term) -> list[int]:
         return [self.sizes[feature] for feature in term]
@@ -139,7 +140,7 @@ def _intervals(sums: np.ndarray, depth: int) -> np.ndarray:
 
 
 def _quadrants(sums: np.ndarray) -> tuple[float, np.ndarray]:
-    """The gain, and the value in each cell, of the best tree with one cut on each of two features."""
+    """The gain and the cell values of the best tree with one cut on each of two features."""
     corner = sums.cumsum(axis=1).cumsum(axis=2)
     top, left, whole = corner[:, :, -1:], corner[:, -1:, :], corner[:, -1:, -1:]
     leaves = [corner, top - corner, left - corner, whole - top - left + corner]

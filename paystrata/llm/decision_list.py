@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 FOLDS = 3
 MAX_CONDITIONS = 4
-# A rule must catch so many bad examples, and this share of all examples, to count as more than noise.
+# A rule must catch so many bad examples, and this share of all examples, to be more than noise.
 MIN_SUPPORT, MIN_SUPPORT_SHARE = 3, 0.003
 
 

@@ -53,8 +53,8 @@ def find_matches(
     found = []
     for items in _blocks(benchmark, block_bytes):
         block = spark.sparkContext.broadcast(_encode_items(items))
-        matches = map_shards(keyed_texts(docs), partial(_search, block, width), schema, _SHARD_BYTES)
-        found.append(store(matches, "matches"))
+        search = partial(_search, block, width)
+        found.append(store(map_shards(keyed_texts(docs), search, schema, _SHARD_BYTES), "matches"))
         block.destroy()
     return reduce(DataFrame.union, found, empty_table(spark, schema))
 
@@ -63,7 +63,7 @@ def contamination(docs: DataFrame, matches: DataFrame) -> DataFrame:
     """Sum up ``find_matches`` for every row of the documents.
 
     Returns ``doc_id``, ``n_words``, ``n_hit`` (words inside a match), the sorted ``item_ids``, the
-    ``longest_match`` with its location (null without any; ties go to the last) and ``contaminated``.
+    ``longest_match`` with its location (or null; ties go to the last) and ``contaminated``.
     A null text has no words. Repeated rows get the same result, other columns are ignored, and no
     rows give no rows.
     """

@@ -120,7 +120,8 @@ def dedup_lines(docs: DataFrame, min_chars: int = 10, batches: int = 4) -> DataF
     borders = docs.select(doc_id.cast("long")).approxQuantile("doc_id", shares, 0.1 / batches)
     borders = sorted(set(map(int, borders[1:])))
     later = F.filter(F.lit(borders).cast("array<long>"), lambda b: F.isnull(doc_id) | (doc_id > b))
-    lines = store(line_hashes(docs, min_chars).withColumn("batch", F.size(later)), "lines", ["batch"])
+    lines = line_hashes(docs, min_chars).withColumn("batch", F.size(later))
+    lines = store(lines, "lines", partition_by=["batch"])
 
     buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
     index = LineIndex(spark, files.scratch_folder(spark, "line-index"), buckets)
@@ -135,7 +136,7 @@ def dedup_batch(docs: DataFrame, index: LineIndex, batch: int, min_chars: int =
 
 
 def line_hashes(docs: DataFrame, min_chars: int) -> DataFrame:
-    """The document's key, ``line_no`` and 128-bit ``line_hash`` of each line that is long enough."""
+    """The document's key, ``line_no`` and 128-bit ``line_hash`` of each long enough line."""
     split = docs.select(*key_columns(), F.split(text_of(), "\n").alias("lines"))
     lines = split.select(*KEY, F.posexplode_outer("lines").alias("line_no", "line"))
     bare = F.btrim("line", F.lit(WHITE_SPACE))

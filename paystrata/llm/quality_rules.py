@@ -133,8 +133,8 @@ def _repeat_words(words: Column) -> Column:
 
     def covered(windows: Column) -> Column:
         placed = F.transform(windows, lambda w, i: F.struct(w.alias("window"), i.alias("start")))
-        any_twice = F.size(F.array_distinct(windows)) < F.size(windows)
-        return F.when(any_twice, let(let(F.sort_array(placed), repeated_starts), reach)).otherwise(0)
+        count = let(let(F.sort_array(placed), repeated_starts), reach)
+        return F.when(F.size(F.array_distinct(windows)) < F.size(windows), count).otherwise(0)
 
     windows = F.transform(F.sequence(F.lit(0), F.size(words) - REPEAT_WINDOW), window_at)
     return F.when(F.size(words) > REPEAT_WINDOW, let(windows, covered)).otherwise(0)

@@ -39,7 +39,7 @@ def count_tokens(docs: DataFrame, model_path: str) -> DataFrame:
         counter = PieceCounter.of_model(processor)
         for batch in batches:
             counts = [counter.count(processor.normalize(text.as_py())) for text in batch["text"]]
-            yield pa.record_batch({"doc_id": batch["doc_id"], "n_tokens": pa.array(counts, "int64")})
+            yield batch.select(["doc_id"]).append_column("n_tokens", pa.array(counts, pa.int64()))
 
     return texts(docs).mapInArrow(count, "doc_id long, n_tokens long")
 

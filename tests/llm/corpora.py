@@ -13,7 +13,8 @@ def prose(seed: int, words: int) -> str:
     """Words that no other seed gives in the same order."""
     chance = random.Random(seed)
     syllables = ["ka", "lo", "Mi", "né", "su", "ta", "vo", "ßi", "re", "du"]
-    return " ".join("".join(chance.choices(syllables, k=chance.randint(1, 4))) for _ in range(words))
+    spelled = (chance.choices(syllables, k=chance.randint(1, 4)) for _ in range(words))
+    return " ".join(map("".join, spelled))
 
 
 def awkward_documents() -> list[tuple[int | None, str | None]]:

@@ -27,7 +27,8 @@ def test_hostile_and_oversized_conversations_read_back_exactly(table):
     roles = ["user", "assistant", "assistant", None, "a b\n<|+%"]
     rows = [(9, 0, "assistant", "long " * 200_000), *[(8, 0, "assistant", None)] * 30]
     for _ in range(200):
-        conv_id, turn = chance.choice([None, 1, 1, *range(10, 30)]), chance.choice([None, *range(9)])
+        conv_id = chance.choice([None, 1, 1, *range(10, 30)])
+        turn = chance.choice([None, *range(9)])
         text = "".join(chance.choices(scraps, k=chance.randint(0, 6)))
         rows.append((conv_id, turn, chance.choice(roles), text))
 

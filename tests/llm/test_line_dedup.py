@@ -57,5 +57,6 @@ def test_earlier_runs_are_merged_without_being_shuffled_or_sorted(spark, table,
     index.add(0, line_hashes(table(DOCS, [(1, "the first line")]), 10))
     with executed_plans(spark) as plans:
         index.add(1, line_hashes(table(DOCS, [(2, "the second line")]), 10))
-    history = next(plan for plan in plans if "SortMergeJoin" in plan).rpartition("LocalTableScan")[2]
+    merge = next(plan for plan in plans if "SortMergeJoin" in plan)
+    history = merge.rpartition("LocalTableScan")[2]
     assert "Scan parquet" in history and "Exchange" not in history and "Sort " not in history

@@ -3,6 +3,7 @@
 import zlib
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 
 from paystrata.llm import additive_model, decision_list, quality_classifier, quality_rules, queries
@@ -20,6 +21,16 @@ def held_out(doc_id):
     return zlib.crc32(str(doc_id).encode()) % 5 == 0
 
 
+@pytest.fixture(scope="module")
+def corpus(large_dir, tmp_path_factory):
+    """The largest documents and their labels, in row groups that all cores can share."""
+    folder = tmp_path_factory.mktemp("labelled")
+    for name in ("documents.parquet", "labels.parquet"):
+        rows = pq.read_table(f"{large_dir}/{name}")
+        pq.write_table(rows, folder / name, row_group_size=500, compression="none")
+    return str(folder)
+
+
 @pytest.fixture(scope="module")
 def test_labels(large_dir, stored_rows):
     labels = stored_rows(large_dir, "labels", "doc_id", "quality")
@@ -78,10 +89,10 @@ def test_no_rule_is_learned_from_noise_or_from_nothing():
     assert decision_list.learn("xyz", noise) == decision_list.learn("xyz", []) == []
 
 
-def test_rules_on_held_out_labels(spark, large_dir, stored_rows, test_labels):
-    found = queries.quality_verdicts(spark, large_dir).collect()
+def test_rules_on_held_out_labels(spark, corpus, stored_rows, test_labels):
+    found = queries.quality_verdicts(spark, corpus).collect()
     assert_beats_keeping_everything({row.doc_id: row.kept for row in found}, test_labels)
-    texts = dict(stored_rows(large_dir, "documents", "doc_id", "text"))
+    texts = dict(stored_rows(corpus, "documents", "doc_id", "text"))
     assert all(row[1:7] == brute_force.statistics(texts[row.doc_id]) for row in found[::5])
 
 
@@ -102,8 +113,8 @@ def test_awkward_documents_get_scores_from_however_few_labels(table, awkward_doc
     assert dict(scores)[5] == dict(scores)[6]
 
 
-def test_classifier_on_held_out_labels(spark, large_dir, test_labels):
-    found = queries.quality_scores(spark, large_dir).collect()
+def test_classifier_on_held_out_labels(spark, corpus, test_labels):
+    found = queries.quality_scores(spark, corpus).collect()
     assert all(row.held_out == held_out(row.doc_id) for row in found)
     assert all(row.predicted == (row.score >= 0.3) for row in found)
     assert_beats_keeping_everything({row.doc_id: row.predicted for row in found}, test_labels)

@@ -1,12 +1,11 @@
 """The ready-to-run reports: against their SQL, on empty tables, and in the plans that they run."""
 
-import inspect
-
 import duckdb
 import pyarrow.parquet as pq
 import pytest
 
 from paystrata.definitions import sql_definition
+from paystrata.llm import __main__ as command_line
 from paystrata.llm import queries
 from paystrata.llm.staging import store
 from paystrata.session import map_together
@@ -14,11 +13,7 @@ from tests.comparing import assert_same_rows
 from tests.plans import executed_plans
 
 TABLES = ("documents", "labels", "benchmark")
-REPORTS = [
-    report
-    for _, report in inspect.getmembers(queries, inspect.isfunction)
-    if report.__module__ == queries.__name__
-]
+REPORTS = list(command_line.REPORTS.values())
 
 
 @pytest.mark.parametrize("report", [report for report in REPORTS if sql_definition(report)])
@@ -47,6 +42,12 @@ def test_mixing_line_dedup_and_rules_run_no_python_and_no_cross_join(spark, smal
         assert not [plan for plan in plans if step in plan]
 
 
+def test_the_command_line_writes_a_report(spark, small_dir, tmp_path):
+    command_line.main(["quality_verdicts", small_dir, f"{tmp_path}/out"])
+    documents = pq.read_metadata(f"{small_dir}/documents.parquet").num_rows
+    assert spark.read.parquet(f"{tmp_path}/out").count() == documents
+
+
 def test_storing_a_table_leaves_the_session_as_it_was(spark):
     setting = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
     map_together(spark, lambda rows: store(spark.range(rows), "numbers"), [1, 100, 10_000])
