@@ -5,6 +5,8 @@ the ``documents``, ``labels`` and ``benchmark`` tables. Its result is written as
 cluster's shared folder, and read again as the next stage's documents.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,6 +14,7 @@ from paystrata.llm import decontamination, line_dedup, mixing, quality_rules, si
 from paystrata.llm.documents import read_corpus_table
 from paystrata.llm.labelled import training_labels
 from paystrata.llm.staging import store
+from paystrata.session import build_session
 
 
 def drop_poor_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -21,7 +24,7 @@ def drop_poor_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Leave each line only in its first document. All rows stay, and ``n_chars`` follows a change."""
+    """Leave each line only in its first document. All rows stay, and ``n_chars`` follows."""
     shortened = F.col("doc").withField("text", F.col("kept_text"))
     if "n_chars" in docs.columns:
         n_chars = F.length("kept_text").cast(docs.schema["n_chars"].dataType)
@@ -63,3 +66,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = store(stage(spark, docs, sf_dir), name)
     return docs
+
+
+def main() -> None:
+    """Write the training mix of a corpus folder to a new Parquet folder."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("corpus")
+    parser.add_argument("output")
+    options = parser.parse_args()
+    run(build_session(), options.corpus).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()
