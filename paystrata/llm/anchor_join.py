@@ -11,7 +11,7 @@ with four differing bits, the first half has at most two or else the second at m
 171 visits, and misses no pair.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import partial, reduce
 from itertools import combinations
 from operator import xor
@@ -80,19 +80,28 @@ def _syndrome(word: Column) -> Column:
 def _stays(prints: DataFrame, max_distance: int) -> DataFrame:
     """One row for each fingerprint at each ``anchor`` that is its ``home`` or that it visits."""
 
-    def within(half: int, radius: int, home: bool) -> DataFrame:
-        word = F.shiftrightunsigned("fingerprint", 32 * half).bitwiseAND(2**CODE_BITS - 1)
-        table = ", ".join(f"array({', '.join(map(str, some))})" for some in corrections(radius))
-        near = prints.withColumn("bits", F.explode(F.expr(f"array({table})")[_syndrome(word)]))
-        anchor = word.bitwiseXOR(F.col("bits")) + half * 2**CODE_BITS
-        return near.select("fingerprint", anchor.alias("anchor"), F.lit(home).alias("home"))
-
-    parts = []
-    for half, threshold in enumerate([max_distance // 2, (max_distance - 1) // 2]):
-        if threshold >= 0:
-            parts.append(within(half, COVERING_RADIUS, home=True))
-            parts.append(within(half, COVERING_RADIUS + threshold, home=False))
-    return reduce(DataFrame.union, parts)
+    def routes(threshold: int) -> str:
+        """SQL for an array, by syndrome, of the way home followed by the ways to all visits."""
+        homes, visits = corrections(COVERING_RADIUS), corrections(COVERING_RADIUS + threshold)
+        return _array(_array(home + others) for home, others in zip(homes, visits))
+
+    thresholds = [t for t in (max_distance // 2, (max_distance - 1) // 2) if t >= 0]
+    half, word = F.col("half"), F.col("word")
+    ways = F.expr(_array(map(routes, thresholds)))[half][_syndrome(word)]
+    anchor = word.bitwiseXOR(F.col("bits")) + half * 2**CODE_BITS
+    # A task's rows multiply many times over, so each gets only a few.
+    tasks = int(prints.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return (
+        prints.repartition(tasks, "fingerprint")
+        .withColumn("half", F.explode(F.sequence(F.lit(0), F.lit(len(thresholds) - 1))))
+        .withColumn("word", F.expr(f"shiftright(fingerprint, 32 * half) & {2**CODE_BITS - 1}"))
+        .select("*", F.posexplode(ways).alias("way", "bits"))
+        .select("fingerprint", anchor.alias("anchor"), (F.col("way") == 0).alias("home"))
+    )
+
+
+def _array(items: Iterable) -> str:
+    return f"array({', '.join(map(str, items))})"
 
 
 def _crowded_anchors(prints: DataFrame, max_distance: int, tile_rows: int) -> DataFrame:

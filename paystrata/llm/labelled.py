@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from paystrata.llm.documents import keyed_texts
 from paystrata.llm.staging import store
+from paystrata.operators.sampling import pick_count
 
 # The most labelled documents that a model is fitted on, unless the caller names another bound.
 MAX_TRAINING_ROWS = 20_000
@@ -28,8 +29,8 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, max_rows: int) -> DataFr
     """
     doc_id, quality = F.col("doc_id").cast("long").alias("doc_id"), F.col("quality").cast("int")
     agreed = labels.groupBy(doc_id).agg(F.avg(quality).alias("label")).where("label IN (0, 1)")
-    present = agreed.join(docs.select(doc_id).distinct(), "doc_id", "left_semi")
-    chosen = store(present.orderBy(F.xxhash64("doc_id")).limit(max_rows), "labels")
+    present = store(agreed.join(docs.select(doc_id).distinct(), "doc_id"), "labels")
+    chosen = present.where(pick_count(present, "doc_id", max_rows, seed=0, purpose="training"))
     examples = keyed_texts(docs).join(F.broadcast(chosen), "doc_id")
     return examples.select("doc_id", "text", F.col("label").cast("int"))
 

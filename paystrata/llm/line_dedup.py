@@ -123,7 +123,8 @@ def dedup_lines(docs: DataFrame, min_chars: int = 10, batches: int = 4) -> DataF
     lines = line_hashes(docs, min_chars).withColumn("batch", F.size(later))
     lines = store(lines, "lines", partition_by=["batch"])
 
-    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    limits = ("spark.sql.shuffle.partitions", "spark.sql.sources.bucketing.maxBuckets")
+    buckets = min(int(spark.conf.get(limit)) for limit in limits)
     index = LineIndex(spark, files.scratch_folder(spark, "line-index"), buckets)
     new = [index.add(n, lines.where(F.col("batch") == n)) for n in range(len(borders) + 1)]
     return _drop_seen(docs, lines, reduce(DataFrame.union, new))
