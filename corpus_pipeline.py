@@ -3,6 +3,9 @@
 Each stage is a function of ``(spark, docs, sf_dir)``, where ``sf_dir`` is the corpus folder with
 the ``documents``, ``labels`` and ``benchmark`` tables. Its result is written as Parquet to the
 cluster's shared folder, and read again as the next stage's documents.
+
+Every stage gives no rows for no rows, passes other columns on unchanged whatever they are called,
+and reads texts whole. A null id counts as the largest. The stages say what else holds for odd rows.
 """
 
 import argparse
@@ -18,13 +21,19 @@ from paystrata.session import build_session
 
 
 def drop_poor_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep what passes the base rules and the rules learned from the labels."""
+    """Keep what passes the base rules and the rules learned from the labels.
+
+    Null and empty texts have too few words. Repeated rows stay or go together.
+    """
     labels = training_labels(read_corpus_table(spark, sf_dir, "labels"))
     return quality_rules.remove_rejected(docs, quality_rules.learn_rules(docs, labels))
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Leave each line only in its first document. All rows stay, and ``n_chars`` follows."""
+    """Leave each line only in its first document. All rows stay, and ``n_chars`` follows.
+
+    Rows under one id count as one document. A text that loses no line, null too, is unchanged.
+    """
     shortened = F.col("doc").withField("text", F.col("kept_text"))
     if "n_chars" in docs.columns:
         n_chars = F.length("kept_text").cast(docs.schema["n_chars"].dataType)
@@ -34,20 +43,30 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group whose fingerprints are linked within four bits."""
+    """Keep the first document of each group whose fingerprints are linked within four bits.
+
+    Null and empty texts are one group. Of rows that tie on their id, exactly one stays.
+    """
     groups = simhash.near_duplicate_groups(docs, shingle_words=4, max_distance=4)
     return simhash.keep_one_per_group(docs, groups)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the documents that share no ten consecutive words with a benchmark item."""
+    """Keep the documents that share no ten consecutive words with a benchmark item.
+
+    Null and empty texts stay. Repeated rows stay or go together.
+    """
     benchmark = read_corpus_table(spark, sf_dir, "benchmark")
     matches = decontamination.find_matches(docs, benchmark, width=10)
     return decontamination.remove_contaminated(docs, matches)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row, with its ``epoch``, for each time that the standard mix takes a document."""
+    """One row, with its ``epoch``, for each time that the standard mix takes a document.
+
+    Null is a source of its own. A null or empty text has size 0, and is drawn like any other.
+    Repeated rows are taken equally often, and any column already called ``epoch`` is replaced.
+    """
     return mixing.mix(docs, mixing.standard_plan(mixing.measure(docs)))
 
 
