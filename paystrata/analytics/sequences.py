@@ -14,6 +14,8 @@ from paystrata.functions.money import cents, money_sum
 from paystrata.operators.joins import join_parent
 from paystrata.operators.timeline import SECOND, over_nearby_rows, trailing_sums
 from paystrata.plans.silver import failed, succeeded
+from paystrata.sources.feeds import TRANSACTIONS
+from paystrata.sources.parquet import materialize
 
 RETRY_WITHIN = 30 * MINUTE
 DOUBLE_CHARGE_WITHIN = 5 * MINUTE
@@ -90,6 +92,7 @@ def velocity_alerts(payments: DataFrame, at_least: int = BURST_PAYMENTS) -> Data
         "failed_10m": failed().cast("int"),
         "cents": cents(F.col("amount")),
     }
+    payments = materialize(payments.select(*TRANSACTIONS.columns), "payments")
     moments = trailing_sums(payments, ["user_id"], "created_at", totals, BURST_WITHIN)
     bursts = moments.where(F.col("payments_10m") >= at_least)
     return join_parent(payments, bursts, ["user_id", "created_at"]).select(

@@ -193,7 +193,7 @@ def test_outputs_last_in_a_given_folder_and_a_second_run_replaces_them(spark, fo
     tables = {
         "csv_export": "users",
         "rejected_rows": "quarantine",
-        "sample_users_with_history": "raw_users.parquet",
+        "sample_users_with_history": "users",
         "approx_active_users": "daily_sketches",
         "user_profile_history": "user_versions",
     }
