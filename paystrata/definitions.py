@@ -35,8 +35,8 @@ def sql_definition(query: Query) -> str | None:
     A file may start with a ``-- uses:`` line that names the shared expressions it builds on.
     """
     package = query.__module__.rpartition(".")[0]
-    file = resources.files(package) / "sql" / f"{query.__name__}.sql"
-    if not file.is_file():
+    file = package and resources.files(package) / "sql" / f"{query.__name__}.sql"
+    if not file or not file.is_file():
         return None
     statement = file.read_text(encoding="utf-8")
     first_line = statement.partition("\n")[0]

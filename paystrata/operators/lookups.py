@@ -29,4 +29,5 @@ def among(rows: DataFrame, name: str) -> Column:
 
 def near(table: DataFrame, rows: DataFrame, name: str) -> DataFrame:
     """The table, narrowed to about the values that a column has in ``rows``."""
-    return table.where(among(rows, name)) if table.inputFiles() else table
+    has_files = len(table._jdf.inputFiles()) > 0
+    return table.where(among(rows, name)) if has_files else table
