@@ -4,10 +4,11 @@ This is the construction of Bauer, Cox and Rosone, "Lightweight algorithms for c
 inverting the BWT of string collections" (2013), with the common prefixes of Cox et al.,
 "Lightweight LCP construction for very large collections of strings" (2016).
 
-After step ``j`` a file lists the suffixes of up to ``j`` symbols in sorted order. For each it holds
-the symbol before it, which makes the Burrows-Wheeler transform, and the length of the prefix that
-it shares with the suffix above it. A step reads that file from start to end and writes the next,
-inserting one more suffix of every string. While writing, it counts where the following ones belong.
+A file lists the suffixes inserted so far, in sorted order. For each it holds the symbol before it,
+which makes the Burrows-Wheeler transform, and the length of the prefix that it shares with the
+suffix above it. A step reads that file from start to end and writes the next, inserting one more
+suffix of every string that reaches the step's column. While writing, it counts where the following
+ones belong. Short strings join late, which keeps the files small for as long as possible.
 """
 
 from collections.abc import Iterator
@@ -22,6 +23,8 @@ from pyarrow.fs import FileSystem, SubTreeFileSystem
 
 BLOCK_ENTRIES = 2**17
 
+_PLACE_BITS = 22
+
 
 class SortedSuffixes(NamedTuple):
     """The non-empty suffixes in order: where each starts, and what it shares with the one above."""
@@ -44,33 +47,36 @@ def sort_suffixes(
 ) -> SortedSuffixes:
     """The suffix array of the byte strings ``data[offsets[i]:offsets[i + 1]]``.
 
-    A suffix ends with its string, and equal suffixes are in string order. ``work_dir`` is the URI
-    of a folder, in which the files get a subfolder for the time of the call.
+    A suffix ends with its string. Of equal suffixes, that of the longer string comes first, then
+    that of the earlier one. ``work_dir`` is the URI of a folder, in which the files get a subfolder
+    for the time of the call.
     """
     used = np.bincount(data, minlength=256) > 0
     no_symbol = int(used.sum())
     codes = (np.cumsum(used) - used).astype(np.min_scalar_type(no_symbol))[data]
-    lengths = np.diff(offsets)
-    everyone = np.arange(len(lengths))
-    nothing = np.zeros(len(lengths), np.min_scalar_type(lengths.max() + 1))
-    column, size, steps = _Column(everyone, everyone, nothing, nothing), 0, lengths.max() + 1
+    longest_first = np.argsort(-np.diff(offsets), stable=True)
+    starts, lengths = offsets[longest_first], np.diff(offsets)[longest_first]
+    entry = np.dtype([("symbol", codes.dtype), ("common", np.min_scalar_type(lengths[0] + 1))])
+    column, size, joined = _Column(*np.zeros((4, 0), np.int64)), 0, 0
 
     with _own_folder(work_dir) as folder:
-        files = _Files(folder, np.dtype([("symbol", codes.dtype), ("common", nothing.dtype)]))
+        files = _Files(folder, entry)
         folder.open_output_stream("0").close()
-        for step in range(steps):
-            symbols = np.full(len(column.strings), no_symbol, codes.dtype)
-            unfinished = lengths[column.strings] > step
-            symbols[unfinished] = codes[offsets[column.strings[unfinished] + 1] - step - 1]
-            size += len(symbols)
-            tally = _Tally(column, symbols, no_symbol)
-            for block in files.insert(step, column, symbols, size, block_entries):
-                tally.add(*block)
-            column = tally.next_column(first_place=len(lengths))
-        with folder.open_input_stream(str(steps)) as source:
+        for step, at in enumerate(range(lengths[0], -1, -1)):
+            # The empty suffixes sort before all others.
+            joining = np.arange(joined, joined := np.count_nonzero(lengths >= at))
+            empty = _Column(joining, joining, 0 * joining, 0 * joining)
+            column = _Column(*np.hstack([empty, column._replace(places=column.places + joined)]))
+            symbols = codes[starts[column.strings] + at - 1] if at else np.full(joined, no_symbol)
+            size += joined
+            tally = _Tally(column.strings, symbols, no_symbol, entry)
+            for block, inserted in files.insert(step, column, symbols, size, block_entries):
+                tally.add(block, inserted)
+            column = tally.next_column()
+        with folder.open_input_stream(str(lengths[0] + 1)) as source:
             entries = files.read(source, size)
-    starts = _suffix_starts(entries["symbol"], offsets)
-    return SortedSuffixes(starts, entries["common"][len(lengths) :])
+    suffix_starts = _suffix_starts(entries["symbol"], starts, lengths)
+    return SortedSuffixes(suffix_starts, entries["common"][joined:])
 
 
 @contextmanager
@@ -97,8 +103,8 @@ class _Files:
 
     def insert(
         self, step: int, column: _Column, symbols: np.ndarray, size: int, block_entries: int
-    ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-        """Merge a column into the step's file. Yields blocks: symbols, prefixes, which are new."""
+    ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Merge a column into the step's file. Yields each block, and where its new entries are."""
         with (
             self.folder.open_input_stream(str(step)) as source,
             self.folder.open_output_stream(str(step + 1)) as target,
@@ -116,7 +122,7 @@ class _Files:
                 block["common"][places] = column.common_above[inside]
                 block["symbol"][places] = symbols[inside]
                 target.write(block.view(np.uint8))
-                yield block["symbol"], block["common"], ~old
+                yield block, places
         self.folder.delete_file(str(step))
 
 
@@ -128,47 +134,53 @@ class _Tally:
     Of earlier blocks, only the count and the last entry of each symbol need to be remembered.
     """
 
-    def __init__(self, column: _Column, symbols: np.ndarray, no_symbol: int):
-        self.strings, self.symbols, self.no_symbol = column.strings, symbols, no_symbol
-        self.ranks = np.zeros(len(symbols), np.int64)
-        self.above, self.below = np.zeros((2, len(symbols)), column.common_above.dtype)
+    def __init__(self, strings: np.ndarray, symbols: np.ndarray, no_symbol: int, entry: np.dtype):
+        self.strings, self.symbols = strings, symbols
+        self.ranks, self.above, self.below = np.zeros((3, len(strings)), np.int64)
         self.counts = np.zeros(no_symbol + 1, np.int64)
-        self.last = symbols[:0], self.above[:0], np.zeros(0, np.int32)
+        self.last, self.last_owners = np.zeros(0, entry), np.zeros(0, np.int64)
         self.passed = 0
 
-    def add(self, symbols: np.ndarray, common: np.ndarray, new: np.ndarray) -> None:
-        carried = len(self.last[0])
-        symbols = np.concatenate([self.last[0], symbols])
-        common = np.concatenate([self.last[1], common, common[:1]])
-        owners = np.concatenate([self.last[2], np.full(len(new), -1, np.int32)])
-        inserted = carried + np.flatnonzero(new)
-        owners[inserted] = self.passed + np.arange(len(inserted))
+    def add(self, block: np.ndarray, inserted: np.ndarray) -> None:
+        symbols = np.concatenate([self.last["symbol"], block["symbol"]], dtype=np.uint32)
+        common = np.concatenate([self.last["common"], block["common"], block["common"][:1]])
+        waiting = np.flatnonzero(self.last_owners >= 0)
+        entries = np.concatenate([waiting, len(self.last) + inserted])
+        owners = np.concatenate([self.last_owners[waiting], self.passed + np.arange(len(inserted))])
         self.passed += len(inserted)
 
-        order = np.argsort(symbols, stable=True)
-        alphabet = np.arange(self.no_symbol + 1, dtype=symbols.dtype)
-        ends = np.searchsorted(symbols, alphabet, "right", sorter=order)
-        firsts = np.append(0, ends[:-1])
+        # Sorted keys of symbol and place list each symbol's entries together, in file order.
+        keys = symbols << _PLACE_BITS
+        keys |= np.arange(len(keys), dtype=np.uint32)
+        by_key = np.argsort(own_keys := keys[entries])
+        keys.sort()
+        alphabet = np.arange(len(self.counts) + 1, dtype=np.uint32)
+        borders = np.searchsorted(keys, alphabet << _PLACE_BITS)
+        slots = np.searchsorted(keys, own_keys[by_key])
+        keys &= 2**_PLACE_BITS - 1
+        firsts, ends = borders[:-1], borders[1:]
         skipped = self.counts - (self.counts > 0)
         self.counts = skipped + ends - firsts
 
-        slots = np.flatnonzero((owners >= 0).take(order))
-        entries = order[slots]
-        owner, symbol = owners[entries], symbols[entries]
-        self.ranks[owner] = slots + (skipped - firsts)[symbol]
-        some = slots > firsts[symbol]
-        self.above[owner[some]] = 1 + _least(common, order[slots[some] - 1], entries[some])
-        some = slots + 1 < ends[symbol]
-        self.below[owner[some]] = 1 + _least(common, entries[some], order[slots[some] + 1])
+        entry, owner = entries[by_key], owners[by_key]
+        self.ranks[owner] = slots + (skipped - firsts)[symbols[entry]]
+        some = slots > firsts[symbols[entry]]
+        self.above[owner[some]] = 1 + _least(common, keys[slots[some] - 1], entry[some])
+        some = slots + 1 < ends[symbols[entry]]
+        self.below[owner[some]] = 1 + _least(common, entry[some], keys[slots[some] + 1])
 
-        last = np.sort(order[ends[ends > firsts] - 1])
-        self.last = symbols[last], _least(common, np.append(-1, last[:-1]), last), owners[last]
+        last = np.sort(keys[ends[ends > firsts] - 1]).astype(np.int64)
+        self.last, self.last_owners = np.empty(len(last), block.dtype), np.full(len(last), -1)
+        self.last["symbol"] = symbols[last]
+        self.last["common"] = _least(common, np.append(-1, last[:-1]), last)
+        _, here, there = np.intersect1d(last, entries, assume_unique=True, return_indices=True)
+        self.last_owners[here] = owners[there]
 
-    def next_column(self, first_place: int) -> _Column:
-        going_on = np.argsort(self.symbols, stable=True)[: np.sum(self.symbols != self.no_symbol)]
-        firsts = first_place + np.cumsum(self.counts) - self.counts
-        places = firsts[self.symbols] + self.ranks
-        return _Column(*(part[going_on] for part in (self.strings, places, self.above, self.below)))
+    def next_column(self) -> _Column:
+        """The next suffixes, with their places among those that are not empty."""
+        places = (np.cumsum(self.counts) - self.counts)[self.symbols] + self.ranks
+        order = np.argsort(self.symbols, stable=True)
+        return _Column(*(part[order] for part in (self.strings, places, self.above, self.below)))
 
 
 def _least(values: np.ndarray, after: np.ndarray, through: np.ndarray) -> np.ndarray:
@@ -180,14 +192,13 @@ def _least(values: np.ndarray, after: np.ndarray, through: np.ndarray) -> np.nda
     return np.minimum.reduceat(values, bounds)[::2][::-1]
 
 
-def _suffix_starts(transform: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+def _suffix_starts(transform: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """Invert the transform: walk from every string's end to its start, noting each suffix."""
-    count, size = len(offsets) - 1, offsets[-1]
+    count = len(starts)
     longer = np.empty(len(transform), np.int64)
     longer[np.argsort(transform, stable=True)] = np.arange(count, count + len(transform))
-    starts = np.empty(size, np.int64)
-    places, at, first = np.arange(count), offsets[1:], offsets[:-1]
-    while (unfinished := at > first).any():
-        places, at, first = longer[places[unfinished]], at[unfinished] - 1, first[unfinished]
-        starts[places - count] = at
-    return starts
+    found, places = np.empty(len(transform) - count, np.int64), np.arange(count)
+    for length in range(1, lengths[0] + 1):
+        places = longer[places[: np.count_nonzero(lengths >= length)]]
+        found[places - count] = (starts + lengths - length)[: len(places)]
+    return found

@@ -7,6 +7,7 @@ Equal windows have equal anchors. A *piece* is a stretch of text whose windows s
 1. Texts are cut into pieces. One whose anchor occurs nowhere else can repeat nothing.
 2. Identical pieces are reduced to the earliest, and anchors that still have too many are refined.
 3. The pieces of an anchor meet in one shard, whose suffix array tells which windows come first.
+   A piece with the last remaining place of its anchor has no rival, and is left out of the array.
 4. All other windows of step 1's pieces are later copies, and their bytes are removed.
 
 Hashes only decide where a piece goes. Every match is a comparison of bytes.
@@ -43,8 +44,10 @@ from paystrata.sources.files import qualified, scratch_folder
 # Long texts are hashed in stretches of so many windows, which keeps the arrays in the CPU's cache.
 _STRETCH = 2**16
 
-_ANCHORED = f"{KEY_SCHEMA}, start int, windows int, anchor long, {repeats.COPIES_SCHEMA}"
-_PIECES = f"{KEY_SCHEMA}, start long, anchor long, text binary"
+# ``twice`` says that a piece has its anchor in two places, and so might repeat a window of its own.
+_ANCHOR = "anchor long, twice boolean"
+_ANCHORED = f"{KEY_SCHEMA}, start int, windows int, {_ANCHOR}, {repeats.COPIES_SCHEMA}"
+_PIECES = f"{KEY_SCHEMA}, start long, {_ANCHOR}, text binary"
 _FIRSTS = f"{KEY_SCHEMA}, start long, end long"
 _RESULT = f"doc_id long, n_bytes long, n_removed long, removed {SPANS_TYPE}, kept binary"
 
@@ -71,7 +74,7 @@ def remove_later_copies(
     work_dir = work_dir or quote(qualified(spark, scratch_folder(spark, "suffixes")), safe="/:@")
 
     anchored = map_shards(repeats.in_stable_order(docs), partial(_anchor, width, gram), _ANCHORED)
-    piece = F.struct("start", (F.col("start") + F.col("windows")).alias("end"), "anchor")
+    piece = F.struct("start", (F.col("start") + F.col("windows")).alias("end"), "anchor", "twice")
     shared = repeats.repeated(anchored, "anchor").groupBy(*KEY)
     shared = store(shared.agg(F.sort_array(F.collect_set(piece)).alias("shared")), "shared")
 
@@ -146,39 +149,45 @@ def _anchor(width: int, gram: int, shard: pa.RecordBatch) -> Iterator[Columns]:
         rows, starts, ends, anchors, twice = map(np.concatenate, zip(*cuts))
         salts, copies = repeats.count_in_shard(anchors)
         keys = shard.select(KEY).take(rows).columns
-        yield [*keys, starts, ends - starts, anchors, salts, copies + twice]
+        yield [*keys, starts, ends - starts, anchors, twice, salts, copies + twice]
 
 
 def _extract(width: int, shard: pa.RecordBatch) -> Iterator[Columns]:
-    spans, anchors = Spans.from_lists(shard["shared"]), shard["shared"].flatten().field("anchor")
-    yield from _pieces(shard, spans, spans.starts, anchors.to_numpy(), width)
+    spans, pieces = Spans.from_lists(shard["shared"]), shard["shared"].flatten()
+    labels = [spans.starts, pieces.field("anchor"), pieces.field("twice")]
+    yield from _pieces(shard, spans, labels, width)
 
 
 def _cut_again(width: int, gram: int, shard: pa.RecordBatch) -> Iterator[Columns]:
-    for spans, anchors, _ in _cut(*text_bytes(shard["text"]), width, gram):
+    for spans, anchors, twice in _cut(*text_bytes(shard["text"]), width, gram):
         starts = shard["start"].to_numpy()[spans.rows] + spans.starts
-        yield from _pieces(shard, spans, starts, anchors, width)
+        yield from _pieces(shard, spans, [starts, anchors, twice], width)
 
 
-def _pieces(
-    shard: pa.RecordBatch, spans: Spans, starts: np.ndarray, anchors: np.ndarray, width: int
-) -> Iterator[Columns]:
-    """Rows with the bytes under the given windows. ``starts`` are places in whole documents."""
+def _pieces(shard: pa.RecordBatch, spans: Spans, labels: Columns, width: int) -> Iterator[Columns]:
+    """For each interval of window starts: its row's key, its labels and the bytes under it."""
     data, offsets = text_bytes(shard["text"])
     places, lengths = offsets[spans.rows] + spans.starts, spans.ends - spans.starts + width - 1
     for some in portions(lengths, 4 * _STRETCH):
         piece, byte = expand(lengths[some])
         strings = byte_strings(data[places[some][piece] + byte], offsets_of(lengths[some]))
         keys = shard.select(KEY).take(spans.rows[some]).columns
-        yield [*keys, starts[some], anchors[some], strings]
+        yield [*keys, *(label[some] for label in labels), strings]
 
 
 def _first_windows(width: int, work_dir: str, shard: pa.RecordBatch) -> Iterator[Columns]:
     """The windows of a shard's pieces that no equal window precedes, as intervals of starts."""
-    shard = shard.take(pc.sort_indices(shard, [(name, "ascending") for name in (*KEY, "start")]))
-    data, offsets = text_bytes(shard["text"])
+    opens = opens_run(shard["anchor"].to_numpy())
+    unrivalled = opens & np.roll(opens, -1) & ~shard["twice"].to_numpy(zero_copy_only=False)
+    alone = shard.filter(unrivalled)
+    starts, lengths = alone["start"].to_numpy(), pc.binary_length(alone["text"]).to_numpy()
+    yield [*alone.select(KEY).columns, starts, starts + lengths - width + 1]
+    if unrivalled.all():
+        return
+
+    rivals = shard.filter(~unrivalled).sort_by([(name, "ascending") for name in (*KEY, "start")])
+    data, offsets = text_bytes(rivals["text"])
     suffixes = sort_suffixes(data, offsets, work_dir)
-
     # Equal windows are neighbours in the suffix array, and the pieces lie in corpus order.
     earliest = np.minimum.reduceat(suffixes.starts, np.flatnonzero(suffixes.common < width))
     is_first = np.zeros(len(data), bool)
@@ -186,8 +195,8 @@ def _first_windows(width: int, work_dir: str, shard: pa.RecordBatch) -> Iterator
     rows, starts = expand(np.diff(offsets) - width + 1)
     chosen = is_first[offsets[rows] + starts]
     rows, starts, ends = Spans(rows[chosen], starts[chosen], starts[chosen] + 1).merged()
-    shift = shard["start"].to_numpy()[rows]
-    yield [*shard.select(KEY).take(rows).columns, shift + starts, shift + ends]
+    shift = rivals["start"].to_numpy()[rows]
+    yield [*rivals.select(KEY).take(rows).columns, shift + starts, shift + ends]
 
 
 def _remove(width: int, shard: pa.RecordBatch) -> Iterator[Columns]:

@@ -2,6 +2,8 @@
 
 import os
 import random
+from concurrent.futures import ThreadPoolExecutor, wait
+from functools import partial
 from hashlib import sha256
 
 import numpy as np
@@ -63,10 +65,12 @@ def test_suffixes_are_sorted_whatever_the_block_size(tmp_path, block_entries):
         offsets = offsets_of([len(string) for string in strings])
         data = np.frombuffer(b"".join(strings), np.uint8)
         found = sort_suffixes(data, offsets, tmp_path.as_uri(), block_entries)
-        suffixes = sorted((s[i:], at + i) for s, at in zip(strings, offsets) for i in range(len(s)))
-        texts = [suffix for suffix, _ in suffixes]
+        suffixes = sorted(
+            (s[i:], -len(s), at + i) for s, at in zip(strings, offsets) for i in range(len(s))
+        )
+        texts = [suffix for suffix, *_ in suffixes]
         shared = [len(os.path.commonprefix(pair)) for pair in zip([b"", *texts], texts)]
-        assert found.starts.tolist() == [start for _, start in suffixes]
+        assert found.starts.tolist() == [start for *_, start in suffixes]
         assert found.common.tolist() == shared
     assert not list(tmp_path.iterdir())
 
@@ -95,6 +99,24 @@ def test_crowded_anchors_are_cut_finer_without_losing_a_match(table):
     assert_same_rows(plain(result), brute_force.later_copies(rows, 24))
 
 
+@pytest.mark.parametrize(
+    ("operator", "expected"),
+    [
+        (remove_repeated_passages, partial(brute_force.repeated_passages, width=35)),
+        (remove_later_copies, partial(brute_force.later_copies, width=100)),
+    ],
+)
+def test_a_third_of_copies_while_shuffle_output_is_lost(spark, table, operator, expected):
+    rows = [(i, f"{prose(i * (i % 3), 40)} {prose(i % 7, 40)}") for i in range(600)]
+    docs, environment = table(DOCS, rows).repartition(5), spark.sparkContext._jsc.sc().env()
+    with ThreadPoolExecutor() as pool:
+        running = pool.submit(lambda: plain(operator(docs)))
+        for _ in range(3):
+            wait([running], timeout=0.8)
+            environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    assert_same_rows(running.result(), expected(rows))
+
+
 def test_suffix_array_report(spark, small_dir, stored_rows):
     rows = stored_rows(small_dir, "documents", "doc_id", "text")
     expected = [
