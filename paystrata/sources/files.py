@@ -2,6 +2,7 @@
 
 import re
 import tempfile
+from itertools import islice
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -79,8 +80,8 @@ def read_note(spark: SparkSession, location: str) -> str:
         stream.close()
 
 
-def first_line(spark: SparkSession, location: str) -> str:
-    """A text file's first line that is not blank, or empty text. The rest of it is not read."""
+def first_lines(spark: SparkSession, location: str, count: int) -> list[str]:
+    """Up to so many of a text file's first lines that are not blank. The rest is not read."""
     system, path = _locate(spark, location)
     java_io, stream = spark._jvm.java.io, system.open(path)
     try:
@@ -89,8 +90,8 @@ def first_line(spark: SparkSession, location: str) -> str:
             codec = codecs(system.getConf()).getCodec(path)
             stream = codec.createInputStream(stream) if codec else stream
         reader = java_io.BufferedReader(java_io.InputStreamReader(stream, "UTF-8"))
-        lines = iter(reader.readLine, None)
-        return next((line for line in lines if line.strip(" \t\ufeff")), "").removeprefix("\ufeff")
+        lines = (line.removeprefix("\ufeff") for line in iter(reader.readLine, None))
+        return list(islice((line for line in lines if line.strip(" \t")), count))
     finally:
         stream.close()
 
