@@ -63,10 +63,10 @@ def merge_delivery(delivered: Layer, folder: str) -> Layer:
         waiting = with_parent(waiting, arrived, parent_key, hot).withColumn("_new", F.lit(False))
         new = _missing(rows, held, feed).withColumn("_new", F.lit(True))
         new = first_per_key(new, feed.key).withColumnRenamed("ingested_at", "_ingested_at")
-        tried = materialize(union_all([new, waiting]), f"merged-{feed.name}")
+        tried = materialize(union_all([new, waiting]), "tried")
 
-        records = _missing(tried, table, feed)
-        cleaned = clean(records, near(parents, tried, parent_key))
+        records = materialize(_missing(tried, table, feed), "not-in-silver")
+        cleaned = materialize(clean(records, near(parents, records, parent_key)), "admitted")
         left_out = without_parent(records.where("_new"), cleaned, feed.key)
         _append(left_out, held, _held_path(folder, feed))
         return tried, _append(cleaned, table, f"{folder}/{feed.name}")
