@@ -6,7 +6,7 @@ from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
@@ -70,12 +70,17 @@ def keep_one_per_group(docs: DataFrame, groups: DataFrame) -> DataFrame:
     Rows with the same id are ordered by their contents, so exactly one stays of those too.
     """
     keepers = first_per_key(groups, "component", [F.asc_nulls_last("doc_id"), "text_key"])
-    keepers = store(keepers.select(F.struct(*KEY).alias("key")), "keepers")
-    rows = docs.select(F.struct("*").alias("doc"), F.struct(*key_columns()).alias("key"))
+    keepers = store(keepers.select(_as_one(*KEY)), "keepers")
+    rows = docs.select(F.struct("*").alias("doc"), _as_one(*key_columns()))
     distinct = first_per_key(rows, "key", [F.to_json(F.col("doc").dropFields("text"))])
     return distinct.join(keepers, "key").select("doc.*")
 
 
+def _as_one(*key: Column | str) -> Column:
+    """The key as one plain value, so that a join can reuse the partitioning of a window."""
+    return F.concat_ws(":", *key).alias("key")
+
+
 def _fingerprint(shingle_words: int, shard: pa.RecordBatch) -> Iterator[Columns]:
     words = Words.split(shard["text"], lower=True)
     spaced, edges = words.spaced()

@@ -51,14 +51,16 @@ def test_a_dense_group_gives_a_tree_and_not_its_pairs(table):
     assert len(links) <= 8 * len(prints)
 
 
-def test_awkward_documents(awkward_docs):
+def test_awkward_documents(awkward_docs, distributed):
     groups = near_duplicate_groups(awkward_docs)
     expected = list(brute_force.near_duplicates(awkward_documents()))
     found = [(row.doc_id, row.fingerprint % 2**64, row.component_id) for row in groups.collect()]
     assert_same_rows(found, expected)
     assert (2**40, 17) in [(doc_id, first) for doc_id, _, first in expected]
 
-    kept = rows_of(keep_one_per_group(awkward_docs, groups))
+    survivors = keep_one_per_group(awkward_docs, groups)
+    plan, kept = survivors._jdf.queryExecution().executedPlan().toString(), rows_of(survivors)
+    assert plan.count("Exchange hashpartitioning") == 2
     assert set(kept) <= set(widen(awkward_documents()))
     firsts = groups.select("component", "component_id").distinct().drop("component")
     assert_same_rows([row[:1] for row in kept], firsts)
