@@ -152,7 +152,8 @@ def _drop_seen(docs: DataFrame, lines: DataFrame, new: DataFrame) -> DataFrame:
     """Keep the lines that were new in their own document. The id in the key splits a hot line."""
     seen = join_parent(lines, new, ["line_hash", "doc_id"], "left_anti")
     findings = store(seen.groupBy(*KEY).agg(F.collect_set("line_no").alias("dropped")), "dropped")
-    split = join_findings(docs, findings).select(
+    # The lists grow with the corpus, and are far larger in memory than their files suggest.
+    split = join_findings(docs, findings.hint("merge")).select(
         "doc",
         F.split(text_of("doc.text"), "\n").alias("lines"),
         F.coalesce("dropped", F.array()).alias("dropped"),
