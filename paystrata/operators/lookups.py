@@ -3,8 +3,10 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# A filter lists at most so many values. For more, it gives their span.
+# A filter lists at most so many values. More are covered by about so many ranges.
 LISTED_VALUES = 2_000
+RANGES = 32
+_LONGEST_PREFIX = 24
 
 
 def among(rows: DataFrame, name: str) -> Column:
@@ -19,8 +21,10 @@ def among(rows: DataFrame, name: str) -> Column:
 
     values = [value for (value,) in rows.select(name).distinct().take(LISTED_VALUES + 1)]
     if len(values) > LISTED_VALUES:
-        *ends, has_null = rows.agg(F.min(name), F.max(name), F.bool_or(F.isnull(name))).first()
-        condition = f"`{name}` BETWEEN {' AND '.join(map(literal, ends))}"
+        ranges = _ranges(rows, name)
+        spans = (" AND ".join(map(literal, ends)) for ends in ranges if None not in ends)
+        condition = " OR ".join(f"`{name}` BETWEEN {span}" for span in spans)
+        has_null = (None, None) in ranges
     else:
         listed = ", ".join(literal(value) for value in values if value is not None)
         condition, has_null = f"`{name}` IN ({listed})" if listed else "false", None in values
@@ -31,3 +35,16 @@ def near(table: DataFrame, rows: DataFrame, name: str) -> DataFrame:
     """The table, narrowed to about the values that a column has in ``rows``."""
     has_files = len(table._jdf.inputFiles()) > 0
     return table.where(among(rows, name)) if has_files else table
+
+
+def _ranges(rows: DataFrame, name: str) -> list[tuple]:
+    """The least and greatest value under each prefix, of the longest length that gives few enough.
+
+    So one late id gets a range of its own, instead of stretching a single one over all history.
+    """
+    values = rows.select(F.col(name).alias("value"))
+    prefixes = [f"left(string(value), {length})" for length in range(_LONGEST_PREFIX + 1)]
+    counts = values.selectExpr(*(f"approx_count_distinct({p}, 0.1)" for p in prefixes)).first()
+    prefix = [prefix for prefix, count in zip(prefixes, counts) if count <= RANGES][-1]
+    groups = values.groupBy(F.expr(prefix)).agg(F.min("value"), F.max("value"))
+    return [(low, high) for _, low, high in groups.collect()]

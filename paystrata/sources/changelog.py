@@ -4,7 +4,8 @@ The folder ``batch=N`` holds the rows that batch N added (``_sign=1``) and remov
 The table is all added rows less the removed ones. ``_batch``, the batch that added a row, tells a
 key's versions apart. A batch counts once its write has finished and is never written again, so
 replays are harmless. Every so often the live rows are also written to ``snapshot=N``, from which
-later reads start.
+later reads start. A batch is marked ``_followed`` before the next is begun, so the folder is listed
+again only when someone else has written to it. There must be only one writer at a time.
 """
 
 import re
@@ -22,6 +23,7 @@ BATCH = "_batch"
 SIGN = "_sign"
 ADDED, REMOVED = 1, -1
 
+_FOLLOWED = "_followed"
 _SMALL_PAGES = {"parquet.page.row.count.limit": "500"}
 
 
@@ -64,6 +66,8 @@ class ChangeLog:
         self._order = [*sort_by, *key]
         self.no_changes = empty_table(self.spark, additions(template, 0).schema)
         self.empty = self.no_changes.drop(SIGN)
+        self._batches: list[int] = []
+        self._snapshots: list[int] = []
 
     def has(self, batch: int) -> bool:
         """Whether the batch has been stored."""
@@ -71,15 +75,20 @@ class ChangeLog:
 
     def commit(self, batch: int, changes: DataFrame) -> None:
         """Store a batch's changes, unless the batch is there already."""
-        stored = self._finished("batch")
+        self._catch_up()
+        stored = self._batches
         if batch in stored:
             return
         if stored and batch < stored[-1]:
             raise ValueError(f"Batch {batch} is older than batch {stored[-1]} in {self.folder}")
+        if stored:
+            files.write_note(self.spark, self._mark_of_last_batch(), "")
         self._write(changes.selectExpr(*self.no_changes.columns), f"batch={batch}", SIGN)
-        last_snapshot = max(self._finished("snapshot"), default=-1)
-        if sum(number > last_snapshot for number in [*stored, batch]) >= self.batches_per_snapshot:
+        self._batches = [*stored, batch]
+        last_snapshot = max(self._snapshots, default=-1)
+        if sum(number > last_snapshot for number in self._batches) >= self.batches_per_snapshot:
             self._write(self.current().repartitionByRange(*self.key), f"snapshot={batch}")
+            self._snapshots = [*self._snapshots, batch]
 
     def changes(self, batch: int) -> DataFrame:
         """The rows that a stored batch added and removed, with their ``_sign``."""
@@ -95,9 +104,10 @@ class ChangeLog:
         return self._live(added_before=inf)
 
     def _live(self, added_before: float) -> DataFrame:
-        snapshots = [number for number in self._finished("snapshot") if number < added_before]
+        self._catch_up()
+        snapshots = [number for number in self._snapshots if number < added_before]
         start = max(snapshots, default=-1)
-        batches = [number for number in self._finished("batch") if start < number <= added_before]
+        batches = [number for number in self._batches if start < number <= added_before]
         rows = self._read(
             [f"{self.folder}/snapshot={number}" for number in snapshots[-1:]]
             + self._parts(ADDED, (number for number in batches if number < added_before))
@@ -107,6 +117,13 @@ class ChangeLog:
             return rows
         return join_parent(rows, self._read(removed), [*self.key, BATCH], "left_anti")
 
+    def _catch_up(self) -> None:
+        if not self._batches or files.exists(self.spark, self._mark_of_last_batch()):
+            self._snapshots, self._batches = self._finished("snapshot"), self._finished("batch")
+
+    def _mark_of_last_batch(self) -> str:
+        return f"{self.folder}/batch={self._batches[-1]}/{_FOLLOWED}"
+
     def _finished(self, kind: str) -> list[int]:
         pattern = f"{files.escape_glob(self.folder)}/{kind}=*/{COMPLETE}"
         markers = files.matching(self.spark, pattern)

@@ -1,14 +1,17 @@
 """Change logs and the tables that are kept current on them. All records in here are made up."""
 
 from pathlib import Path
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import functions as F
 
 from paystrata.operators.live import LiveCounts
+from paystrata.operators.lookups import LISTED_VALUES, among
 from paystrata.plans import gold, silver
 from paystrata.plans.incremental import DailyKpis
 from paystrata.plans.merge import merge_delivery, prepare_merges
+from paystrata.sources import files
 from paystrata.sources.changelog import ChangeLog, additions, removals
 from paystrata.sources.feeds import Layer, read_raw
 from paystrata.streaming.summaries import SessionStream
@@ -44,6 +47,30 @@ def test_an_unfinished_batch_is_invisible_and_is_written_again(entries, tmp_path
     assert rows_of(log.current()) == [("whole", 1, 0)]
 
 
+def test_a_log_is_listed_again_only_after_another_has_written(entries, tmp_path):
+    log, successor = (ChangeLog(str(tmp_path), entries(), ["key"]) for _ in range(2))
+    log.commit(0, additions(entries(("a", 1)), 0))
+    with patch.object(files, "matching", side_effect=AssertionError("listed again")):
+        log.commit(1, additions(entries(("b", 2)), 1))
+        assert log.current().count() == 2
+    successor.commit(7, additions(entries(("c", 3)), 7))
+    assert_same_rows(log.current(), [("a", 1, 0), ("b", 2, 1), ("c", 3, 7)])
+    with pytest.raises(ValueError, match="older"):
+        log.commit(2, additions(entries(), 2))
+
+
+@pytest.mark.parametrize(
+    "key", ["format_string('T%010d', id)", "id + 1000000", "date_add(DATE'1900-01-01', int(id))"]
+)
+def test_late_keys_do_not_widen_the_lookup_of_a_large_batch(spark, key):
+    history = spark.range(50_000).selectExpr("id", f"if(id = 0, NULL, {key}) AS key")
+    wanted = F.col("id").isin(0, 5, 20_000) | (F.col("id") >= 50_000 - 2 * LISTED_VALUES)
+    batch = history.where(wanted)
+    passed = history.where(among(batch, "key"))
+    assert passed.where(wanted).count() == batch.count()
+    assert passed.count() < 1.1 * batch.count()
+
+
 @pytest.mark.parametrize("plans", ["distributed", "all_tables_large"])
 def test_counts_touch_only_their_keys_and_use_snapshots(request, entries, tmp_path, plans):
     request.getfixturevalue(plans)
