@@ -18,15 +18,21 @@ _KEY = ("table_name", "key_1", "key_2")
 _TOLERANCE = 1e-12
 
 
-def agreement(tables: Tables) -> DataFrame:
+def recount(facts: DataFrame) -> DataFrame:
+    """The checked measures for every key of all six KPI tables, from one scan of the facts."""
+    grains = F.expr(f"inline(array({', '.join(map(_key_of, gold.KPI_KEYS))}))")
+    keyed = facts.select(grains, "transaction_id", "amount", "status")
+    return gold.summarize(keyed, _KEY, *CHECKED)
+
+
+def agreement(tables: Tables, recounted: DataFrame | None = None) -> DataFrame:
     """For each KPI table and measure: its ``keys``, and for how many the facts say otherwise.
 
     The measure ``rows`` is wrong for a key that is missing, surplus or repeated. ``example_key`` is
-    one of the wrong ones. The facts are scanned once for all six tables.
+    one of the wrong ones. A caller that has the facts' ``recount`` already can pass it in.
     """
-    grains = F.expr(f"inline(array({', '.join(map(_key_of, gold.KPI_KEYS))}))")
-    facts = tables[gold.FACTS].select(grains, "transaction_id", "amount", "status")
-    expected = gold.summarize(facts, _KEY, *CHECKED)
+    facts = tables[gold.FACTS]
+    expected = recount(facts) if recounted is None else recounted
     total_of_no_facts = F.expr(f"table_name = '{gold.OVERALL}' AND total_transactions <=> 0")
     claimed = _by_key(tables).where(~total_of_no_facts)
 
@@ -59,11 +65,11 @@ def agreement(tables: Tables) -> DataFrame:
     )
 
 
-def enforce(tables: Tables) -> None:
+def enforce(tables: Tables, recounted: DataFrame | None = None) -> None:
     """Raise ``QualityError`` unless every KPI table agrees with the facts."""
     complaints = [
         f"{row.table_name} has wrong {row.measure} for {row.wrong_keys} of {row.keys} keys"
-        for row in agreement(tables).where("NOT agrees").collect()
+        for row in agreement(tables, recounted).where("NOT agrees").collect()
     ]
     if complaints:
         raise QualityError("; ".join(sorted(complaints)))

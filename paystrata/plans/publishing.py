@@ -1,9 +1,12 @@
 """Publishing Gold. Readers keep the previous version until the new one is complete and checked."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 
 from paystrata.plans import gold, gold_checks
-from paystrata.session import map_together
+from paystrata.session import run_together
+from paystrata.sources.parquet import materialize
 from paystrata.sources.warehouse import Version, Warehouse
 
 
@@ -22,6 +25,10 @@ def complete(draft: Version, warehouse: Warehouse) -> None:
     def store(name: str) -> None:
         draft.replace(name, gold.KPI_TABLES[name](facts))
 
-    map_together(draft.spark, store, gold.KPI_TABLES)
-    gold_checks.enforce(draft.tables())
+    def recount() -> DataFrame:
+        return materialize(gold_checks.recount(facts), "recount")
+
+    writes = (partial(store, name) for name in gold.KPI_TABLES)
+    recounted, *_ = run_together(draft.spark, recount, *writes)
+    gold_checks.enforce(draft.tables(), recounted)
     warehouse.publish(draft)
