@@ -52,7 +52,11 @@ def find_hot_keys(rows: DataFrame, key: str, spread_by: str) -> HotKeys | None:
     """
     if not is_large(rows):
         return None
-    hot_rows = setting(rows.sparkSession, HOT_KEY_ROWS)
+    return keys_above(rows, key, spread_by, setting(rows.sparkSession, HOT_KEY_ROWS))
+
+
+def keys_above(rows: DataFrame, key: str, spread_by: str, hot_rows: int) -> HotKeys | None:
+    """The values that have over ``hot_rows`` rows by a sample, salted into pieces of that size."""
     fraction = min(1.0, _SAMPLED_ROWS / hot_rows)
     counts = rows.select(key).sample(fraction, seed=0).groupBy(key).agg(F.count("*").alias("_seen"))
     pieces = counts.select(key, (F.col("_seen") / fraction / hot_rows).alias("_pieces"))
