@@ -18,7 +18,8 @@ from paystrata.llm.vectors import expand, run_starts
 from paystrata.operators.components import connect_links
 from paystrata.operators.dedup import first_per_key
 from paystrata.operators.joins import join_parent
-from paystrata.operators.skew import find_hot_keys
+from paystrata.operators.skew import HotKeys, keys_above
+from paystrata.tuning import HOT_KEY_ROWS, setting
 
 HASH_SEED = 42
 
@@ -58,9 +59,9 @@ def near_duplicate_groups(
     classes = classes.withColumn("component", F.coalesce("root", "fingerprint")).drop("root")
     classes = store(classes, "classes")
     ids = classes.groupBy("component").agg(F.min("first").alias("component_id"))
-    hot = find_hot_keys(classes, "component", "fingerprint")
+    hot = _large_groups(classes, "component", "fingerprint")
     classes = join_parent(classes.drop("first"), ids, ["component"], hot=hot)
-    hot = find_hot_keys(prints, "fingerprint", "doc_id")
+    hot = _large_groups(prints, "fingerprint", "doc_id")
     return join_parent(prints, classes, ["fingerprint"], hot=hot)
 
 
@@ -76,6 +77,13 @@ def keep_one_per_group(docs: DataFrame, groups: DataFrame) -> DataFrame:
     return distinct.join(keepers, "key").select("doc.*")
 
 
+def _large_groups(stored: DataFrame, key: str, spread_by: str) -> HotKeys | None:
+    """The keys to salt: hot ones, and any with over half of a task's even share of the rows."""
+    spark = stored.sparkSession
+    share = stored.count() // int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return keys_above(stored, key, spread_by, min(share // 2 + 1, setting(spark, HOT_KEY_ROWS)))
+
+
 def _as_one(*key: Column | str) -> Column:
     """The key as one plain value, so that a join can reuse the partitioning of a window."""
     return F.concat_ws(":", *key).alias("key")

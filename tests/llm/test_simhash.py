@@ -1,9 +1,11 @@
 """SimHash groups against a comparison of all pairs."""
 
 import random
+from collections import Counter
 from itertools import combinations
 
 import pytest
+from pyspark.sql import functions as F
 
 from paystrata.llm import queries
 from paystrata.llm.anchor_join import corrections, link_close_fingerprints
@@ -70,3 +72,11 @@ def test_simhash_report(spark, medium_dir, stored_rows):
     groups = brute_force.near_duplicates(stored_rows(medium_dir, "documents", "doc_id", "text"))
     expected = [(doc_id, f"{value:016x}", first) for doc_id, value, first in groups]
     assert_same_rows(queries.simhash_near_dedup(spark, medium_dir), expected)
+
+
+@pytest.mark.usefixtures("distributed")
+def test_a_group_with_a_third_of_the_rows_is_spread_over_the_tasks(spark):
+    docs = spark.range(3_000).selectExpr("id AS doc_id", "string(if(id % 3 = 0, 0, id)) AS text")
+    groups = near_duplicate_groups(docs).withColumn("task", F.spark_partition_id()).collect()
+    assert sum(row.component_id == 0 for row in groups) == 1_000
+    assert max(Counter(row.task for row in groups).values()) < 2 * len(groups) / 8
