@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 from paystrata.functions.dates import DAY, MINUTE, epoch_seconds
 from paystrata.functions.numbers import log_amount, smoothed_share
 from paystrata.operators.joins import join_parent
+from paystrata.operators.lookups import sieve
+from paystrata.operators.reshape import union_all
 from paystrata.operators.timeline import trailing_sums
 from paystrata.plans.silver import busy_users
 from paystrata.sources.parquet import materialize
@@ -32,18 +34,14 @@ def score_anomalies(payments: DataFrame) -> DataFrame:
     The payments need their method and channel.
     """
     shown = ["transaction_id", "user_id", "created_at", "amount", "payment_method", "channel"]
-    payments = materialize(
-        payments.select(
-            *shown,
-            F.floor(F.hour("created_at") / DAYPART_HOURS).alias("daypart"),
-            log_amount(F.col("amount")).alias("size"),
-        ),
-        "payments",
-    )
+    payments = materialize(payments.select(*shown), "payments")
     moments = trailing_sums(payments, ["user_id"], "created_at", {"burst": F.lit(1)}, PACE_WINDOW)
-    paced = join_parent(payments, moments.where("burst > 1"), ["user_id", "created_at"], "left")
-    habit = ["user_id", *HABITS.values()]
-    compared = join_parent(paced, _habits(payments), habit, hot=busy_users(payments))
+    bursts, moment = materialize(moments.where("burst > 1"), "bursts"), ["user_id", "created_at"]
+    hurried, calm = sieve(payments, bursts, moment)
+    paced = union_all([calm, join_parent(hurried, bursts, moment, "left")])
+    described = _with_traits(payments)
+    own = join_parent(paced, _own_habits(described), ["user_id"], hot=busy_users(payments))
+    compared = join_parent(_with_traits(own), _common_habits(described), list(HABITS.values()))
     surprises = {
         "amount": _amount_surprise(),
         **{trait: _habit_surprise(trait) for trait in HABITS},
@@ -61,51 +59,68 @@ def score_anomalies(payments: DataFrame) -> DataFrame:
     )
 
 
-def _habits(payments: DataFrame) -> DataFrame:
-    """For each user and combination of habits, that user's totals and everyone's shares.
+def _with_traits(payments: DataFrame) -> DataFrame:
+    daypart = F.floor(F.hour("created_at") / DAYPART_HOURS)
+    return payments.withColumns({"daypart": daypart, "size": log_amount(F.col("amount"))})
 
-    Windows run over these combinations and not over payments, so a busy user is no larger a group
-    than the labels allow.
-    """
-    size, second = F.col("size"), epoch_seconds(F.col("created_at"))
-    sums = ("payments", "size_sum", "size_squares")
-    own = payments.groupBy("user_id", *HABITS.values()).agg(
+
+def _sizes() -> list[Column]:
+    size = F.col("size")
+    return [
         F.count("*").alias("payments"),
         F.sum(size).alias("size_sum"),
         F.sum(size * size).alias("size_squares"),
-        F.min(second).alias("first"),
-        F.max(second).alias("last"),
+    ]
+
+
+def _total(name: str, *within: str) -> Column:
+    return F.sum(name).over(Window.partitionBy(*within))
+
+
+def _own_habits(payments: DataFrame) -> DataFrame:
+    """One row of totals per user, with a map per habit of how often each label occurs.
+
+    Windows run over combinations of labels and not over payments, so a busy user is no larger a
+    group than the labels allow. A map's key is a struct, because a label can be null.
+    """
+    second = epoch_seconds(F.col("created_at"))
+    alike = {trait: _total("payments", "user_id", column) for trait, column in HABITS.items()}
+
+    def frequencies(trait: str) -> Column:
+        entry = F.struct(F.struct(HABITS[trait]), f"same_{trait}")
+        return F.map_from_entries(F.collect_set(entry)).alias(f"same_{trait}")
+
+    return (
+        payments.groupBy("user_id", *HABITS.values())
+        .agg(*_sizes(), F.min(second).alias("first"), F.max(second).alias("last"))
+        .repartition("user_id")
+        .withColumns({f"same_{trait}": count for trait, count in alike.items()})
+        .groupBy("user_id")
+        .agg(
+            (F.max("last") - F.min("first")).alias("history"),
+            *(F.sum(name).alias(name) for name in ("payments", "size_sum", "size_squares")),
+            *map(frequencies, HABITS),
+        )
     )
 
-    def total(name: str, *within: str) -> Column:
-        return F.sum(name).over(Window.partitionBy(*within))
 
-    mean_size = total("size_sum") / total("payments")
+def _common_habits(payments: DataFrame) -> DataFrame:
+    """For each combination of labels, everyone's usual size and each label's share."""
+    mean_size = _total("size_sum") / _total("payments")
     everyone = (
-        own.groupBy(*HABITS.values())
-        .agg(*(F.sum(name).alias(name) for name in sums))
+        payments.groupBy(*HABITS.values())
+        .agg(*_sizes())
         .select(
             *HABITS.values(),
             mean_size.alias("common_mean"),
-            (total("size_squares") / total("payments") - mean_size**2).alias("common_variance"),
+            (_total("size_squares") / _total("payments") - mean_size**2).alias("common_variance"),
             *(
-                (total("payments", column) / total("payments")).alias(f"common_{trait}")
+                (_total("payments", column) / _total("payments")).alias(f"common_{trait}")
                 for trait, column in HABITS.items()
             ),
         )
     )
-    user = Window.partitionBy("user_id")
-    per_user = own.select(
-        "user_id",
-        *HABITS.values(),
-        (F.max("last").over(user) - F.min("first").over(user)).alias("history"),
-        *(total(name, "user_id").alias(name) for name in sums),
-        *(
-            total("payments", "user_id", column).alias(f"same_{trait}")
-            for trait, column in HABITS.items()
-        ),
-    )
-    return join_parent(per_user, materialize(everyone, "habits"), list(HABITS.values()))
+    return materialize(everyone, "habits")
 
 
 def _amount_surprise() -> Column:
@@ -121,7 +136,7 @@ def _amount_surprise() -> Column:
 
 
 def _habit_surprise(trait: str) -> Column:
-    alike, others = F.col(f"same_{trait}") - 1, F.col("payments") - 1
+    alike, others = F.col(f"same_{trait}")[F.struct(HABITS[trait])] - 1, F.col("payments") - 1
     return F.log(1 / smoothed_share(alike, others, F.col(f"common_{trait}"), PRIOR_WEIGHT))
 
 

@@ -15,8 +15,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paystrata.operators.dedup import first_per_key
-from paystrata.operators.joins import join_parent, with_parent
-from paystrata.operators.lookups import among, near
+from paystrata.operators.joins import join_parent
+from paystrata.operators.lookups import among, candidates, near, sifted
 from paystrata.operators.reshape import union_all
 from paystrata.operators.skew import find_hot_keys
 from paystrata.session import map_together
@@ -24,6 +24,7 @@ from paystrata.sources.changelog import BATCH, SIGN, ChangeLog, additions, remov
 from paystrata.sources.parquet import write_table
 
 Transform = Callable[[DataFrame], DataFrame]
+Extension = Callable[[DataFrame, DataFrame], DataFrame]
 
 
 def unchanged(rows: DataFrame) -> DataFrame:
@@ -53,12 +54,13 @@ class FirstRecords(ChangeLog):
         def first(among: Column) -> Column:
             return F.min_by(F.struct(*self.empty.columns), F.when(among, F.col("row_no")))
 
-        holders = with_parent(near(stored, rows, key), rows, key)
+        holders = candidates(stored, rows, key)
         contests = (
             union_all([additions(self._prepare(rows), batch), holders])
             .groupBy(key)
             .agg(first(F.isnotnull(SIGN)).alias("new"), first(F.isnull(SIGN)).alias("old"))
         )
+        # A stored row that the batch does not contest has no new row, and drops out here.
         won = contests.where("old IS NULL OR new.row_no < old.row_no")
         self.commit(batch, replacements(won, F.col("new"), F.col("old")))
 
@@ -68,6 +70,7 @@ class LiveJoin(ChangeLog):
 
     The transforms run before the join. They must treat each row on its own, and leave the keys,
     ``_batch`` and ``_sign`` as they are. ``sort_by`` is for those who look the pairs up.
+    ``extend`` may add columns to the pairs of a batch; it also gets that batch's parent changes.
     """
 
     def __init__(
@@ -78,30 +81,34 @@ class LiveJoin(ChangeLog):
         prepare_child: Transform = unchanged,
         prepare_parent: Transform = unchanged,
         sort_by: Sequence[str] = (),
+        extend: Extension | None = None,
     ):
         self._child, self._prepare_child = child, prepare_child
         self._parent, self._prepare_parent = parent, prepare_parent
-        template = self._pairs(child.no_changes, parent.no_changes).drop(BATCH, SIGN)
-        super().__init__(folder, template, child.key, sort_by)
+        self._extend = extend or (lambda pairs, parents: pairs)
+        template = self._extend(self._pairs(child.no_changes, parent.no_changes), parent.no_changes)
+        super().__init__(folder, template.drop(BATCH, SIGN), child.key, sort_by)
 
     def update(self, batch: int) -> None:
         if self.has(batch):
             return
         (link,) = self._parent.key
         children, parents = self._child.changes(batch), self._parent.changes(batch)
-        kept_children, kept_parents = self._child.kept(batch), self._parent.kept(batch)
-        changes = self._pairs(children, union_all([parents, near(kept_parents, children, link)]))
-        if kept_children is not self._child.empty:
-            unsigned = near(kept_children, parents, link).withColumn(SIGN, F.lit(None).cast("int"))
-            changes = changes.unionByName(self._pairs(unsigned, parents))
-        self.commit(batch, changes)
+        pairs = self._pairs(
+            union_all([children, candidates(self._child.kept(batch), parents, link)]),
+            union_all([parents, candidates(self._parent.kept(batch), children, link)]),
+        )
+        self.commit(batch, self._extend(pairs, parents))
 
     def _pairs(self, children: DataFrame, parents: DataFrame) -> DataFrame:
-        """A pair comes and goes with either row. An added and a removed row were never a pair."""
+        """A pair comes and goes with either row. An added and a removed row were never a pair.
+
+        Kept rows have no sign, and two of them are a pair that is stored already.
+        """
         marked = self._prepare_parent(parents).withColumnsRenamed(
             {BATCH: "_parent_batch", SIGN: "_parent_sign"}
         )
-        coexist = F.expr(f"coalesce({SIGN} = _parent_sign, true)")
+        coexist = F.zeroifnull(SIGN) + F.zeroifnull("_parent_sign") != 0
         (link,), (own_key,) = self._parent.key, self._child.key
         hot = find_hot_keys(children, link, spread_by=own_key)
         return (
@@ -172,11 +179,12 @@ class LiveGroups(ChangeLog):
             self.commit(batch, additions(self._summarize(changes), batch))
             return
 
-        touched = changes.select(self._groups).distinct()
-        nearby = reduce(and_, map_together(self.spark, partial(among, changes), self._groups))
+        touched = write_table(changes.select(self._groups).distinct(), f"{self.folder}/touched")
+        nearby = reduce(and_, map_together(self.spark, partial(among, touched), self._groups))
 
         def in_touched_groups(rows: DataFrame) -> DataFrame:
-            return join_parent(rows.where(nearby), touched, self._groups, "left_semi")
+            likely = sifted(rows.where(nearby), touched, self._groups)
+            return join_parent(likely, touched, self._groups, "left_semi")
 
         joining = changes.where(F.col(SIGN) > 0)
         fresh = self._summarize(union_all([in_touched_groups(self._prepare(kept)), joining]))

@@ -19,10 +19,39 @@ _TOLERANCE = 1e-12
 
 
 def recount(facts: DataFrame) -> DataFrame:
-    """The checked measures for every key of all six KPI tables, from one scan of the facts."""
-    grains = F.expr(f"inline(array({', '.join(map(_key_of, gold.KPI_KEYS))}))")
-    keyed = facts.select(grains, "transaction_id", "amount", "status")
-    return gold.summarize(keyed, _KEY, *CHECKED)
+    """The checked measures for every key of all six KPI tables, from the facts alone.
+
+    A transaction is shuffled once, with the places where it occurs, and only then counted under
+    each of its keys. A distinct count per key would hold and shuffle it once for every table.
+    """
+
+    def keys(place: str = "") -> str:
+        return f"array({', '.join(_key_of(name, place) for name in gold.KPI_KEYS)})"
+
+    columns = dict.fromkeys(column for key in gold.KPI_KEYS.values() for column in key)
+    of_all_places = f"array_distinct(flatten(transform(places, place -> {keys('place.')})))"
+    counts = (
+        facts.where(F.isnotnull("transaction_id"))
+        .groupBy("transaction_id")
+        .agg(F.collect_set(F.struct(*columns)).alias("places"))
+        .selectExpr(f"inline(if(size(places) = 1, {keys('places[0].')}, {of_all_places}))")
+        .groupBy(*_KEY)
+        .agg(F.count("*").alias("transactions"))
+    )
+    keyed = facts.selectExpr(f"inline({keys()})", "amount", "status")
+    sums = gold.summarize(keyed, _KEY, "total_amount", "revenue", "success_facts", "failed_facts")
+    transactions = F.zeroifnull(F.max("transactions"))
+    return (
+        union_all([sums, counts])
+        .groupBy(*_KEY)
+        .agg(
+            transactions.alias("total_transactions"),
+            F.max("total_amount").alias("total_amount"),
+            F.max("revenue").alias("revenue"),
+            F.try_divide(F.max("success_facts"), transactions).alias("success_rate"),
+            F.try_divide(F.max("failed_facts"), transactions).alias("failure_rate"),
+        )
+    )
 
 
 def agreement(tables: Tables, recounted: DataFrame | None = None) -> DataFrame:
@@ -95,9 +124,10 @@ def restatements(old: Tables, new: Tables) -> DataFrame:
     )
 
 
-def _key_of(name: str) -> str:
+def _key_of(name: str, prefix: str = "") -> str:
     """SQL for a struct of a KPI table's name and its key as two texts."""
-    first, second, *_ = (f"string({key})" for key in (*gold.KPI_KEYS[name], "NULL", "NULL"))
+    columns = (prefix + column for column in gold.KPI_KEYS[name])
+    first, second, *_ = (f"string({key})" for key in (*columns, "NULL", "NULL"))
     return f"struct('{name}' AS table_name, {first} AS key_1, {second} AS key_2)"
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from paystrata.functions.dates import read_timestamp
 from paystrata.functions.money import money_sum
-from paystrata.operators.live import FirstRecords, LiveGroups, LiveJoin
+from paystrata.operators.live import Extension, FirstRecords, LiveGroups, LiveJoin
 from paystrata.plans import gold, silver
 from paystrata.session import run_together
 from paystrata.sources.changelog import BATCH, ChangeLog
@@ -58,7 +58,9 @@ def live_details(spark: SparkSession, folder: str) -> FirstRecords:
     return FirstRecords(f"{folder}/details", no_rows(spark, DETAILS), DETAILS.key)
 
 
-def live_facts(folder: str, details: ChangeLog, transactions: ChangeLog) -> LiveJoin:
+def live_facts(
+    folder: str, details: ChangeLog, transactions: ChangeLog, extend: Extension | None = None
+) -> LiveJoin:
     """The facts. A fact's ``_batch`` is the one that brought the last of its three rows."""
     return LiveJoin(
         f"{folder}/facts",
@@ -67,6 +69,7 @@ def live_facts(folder: str, details: ChangeLog, transactions: ChangeLog) -> Live
         prepare_child=lambda rows: silver.normalize_details(rows).drop("row_no", "ingested_at"),
         prepare_parent=lambda rows: gold.linked(accepted(rows)),
         sort_by=["transaction_date"],
+        extend=extend,
     )
 
 

@@ -12,15 +12,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from paystrata.operators.dedup import first_per_key
-from paystrata.operators.joins import with_parent, without_parent
-from paystrata.operators.lookups import near
+from paystrata.operators.joins import join_parent, with_parent, without_parent
+from paystrata.operators.lookups import candidates, near, sifted
 from paystrata.operators.reshape import union_all
 from paystrata.operators.skew import find_hot_keys
 from paystrata.plans import silver
 from paystrata.session import run_together
 from paystrata.sources.feeds import DETAILS, TRANSACTIONS, USERS, Feed, Layer, read_layer
 from paystrata.sources.files import exists
-from paystrata.sources.parquet import materialize, read_table, write_table
+from paystrata.sources.parquet import COMPRESSED, materialize, read_table, write_table
 
 Cleaning = Callable[[DataFrame, DataFrame], DataFrame]
 
@@ -33,7 +33,11 @@ def prepare_merges(raw: Layer, folder: str) -> None:
     clean = read_layer(raw.users.sparkSession, folder)
 
     def hold(feed: Feed, rows: DataFrame, kept: DataFrame) -> None:
-        left_out = without_parent(silver.first_records(rows, feed), kept, feed.key)
+        sides = union_all([rows.select(feed.key), kept.select(feed.key, F.lit(1).alias("_kept"))])
+        ids = sides.groupBy(feed.key).agg(F.count("_kept").alias("_kept"))
+        absent = materialize(ids.where("_kept = 0").select(feed.key), "left-out")
+        first = silver.first_records(sifted(rows, absent, [feed.key]), feed)
+        left_out = join_parent(first, absent, [feed.key], "left_semi")
         write_table(left_out, _held_path(folder, feed))
 
     run_together(
@@ -66,7 +70,7 @@ def merge_delivery(delivered: Layer, folder: str) -> Layer:
         tried = materialize(union_all([new, waiting]), "tried")
 
         records = materialize(_missing(tried, table, feed), "not-in-silver")
-        cleaned = materialize(clean(records, near(parents, records, parent_key)), "admitted")
+        cleaned = materialize(clean(records, candidates(parents, records, parent_key)), "admitted")
         left_out = without_parent(records.where("_new"), cleaned, feed.key)
         _append(left_out, held, _held_path(folder, feed))
         return tried, _append(cleaned, table, f"{folder}/{feed.name}")
@@ -83,9 +87,10 @@ def _held_path(folder: str, feed: Feed) -> str:
 
 
 def _missing(rows: DataFrame, stored: DataFrame, feed: Feed) -> DataFrame:
-    return without_parent(rows, near(stored, rows, feed.key), feed.key)
+    return without_parent(rows, candidates(stored, rows, feed.key), feed.key)
 
 
 def _append(rows: DataFrame, stored: DataFrame, path: str) -> DataFrame:
-    union_all([stored.limit(0), rows]).to(stored.schema).write.mode("append").parquet(path)
+    conformed = union_all([stored.limit(0), rows]).to(stored.schema)
+    conformed.write.options(**COMPRESSED).parquet(path, mode="append")
     return read_table(rows.sparkSession, path, stored.schema)

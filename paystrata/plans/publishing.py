@@ -1,11 +1,9 @@
 """Publishing Gold. Readers keep the previous version until the new one is complete and checked."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame
 
 from paystrata.plans import gold, gold_checks
-from paystrata.session import run_together
+from paystrata.session import map_together, run_together
 from paystrata.sources.parquet import materialize
 from paystrata.sources.warehouse import Version, Warehouse
 
@@ -22,13 +20,17 @@ def complete(draft: Version, warehouse: Warehouse) -> None:
     """Add the KPI tables to a draft's facts, and publish it if they agree with those."""
     facts = draft.table(gold.FACTS)
 
-    def store(name: str) -> None:
-        draft.replace(name, gold.KPI_TABLES[name](facts))
+    def store_kpis() -> None:
+        counted = gold.CountedFacts(facts)
+
+        def store(name: str) -> None:
+            draft.replace(name, gold.KPI_TABLES[name](counted))
+
+        map_together(draft.spark, store, gold.KPI_TABLES)
 
     def recount() -> DataFrame:
         return materialize(gold_checks.recount(facts), "recount")
 
-    writes = (partial(store, name) for name in gold.KPI_TABLES)
-    recounted, *_ = run_together(draft.spark, recount, *writes)
+    recounted, _ = run_together(draft.spark, recount, store_kpis)
     gold_checks.enforce(draft.tables(), recounted)
     warehouse.publish(draft)

@@ -16,8 +16,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paystrata.operators.joins import join_parent
+from paystrata.operators.lookups import sieve
 from paystrata.sources import files
-from paystrata.sources.parquet import COMPLETE, MARK_COMPLETE, empty_table
+from paystrata.sources.parquet import COMPLETE, COMPRESSED, MARK_COMPLETE, empty_table
+from paystrata.tuning import is_large
 
 BATCH = "_batch"
 SIGN = "_sign"
@@ -25,6 +27,8 @@ ADDED, REMOVED = 1, -1
 
 _FOLLOWED = "_followed"
 _SMALL_PAGES = {"parquet.page.row.count.limit": "500"}
+# Sorted keys are stored as differences, which a small page is too short to find by compression.
+_DELTA_ENCODED = {**COMPRESSED, "parquet.writer.version": "v2"}
 
 
 def additions(rows: DataFrame, batch: int) -> DataFrame:
@@ -115,7 +119,11 @@ class ChangeLog:
         removed = self._parts(REMOVED, batches)
         if not removed:
             return rows
-        return join_parent(rows, self._read(removed), [*self.key, BATCH], "left_anti")
+        gone, version = self._read(removed), [*self.key, BATCH]
+        if not is_large(rows):
+            return join_parent(rows, gone, version, "left_anti")
+        doubtful, untouched = sieve(rows, gone, version)
+        return untouched.unionByName(join_parent(doubtful, gone, version, "left_anti"))
 
     def _catch_up(self) -> None:
         if not self._batches or files.exists(self.spark, self._mark_of_last_batch()):
@@ -141,5 +149,5 @@ class ChangeLog:
 
     def _write(self, rows: DataFrame, name: str, *partitions: str) -> None:
         writer = rows.sortWithinPartitions(*partitions, *self._order).write.options(**_SMALL_PAGES)
-        writer = writer.options(**MARK_COMPLETE, partitionOverwriteMode="static")
+        writer = writer.options(**MARK_COMPLETE, **_DELTA_ENCODED, partitionOverwriteMode="static")
         writer.parquet(f"{self.folder}/{name}", mode="overwrite", partitionBy=list(partitions))

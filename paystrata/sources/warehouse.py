@@ -12,7 +12,7 @@ from urllib.parse import unquote
 from pyspark.sql import DataFrame, SparkSession
 
 from paystrata.sources import files
-from paystrata.sources.parquet import COMPLETE, MARK_COMPLETE, read_table
+from paystrata.sources.parquet import COMPLETE, COMPRESSED, MARK_COMPLETE, read_table
 
 _PUBLISHED = "_published"
 
@@ -34,7 +34,7 @@ class Version:
         """Write a table of a version that is still a draft."""
         if files.exists(self.spark, f"{self.folder}/{_PUBLISHED}"):
             raise ValueError(f"{self.folder} is published, and cannot change")
-        rows.write.options(**MARK_COMPLETE).parquet(self.path(name), mode="overwrite")
+        rows.write.options(**MARK_COMPLETE, **COMPRESSED).parquet(self.path(name), mode="overwrite")
         self._opened[name] = read_table(self.spark, self.path(name), rows.schema)
 
     def path(self, name: str) -> str:

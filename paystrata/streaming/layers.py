@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from paystrata.operators.joins import join_parent, with_parent
+from paystrata.operators.joins import ORPHAN, flag_orphans, join_parent
 from paystrata.operators.live import FirstRecords
 from paystrata.operators.skew import find_hot_keys
 from paystrata.plans import bronze, gold, incremental, silver
@@ -94,8 +94,7 @@ class SilverStream(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, users: DataFrame):
         super().__init__(spark, folder)
         profiles = gold.payer_profiles(silver.first_records(users, USERS))
-        known = profiles.select(USERS.key, *self.user_columns, F.lit(True).alias("known_user"))
-        self._payers = materialize(known, "payers")
+        self._payers = materialize(profiles.select(USERS.key, *self.user_columns), "payers")
         self.transactions = FirstRecords(
             f"{folder}/transactions", no_rows(spark, TRANSACTIONS), TRANSACTIONS.key, self._judged
         )
@@ -112,19 +111,17 @@ class SilverStream(StreamJob):
         return incremental.accepted(self.transactions.current()).drop("transaction_date")
 
     def _judged(self, raw: DataFrame) -> DataFrame:
-        looked_up = join_parent(
-            incremental.judge_transactions(raw),
-            with_parent(self._payers, raw, USERS.key),
-            [USERS.key],
-            "left",
-            hot=find_hot_keys(raw, USERS.key, spread_by="row_no"),
-        )
-        accepted = F.col("accepted") & F.isnotnull("known_user")
-        return looked_up.withColumn("accepted", accepted).drop("known_user")
+        judged = incremental.judge_transactions(raw)
+        hot = find_hot_keys(raw, USERS.key, spread_by="row_no")
+        flagged = flag_orphans(judged, raw, self._payers, USERS.key, hot)
+        return flagged.withColumn("accepted", F.col("accepted") & ~F.col(ORPHAN)).drop(ORPHAN)
 
 
 class FactStream(SilverStream):
-    """Joins streamed transactions and streamed details into facts, whichever arrives first."""
+    """Joins streamed transactions and streamed details into facts, whichever arrives first.
+
+    Names are added last, so they are neither stored nor shuffled with the transactions.
+    """
 
     feeds = (TRANSACTIONS, DETAILS)
     user_columns = ("user_name", "user_email")
@@ -132,7 +129,7 @@ class FactStream(SilverStream):
     def __init__(self, spark: SparkSession, folder: str, users: DataFrame):
         super().__init__(spark, folder, users)
         self.details = incremental.live_details(spark, folder)
-        self.facts = incremental.live_facts(folder, self.details, self.transactions)
+        self.facts = incremental.live_facts(folder, self.details, self.transactions, self._named)
 
     def update(self, batch: int, transactions: DataFrame, details: DataFrame) -> None:
         run_together(
@@ -144,3 +141,7 @@ class FactStream(SilverStream):
 
     def stored(self) -> DataFrame:
         return self.facts.current().select(*gold.FACT_COLUMNS)
+
+    def _named(self, facts: DataFrame, transactions: DataFrame) -> DataFrame:
+        hot = find_hot_keys(transactions, USERS.key, spread_by=DETAILS.key)
+        return join_parent(facts, self._payers, [USERS.key], hot=hot)

@@ -2,12 +2,12 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paystrata.operators.joins import flag_parent, join_parent, with_parent
 from paystrata.operators.live import LiveCounts
-from paystrata.operators.lookups import near
+from paystrata.operators.lookups import near, sifted
 from paystrata.operators.skew import find_hot_keys
 from paystrata.plans.silver import has_valid_amount, has_valid_status, normalize_status
 from paystrata.sources.changelog import BATCH, ChangeLog, additions, removals
@@ -18,6 +18,7 @@ from paystrata.streaming.job import StreamJob
 MATCH_WITHIN = timedelta(hours=24)
 
 _ARRIVAL = ("load_date", "transaction_id")
+_PERIOD_DAYS = 32
 
 
 def _with_load_date(rows: DataFrame) -> DataFrame:
@@ -95,8 +96,9 @@ class UnmatchedMonitor(StreamJob):
         new_spans, arrivals = self.spans.changes(batch), _records(transactions)
         spans = near(self.spans.current(), _on_neighbouring_days(arrivals), "load_date")
         waiting = near(self.unmatched.kept(batch), _on_neighbouring_days(new_spans), "load_date")
-        lonely = _against(arrivals, with_parent(spans, arrivals, "transaction_id"), "left_anti")
-        matched = _against(waiting, new_spans, "left_semi")
+        theirs = _one_per_day(sifted(spans, arrivals, ["transaction_id"]), "first_at", "last_at")
+        lonely = _against(arrivals, theirs, "left_anti")
+        matched = _against(sifted(waiting, new_spans, ["transaction_id"]), new_spans, "left_semi")
         self.unmatched.commit(batch, additions(lonely, batch).unionByName(removals(matched)))
 
     def result(self) -> DataFrame:
@@ -109,11 +111,12 @@ def _records(transactions: DataFrame) -> DataFrame:
 
 
 def _detail_spans(details: DataFrame) -> DataFrame:
-    return (
-        _with_load_date(details.where(F.isnotnull("transaction_id")))
-        .groupBy(*_ARRIVAL)
-        .agg(F.min("ingested_at").alias("first_at"), F.max("ingested_at").alias("last_at"))
-    )
+    identified = _with_load_date(details.where(F.isnotnull("transaction_id")))
+    return _one_per_day(identified, "ingested_at", "ingested_at")
+
+
+def _one_per_day(rows: DataFrame, first: str, last: str) -> DataFrame:
+    return rows.groupBy(*_ARRIVAL).agg(F.min(first).alias("first_at"), F.max(last).alias("last_at"))
 
 
 def _on_neighbouring_days(rows: DataFrame) -> DataFrame:
@@ -124,18 +127,18 @@ def _on_neighbouring_days(rows: DataFrame) -> DataFrame:
 def _against(records: DataFrame, spans: DataFrame, how: str) -> DataFrame:
     """Semi or anti join on a match.
 
-    For a given day, details of the day before and of that day reach forward to some time, and those
-    of the day after reach back to some time. So each id and day needs a single row.
+    A span is shorter than a day, so it covers all times from a day before it to a day after it.
+    Records and spans meet by id and period, and only a span at a period's edge is repeated.
     """
-    loaded_on, day = F.col("first_at").cast("date"), F.col("load_date")
-    reach = (
-        _on_neighbouring_days(spans)
-        .groupBy(*_ARRIVAL)
-        .agg(
-            F.max(F.when(loaded_on <= day, F.col("last_at") + MATCH_WITHIN)).alias("until"),
-            F.min(F.when(loaded_on > day, F.col("first_at") - MATCH_WITHIN)).alias("since"),
-        )
-    )
-    covered = (F.col("ingested_at") <= F.col("until")) | (F.col("ingested_at") >= F.col("since"))
+
+    def period(moment: Column) -> Column:
+        return F.floor(F.unix_date(moment.cast("date")) / _PERIOD_DAYS)
+
+    since, until = F.col("first_at") - MATCH_WITHIN, F.col("last_at") + MATCH_WITHIN
+    periods = F.explode(F.sequence(period(since), period(until))).alias("period")
+    reach = spans.select("transaction_id", "first_at", "last_at", periods)
+    placed = records.withColumn("period", period(F.col("ingested_at")))
+    covered = F.col("ingested_at").between(since, until)
     most_copied = find_hot_keys(records, "transaction_id", spread_by="row_no")
-    return join_parent(records, reach, _ARRIVAL, how, also=covered, hot=most_copied)
+    keys = ["transaction_id", "period"]
+    return join_parent(placed, reach, keys, how, also=covered, hot=most_copied).drop("period")

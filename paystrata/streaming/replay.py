@@ -14,6 +14,7 @@ from paystrata.session import map_together
 from paystrata.sources import files
 from paystrata.sources.delivery import unpack_archive
 from paystrata.sources.feeds import Feed, Layer
+from paystrata.sources.parquet import COMPRESSED
 from paystrata.streaming.job import StreamJob
 from paystrata.streaming.layers import BronzeStream
 
@@ -34,7 +35,7 @@ def replay_rows(
 
     def stage(source: tuple[Feed, DataFrame]) -> None:
         feed, rows = source
-        writer = rows.withColumn("wave", wave).write.partitionBy("wave")
+        writer = rows.withColumn("wave", wave).write.options(**COMPRESSED).partitionBy("wave")
         writer.parquet(f"{folder}/staged/{feed.name}")
         files.make_folder(spark, f"{folder}/inbox/{feed.name}")
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from paystrata.functions.dates import HOUR, MINUTE, epoch_seconds, from_epoch_seconds
 from paystrata.functions.money import money_sum
 from paystrata.operators.live import LiveCounts, LiveGroups
-from paystrata.operators.lookups import among, near
+from paystrata.operators.lookups import among, candidates, near, sifted
 from paystrata.plans import gold, incremental, silver
 from paystrata.plans.silver import failed, succeeded
 from paystrata.sources.changelog import BATCH, SIGN, ChangeLog, additions, differences
@@ -86,7 +86,7 @@ class FailureAlertStream(SilverStream):
         first_hours = F.sequence(F.col("hour") - ALERT_WINDOW_HOURS + 1, F.col("hour"))
         return (
             _dated_payments(changes)
-            .join(near(self._methods, changes, "transaction_id"), "transaction_id")
+            .join(candidates(self._methods, changes, "transaction_id"), "transaction_id")
             .groupBy(hour.alias("hour"), "payment_method")
             .agg(F.sum(facts).alias("facts"), F.sum(failed_facts).alias("failed_facts"))
             .withColumn("first_hour", F.explode(first_hours))
@@ -131,11 +131,12 @@ class SessionStream(SilverStream):
             return sessions.withColumn("slot", F.explode(slots))
 
         place, nearby = ["user_id", "slot"], near(stored, changed, "user_id")
-        reached = at_each_slot(nearby, 1).join(changed, place, "left_semi")
+        reached = sifted(at_each_slot(nearby, 1), changed, place).join(changed, place, "left_semi")
         outdated = write_table(reached.drop("slot").distinct(), f"{self.sessions.folder}/touched")
         theirs = at_each_slot(outdated, 0)
         days = theirs.select(F.to_date(from_epoch_seconds(F.col("slot") * SESSION_GAP)).alias(_DAY))
-        old_slots = self.slots.kept(batch).where(among(days, _DAY)).join(theirs, place, "left_semi")
+        on_their_days = self.slots.kept(batch).where(among(days, _DAY))
+        old_slots = sifted(on_their_days, theirs, place).join(theirs, place, "left_semi")
         return differences(outdated, _sessions(old_slots.unionByName(new_slots)), batch)
 
 

@@ -2,6 +2,7 @@
 
 from collections.abc import Iterator
 from contextlib import contextmanager
+from types import SimpleNamespace
 
 from pyspark.sql import SparkSession
 
@@ -31,5 +32,16 @@ def records_read(spark: SparkSession) -> int:
     return registry.head().METRIC_INPUT_RECORDS_READ().getCount()
 
 
+@contextmanager
+def shuffled(spark: SparkSession) -> Iterator[SimpleNamespace]:
+    """An object that receives, when the block ends, the ``rows`` and ``bytes`` shuffled in it."""
+    source = spark.sparkContext._jsc.sc().env().metricsSystem().getSourcesByName("executor").head()
+    counters = source.METRIC_SHUFFLE_RECORDS_WRITTEN(), source.METRIC_SHUFFLE_BYTES_WRITTEN()
+    before, volume = [counter.getCount() for counter in counters], SimpleNamespace()
+    yield volume
+    _settle(spark)
+    volume.rows, volume.bytes = (now.getCount() - then for now, then in zip(counters, before))
+
+
 def _settle(spark: SparkSession) -> None:
     spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
