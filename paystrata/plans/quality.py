@@ -33,12 +33,16 @@ def check_rows(rows: DataFrame, rules: Mapping[str, Column]) -> DataFrame:
 def check_parents(name: str, child: DataFrame, parent: DataFrame, key: str) -> DataFrame:
     """The verdict on whether every row's key occurs in ``parent``, null matching null.
 
-    Rows are counted per key before the shuffle, so a hot key costs no more than any other.
+    Rows are counted per key before the shuffle, so a hot key costs no more than any other. Null is
+    looked up apart from the join, so tables that are bucketed by the key are not shuffled at all.
     """
-    sides = union_labelled({"child": child.select(key), "parent": parent.select(key)}, "side")
-    per_key = sides.groupBy(key).agg(
-        F.count_if(F.col("side") == "child").alias("rows"),
-        F.bool_and(F.col("side") == "child").alias("orphaned"),
+    known = parent.select(key).distinct().withColumn("known", F.lit(True))
+    lacks_null = parent.agg(F.count_if(F.isnull(key))).scalar() == 0
+    per_key = (
+        child.groupBy(key)
+        .agg(F.count("*").alias("rows"))
+        .join(known, key, "left")
+        .withColumn("orphaned", F.when(F.isnull(key), lacks_null).otherwise(F.isnull("known")))
     )
     counts = per_key.agg(
         F.zeroifnull(F.sum("rows")).alias("rows_checked"),

@@ -3,9 +3,9 @@
 import pytest
 
 from paystrata.operators.dedup import first_per_key
-from paystrata.plans import silver
+from paystrata.plans import quality, silver
 from paystrata.sources.feeds import DETAILS
-from paystrata.sources.parquet import materialize
+from paystrata.sources.parquet import materialize, write_bucketed
 from paystrata.tuning import LARGE_TABLE_BYTES
 from tests.comparing import assert_same_rows, rows_of
 from tests.plans import shuffled
@@ -36,3 +36,16 @@ def test_details_without_a_copy_are_shuffled_only_as_ids(spark, details):
     with shuffled(spark) as volume:
         assert_same_rows(silver.first_records(details, DETAILS), expected)
     assert volume.bytes < whole.bytes / 3
+
+
+@pytest.mark.parametrize(("parent_key", "violations"), [("id", 3), ("nullif(id, 0)", 2)])
+def test_parents_of_bucketed_tables_are_checked_in_place(spark, tmp_path, parent_key, violations):
+    def stored(name, count, key):
+        rows = spark.range(0, count, 1, 1).selectExpr(f"{key} AS key")
+        return write_bucketed(rows, f"{tmp_path}/{name}", "key", 4)
+
+    child, parent = stored("child", ROWS + 2, "nullif(id, 0)"), stored("parent", ROWS, parent_key)
+    with shuffled(spark) as volume:
+        verdict = rows_of(quality.check_parents("linked", child, parent, "key"))
+    assert verdict == [("linked", ROWS + 2, violations, False)]
+    assert volume.rows < ROWS / 100
