@@ -3,6 +3,7 @@
 import pytest
 
 from paystrata.operators.dedup import first_per_key
+from paystrata.operators.joins import flag_orphans
 from paystrata.plans import quality, silver
 from paystrata.sources.feeds import DETAILS
 from paystrata.sources.parquet import materialize, write_bucketed
@@ -49,3 +50,12 @@ def test_parents_of_bucketed_tables_are_checked_in_place(spark, tmp_path, parent
         verdict = rows_of(quality.check_parents("linked", child, parent, "key"))
     assert verdict == [("linked", ROWS + 2, violations, False)]
     assert volume.rows < ROWS / 100
+
+
+def test_too_many_orphans_to_broadcast_leave_other_rows_in_place(spark):
+    child = materialize(spark.range(0, ROWS, 1, 2).selectExpr("id", "nullif(id % 200, 0) key"), "c")
+    parent = spark.range(190).toDF("key")
+    with shuffled(spark) as volume:
+        flagged = flag_orphans(child, child, parent, "key")
+        assert_same_rows(flagged, rows_of(child.selectExpr("*", "key IS NULL OR key >= 190")))
+    assert volume.rows < ROWS / 3
