@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paystrata.functions.money import nearest_cent
+from paystrata.operators.dedup import repeats_apart
 from paystrata.operators.reshape import union_all, union_labelled
 from paystrata.plans import gold
 from paystrata.plans.quality import QualityError
@@ -21,8 +22,9 @@ _TOLERANCE = 1e-12
 def recount(facts: DataFrame) -> DataFrame:
     """The checked measures for every key of all six KPI tables, from the facts alone.
 
-    A transaction is shuffled once, with the places where it occurs, and only then counted under
-    each of its keys. A distinct count per key would hold and shuffle it once for every table.
+    A transaction with a single fact is counted where it lies. Any other is shuffled once, with the
+    places where it occurs, and only then counted under each of its keys. A distinct count per key
+    would hold and shuffle every transaction once for every table.
     """
 
     def keys(place: str = "") -> str:
@@ -30,11 +32,12 @@ def recount(facts: DataFrame) -> DataFrame:
 
     columns = dict.fromkeys(column for key in gold.KPI_KEYS.values() for column in key)
     of_all_places = f"array_distinct(flatten(transform(places, place -> {keys('place.')})))"
+    doubtful, single = repeats_apart(facts.where(F.isnotnull("transaction_id")), "transaction_id")
     counts = (
-        facts.where(F.isnotnull("transaction_id"))
-        .groupBy("transaction_id")
+        doubtful.groupBy("transaction_id")
         .agg(F.collect_set(F.struct(*columns)).alias("places"))
         .selectExpr(f"inline(if(size(places) = 1, {keys('places[0].')}, {of_all_places}))")
+        .union(single.selectExpr(f"inline({keys()})"))
         .groupBy(*_KEY)
         .agg(F.count("*").alias("transactions"))
     )

@@ -1,10 +1,11 @@
 """Rows that need no partner are not shuffled. All records in here are made up for the tests."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from paystrata.operators.dedup import first_per_key
 from paystrata.operators.joins import flag_orphans
-from paystrata.plans import quality, silver
+from paystrata.plans import gold, gold_checks, quality, silver
 from paystrata.sources.feeds import DETAILS
 from paystrata.sources.parquet import materialize, write_bucketed
 from paystrata.tuning import LARGE_TABLE_BYTES
@@ -59,3 +60,39 @@ def test_too_many_orphans_to_broadcast_leave_other_rows_in_place(spark):
         flagged = flag_orphans(child, child, parent, "key")
         assert_same_rows(flagged, rows_of(child.selectExpr("*", "key IS NULL OR key >= 190")))
     assert volume.rows < ROWS / 3
+
+
+@pytest.fixture(scope="module")
+def facts(spark):
+    """One transaction in fifty has a second fact."""
+    rows = spark.range(0, ROWS, 1, 1).selectExpr(
+        "id - int(id % 50 = 1) AS number",
+        "'T' || number AS transaction_id",
+        "'U' || pmod(hash(number), 100) AS user_id",
+        "'name of ' || user_id AS user_name",
+        "'mail of ' || user_id AS user_email",
+        "double(1 + number % 997) AS amount",
+        "if(number % 7 = 0, 'failed', 'success') AS status",
+        "date_add(DATE'2024-01-01', pmod(hash(number, 1), 90)) AS transaction_date",
+        "CAST(transaction_date AS timestamp_ntz) AS transaction_at",
+        "if(hash(id) % 3 = 0, 'pse', 'card') AS payment_method",
+        "if(hash(id, 1) % 5 = 0, NULL, 'web') AS channel",
+        "9d AS processing_time_ms",
+    )
+    return materialize(rows.drop("number"), "facts")
+
+
+@pytest.fixture(scope="module")
+def id_bytes(spark, facts):
+    with shuffled(spark) as volume:
+        facts.select("transaction_id").distinct().count()
+    return volume.bytes
+
+
+def test_the_recount_gathers_only_transactions_with_several_facts(spark, facts, id_bytes):
+    with shuffled(spark) as volume:
+        recounted = materialize(gold_checks.recount(facts), "recount")
+    cells = recounted.where(F.col("table_name") == gold.BY_METHOD_CHANNEL)
+    expected = rows_of(gold.summarize(facts, gold.CELL, "total_transactions"))
+    assert_same_rows(cells.select("key_1", "key_2", "total_transactions"), expected)
+    assert volume.bytes < 2 * id_bytes
