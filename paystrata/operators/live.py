@@ -14,14 +14,15 @@ from operator import and_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from paystrata.operators.dedup import first_per_key
+from paystrata.operators.dedup import first_per_key, repeated_keys
 from paystrata.operators.joins import join_parent
-from paystrata.operators.lookups import among, candidates, near, sifted
+from paystrata.operators.lookups import among, candidates, near, sieve, sifted
 from paystrata.operators.reshape import union_all
 from paystrata.operators.skew import find_hot_keys
 from paystrata.session import map_together
 from paystrata.sources.changelog import BATCH, SIGN, ChangeLog, additions, removals, replacements
 from paystrata.sources.parquet import write_table
+from paystrata.tuning import is_large
 
 Transform = Callable[[DataFrame], DataFrame]
 Extension = Callable[[DataFrame, DataFrame], DataFrame]
@@ -35,7 +36,8 @@ def unchanged(rows: DataFrame) -> DataFrame:
 class FirstRecords(ChangeLog):
     """The row with the lowest ``row_no`` so far for each key.
 
-    Rows are stored as ``prepare`` leaves them, which must keep every row and its key.
+    Rows are stored as ``prepare`` leaves them, which must keep every row and its key. Of a large
+    batch, only the rows that may have a rival, new or stored, are shuffled.
     """
 
     def __init__(self, folder: str, template: DataFrame, key: str, prepare: Transform = unchanged):
@@ -46,23 +48,32 @@ class FirstRecords(ChangeLog):
         if self.has(batch):
             return
         (key,) = self.key
-        stored = self.kept(batch)
-        if stored is self.empty:
-            self.commit(batch, additions(first_per_key(self._prepare(rows), key), batch))
-            return
+        new, holders = self._prepare(rows), candidates(self.kept(batch), rows, key)
+        unrivalled = new.limit(0)
+        if is_large(rows):
+            contested = repeated_keys(rows.select(key).union(holders.select(key)), key)
+            new, unrivalled = sieve(new, contested, [key])
+            holders = sifted(holders, contested, [key])
+        decided = self._contest(batch, new, holders)
+        self.commit(batch, decided.unionByName(additions(unrivalled, batch)))
+
+    def _contest(self, batch: int, new: DataFrame, holders: DataFrame) -> DataFrame:
+        """The changes that give each key of the new rows to its earliest row."""
+        (key,) = self.key
+        if holders is self.empty:
+            return additions(first_per_key(new, key), batch)
 
         def first(among: Column) -> Column:
             return F.min_by(F.struct(*self.empty.columns), F.when(among, F.col("row_no")))
 
-        holders = candidates(stored, rows, key)
         contests = (
-            union_all([additions(self._prepare(rows), batch), holders])
+            union_all([additions(new, batch), holders])
             .groupBy(key)
             .agg(first(F.isnotnull(SIGN)).alias("new"), first(F.isnull(SIGN)).alias("old"))
         )
         # A stored row that the batch does not contest has no new row, and drops out here.
         won = contests.where("old IS NULL OR new.row_no < old.row_no")
-        self.commit(batch, replacements(won, F.col("new"), F.col("old")))
+        return replacements(won, F.col("new"), F.col("old"))
 
 
 class LiveJoin(ChangeLog):

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from paystrata.operators.dedup import first_per_key
 from paystrata.operators.joins import flag_orphans
+from paystrata.operators.live import FirstRecords
 from paystrata.plans import gold, gold_checks, quality, silver
 from paystrata.sources.feeds import DETAILS
 from paystrata.sources.parquet import materialize, write_bucketed
@@ -96,3 +97,14 @@ def test_the_recount_gathers_only_transactions_with_several_facts(spark, facts,
     expected = rows_of(gold.summarize(facts, gold.CELL, "total_transactions"))
     assert_same_rows(cells.select("key_1", "key_2", "total_transactions"), expected)
     assert volume.bytes < 2 * id_bytes
+
+
+def test_a_batch_shuffles_only_rows_that_have_a_rival(spark, details, tmp_path):
+    with shuffled(spark) as whole:
+        expected = rows_of(first_per_key(details, DETAILS.key))
+    first = FirstRecords(str(tmp_path), details, DETAILS.key)
+    with shuffled(spark) as volume:
+        for batch in range(3):
+            first.update(batch, details.where(f"pmod(hash(row_no), 3) = {batch}"))
+    assert_same_rows(first.current().drop("_batch"), expected)
+    assert volume.bytes < whole.bytes * 2 / 3
