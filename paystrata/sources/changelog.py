@@ -42,9 +42,14 @@ def removals(stored: DataFrame) -> DataFrame:
 
 
 def differences(stored: DataFrame, fresh: DataFrame, batch: int) -> DataFrame:
-    """The changes that turn some stored rows into fresh ones. Rows that are in both stay."""
-    versions = additions(fresh, batch).unionByName(removals(stored)).groupBy(fresh.columns)
-    return versions.agg(F.min(BATCH).alias(BATCH), F.sum(SIGN).alias(SIGN)).where(F.col(SIGN) != 0)
+    """The changes that turn some stored rows into fresh ones. Rows that are in both stay.
+
+    Of many fresh rows, only those that may be stored already are shuffled to be compared.
+    """
+    alike, new = sieve(fresh, stored, fresh.columns) if is_large(fresh) else (fresh, fresh.limit(0))
+    versions = additions(alike, batch).unionByName(removals(stored)).groupBy(fresh.columns)
+    balance = versions.agg(F.min(BATCH).alias(BATCH), F.sum(SIGN).alias(SIGN))
+    return balance.where(F.col(SIGN) != 0).unionByName(additions(new, batch))
 
 
 def replacements(pairs: DataFrame, new: Column, old: Column) -> DataFrame:

@@ -7,6 +7,7 @@ from paystrata.operators.dedup import first_per_key
 from paystrata.operators.joins import flag_orphans
 from paystrata.operators.live import FirstRecords
 from paystrata.plans import gold, gold_checks, quality, silver
+from paystrata.sources.changelog import additions, differences
 from paystrata.sources.feeds import DETAILS
 from paystrata.sources.parquet import materialize, write_bucketed
 from paystrata.tuning import LARGE_TABLE_BYTES
@@ -108,3 +109,13 @@ def test_a_batch_shuffles_only_rows_that_have_a_rival(spark, details, tmp_path):
             first.update(batch, details.where(f"pmod(hash(row_no), 3) = {batch}"))
     assert_same_rows(first.current().drop("_batch"), expected)
     assert volume.bytes < whole.bytes * 2 / 3
+
+
+def test_differences_compare_only_rows_that_may_be_stored(spark, details):
+    before = details.where("row_no % 999 = 0").withColumn("row_no", F.expr("nullif(row_no, 0)"))
+    stored = additions(before, 0).drop("_sign")
+    with shuffled(spark) as volume:
+        changes = materialize(differences(stored, details, 1), "changes")
+    added = [(number, 1, 1) for number in range(ROWS) if number % 999 or not number]
+    assert_same_rows(changes.select("row_no", "_batch", "_sign"), [*added, (None, 0, -1)])
+    assert volume.rows < ROWS / 4
