@@ -119,3 +119,11 @@ def test_differences_compare_only_rows_that_may_be_stored(spark, details):
     added = [(number, 1, 1) for number in range(ROWS) if number % 999 or not number]
     assert_same_rows(changes.select("row_no", "_batch", "_sign"), [*added, (None, 0, -1)])
     assert volume.rows < ROWS / 4
+
+
+def test_counting_gathers_only_transactions_with_several_facts(spark, facts, id_bytes):
+    with shuffled(spark) as volume:
+        counted = gold.CountedFacts(facts)
+    for build in gold.KPI_TABLES.values():
+        assert_same_rows(build(counted), build(facts))
+    assert volume.bytes < 2 * id_bytes
