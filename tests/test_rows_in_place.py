@@ -12,7 +12,7 @@ from paystrata.sources.feeds import DETAILS
 from paystrata.sources.parquet import materialize, write_bucketed
 from paystrata.tuning import LARGE_TABLE_BYTES
 from tests.comparing import assert_same_rows, rows_of
-from tests.plans import shuffled
+from tests.plans import executed_plans, shuffled
 
 ROWS = 20_000
 
@@ -127,3 +127,11 @@ def test_counting_gathers_only_transactions_with_several_facts(spark, facts, id_
     for build in gold.KPI_TABLES.values():
         assert_same_rows(build(counted), build(facts))
     assert volume.bytes < 2 * id_bytes
+
+
+def test_counted_users_are_not_sorted_and_grouped_again(spark, facts):
+    by_user = gold.kpi_by_user(gold.CountedFacts(facts))
+    with executed_plans(spark) as plans:
+        by_user.collect()
+    assert by_user.dtypes == gold.kpi_by_user(facts).dtypes
+    assert "SortAggregate" not in "".join(plans)
