@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from paystrata.operators.dedup import first_per_key
 from paystrata.operators.joins import join_parent, with_parent, without_parent
-from paystrata.operators.lookups import candidates, near, sifted
+from paystrata.operators.lookups import candidates, near, sieve, sifted
 from paystrata.operators.reshape import union_all
 from paystrata.operators.skew import find_hot_keys
 from paystrata.plans import silver
@@ -21,6 +21,7 @@ from paystrata.session import run_together
 from paystrata.sources.feeds import DETAILS, TRANSACTIONS, USERS, Feed, Layer, read_layer
 from paystrata.sources.files import exists
 from paystrata.sources.parquet import COMPRESSED, materialize, read_table, write_table
+from paystrata.tuning import is_large
 
 Cleaning = Callable[[DataFrame, DataFrame], DataFrame]
 
@@ -87,7 +88,10 @@ def _held_path(folder: str, feed: Feed) -> str:
 
 
 def _missing(rows: DataFrame, stored: DataFrame, feed: Feed) -> DataFrame:
-    return without_parent(rows, candidates(stored, rows, feed.key), feed.key)
+    """The rows whose id is not stored. Of many rows, only those in doubt are shuffled."""
+    known = candidates(stored, rows, feed.key)
+    doubtful, new = sieve(rows, known, [feed.key]) if is_large(rows) else (rows, rows.limit(0))
+    return without_parent(doubtful, known, feed.key).union(new)
 
 
 def _append(rows: DataFrame, stored: DataFrame, path: str) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from paystrata.operators.dedup import first_per_key
 from paystrata.operators.joins import flag_orphans
 from paystrata.operators.live import FirstRecords
-from paystrata.plans import gold, gold_checks, quality, silver
+from paystrata.plans import gold, gold_checks, merge, quality, silver
 from paystrata.sources.changelog import additions, differences
 from paystrata.sources.feeds import DETAILS
 from paystrata.sources.parquet import materialize, write_bucketed
@@ -135,3 +135,12 @@ def test_counted_users_are_not_sorted_and_grouped_again(spark, facts):
         by_user.collect()
     assert by_user.dtypes == gold.kpi_by_user(facts).dtypes
     assert "SortAggregate" not in "".join(plans)
+
+
+def test_a_merge_compares_only_delivered_rows_that_may_be_stored(spark, details):
+    is_stored = "detail_id IS NULL OR detail_id LIKE '%77'"
+    stored = materialize(details.where(is_stored), "stored")
+    with shuffled(spark) as volume:
+        missing = rows_of(merge._missing(details, stored, DETAILS))
+    assert_same_rows(details.where(f"NOT ({is_stored})"), missing)
+    assert volume.rows < ROWS * 1.5
