@@ -5,6 +5,7 @@ waits for it, and a record with a lower ``row_no`` displaces the stored one when
 """
 
 from abc import ABC, abstractmethod
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,6 +18,8 @@ from paystrata.session import run_together
 from paystrata.sources.changelog import BATCH, ChangeLog
 from paystrata.sources.feeds import DETAILS, TRANSACTIONS, USERS, Layer, no_rows
 
+_LOAD_TIMES = ("ingested_at", "_ingested_at")
+
 
 def judge_transactions(raw: DataFrame) -> DataFrame:
     """Clean every row, and mark those with a valid amount and status as ``accepted``.
@@ -53,28 +56,43 @@ def require_readable_times(transactions: ChangeLog) -> None:
         raise ValueError(f"'{row.unreadable_time}' in a record of {row.user_id} is not a date")
 
 
-def live_details(spark: SparkSession, folder: str) -> FirstRecords:
-    """The first raw record of each detail."""
-    return FirstRecords(f"{folder}/details", no_rows(spark, DETAILS), DETAILS.key)
+def live_details(spark: SparkSession, folder: str, unused: Sequence[str] = ()) -> FirstRecords:
+    """The first raw record of each detail, without the ``unused`` columns."""
+    template = no_rows(spark, DETAILS)
+    return FirstRecords(f"{folder}/details", template, DETAILS.key, lambda rows: rows.drop(*unused))
 
 
 def live_facts(
-    folder: str, details: ChangeLog, transactions: ChangeLog, extend: Extension | None = None
+    folder: str,
+    details: ChangeLog,
+    transactions: ChangeLog,
+    extend: Extension | None = None,
+    unused: Sequence[str] = (),
 ) -> LiveJoin:
-    """The facts. A fact's ``_batch`` is the one that brought the last of its three rows."""
+    """The facts. A fact's ``_batch`` is the one that brought the last of its three rows.
+
+    The ``unused`` columns are left out before the join.
+    """
+    dropped = ("row_no", "ingested_at", *unused)
     return LiveJoin(
         f"{folder}/facts",
         details,
         transactions,
-        prepare_child=lambda rows: silver.normalize_details(rows).drop("row_no", "ingested_at"),
-        prepare_parent=lambda rows: gold.linked(accepted(rows)),
+        prepare_child=lambda rows: silver.normalize_details(rows).drop(*dropped),
+        prepare_parent=lambda rows: gold.linked(accepted(rows)).drop(*dropped),
         sort_by=["transaction_date"],
         extend=extend,
     )
 
 
 class LiveKpis(ABC):
-    """A KPI table in ``folder``, with the first records and facts that it rests on."""
+    """A KPI table in ``folder``, with the first records and facts that it rests on.
+
+    The optimizer cannot prune columns across stored tables, so ``unused`` names those that the
+    summaries never read. They are neither shuffled nor stored with the facts.
+    """
+
+    unused: tuple[str, ...] = ()
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
@@ -83,17 +101,17 @@ class LiveKpis(ABC):
             f"{folder}/first_transactions",
             no_rows(spark, TRANSACTIONS),
             TRANSACTIONS.key,
-            judge_transactions,
+            lambda rows: judge_transactions(rows).drop(*set(self.unused) - {USERS.key}),
         )
         self._transactions = LiveJoin(
             f"{folder}/transactions",
             self._records,
             self._users,
-            prepare_child=lambda rows: rows.where("accepted"),
+            prepare_child=lambda rows: rows.where("accepted").drop("row_no", "transaction_date"),
             prepare_parent=lambda rows: rows.drop("row_no"),
         )
-        self._details = live_details(spark, folder)
-        self._facts = live_facts(folder, self._details, self._transactions)
+        self._details = live_details(spark, folder, self.unused)
+        self._facts = live_facts(folder, self._details, self._transactions, unused=self.unused)
         self._summaries = self.summaries(folder, self._facts)
 
     @abstractmethod
@@ -131,6 +149,8 @@ class UserKpis(LiveKpis):
     A transaction lies on a single day, which makes distinct counts add up across days.
     """
 
+    unused = (*_LOAD_TIMES, *gold.CELL, "processing_time_ms")
+
     def summaries(self, folder: str, facts: ChangeLog) -> list[LiveGroups]:
         user_days = _live_measures(
             f"{folder}/user_days",

@@ -7,6 +7,7 @@ from paystrata.operators.dedup import first_per_key
 from paystrata.operators.joins import flag_orphans
 from paystrata.operators.live import FirstRecords
 from paystrata.plans import gold, gold_checks, merge, quality, silver
+from paystrata.plans.incremental import UserKpis
 from paystrata.sources.changelog import additions, differences
 from paystrata.sources.feeds import DETAILS
 from paystrata.sources.parquet import materialize, write_bucketed
@@ -144,3 +145,17 @@ def test_a_merge_compares_only_delivered_rows_that_may_be_stored(spark, details)
         missing = rows_of(merge._missing(details, stored, DETAILS))
     assert_same_rows(details.where(f"NOT ({is_stored})"), missing)
     assert volume.rows < ROWS * 1.5
+
+
+@pytest.fixture
+def one_fact(raw_layer):
+    transaction = ("T1", "U1", 10.0, "success", "2024-01-01")
+    return raw_layer([("U1", None, None, None)], [transaction], [("D1", "T1", "card", "web", 9.0)])
+
+
+def test_user_totals_carry_only_the_columns_that_they_read(spark, one_fact, tmp_path):
+    users = UserKpis(spark, str(tmp_path))
+    users.apply(1, one_fact)
+    assert rows_of(users.result().select("user_id", "revenue", "last_load")) == [("U1", 10, 1)]
+    stored = spark.read.parquet(f"{tmp_path}/facts/batch=1").columns
+    assert not {"_ingested_at", "processing_time_ms", *gold.CELL} & set(stored)
