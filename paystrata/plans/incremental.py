@@ -138,6 +138,8 @@ class LiveKpis(ABC):
 class DailyKpis(LiveKpis):
     """The daily KPI table. A load replaces only the days that its facts fall on."""
 
+    unused = (*_LOAD_TIMES, *gold.CELL, USERS.key, "transaction_at")
+
     def summaries(self, folder: str, facts: ChangeLog) -> list[LiveGroups]:
         return [_live_measures(f"{folder}/days", facts, ["transaction_date"], *gold.DAY_MEASURES)]
 

@@ -7,7 +7,7 @@ from paystrata.operators.dedup import first_per_key
 from paystrata.operators.joins import flag_orphans
 from paystrata.operators.live import FirstRecords
 from paystrata.plans import gold, gold_checks, merge, quality, silver
-from paystrata.plans.incremental import UserKpis
+from paystrata.plans.incremental import DailyKpis, UserKpis
 from paystrata.sources.changelog import additions, differences
 from paystrata.sources.feeds import DETAILS
 from paystrata.sources.parquet import materialize, write_bucketed
@@ -159,3 +159,11 @@ def test_user_totals_carry_only_the_columns_that_they_read(spark, one_fact, tmp_
     assert rows_of(users.result().select("user_id", "revenue", "last_load")) == [("U1", 10, 1)]
     stored = spark.read.parquet(f"{tmp_path}/facts/batch=1").columns
     assert not {"_ingested_at", "processing_time_ms", *gold.CELL} & set(stored)
+
+
+def test_daily_kpis_carry_only_the_columns_that_they_read(spark, one_fact, tmp_path):
+    days = DailyKpis(spark, str(tmp_path))
+    days.apply(1, one_fact)
+    assert rows_of(days.result().drop("transaction_date")) == [(1, 10, 10, 1, 9, 1)]
+    stored = spark.read.parquet(f"{tmp_path}/facts/batch=1").columns
+    assert not {"_ingested_at", "user_id", "transaction_at", *gold.CELL} & set(stored)
