@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from paystrata.operators.dedup import first_per_key
 from paystrata.operators.joins import flag_orphans
 from paystrata.operators.live import FirstRecords
+from paystrata.operators.lookups import candidates
 from paystrata.plans import gold, gold_checks, merge, quality, silver
 from paystrata.plans.incremental import DailyKpis, UserKpis
 from paystrata.sources.changelog import additions, differences
@@ -167,3 +168,12 @@ def test_daily_kpis_carry_only_the_columns_that_they_read(spark, one_fact, tmp_p
     assert rows_of(days.result().drop("transaction_date")) == [(1, 10, 10, 1, 9, 1)]
     stored = spark.read.parquet(f"{tmp_path}/facts/batch=1").columns
     assert not {"_ingested_at", "user_id", "transaction_at", *gold.CELL} & set(stored)
+
+
+def test_a_batch_as_large_as_its_table_is_looked_up_without_ranges(spark, details):
+    batch = materialize(details.where("row_no % 3 = 0"), "batch")
+    with executed_plans(spark) as plans:
+        found = candidates(details, batch, "transaction_id")
+    assert len(plans) == 1
+    assert_same_rows(found.where("row_no % 3 = 0"), batch)
+    assert found.count() < ROWS / 2
