@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from paystrata.operators.dedup import first_per_key
 from paystrata.operators.joins import flag_orphans
 from paystrata.operators.live import FirstRecords
-from paystrata.operators.lookups import candidates
+from paystrata.operators.lookups import among, candidates
 from paystrata.plans import gold, gold_checks, merge, quality, silver
 from paystrata.plans.incremental import DailyKpis, UserKpis
 from paystrata.sources.changelog import additions, differences
@@ -177,3 +177,10 @@ def test_a_batch_as_large_as_its_table_is_looked_up_without_ranges(spark, detail
     assert len(plans) == 1
     assert_same_rows(found.where("row_no % 3 = 0"), batch)
     assert found.count() < ROWS / 2
+
+
+def test_a_lookup_does_not_shuffle_the_keys_of_a_large_batch(spark, details):
+    with shuffled(spark) as volume:
+        nearby = among(details, DETAILS.key)
+    assert details.where(nearby).count() == ROWS
+    assert volume.rows < ROWS / 10
