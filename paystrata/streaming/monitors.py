@@ -7,13 +7,14 @@ from pyspark.sql import functions as F
 
 from paystrata.operators.joins import flag_parent, join_parent, with_parent
 from paystrata.operators.live import LiveCounts
-from paystrata.operators.lookups import near, sifted
+from paystrata.operators.lookups import near, sieve, sifted
 from paystrata.operators.skew import find_hot_keys
 from paystrata.plans.silver import has_valid_amount, has_valid_status, normalize_status
 from paystrata.sources.changelog import BATCH, ChangeLog, additions, removals
 from paystrata.sources.feeds import DETAILS, TRANSACTIONS, no_rows
 from paystrata.sources.parquet import materialize
 from paystrata.streaming.job import StreamJob
+from paystrata.tuning import is_large
 
 MATCH_WITHIN = timedelta(hours=24)
 
@@ -96,8 +97,7 @@ class UnmatchedMonitor(StreamJob):
         new_spans, arrivals = self.spans.changes(batch), _records(transactions)
         spans = near(self.spans.current(), _on_neighbouring_days(arrivals), "load_date")
         waiting = near(self.unmatched.kept(batch), _on_neighbouring_days(new_spans), "load_date")
-        theirs = _one_per_day(sifted(spans, arrivals, ["transaction_id"]), "first_at", "last_at")
-        lonely = _against(arrivals, theirs, "left_anti")
+        lonely = _unmatched(arrivals, spans)
         matched = _against(sifted(waiting, new_spans, ["transaction_id"]), new_spans, "left_semi")
         self.unmatched.commit(batch, additions(lonely, batch).unionByName(removals(matched)))
 
@@ -124,21 +124,33 @@ def _on_neighbouring_days(rows: DataFrame) -> DataFrame:
     return rows.withColumn("load_date", F.explode(F.array(day - 1, day, day + 1)))
 
 
+def _unmatched(records: DataFrame, spans: DataFrame) -> DataFrame:
+    """The records that no span covers. Of many, only those whose id may have one are shuffled."""
+    theirs = sifted(spans, records, ["transaction_id"])
+    if not is_large(records):
+        return _against(records, theirs, "left_anti")
+    doubtful, unseen = sieve(records, spans, ["transaction_id"])
+    return _against(doubtful, theirs, "left_anti").unionByName(unseen)
+
+
 def _against(records: DataFrame, spans: DataFrame, how: str) -> DataFrame:
     """Semi or anti join on a match.
 
     A span is shorter than a day, so it covers all times from a day before it to a day after it.
     Records and spans meet by id and period, and only a span at a period's edge is repeated.
+    A day has a span from each batch. Those are merged first if very many records share an id.
     """
 
     def period(moment: Column) -> Column:
         return F.floor(F.unix_date(moment.cast("date")) / _PERIOD_DAYS)
 
+    most_copied = find_hot_keys(records, "transaction_id", spread_by="row_no")
+    if most_copied:
+        spans = _one_per_day(spans, "first_at", "last_at")
     since, until = F.col("first_at") - MATCH_WITHIN, F.col("last_at") + MATCH_WITHIN
     periods = F.explode(F.sequence(period(since), period(until))).alias("period")
     reach = spans.select("transaction_id", "first_at", "last_at", periods)
     placed = records.withColumn("period", period(F.col("ingested_at")))
     covered = F.col("ingested_at").between(since, until)
-    most_copied = find_hot_keys(records, "transaction_id", spread_by="row_no")
     keys = ["transaction_id", "period"]
     return join_parent(placed, reach, keys, how, also=covered, hot=most_copied).drop("period")

@@ -12,6 +12,7 @@ from paystrata.plans.incremental import DailyKpis, UserKpis
 from paystrata.sources.changelog import additions, differences
 from paystrata.sources.feeds import DETAILS
 from paystrata.sources.parquet import materialize, write_bucketed
+from paystrata.streaming.monitors import UnmatchedMonitor
 from paystrata.tuning import LARGE_TABLE_BYTES
 from tests.comparing import assert_same_rows, rows_of
 from tests.plans import executed_plans, shuffled
@@ -184,3 +185,12 @@ def test_a_lookup_does_not_shuffle_the_keys_of_a_large_batch(spark, details):
         nearby = among(details, DETAILS.key)
     assert details.where(nearby).count() == ROWS
     assert volume.rows < ROWS / 10
+
+
+def test_records_whose_id_has_no_detail_are_listed_in_place(spark, details, tmp_path):
+    records = details.selectExpr("*", "'U1' AS user_id", "TIMESTAMP_NTZ'2024-02-01' AS ingested_at")
+    job = UnmatchedMonitor(spark, str(tmp_path))
+    with shuffled(spark) as volume:
+        job.update(0, records, records.where("row_no % 10 = 0"))
+    assert_same_rows(job.result().select("row_no"), [(row,) for row in range(ROWS) if row % 10])
+    assert volume.rows < ROWS / 2
