@@ -13,9 +13,11 @@ from paystrata.functions.numbers import log_amount, smoothed_share
 from paystrata.operators.joins import join_parent
 from paystrata.operators.lookups import sieve
 from paystrata.operators.reshape import union_all
+from paystrata.operators.skew import HotKeys
 from paystrata.operators.timeline import trailing_sums
 from paystrata.plans.silver import busy_users
 from paystrata.sources.parquet import materialize
+from paystrata.tuning import estimated_bytes
 
 HABITS = {"hour": "daypart", "method": "payment_method", "channel": "channel"}
 DAYPART_HOURS = 3
@@ -26,6 +28,8 @@ PACE_WINDOW = 10 * MINUTE
 SHORTEST_HISTORY = 30 * DAY
 # Amounts within about a tenth of each other are never told apart.
 LEAST_LOG_VARIANCE = 0.01
+# A task sorts its payments once per window, so it gets few enough to do that in memory.
+_STORED_BYTES_PER_TASK = 4 * 2**20
 
 
 def score_anomalies(payments: DataFrame) -> DataFrame:
@@ -35,13 +39,12 @@ def score_anomalies(payments: DataFrame) -> DataFrame:
     """
     shown = ["transaction_id", "user_id", "created_at", "amount", "payment_method", "channel"]
     payments = materialize(payments.select(*shown), "payments")
-    moments = trailing_sums(payments, ["user_id"], "created_at", {"burst": F.lit(1)}, PACE_WINDOW)
-    bursts, moment = materialize(moments.where("burst > 1"), "bursts"), ["user_id", "created_at"]
-    hurried, calm = sieve(payments, bursts, moment)
-    paced = union_all([calm, join_parent(hurried, bursts, moment, "left")])
-    described = _with_traits(payments)
-    own = join_parent(paced, _own_habits(described), ["user_id"], hot=busy_users(payments))
-    compared = join_parent(_with_traits(own), _common_habits(described), list(HABITS.values()))
+    if busy := busy_users(payments):
+        theirs, others = payments.where(busy.is_hot()), payments.where(~busy.is_hot())
+        own = _habits_by_window(others).unionByName(_habits_by_join(theirs, busy))
+    else:
+        own = _habits_by_window(payments)
+    compared = join_parent(own, _common_habits(_with_traits(payments)), list(HABITS.values()))
     surprises = {
         "amount": _amount_surprise(),
         **{trait: _habit_surprise(trait) for trait in HABITS},
@@ -77,6 +80,43 @@ def _total(name: str, *within: str) -> Column:
     return F.sum(name).over(Window.partitionBy(*within))
 
 
+def _habits_by_window(payments: DataFrame) -> DataFrame:
+    """Each payment with its traits, its burst and its user's totals, in a single shuffle."""
+    user, second = Window.partitionBy("user_id"), F.col("second")
+    recent = user.orderBy(second).rangeBetween(-PACE_WINDOW, 0)
+    size, count = F.col("size"), F.count("*")
+    cores = payments.sparkSession.sparkContext.defaultParallelism
+    tasks = max(cores, estimated_bytes(payments) // _STORED_BYTES_PER_TASK)
+    totals = {
+        "burst": F.count(second).over(recent),
+        "history": F.max(second).over(user) - F.min(second).over(user),
+        "payments": count.over(user),
+        "size_sum": F.sum(size).over(user),
+        "size_squares": F.sum(size * size).over(user),
+        **{
+            f"same_{trait}": count.over(Window.partitionBy("user_id", column))
+            for trait, column in HABITS.items()
+        },
+    }
+    return (
+        _with_traits(payments.repartition(tasks, "user_id"))
+        .withColumn("second", epoch_seconds(F.col("created_at")))
+        .withColumns(totals)
+        .drop("second")
+    )
+
+
+def _habits_by_join(payments: DataFrame, busy: HotKeys) -> DataFrame:
+    """The same for users with too many payments for one task."""
+    moments = trailing_sums(payments, ["user_id"], "created_at", {"burst": F.lit(1)}, PACE_WINDOW)
+    bursts, moment = materialize(moments.where("burst > 1"), "bursts"), ["user_id", "created_at"]
+    hurried, calm = sieve(payments, bursts, moment)
+    paced = union_all([calm, join_parent(hurried, bursts, moment, "left")])
+    own = join_parent(paced, _own_habits(_with_traits(payments)), ["user_id"], hot=busy)
+    alike = {f"same_{trait}": F.col(f"same_{trait}")[F.struct(HABITS[trait])] for trait in HABITS}
+    return _with_traits(own).withColumns(alike)
+
+
 def _own_habits(payments: DataFrame) -> DataFrame:
     """One row of totals per user, with a map per habit of how often each label occurs.
 
@@ -136,7 +176,7 @@ def _amount_surprise() -> Column:
 
 
 def _habit_surprise(trait: str) -> Column:
-    alike, others = F.col(f"same_{trait}")[F.struct(HABITS[trait])] - 1, F.col("payments") - 1
+    alike, others = F.col(f"same_{trait}") - 1, F.col("payments") - 1
     return F.log(1 / smoothed_share(alike, others, F.col(f"common_{trait}"), PRIOR_WEIGHT))
 
 

@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from paystrata.models.anomalies import score_anomalies
 from paystrata.operators.dedup import first_per_key
 from paystrata.operators.joins import flag_orphans
 from paystrata.operators.live import FirstRecords
@@ -13,7 +14,7 @@ from paystrata.sources.changelog import additions, differences
 from paystrata.sources.feeds import DETAILS
 from paystrata.sources.parquet import materialize, write_bucketed
 from paystrata.streaming.monitors import UnmatchedMonitor
-from paystrata.tuning import LARGE_TABLE_BYTES
+from paystrata.tuning import HOT_KEY_ROWS, LARGE_TABLE_BYTES
 from tests.comparing import assert_same_rows, rows_of
 from tests.plans import executed_plans, shuffled
 
@@ -194,3 +195,14 @@ def test_records_whose_id_has_no_detail_are_listed_in_place(spark, details, tmp_
         job.update(0, records, records.where("row_no % 10 = 0"))
     assert_same_rows(job.result().select("row_no"), [(row,) for row in range(ROWS) if row % 10])
     assert volume.rows < ROWS / 2
+
+
+def test_ordinary_users_are_scored_in_one_shuffle_and_like_busy_ones(spark, settings, facts):
+    paid_at = F.expr("transaction_at + pmod(hash(transaction_id), 30) * INTERVAL 1 MINUTE")
+    payments = facts.withColumns({"created_at": paid_at, "user_id": F.expr("nullif(user_id, 'U1')")})
+    with settings({"spark.sql.autoBroadcastJoinThreshold": "8k"}):
+        with shuffled(spark) as volume:
+            ordinary = materialize(score_anomalies(payments), "scores")
+        with settings({HOT_KEY_ROWS: "200"}):
+            assert_same_rows(score_anomalies(payments), ordinary)
+    assert volume.rows < 1.1 * ROWS
