@@ -21,6 +21,8 @@ import numpy as np
 import pyarrow as pa
 from pyarrow.fs import FileSystem, SubTreeFileSystem
 
+from paystrata.llm.vectors import offsets_of, opens_run
+
 BLOCK_ENTRIES = 2**17
 
 _PLACE_BITS = 22
@@ -142,34 +144,43 @@ class _Tally:
         self.passed = 0
 
     def add(self, block: np.ndarray, inserted: np.ndarray) -> None:
-        symbols = np.concatenate([self.last["symbol"], block["symbol"]], dtype=np.uint32)
+        symbols = np.concatenate([self.last["symbol"], block["symbol"]])
         common = np.concatenate([self.last["common"], block["common"], block["common"][:1]])
         waiting = np.flatnonzero(self.last_owners >= 0)
         entries = np.concatenate([waiting, len(self.last) + inserted])
         owners = np.concatenate([self.last_owners[waiting], self.passed + np.arange(len(inserted))])
         self.passed += len(inserted)
 
-        # Sorted keys of symbol and place list each symbol's entries together, in file order.
-        keys = symbols << _PLACE_BITS
+        # Similar strings give long runs of one symbol. Each entry asked about is a run of its own.
+        opens = np.append(opens_run(symbols), True)
+        opens[entries] = opens[entries + 1] = True
+        edges = np.flatnonzero(opens)
+
+        # Sorted keys of symbol and run list each symbol's runs together, in file order.
+        keys = np.left_shift(symbols.take(edges[:-1]), _PLACE_BITS, dtype=np.uint32)
         keys |= np.arange(len(keys), dtype=np.uint32)
-        by_key = np.argsort(own_keys := keys[entries])
+        by_key = np.argsort(symbols[entries], stable=True)
+        own_keys = keys[np.searchsorted(edges, entries)[by_key]]
         keys.sort()
         alphabet = np.arange(len(self.counts) + 1, dtype=np.uint32)
         borders = np.searchsorted(keys, alphabet << _PLACE_BITS)
-        slots = np.searchsorted(keys, own_keys[by_key])
-        keys &= 2**_PLACE_BITS - 1
+        slots = np.searchsorted(keys, own_keys)
+        runs = (keys & (2**_PLACE_BITS - 1)).astype(np.intp)
+        before = offsets_of(np.diff(edges).take(runs))
         firsts, ends = borders[:-1], borders[1:]
-        skipped = self.counts - (self.counts > 0)
-        self.counts = skipped + ends - firsts
+        shift = self.counts - (self.counts > 0) - before[firsts]
+        self.counts = shift + before[ends]
 
         entry, owner = entries[by_key], owners[by_key]
-        self.ranks[owner] = slots + (skipped - firsts)[symbols[entry]]
-        some = slots > firsts[symbols[entry]]
-        self.above[owner[some]] = 1 + _least(common, keys[slots[some] - 1], entry[some])
-        some = slots + 1 < ends[symbols[entry]]
-        self.below[owner[some]] = 1 + _least(common, entry[some], keys[slots[some] + 1])
-
-        last = np.sort(keys[ends[ends > firsts] - 1]).astype(np.int64)
+        symbol = symbols[entry].astype(np.intp)
+        self.ranks[owner] = before[slots] + shift[symbol]
+        some = slots > firsts[symbol]
+        previous = edges[runs[slots[some] - 1] + 1] - 1
+        self.above[owner[some]] = 1 + _least(common, previous, entry[some])
+        some = slots + 1 < ends[symbol]
+        self.below[owner[some]] = 1 + _least(common, entry[some], edges[runs[slots[some] + 1]])
+
+        last = np.sort(edges[runs[ends[ends > firsts] - 1] + 1] - 1)
         self.last, self.last_owners = np.empty(len(last), block.dtype), np.full(len(last), -1)
         self.last["symbol"] = symbols[last]
         self.last["common"] = _least(common, np.append(-1, last[:-1]), last)

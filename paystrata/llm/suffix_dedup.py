@@ -8,6 +8,7 @@ Equal windows have equal anchors. A *piece* is a stretch of text whose windows s
 2. Identical pieces are reduced to the earliest, and anchors that still have too many are refined.
 3. The pieces of an anchor meet in one shard, whose suffix array tells which windows come first.
    A piece with the last remaining place of its anchor has no rival, and is left out of the array.
+   So are the windows at either end of a piece whose hashes occur only once in the shard.
 4. All other windows of step 1's pieces are later copies, and their bytes are removed.
 
 Hashes only decide where a piece goes. Every match is a comparison of bytes.
@@ -187,18 +188,37 @@ def _first_windows(width: int, work_dir: str, shard: pa.RecordBatch) -> Iterator
 
     rivals = shard.filter(~unrivalled).sort_by([(name, "ascending") for name in (*KEY, "start")])
     data, offsets = text_bytes(rivals["text"])
-    suffixes = sort_suffixes(data, offsets, work_dir)
-    # Equal windows are neighbours in the suffix array, and the pieces lie in corpus order.
-    earliest = np.minimum.reduceat(suffixes.starts, np.flatnonzero(suffixes.common < width))
-    is_first = np.zeros(len(data), bool)
-    is_first[earliest] = True
     rows, starts = expand(np.diff(offsets) - width + 1)
-    chosen = is_first[offsets[rows] + starts]
+    chosen = _come_first(data, rows, offsets[rows] + starts, width, work_dir)
     rows, starts, ends = Spans(rows[chosen], starts[chosen], starts[chosen] + 1).merged()
     shift = rivals["start"].to_numpy()[rows]
     yield [*rivals.select(KEY).take(rows).columns, shift + starts, shift + ends]
 
 
+def _come_first(
+    data: np.ndarray, pieces: np.ndarray, places: np.ndarray, width: int, work_dir: str
+) -> np.ndarray:
+    """For the windows at these places of these pieces, whether no equal one has an earlier place.
+
+    Sorting costs the square of a piece's length, so ends that can match nothing are left out.
+    """
+    _, copies = repeats.count_in_shard(window_hashes(data, width)[places])
+    alone = copies == 1
+    if alone.all():
+        return alone
+    contested, opens = places[~alone], opens_run(pieces[~alone])
+    starts, ends = contested[opens], contested[np.roll(opens, -1)] + width
+    stretch, byte = expand(ends - starts)
+    origins = starts[stretch] + byte
+
+    suffixes = sort_suffixes(data[origins], offsets_of(ends - starts), work_dir)
+    # Equal windows are neighbours in the suffix array, and the pieces lie in corpus order.
+    earliest = np.minimum.reduceat(suffixes.starts, np.flatnonzero(suffixes.common < width))
+    is_first = np.zeros(len(data), bool)
+    is_first[origins[earliest]] = True
+    return alone | is_first[places]
+
+
 def _remove(width: int, shard: pa.RecordBatch) -> Iterator[Columns]:
     data, offsets = text_bytes(shard["text"])
     shared, firsts = (Spans.from_lists(shard[name]).merged() for name in ("shared", "firsts"))

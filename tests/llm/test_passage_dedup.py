@@ -7,9 +7,10 @@ from functools import partial
 from hashlib import sha256
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from paystrata.llm import queries
+from paystrata.llm import queries, suffix_dedup
 from paystrata.llm.collection_bwt import sort_suffixes
 from paystrata.llm.repeats import count_in_shard
 from paystrata.llm.substring_dedup import remove_repeated_passages
@@ -86,6 +87,29 @@ def test_only_later_copies_go_and_no_match_crosses_documents(table):
     ]
 
 
+@pytest.mark.parametrize(
+    ("hashes_collide", "indexed"),
+    [(False, b"bcdefbcdef"), (True, b"abcdefgxbcdefyuvcdwz")],
+)
+def test_only_stretches_that_may_match_are_sorted(monkeypatch, tmp_path, hashes_collide, indexed):
+    def recorded(data, *rest):
+        seen.append(data.tobytes())
+        return sort_suffixes(data, *rest)
+
+    seen = []
+    monkeypatch.setattr(suffix_dedup, "sort_suffixes", recorded)
+    if hashes_collide:
+        monkeypatch.setattr(suffix_dedup, "window_hashes", lambda *given: window_hashes(*given) * 0)
+    pieces = [
+        {"doc_id": doc_id, "text_key": 0, "start": 0, "anchor": 7, "twice": False, "text": text}
+        for doc_id, text in enumerate([b"abcdefg", b"xbcdefy", b"uvcdwz"])
+    ]
+    found = suffix_dedup._first_windows(4, tmp_path.as_uri(), pa.RecordBatch.from_pylist(pieces))
+    firsts = [span for ids, _, *bounds in found for span in zip(ids.to_pylist(), *bounds)]
+    assert firsts == [(0, 0, 4), (1, 0, 1), (1, 3, 4), (2, 0, 3)]
+    assert seen == [indexed]
+
+
 def test_later_copies_in_awkward_documents(awkward_docs, distributed):
     expected = brute_force.later_copies(awkward_documents(), 100)
     assert_same_rows(plain(remove_later_copies(awkward_docs)), expected)
