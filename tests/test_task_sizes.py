@@ -5,6 +5,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from paystrata.operators.dedup import repeated_keys
 from paystrata.plans import gold
 from paystrata.sources.feeds import FEEDS, read_raw
 from paystrata.sources.parquet import materialize
@@ -65,3 +66,11 @@ def test_facts_are_joined_in_tasks_of_bounded_size(spark, settings, raw, facts):
     assert_same_rows(joined.drop("task"), facts)
     assert max(size for _, size in rows_of(joined.groupBy("task").count())) < PER_TASK
     assert max(partition_counts(plans, "transaction_id")) > 2 * PAYMENTS / PER_TASK
+
+
+@pytest.mark.parametrize("hot_rows", ["100", "1000"])
+def test_repeated_ids_are_counted_in_tasks_of_bounded_size(spark, settings, raw, hot_rows):
+    with settings({**AS_LARGE, HOT_KEY_ROWS: hot_rows}), executed_plans(spark) as plans:
+        repeated = repeated_keys(raw.transactions, "transaction_id")
+    assert_same_rows(repeated, [("T5",), (None,)])
+    assert max(partition_counts(plans, "transaction_id")) > PAYMENTS / PER_TASK
