@@ -19,12 +19,13 @@ _KEY = ("table_name", "key_1", "key_2")
 _TOLERANCE = 1e-12
 
 
-def recount(facts: DataFrame) -> DataFrame:
+def recount(facts: gold.Facts) -> DataFrame:
     """The checked measures for every key of all six KPI tables, from the facts alone.
 
     A transaction with a single fact is counted where it lies. Any other is shuffled once, with the
     places where it occurs, and only then counted under each of its keys. A distinct count per key
-    would hold and shuffle every transaction once for every table.
+    would hold and shuffle every transaction once for every table. Of counted facts, only the split
+    into those two kinds is taken over, and none of the figures.
     """
 
     def keys(place: str = "") -> str:
@@ -32,7 +33,11 @@ def recount(facts: DataFrame) -> DataFrame:
 
     columns = dict.fromkeys(column for key in gold.KPI_KEYS.values() for column in key)
     of_all_places = f"array_distinct(flatten(transform(places, place -> {keys('place.')})))"
-    doubtful, single = repeats_apart(facts.where(F.isnotnull("transaction_id")), "transaction_id")
+    if isinstance(facts, gold.CountedFacts):
+        rows, apart = facts.rows, facts.apart
+    else:
+        rows, apart = facts, repeats_apart(facts, "transaction_id")
+    doubtful, single = (part.where(F.isnotnull("transaction_id")) for part in apart)
     counts = (
         doubtful.groupBy("transaction_id")
         .agg(F.collect_set(F.struct(*columns)).alias("places"))
@@ -41,7 +46,7 @@ def recount(facts: DataFrame) -> DataFrame:
         .groupBy(*_KEY)
         .agg(F.count("*").alias("transactions"))
     )
-    keyed = facts.selectExpr(f"inline({keys()})", "amount", "status")
+    keyed = rows.selectExpr(f"inline({keys()})", "amount", "status")
     sums = gold.summarize(keyed, _KEY, "total_amount", "revenue", "success_facts", "failed_facts")
     transactions = F.zeroifnull(F.max("transactions"))
     return (

@@ -18,14 +18,12 @@ def publish(facts: DataFrame, warehouse: Warehouse) -> Version:
 
 def complete(draft: Version, warehouse: Warehouse) -> None:
     """Add the KPI tables to a draft's facts, and publish it if they agree with those."""
-    facts = draft.table(gold.FACTS)
+    facts = gold.CountedFacts(draft.table(gold.FACTS))
 
-    def store_kpis() -> None:
-        counted = gold.CountedFacts(facts)
-
-        def store(name: str) -> None:
-            draft.replace(name, gold.KPI_TABLES[name](counted))
+    def store(name: str) -> None:
+        draft.replace(name, gold.KPI_TABLES[name](facts))
 
+    def store_kpis() -> None:
         map_together(draft.spark, store, gold.KPI_TABLES)
 
     def recount() -> DataFrame:

@@ -6,7 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from paystrata.operators.dedup import repeated_keys
-from paystrata.plans import gold
+from paystrata.plans import gold, publishing
+from paystrata.plans.refresh import Lake
 from paystrata.sources.feeds import FEEDS, read_raw
 from paystrata.sources.parquet import materialize
 from paystrata.tuning import HOT_KEY_ROWS, LARGE_TABLE_BYTES, TASK_ROWS
@@ -74,3 +75,9 @@ def test_repeated_ids_are_counted_in_tasks_of_bounded_size(spark, settings, raw,
         repeated = repeated_keys(raw.transactions, "transaction_id")
     assert_same_rows(repeated, [("T5",), (None,)])
     assert max(partition_counts(plans, "transaction_id")) > PAYMENTS / PER_TASK
+
+
+def test_publishing_looks_for_repeated_transactions_once(spark, settings, facts):
+    with settings(AS_LARGE), executed_plans(spark) as plans:
+        publishing.publish(facts, Lake.temporary(spark).warehouse(spark))
+    assert sum("_copies" in plan for plan in plans) == 1
