@@ -12,7 +12,7 @@ from paystrata.sources.feeds import FEEDS, read_raw
 from paystrata.sources.parquet import materialize
 from paystrata.tuning import HOT_KEY_ROWS, LARGE_TABLE_BYTES, TASK_ROWS
 from tests.comparing import assert_same_rows, rows_of
-from tests.plans import executed_plans
+from tests.plans import executed_plans, shuffled
 
 PAYMENTS = 8_000
 PER_TASK = 700
@@ -81,3 +81,16 @@ def test_publishing_looks_for_repeated_transactions_once(spark, settings, facts)
     with settings(AS_LARGE), executed_plans(spark) as plans:
         publishing.publish(facts, Lake.temporary(spark).warehouse(spark))
     assert sum("_copies" in plan for plan in plans) == 1
+
+
+def test_names_are_shuffled_once_for_a_salted_join(spark, settings, raw):
+    def bytes_for(*columns):
+        with shuffled(spark) as volume:
+            joined.select(*columns).write.format("noop").mode("overwrite").save()
+        return volume.bytes
+
+    with shuffled(spark) as once:
+        raw.users.select("name").repartition(8).collect()
+    with settings(AS_LARGE):
+        joined = gold.facts_of(raw)
+        assert bytes_for("user_id", "user_name") - bytes_for("user_id") < 1.5 * once.bytes
