@@ -269,7 +269,8 @@ def _store_silver(rows: DataFrame, feed: Feed) -> DataFrame:
 
 
 def _kpi_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return gold.in_reading_order(name, gold.KPI_TABLES[name](read_facts(spark, data_dir)))
+    facts = read_facts(spark, data_dir, keep_salt=name == gold.BY_USER)
+    return gold.in_reading_order(name, gold.KPI_TABLES[name](facts))
 
 
 def _label_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

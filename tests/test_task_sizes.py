@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from paystrata.operators.dedup import repeated_keys
 from paystrata.plans import gold, publishing
+from paystrata.plans.queries import gold_kpi_by_user
 from paystrata.plans.refresh import Lake
 from paystrata.sources.feeds import FEEDS, read_raw
 from paystrata.sources.parquet import materialize
@@ -94,3 +95,23 @@ def test_names_are_shuffled_once_for_a_salted_join(spark, settings, raw):
     with settings(AS_LARGE):
         joined = gold.facts_of(raw)
         assert bytes_for("user_id", "user_name") - bytes_for("user_id") < 1.5 * once.bytes
+
+
+def test_transactions_are_counted_where_the_join_left_them(spark, settings, folder, raw, facts):
+    with settings(AS_LARGE):
+        with shuffled(spark) as joining:
+            materialize(gold.facts_of(raw), "facts")
+        with shuffled(spark) as volume:
+            by_user = materialize(gold_kpi_by_user(spark, folder), "users")
+    expected = gold.kpi_by_user(facts)
+    assert by_user.dtypes == expected.dtypes
+    assert_same_rows(by_user, expected)
+    assert volume.rows - joining.rows < PAYMENTS / 4
+
+
+def test_a_transaction_spread_over_salts_counts_once(settings, raw):
+    on_one_id = F.expr("if(row_no % 4 = 0, 'T10', transaction_id)")
+    skewed = raw._replace(details=raw.details.withColumn("transaction_id", on_one_id))
+    expected = rows_of(gold.kpi_by_user(gold.facts_of(skewed)))
+    with settings(AS_LARGE):
+        assert_same_rows(gold.kpi_by_user(gold.facts_of(skewed, keep_salt=True)), expected)
