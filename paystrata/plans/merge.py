@@ -33,21 +33,33 @@ def prepare_merges(raw: Layer, folder: str) -> None:
     """
     clean = read_layer(raw.users.sparkSession, folder)
 
-    def hold(feed: Feed, rows: DataFrame, kept: DataFrame) -> None:
-        sides = union_all([rows.select(feed.key), kept.select(feed.key, F.lit(1).alias("_kept"))])
-        ids = sides.groupBy(feed.key).agg(F.count("_kept").alias("_kept"))
-        absent = materialize(ids.where("_kept = 0").select(feed.key), "left-out")
+    def hold(feed: Feed, rows: DataFrame, absent: DataFrame) -> None:
         first = silver.first_records(sifted(rows, absent, [feed.key]), feed)
         left_out = join_parent(first, absent, [feed.key], "left_semi")
         write_table(left_out, _held_path(folder, feed))
 
+    named = raw.transactions.select(TRANSACTIONS.key).union(raw.details.select(TRANSACTIONS.key))
+    unknown = _absent_ids(named, clean.transactions, TRANSACTIONS.key)
+
+    def hold_details() -> None:
+        # A detail is left out only with its transaction, so no other ids need comparing.
+        suspects = sifted(raw.details, unknown, [TRANSACTIONS.key]).select(DETAILS.key)
+        suspects = materialize(suspects, "suspects")
+        kept = sifted(clean.details, suspects, [DETAILS.key])
+        hold(DETAILS, raw.details, _absent_ids(suspects, kept, DETAILS.key))
+
     run_together(
-        raw.users.sparkSession,
-        lambda: hold(TRANSACTIONS, raw.transactions, clean.transactions),
-        lambda: hold(DETAILS, raw.details, clean.details),
+        raw.users.sparkSession, lambda: hold(TRANSACTIONS, raw.transactions, unknown), hold_details
     )
 
 
+def _absent_ids(rows: DataFrame, kept: DataFrame, key: str) -> DataFrame:
+    """The ids of the rows that ``kept`` lacks, null included, as a stored table."""
+    sides = union_all([rows.select(key), kept.select(key, F.lit(1).alias("_kept"))])
+    ids = sides.groupBy(key).agg(F.count("_kept").alias("_kept"))
+    return materialize(ids.where("_kept = 0").select(key), "left-out")
+
+
 def merge_delivery(delivered: Layer, folder: str) -> Layer:
     """Append to the Silver tables in ``folder``, and return them as stored."""
     spark = delivered.users.sparkSession
